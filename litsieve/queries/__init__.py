@@ -3,3 +3,21 @@
 A job writes to a fresh folder under ``spark.checkpoint.dir`` and returns what it published. The inputs are
 never changed. To choose the paths yourself, call :mod:`litsieve.plans` or :mod:`litsieve.streaming`.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from litsieve.queries import content, corpus, downloads, history, ingest, learning, scoring, searches, streams
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Give all queries, for callers that choose one by its name."""
+    modules = (ingest, downloads, corpus, history, searches, scoring, content, learning, streams)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
