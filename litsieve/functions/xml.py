@@ -22,7 +22,10 @@ _BYTE_ORDER_MARK = chr(0xFEFF)
 _FILLER = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
 _DOCTYPE = r"""<!DOCTYPE(?:[^\[>"']++|"[^"]*+"|'[^']*+'|\[.*?\](?=\s*>))*+>"""
 _PROLOG = rf"(?s)\A{_BYTE_ORDER_MARK}?{_FILLER}(?:{_DOCTYPE}{_FILLER})?+"
-_TAG = r"""<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_ATTRIBUTES = r"""(?:[^/>"']++|"[^"]*+"|'[^']*+')*+"""
+
+# An inline tag as the parser writes it back into a string field: attribute values are quoted but not escaped.
+_TAG = r'(?s)<[^\s>]++(?:>|.*?">)'
 
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "Unreadable", "ignoreSurroundingSpaces": "false"}
 
@@ -34,12 +37,11 @@ def with_parsed(rows: DataFrame, text: str, schema: str, attributed_elements: Se
     the root's children as the DDL ``schema`` declares them. Read their texts with :func:`element_text`.
     ``attributed_elements`` names the elements that the schema declares with :func:`attributed`.
     """
-    rows = rows.withColumn("_xml", F.ltrim(text, F.lit(_BYTE_ORDER_MARK)))
-    rows = rows.withColumn("_xml", _mark_last_element()).withColumn("_xml", _shield_less_than())
-    prepared = _wrap_marked_up_text(attributed_elements) if attributed_elements else F.col("_xml")
-    rows = rows.withColumn("_body", F.from_xml(prepared, f"{schema}, EndOfDocument string, Unreadable string", _OPTIONS))
+    marked = rows.withColumn("_xml", _with_end_marker(text))
+    parsed = marked.withColumn("_xml", _parse(schema, tuple(attributed_elements)))
+    root = "IF(_xml.Unreadable IS NULL, regexp_substr(_xml.EndOfDocument, r'[^\\s>]+'), NULL)"
     # A generator keeps later filters above the parse. Pushed below it, each would parse the document again.
-    return rows.select("*", _root_and_body()).drop("_xml", "_body")
+    return parsed.selectExpr("* EXCEPT (_xml)", f"inline(array(struct({root} AS root, _xml AS body)))")
 
 
 def attributed(attribute: str) -> str:
@@ -58,25 +60,39 @@ def attributed_text(element: Column) -> Column:
     return element_text(F.coalesce(element["Marked"], element["_VALUE"]))
 
 
+def all_children(children_per_parent: Column | str) -> Column:
+    """List in document order the children of repeated elements, some of which may have none."""
+    return F.flatten(F.array_compact(children_per_parent))
+
+
 def without_prolog(document: Column) -> Column:
     """Drop what precedes the root element, so that the document can be nested in another."""
     return F.regexp_replace(document, _PROLOG, "")
 
 
 @cache
-def _mark_last_element() -> Column:
-    """Add a child to the element that closes last. The root gets it exactly if nothing follows the root."""
-    marker = "<EndOfDocument/>"
-    by_search = F.regexp_replace("_xml", rf"(?s)</(?=[^<>]++>{_FILLER}\z)", f"{marker}</")
+def _with_end_marker(text: str) -> Column:
+    """Give the element that closes last a child that names it. The root gets it exactly if nothing follows the root."""
+    xml = F.col(text)
+    opened = F.regexp_replace(xml, rf"(?s)({_PROLOG}<([^\s/>]++){_ATTRIBUTES})/>(?={_FILLER}\z)", "$1></$2>")
+    by_search = F.regexp_replace(opened, rf"(?s)</(?=([^<>]++)>{_FILLER}\z)", "<EndOfDocument>$1</EndOfDocument></")
     # Nearly all documents end in a plain end tag, which is found without a pass over the text.
-    tail = F.substring_index("_xml", "</", -1)
-    position = F.octet_length("_xml") - F.octet_length(tail) - 1
-    in_place = F.overlay(F.col("_xml").cast("binary"), F.lit(marker.encode()), position, 0).cast("string")
-    return F.when(tail.rlike(r"\A[^<>]++>\s*+\z") & (position > 0), in_place).otherwise(by_search)
+    tail = F.substring_index(xml, "</", -1)
+    position = F.octet_length(xml) - F.octet_length(tail) - 1
+    marker = F.concat(F.lit("<EndOfDocument>"), tail, F.lit("</EndOfDocument>"))
+    in_place = F.overlay(xml.cast("binary"), marker.cast("binary"), position, 0).cast("string")
+    return F.when(tail.rlike(r"\A\w++>\s*+\z") & (position > 0), in_place).otherwise(by_search)
 
 
 @cache
-def _shield_less_than() -> Column:
+def _parse(schema: str, attributed_elements: tuple[str, ...]) -> Column:
+    xml = F.ltrim(_shield_less_than(F.col("_xml")), F.lit(_BYTE_ORDER_MARK))
+    if attributed_elements:
+        xml = _wrap_marked_up_text(xml, attributed_elements)
+    return F.from_xml(xml, f"{schema}, EndOfDocument string, Unreadable string", _OPTIONS)
+
+
+def _shield_less_than(xml: Column) -> Column:
     """Hide every "<" that is text, so that those left after parsing are tags."""
 
     def shield_escaped(markup: Column) -> Column:
@@ -86,26 +102,16 @@ def _shield_less_than() -> Column:
         in_section = F.regexp_replace(piece, r"(?!\A)<", _LESS_THAN)
         return F.when(piece.startswith("<![CDATA["), in_section).otherwise(shield_escaped(piece))
 
-    xml = F.col("_xml")
     pieces = F.regexp_extract_all(xml, F.lit(r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|.+?(?=<!|\z)"), 0)
     return (
         F.when(xml.contains("[CDATA["), F.array_join(F.transform(pieces, shield_piece), ""))
-        .when(xml.contains("60;") | xml.contains("3c;") | xml.contains("3C;"), shield_escaped(xml))
+        .when(xml.contains("60;") | xml.contains("#x"), shield_escaped(xml))
         .otherwise(F.replace(xml, F.lit("&lt;"), F.lit(_LESS_THAN)))
     )
 
 
-def _wrap_marked_up_text(elements: Sequence[str]) -> Column:
+def _wrap_marked_up_text(xml: Column, elements: Sequence[str]) -> Column:
     """Move content that holds markup into a ``Marked`` child, which is parsed as a whole."""
     names = "|".join(elements)
     pattern = rf"(?s)<(({names})(?:\s[^>]*+)?(?<!/)>)([^<]*+<(?!/).*?)(</\2\s*>)"
-    return F.regexp_replace("_xml", pattern, "<$1<Marked>$3</Marked>$4")
-
-
-@cache
-def _root_and_body() -> Column:
-    body = F.col("_body")
-    is_lone_tag = F.col("_xml").rlike(rf"{_PROLOG}{_TAG}(?<=/>){_FILLER}\z")
-    is_well_formed = body.isNotNull() & body["Unreadable"].isNull() & (body["EndOfDocument"].isNotNull() | is_lone_tag)
-    root = F.when(is_well_formed, F.regexp_extract("_xml", rf"{_PROLOG}<([^\s/>]++)", 1))
-    return F.inline(F.array(F.struct(root.alias("root"), body.alias("body"))))
+    return F.regexp_replace(xml, pattern, "<$1<Marked>$3</Marked>$4")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.text import or_empty
 from litsieve.schema import FEATURES
-from litsieve.sources.files import exists, qualified, read_bytes
+from litsieve.sources.files import existing, read_bytes
 
 
 class Predictor(Protocol):
@@ -39,7 +39,7 @@ class BatchClassifier(Transformer):
                 row_count = len(batch)
                 labels = np.asarray(predictor.predict(batch), dtype=object)
                 if labels.shape != (row_count,):
-                    raise ValueError(f"The model must return one label per row, not {labels.shape} for {row_count} rows")
+                    raise ValueError(f"The model must give one label per row, not {labels.shape} for {row_count} rows")
                 yield pd.Series(labels, dtype="string")
 
         features = F.struct(*(or_empty(name).alias(name) for name in self.features))
@@ -55,10 +55,7 @@ class PredictorFile:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        path = qualified(spark, path)
-        if not exists(path):
-            raise FileNotFoundError(path)
-        self.path = path
+        self.path = existing(spark, path)
         # A worker keeps its copy of a broadcast value between tasks, so this empty dict serves as its cache.
         self._cache = spark.sparkContext.broadcast({})
 

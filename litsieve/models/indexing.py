@@ -35,7 +35,8 @@ def suggest_subjects(training: DataFrame, citations: DataFrame, count: int = 5)
     tally = training.select(F.explode("subjects").alias("subject_id")).groupBy("subject_id").count()
     commonest = [row.subject_id for row in tally.orderBy(F.desc("count"), "subject_id").take(count)]
 
-    evidence = citations.select("pmid", F.explode(_words()).alias("word")).join(lookup_side(learn_rules(training)), "word")
+    rules = lookup_side(learn_rules(training))
+    evidence = citations.select("pmid", F.explode(_words()).alias("word")).join(rules, "word")
     # The high power lets one telling word outweigh any number of vague ones.
     support = evidence.groupBy("pmid", "subject_id").agg(F.sum(F.pow("confidence", 6)).alias("support"))
     rank = F.row_number().over(Window.partitionBy("pmid").orderBy(F.desc("support"), "subject_id"))

@@ -22,6 +22,9 @@ DIMENSIONS = 2**17
 _PENALTY = 0.1
 _MAX_ITERATIONS = 20
 
+# In each iteration every task returns a whole gradient, which for fewer examples costs more than computing it.
+_MIN_EXAMPLES_PER_TASK = 25_000
+
 # A verdict is suspect if a model that never saw it gives it a lower probability than this.
 _SUSPECT_BELOW = 0.1
 
@@ -78,7 +81,8 @@ def cross_validate(examples: DataFrame, folds: int = 5, dimensions: int = DIMENS
     with ThreadPoolExecutor(folds) as pool:
         predicted = reduce(DataFrame.unionByName, pool.map(predict_fold, range(folds)))
     probability = F.col("probability")
-    suspect = F.when(F.col("verdict") == RELEVANT, probability < _SUSPECT_BELOW).otherwise(probability > 1 - _SUSPECT_BELOW)
+    is_low, is_high = probability < _SUSPECT_BELOW, probability > 1 - _SUSPECT_BELOW
+    suspect = F.when(F.col("verdict") == RELEVANT, is_low).otherwise(is_high)
     return predicted.withColumn("suspect", suspect)
 
 
@@ -96,14 +100,15 @@ def _fit(vectors: DataFrame, dimensions: int) -> LogisticRegressionModel:
     labelled = vectors.select((F.col("verdict") == RELEVANT).cast("double").alias("label"), "vector")
     # One wordless example of each class smooths the intercept, and keeps it finite if a class is missing.
     prior = vectors.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, CAST(array() AS array<string>) AS words")
+    training, example_count = labelled.unionByName(_vectorize(prior, dimensions)), vectors.count() + 2
     regression = LogisticRegression(
         featuresCol="vector",
-        regParam=_PENALTY / (vectors.count() + 2),
+        regParam=_PENALTY / example_count,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         family="binomial",
     )
-    return regression.fit(labelled.unionByName(_vectorize(prior, dimensions)))
+    return regression.fit(training.coalesce(1 + example_count // _MIN_EXAMPLES_PER_TASK))
 
 
 def _with_probability(vectors: DataFrame, regression: LogisticRegressionModel) -> DataFrame:

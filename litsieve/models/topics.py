@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import words
-from litsieve.operators.scaling import spread
 from litsieve.sources import scratch
 
 # The model has one weight per topic and word, so this bounds what each step sends to the executors.
@@ -17,8 +16,10 @@ VOCABULARY_SIZE = 20_000
 _MAX_WORD_SHARE = 0.2
 
 _LEADING_WORDS = 10
+
+# The model learns in this many steps. Together they see the whole corpus, and a small one several times.
 _STEPS = 15
-_SHARE_PER_STEP = 0.3
+_MIN_DOCUMENTS_PER_STEP = 1_000
 
 
 def discover_topics(corpus: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame:
@@ -26,10 +27,9 @@ def discover_topics(corpus: DataFrame, topics: int = 12, seed: int = 1) -> DataF
 
     A citation's shares add up to 1. One without any telling word has equal shares.
     """
-    worded = spread(corpus.where("pmid IS NOT NULL").select("pmid", "title", "abstract"))
-    worded = worded.select("pmid", words(F.concat_ws(" ", "title", "abstract")).alias("all_words"))
+    worded = corpus.where("pmid IS NOT NULL").withColumn("all_words", words(F.concat_ws(" ", "title", "abstract")))
     documents = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True).transform(worded)
-    documents = scratch.stage(documents.select("pmid", "words"))
+    documents, document_count = scratch.stage_counted(documents.select("pmid", "words"))
 
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, maxDF=_MAX_WORD_SHARE)
     vectorizer = counter.setMinDF(0).fit(documents)
@@ -39,11 +39,13 @@ def discover_topics(corpus: DataFrame, topics: int = 12, seed: int = 1) -> DataF
         return documents.selectExpr("pmid", *single_theme).distinct()
 
     vectors = vectorizer.transform(documents)
-    model = LDA(k=topics, maxIter=_STEPS, subsamplingRate=_SHARE_PER_STEP, learningOffset=1, seed=seed).fit(vectors)
+    share_per_step = max(1 / _STEPS, min(_MIN_DOCUMENTS_PER_STEP / document_count, 1))
+    model = LDA(k=topics, maxIter=_STEPS, subsamplingRate=share_per_step, learningOffset=1, seed=seed).fit(vectors)
     described = sorted(model.describeTopics(_LEADING_WORDS).take(topics))
     leading_words = F.array(*(F.lit([vocabulary[index] for index in topic.termIndices]) for topic in described))
 
     mixes = model.transform(vectors).select("pmid", vector_to_array(F.col("topicDistribution")).alias("mix"))
     shares = mixes.selectExpr("pmid", "array_max(mix) > 0 AS has_words", "posexplode(mix) AS (topic, share)")
     share = F.coalesce(F.avg(F.when(F.col("has_words"), F.col("share"))), F.lit(1 / topics))
-    return shares.groupBy("pmid", "topic").agg(share.alias("share")).withColumn("leading_words", leading_words[F.col("topic")])
+    pooled = shares.groupBy("pmid", "topic").agg(share.alias("share"))
+    return pooled.withColumn("leading_words", leading_words[F.col("topic")])

@@ -95,7 +95,8 @@ class WordModel(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         score = F.col("scores")[0]
-        return self._models.with_scores(dataset).withColumns({"score": score, "prediction": label(score)}).drop("scores")
+        scored = self._models.with_scores(dataset)
+        return scored.withColumns({"score": score, "prediction": label(score)}).drop("scores")
 
 
 class _BatchScorer:

@@ -2,17 +2,18 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litsieve.functions.text import WHITE_SPACE, citation_key
-from litsieve.functions.xml import element_text, with_parsed
+from litsieve.functions.text import citation_key, is_blank, or_empty
+from litsieve.functions.xml import all_children, element_text, with_parsed
 from litsieve.operators.normalize import cast_key, rename
 from litsieve.operators.records import ALL_FIELDS, KEY_ONLY, RECORD_TAG, Layout, flatten
 from litsieve.schema import CITATION_COLUMNS
 from litsieve.sources import scratch
-from litsieve.sources.pages import is_page_name
+from litsieve.sources.pages import is_page_name, packed_by_size, read_pages
 
 PAGE_TAG = "PubmedArticleSet"
 
@@ -29,8 +30,6 @@ class Batch:
     """Pages that were parsed once into a staged table: a row per record, and one per page without records."""
 
     rows: DataFrame
-    record_count: int
-    book_count: int
 
     def records(self) -> DataFrame:
         """Give the records of the good pages, each with the name of its file."""
@@ -40,6 +39,10 @@ class Batch:
         """Give the records of a batch from :func:`stage_citations` in the corpus columns."""
         return self.records().select(*CITATION_COLUMNS)
 
+    def count_with_books(self) -> int:
+        """Count the records and books on the good pages, as a search does."""
+        return self.rows.selectExpr("count_if(is_record) + coalesce(sum(books), 0)").first()[0]
+
     def bad_pages(self) -> DataFrame:
         """Give the name and status of each page that gave no records because it is bad."""
         return bad_pages(self.rows).select("file_name", "file_status")
@@ -52,23 +55,21 @@ def parse_pages(pages: DataFrame, layout: Layout = ALL_FIELDS) -> DataFrame:
         "PubmedBookArticle array<struct<BookDocument: struct<PMID: string>>>, "
         "DeleteCitation array<struct<PMID: array<string>>>"
     )
-    status = (
-        F.when(~is_page_name(F.col("file_name")), "ignored")
-        .when(F.col("file_text").isNull() | F.col("file_text").rlike(rf"\A[{WHITE_SPACE}]*+\z"), "empty")
-        .when(~F.is_valid_utf8("file_text"), "malformed")
-    )
-    parsed = with_parsed(pages.withColumn("file_status", status), "file_text", schema, layout.attributed_elements)
-    by_root = F.when(F.col("root").isNull(), "malformed").when(F.col("root") != PAGE_TAG, "wrong_root")
-    return (
-        parsed.withColumn("file_status", F.coalesce("file_status", by_root, F.lit("good")))
-        .withColumn("content", F.when(F.col("file_status") == "good", F.col("body")))
-        .drop("file_text", "root", "body")
+    screened = pages.withColumn("file_status", _status_unparsed())
+    parsed = with_parsed(screened, "file_text", schema, layout.attributed_elements)
+    by_root = f"CASE WHEN root IS NULL THEN 'malformed' WHEN root = '{PAGE_TAG}' THEN 'good' ELSE 'wrong_root' END"
+    status = f"coalesce(file_status, {by_root})"
+    return parsed.selectExpr(
+        "* EXCEPT (file_text, file_status, root, body)",
+        f"{status} AS file_status",
+        f"IF({status} = 'good', body, NULL) AS content",
     )
 
 
 def page_records(pages: DataFrame, layout: Layout = ALL_FIELDS) -> DataFrame:
     """Give one row per ``record`` of the good pages."""
-    return parse_pages(pages, layout).withColumn("record", F.explode(f"content.{RECORD_TAG}")).drop("content", "file_status")
+    records = parse_pages(pages, layout).withColumn("record", F.explode(f"content.{RECORD_TAG}"))
+    return records.drop("content", "file_status")
 
 
 def stage_batch(pages: DataFrame, read: Callable[[DataFrame], DataFrame], fail_on_bad_pages: bool = False) -> Batch:
@@ -78,8 +79,7 @@ def stage_batch(pages: DataFrame, read: Callable[[DataFrame], DataFrame], fail_o
     rows = exploded.withColumns(
         {"is_record": F.col("position").isNotNull(), "books": F.expr("IF(position > 0, NULL, books)")}
     )
-    staged = scratch.stage(read(rows.drop("content", "position")))
-    batch = Batch(staged, *staged.selectExpr("count_if(is_record)", "coalesce(sum(books), 0)").first())
+    batch = Batch(scratch.stage(read(rows.drop("content", "position"))))
     if fail_on_bad_pages and (bad := batch.bad_pages().first()):
         raise BadPagesError(f"The batch has bad pages, such as {bad.file_name} ({bad.file_status})")
     return batch
@@ -90,12 +90,20 @@ def stage_citations(pages: DataFrame, fail_on_bad_pages: bool = False) -> Batch:
     return stage_batch(pages, lambda records: cast_key(rename(flatten(records))), fail_on_bad_pages)
 
 
+def stage_folder(
+    spark: SparkSession, xml_folder: str, parallelism: int | None = None, fail_on_bad_pages: bool = False
+) -> Batch:
+    """Read the pages of a folder into :func:`stage_citations`."""
+    with packed_by_size(spark, parallelism):
+        return stage_citations(read_pages(spark, xml_folder), fail_on_bad_pages)
+
+
 def audit_pages(pages: DataFrame) -> DataFrame:
     """Replace ``file_text`` by the page's status and, if it is good, its numbers of records, books and deletions."""
     elements = {
         "records": F.col(f"content.{RECORD_TAG}"),
         "books": F.col("content.PubmedBookArticle"),
-        "deletions": F.flatten(F.array_compact("content.DeleteCitation.PMID")),
+        "deletions": all_children("content.DeleteCitation.PMID"),
     }
     is_good = F.col("file_status") == "good"
     counts = {name: F.when(is_good, F.coalesce(F.array_size(found), F.lit(0))) for name, found in elements.items()}
@@ -109,6 +117,17 @@ def bad_pages(rows: DataFrame) -> DataFrame:
 
 def deleted_keys(pages: DataFrame) -> DataFrame:
     """Give each readable ``pmid`` that a deletion notice on a good page withdraws."""
-    notices = F.explode(F.flatten(F.array_compact("content.DeleteCitation.PMID")))
+    notices = F.explode(all_children("content.DeleteCitation.PMID"))
     keys = parse_pages(pages, KEY_ONLY).select(notices.alias("notice"))
     return keys.select(citation_key(element_text(F.col("notice"))).alias("pmid")).where("pmid IS NOT NULL")
+
+
+@cache
+def _status_unparsed() -> Column:
+    """Give the status that shows without parsing a file, or else null."""
+    text = or_empty("file_text")
+    return (
+        F.when(~is_page_name(F.col("file_name")), "ignored")
+        .when(~text.startswith("<") & is_blank(text), "empty")
+        .when(~F.is_valid_utf8(text), "malformed")
+    )

@@ -4,20 +4,16 @@ Only :func:`links` lists the pairs, since they are its result. The other functio
 authorships, so a paper of a large consortium costs as many rows as it has authors.
 """
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litsieve.operators import scaling
-from litsieve.operators.scaling import lookup_side
 from litsieve.operators.terms import distinct_terms, pair_terms
 from litsieve.sources import scratch
 
 DAMPING = 0.85
 
-_STEPS_PER_STAGING = 4
+_STEPS_PER_STAGING = 5
 
 
 def links(corpus: DataFrame) -> DataFrame:
@@ -59,49 +55,46 @@ def _coauthor_counts(authorships: DataFrame, authors: DataFrame) -> DataFrame:
 
 
 def _centrality(authorships: DataFrame, authors: DataFrame, tolerance: float) -> DataFrame:
-    """Solve the PageRank equations by Chebyshev iteration, which needs far fewer steps than plain repetition.
+    """Solve the PageRank equations by Chebyshev iteration, which takes less than half the steps of plain repetition.
 
     An author's links sum to the number of their ``papers``. Those of a very common name are spread over
     several lanes, so that the join of each step has no hot key.
     """
-    last_lane = F.floor(F.col("papers") / scaling.HOT_KEY_ROWS)
-    prolific = authors.select("author", "papers").where(last_lane > 0)
-    lane = F.coalesce(F.pmod(F.xxhash64("pmid"), last_lane + 1), F.lit(0)).alias("lane")
-    laned = scratch.stage(authorships.join(prolific, "author", "left").select("author", lane, "pmid", "team_size"))
+    authors = authors.selectExpr("author", "papers", f"papers DIV {scaling.HOT_KEY_ROWS} + 1 AS lanes")
+    laned = authorships.join(authors.where("lanes > 1"), "author", "left")
+    laned = scratch.stage(laned.selectExpr("author", "nvl(pmod(hash(pmid), lanes), 0) AS lane", "pmid", "team_size"))
 
-    ranks = authors.selectExpr("author", "papers", "1D AS value", "1D AS earlier")
-    weights = _chebyshev_weights()
+    guess = 0.4 + 0.6 * F.col("papers") / authors.agg(F.avg("papers")).scalar()
+    ranks = authors.withColumns({"value": guess, "earlier": guess, "weight": F.lit(1.0)})
     while True:
-        for weight in islice(weights, _STEPS_PER_STAGING):
-            ranks = _step(ranks.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane))), laned, weight)
+        for _ in range(_STEPS_PER_STAGING):
+            ranks = _step(ranks, laned)
         ranks = scratch.stage(ranks)
         error = ranks.agg(_error_bound()).first()[0]
         if error is None or error <= tolerance:
             return ranks.select("author", "centrality")
 
 
-def _step(ranks: DataFrame, authorships: DataFrame, weight: float) -> DataFrame:
-    """Let each author pay equally into their papers, and share each payment among the paper's other authors."""
-    received = "(sum(value / papers) OVER (PARTITION BY pmid) - value / papers) / (team_size - 1) AS received"
-    centrality = 1 - DAMPING + DAMPING * F.sum("received")
-    carried = ("papers", "value", "earlier")
+def _step(ranks: DataFrame, authorships: DataFrame) -> DataFrame:
+    """Let each author pay their ``value`` equally into their papers, to be shared among the other authors.
+
+    That gives ``centrality``. The next value goes ``weight`` times as far from the ``earlier`` one.
+    """
     return (
-        ranks.join(authorships, ["author", "lane"])
-        .selectExpr("author", *carried, received)
-        .groupBy("author")
-        .agg(*(F.max(name).alias(name) for name in carried), centrality.alias("centrality"))
-        .withColumns({"value": F.expr("centrality - earlier") * weight + F.col("earlier"), "earlier": F.col("value")})
+        ranks.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+        .join(authorships, ["author", "lane"])
+        .selectExpr("*", "(sum(value / papers) OVER (PARTITION BY pmid) - value / papers) / (team_size - 1) AS share")
+        .groupBy("author", "papers", "lanes", "value", "earlier", "weight")
+        .agg(F.expr(f"1 - {DAMPING} + {DAMPING} * sum(share) AS centrality"))
+        .selectExpr(
+            "* EXCEPT (value, earlier, weight)",
+            "earlier + weight * (centrality - earlier) AS value",
+            "value AS earlier",
+            f"1 / (1 - pow({DAMPING}, 2) * IF(weight = 1, 2, weight) / 4) AS weight",
+        )
     )
 
 
-def _chebyshev_weights() -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - DAMPING**2 * weight / 4)
-        yield weight
-
-
 def _error_bound() -> Column:
     """Bound the relative error of all authors by what the last step still changed.
 
@@ -110,4 +103,4 @@ def _error_bound() -> Column:
     """
     change = F.abs(F.expr("centrality - earlier"))
     beside_papers = F.try_divide(F.max(change / F.col("papers")), F.min(F.abs("centrality") / F.col("papers")))
-    return F.least(F.max(change), beside_papers) / (1 - DAMPING)
+    return F.least(F.max(change), DAMPING * beside_papers) / (1 - DAMPING)

@@ -76,4 +76,5 @@ def changed_in_gaps(catalogue: DataFrame, run_log: DataFrame) -> DataFrame:
         .where("NOT is_covered")
     )
     changes = catalogue.withColumn("change_date", F.greatest("entered_date", "modified_date"))
-    return changes.join(lookup_side(gaps), F.greatest("change_date", earliest) == F.col("day")).drop("day", "is_covered")
+    in_gap = F.greatest("change_date", earliest) == F.col("day")
+    return changes.join(lookup_side(gaps), in_gap).drop("day", "is_covered")

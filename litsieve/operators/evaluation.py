@@ -13,7 +13,8 @@ from litsieve.sources import scratch
 def agreed_verdicts(labels: DataFrame) -> DataFrame:
     """Give the ``verdict`` of each ``record_id`` whose usable verdicts exist and all agree."""
     is_relevant = F.col("verdict") == RELEVANT
-    votes = _usable(labels).groupBy("record_id").agg(F.bool_and(is_relevant).alias("all"), F.bool_or(is_relevant).alias("any"))
+    tallies = F.bool_and(is_relevant).alias("all"), F.bool_or(is_relevant).alias("any")
+    votes = _usable(labels).groupBy("record_id").agg(*tallies)
     verdict = F.when(F.col("all"), RELEVANT).otherwise(OTHER)
     return votes.where(F.col("all") == F.col("any")).select("record_id", verdict.alias("verdict"))
 
@@ -45,7 +46,8 @@ def model_metrics(scored_examples: DataFrame, model_names: DataFrame) -> DataFra
     """
     histogram = score_histogram(scored_examples, "model_name")
     score = F.col("score")
-    ranked = with_running_totals(histogram, _block(score), [score], {"negative_so_far": F.col("negative")}, ["model_name"])
+    totals = {"negative_so_far": F.col("negative")}
+    ranked = with_running_totals(histogram, _block(score), [score], totals, within=["model_name"])
     counts = ranked.groupBy("model_name").agg(
         F.expr("sum(positive) FILTER (WHERE score > 0) AS true_pos"),
         F.expr("sum(negative) FILTER (WHERE score > 0) AS false_pos"),
@@ -68,7 +70,11 @@ def model_metrics(scored_examples: DataFrame, model_names: DataFrame) -> DataFra
 
 def threshold_curve(histogram: DataFrame) -> DataFrame:
     """Give the corpus size, precision and recall of a cut-off at each score that an example has."""
-    totals = {"rows_kept": F.col("records"), "examples_kept": F.expr("positive + negative"), "true_pos": F.col("positive")}
+    totals = {
+        "rows_kept": F.col("records"),
+        "examples_kept": F.col("positive") + F.col("negative"),
+        "true_pos": F.col("positive"),
+    }
     kept = with_running_totals(histogram, _block(-F.col("score")), [F.desc("score")], totals)
     return kept.where("positive + negative > 0").select(
         F.col("score").alias("threshold"),
@@ -93,7 +99,8 @@ def word_evidence(examples: DataFrame) -> DataFrame:
     counts = F.count_if("is_relevant").alias("relevant"), F.count_if(~F.col("is_relevant")).alias("rejected")
     totals = judged.agg(*counts).first()
     ratio = ((F.col("relevant") + 1) / (totals.relevant + 2)) / ((F.col("rejected") + 1) / (totals.rejected + 2))
-    return feature_words(judged, "is_relevant").groupBy("feature", "token").agg(*counts).withColumn("likelihood_ratio", ratio)
+    per_word = feature_words(judged, "is_relevant").groupBy("feature", "token").agg(*counts)
+    return per_word.withColumn("likelihood_ratio", ratio)
 
 
 def _usable(labels: DataFrame) -> DataFrame:

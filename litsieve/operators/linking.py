@@ -34,16 +34,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges, edge_count = _stage_edges(edges)
+    most_nodes = 2 * edge_count
     while not merges or edge_count:
-        merge = _lowest_neighbours(edges, seed=len(merges))
-        merges.append(merge)
+        merges.append(_lowest_neighbours(edges, seed=len(merges)))
+        merge = lookup_side(merges[-1], 2 * edge_count)
         for end in ("a", "b"):
-            edges = edges.join(lookup_side(merge).toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+            edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         edges, edge_count = _stage_edges(edges)
 
     components = merges.pop()
     for merge in reversed(merges):
-        joined = merge.join(lookup_side(components.toDF("component", "final")), "component", "left")
+        joined = merge.join(lookup_side(components.toDF("component", "final"), most_nodes), "component", "left")
         components = joined.selectExpr("node", "coalesce(final, component) AS component")
     return scratch.stage(components)
 

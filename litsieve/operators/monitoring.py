@@ -73,7 +73,8 @@ def journal_ranking(labelled: DataFrame) -> DataFrame:
     )
     order = [F.desc("relevant"), F.asc("nlm_unique_id")]
     blocks = with_range_blocks(journals, order)
-    ranked = with_running_totals(blocks, F.col("block"), order, {"rank": F.lit(1), "relevant_so_far": F.col("relevant")})
+    totals = {"rank": F.lit(1), "relevant_so_far": F.col("relevant")}
+    ranked = with_running_totals(blocks, F.col("block"), order, totals)
     return ranked.select(
         *journals.columns,
         F.expr("relevant / citations AS relevant_share"),

@@ -55,7 +55,7 @@ def reconcile(corpus: DataFrame, catalogue: DataFrame) -> DataFrame:
         .otherwise("current")
     )
     return (
-        stored.join(source, "pmid", "left")
+        stored.join(lookup_side(source), "pmid", "left")
         .groupBy("pmid")
         .agg(F.bool_or("is_readable").alias("is_readable"), F.bit_or(differences).alias("differences"))
         .select("pmid", finding.alias("finding"), field_names("differences").alias("stale_fields"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import or_empty, trimmed
-from litsieve.functions.xml import attributed, attributed_text, element_text, with_parsed
+from litsieve.functions.xml import all_children, attributed, attributed_text, element_text, with_parsed
 from litsieve.schema import PARSER_COLUMNS
 
 RECORD_TAG = "PubmedArticle"
@@ -27,15 +27,18 @@ class Layout(NamedTuple):
 
 KEY_ONLY = Layout("MedlineCitation struct<PMID: string>")
 
-TITLE_AND_ABSTRACT = Layout(
-    "MedlineCitation struct<Article: struct<ArticleTitle: string, Abstract: struct<AbstractText: array<string>>>>"
-)
+_ABSTRACT = "Abstract: array<struct<AbstractText: array<string>>>"
+
+TITLE_AND_ABSTRACT = Layout(f"MedlineCitation struct<Article: struct<ArticleTitle: string, {_ABSTRACT}>>")
 
-_AUTHOR_LIST = """struct<Author: array<struct<
-    ForeName: string, LastName: string, CollectiveName: string, AffiliationInfo: array<struct<Affiliation: string>>
->>>"""
+_AUTHOR_LIST = """AuthorList: array<struct<Author: array<struct<
+    ForeName: string,
+    LastName: string,
+    CollectiveName: string,
+    AffiliationInfo: array<struct<Affiliation: array<string>>>
+>>>>"""
 
-AUTHORS = Layout(f"MedlineCitation struct<Article: struct<AuthorList: {_AUTHOR_LIST}>>")
+AUTHORS = Layout(f"MedlineCitation struct<Article: struct<{_AUTHOR_LIST}>>")
 
 ALL_FIELDS = Layout(
     f"""
@@ -45,17 +48,17 @@ ALL_FIELDS = Layout(
             Journal: struct<JournalIssue: struct<PubDate: struct<Year: string, MedlineDate: string>>>,
             ArticleTitle: string,
             ELocationID: array<{attributed("EIdType")}>,
-            Abstract: struct<AbstractText: array<string>>,
-            AuthorList: {_AUTHOR_LIST},
-            PublicationTypeList: struct<PublicationType: array<{attributed("UI")}>>
+            {_ABSTRACT},
+            {_AUTHOR_LIST},
+            PublicationTypeList: array<struct<PublicationType: array<{attributed("UI")}>>>
         >,
         MedlineJournalInfo: struct<Country: string, MedlineTA: string, NlmUniqueID: string>,
-        ChemicalList: struct<Chemical: array<struct<NameOfSubstance: {attributed("UI")}>>>,
-        MeshHeadingList: struct<MeshHeading: array<struct<DescriptorName: {attributed("UI")}>>>,
+        ChemicalList: array<struct<Chemical: array<struct<NameOfSubstance: {attributed("UI")}>>>>,
+        MeshHeadingList: array<struct<MeshHeading: array<struct<DescriptorName: {attributed("UI")}>>>>,
         OtherID: array<string>,
         KeywordList: array<struct<Keyword: array<string>>>
     >,
-    PubmedData struct<ArticleIdList: struct<ArticleId: array<{attributed("IdType")}>>>
+    PubmedData struct<ArticleIdList: array<struct<ArticleId: array<{attributed("IdType")}>>>>
     """,
     ("ELocationID", "PublicationType", "NameOfSubstance", "DescriptorName", "ArticleId"),
 )
@@ -79,13 +82,12 @@ def flatten(records: DataFrame, fields: Sequence[str] = PARSER_COLUMNS) -> DataF
 
 def outline(records: DataFrame) -> DataFrame:
     """Replace ``record`` by typed columns that keep the lists which flattening joins."""
-    subjects = _citation("MeshHeadingList.MeshHeading.DescriptorName")
     columns = {
         "pmid": _flat_field("pmid"),
         "nlm_unique_id": _flat_field("nlm_unique_id"),
         "abstract_sections": _abstract_sections(),
         "keywords": _keywords(),
-        "subject_ids": _texts(subjects["_UI"]),
+        "subject_ids": _texts(_subjects()["_UI"]),
         "author_count": F.coalesce(F.array_size(_authors()), F.lit(0)),
     }
     return records.withColumns(columns).drop("record")
@@ -100,7 +102,7 @@ def author_rows(records: DataFrame) -> DataFrame:
         element_text(F.col("author.ForeName")).alias("fore_name"),
         element_text(F.col("author.LastName")).alias("last_name"),
         element_text(F.col("author.CollectiveName")).alias("collective_name"),
-        _texts(F.col("author.AffiliationInfo.Affiliation")).alias("affiliations"),
+        _texts(all_children(F.col("author.AffiliationInfo.Affiliation"))).alias("affiliations"),
     )
 
 
@@ -109,7 +111,11 @@ def _citation(path: str) -> Column:
 
 
 def _authors() -> Column:
-    return _citation("Article.AuthorList.Author")
+    return all_children(_citation("Article.AuthorList.Author"))
+
+
+def _subjects() -> Column:
+    return all_children(_citation("MeshHeadingList.MeshHeading"))["DescriptorName"]
 
 
 def _texts(elements: Column, text_of: Callable[[Column], Column] = element_text) -> Column:
@@ -127,15 +133,15 @@ def _first(*candidates: Column) -> Column:
 
 
 def _abstract_sections() -> Column:
-    return _texts(_citation("Article.Abstract.AbstractText"))
+    return _texts(all_children(_citation("Article.Abstract.AbstractText")))
 
 
 def _keywords() -> Column:
-    return _texts(F.flatten(F.array_compact(_citation("KeywordList.Keyword"))))
+    return _texts(all_children(_citation("KeywordList.Keyword")))
 
 
 def _affiliations() -> Column:
-    return _texts(F.flatten(F.array_compact(_authors()["AffiliationInfo"]))["Affiliation"])
+    return _texts(all_children(all_children(_authors()["AffiliationInfo"])["Affiliation"]))
 
 
 def _author_name(author: Column) -> Column:
@@ -144,13 +150,13 @@ def _author_name(author: Column) -> Column:
     return F.when(is_collective, element_text(author["CollectiveName"])).otherwise(personal)
 
 
-def _coded_list(path: str) -> Column:
+def _coded_list(elements: Column) -> Column:
     """Join repeated elements as ``UI:text`` items."""
 
     def item(element: Column) -> Column:
         return F.concat_ws(":", element_text(element["_UI"]), attributed_text(element))
 
-    return _joined(F.array_remove(_texts(_citation(path), item), ":"))
+    return _joined(F.array_remove(_texts(elements, item), ":"))
 
 
 def _year() -> Column:
@@ -164,7 +170,7 @@ def _ids_of_type(ids: Column, attribute: str, id_type: str) -> Column:
 
 
 def _article_ids(id_type: str) -> Column:
-    return _ids_of_type(F.col("record.PubmedData.ArticleIdList.ArticleId"), "_IdType", id_type)
+    return _ids_of_type(all_children(F.col("record.PubmedData.ArticleIdList.ArticleId")), "_IdType", id_type)
 
 
 def _other_ids(full_text: bool) -> Column:
@@ -179,10 +185,10 @@ _FLAT_FIELDS: dict[str, Callable[[], Column]] = {
     "pubdate": _year,
     "authors": lambda: _joined(_texts(_authors(), _author_name)),
     "affiliations": lambda: _joined(_affiliations()),
-    "publication_types": lambda: _coded_list("Article.PublicationTypeList.PublicationType"),
-    "mesh_terms": lambda: _coded_list("MeshHeadingList.MeshHeading.DescriptorName"),
+    "publication_types": lambda: _coded_list(all_children(_citation("Article.PublicationTypeList.PublicationType"))),
+    "mesh_terms": lambda: _coded_list(_subjects()),
     "keywords": lambda: _joined(_keywords()),
-    "chemical_list": lambda: _coded_list("ChemicalList.Chemical.NameOfSubstance"),
+    "chemical_list": lambda: _coded_list(all_children(_citation("ChemicalList.Chemical"))["NameOfSubstance"]),
     "abstract": lambda: F.array_join(_abstract_sections(), " "),
     "country": lambda: element_text(_citation("MedlineJournalInfo.Country")),
     "other_id": lambda: _joined(_other_ids(full_text=False)),

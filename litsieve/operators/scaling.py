@@ -15,12 +15,6 @@ MAX_BROADCAST_ROWS = 2_000_000
 HOT_KEY_ROWS = 500_000
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give costly per-row work all cores when a scan has fewer splits. Large scans are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
-
-
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are about to multiply. Left to itself, Spark would size the tasks by their small input."""
     spark = rows.sparkSession

@@ -7,7 +7,10 @@ import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +19,16 @@ from litsieve.functions.text import fingerprint, or_empty, trimmed
 from litsieve.operators.records import TITLE_AND_ABSTRACT, flatten, readable_records
 from litsieve.operators.scaling import collect_if_small, lookup_side
 
-# Up to this many terms are tried one by one on each row, without a shuffle. More are found by a join.
-MAX_INLINED_TERMS = 1_000
+# Up to this many terms are tried one by one with the built-in ``contains``.
+MAX_INLINED_TERMS = 32
+
+# Up to this many travel with the tasks as an automaton that reads each text once. More are found by a join.
+MAX_SHIPPED_TERMS = 200_000
 
 # A search that is sent to a source as one request cannot have more terms than this.
 MAX_REQUEST_TERMS = 100_000
 
-_HITS_TYPE = "array<struct<search_name: string, terms: array<string>>>"
+_HITS = "array<struct<search_name: string, terms: array<string>>>"
 _ANCHOR_LENGTH = 6
 
 
@@ -44,18 +50,15 @@ class Searches:
 
     def with_hits(self, citations: DataFrame) -> DataFrame:
         """Add ``hits``: for each search that matches the row, its ``search_name`` and the ``terms`` found."""
-        if self._inlined is None:
-            return self._with_hits_by_join(citations)
-        title, abstract = F.col("_title"), F.col("_abstract")
-
-        def run(search: Column) -> Column:
-            found = F.filter(search["terms"], lambda term: title.contains(term) | abstract.contains(term))
-            return F.struct(search["search_name"].alias("search_name"), found.alias("terms"))
-
-        hits = F.filter(F.transform(self._inlined, run), lambda hit: F.size(hit["terms"]) > 0)
+        terms = self._fetched_terms
         lowered = citations.withColumns({f"_{name}": F.lower(or_empty(name)) for name in ("title", "abstract")})
-        # A generator keeps later filters above the search. Pushed below it, they would lower-case once per term.
-        return lowered.withColumn("hits", F.explode(F.array(hits))).drop("_title", "_abstract")
+        if terms is None:
+            found = _hits_by_join(lowered, self.terms)
+        elif sum(map(len, terms.values())) > MAX_INLINED_TERMS:
+            found = _hits_by_automaton(lowered, terms)
+        else:
+            found = _hits_by_contains(lowered, terms)
+        return found.drop("_title", "_abstract")
 
     def hit_rows(self, citations: DataFrame, *keep: str) -> DataFrame:
         """Give one row per citation and search that matches it: the ``keep`` columns, ``search_name``, ``terms``."""
@@ -72,38 +75,15 @@ class Searches:
         return self.names.join(counts, "search_name", "left").fillna(0)
 
     @cached_property
-    def _inlined(self) -> Column | None:
-        """The searches as one constant, if they are small enough."""
-        listed = collect_if_small(self._listed_terms, MAX_INLINED_TERMS)
+    def _fetched_terms(self) -> dict[str, list[str]] | None:
+        """The distinct terms of each search, in order, unless there are too many to fetch."""
+        listed = collect_if_small(self._listed_terms, MAX_SHIPPED_TERMS)
         if listed is None:
             return None
         terms = defaultdict(set)
         for row in listed.to_pylist():
             terms[row["search_name"]].add(row["term"])
-        searches = [{"search_name": name, "terms": sorted(terms[name])} for name in sorted(terms)]
-        return F.from_json(F.lit(json.dumps(searches)), _HITS_TYPE)
-
-    def _with_hits_by_join(self, citations: DataFrame) -> DataFrame:
-        """Try the terms at every position of each distinct text, but only those that begin as the text does there."""
-        terms = self.terms.withColumn("anchor", F.left("term", F.lit(_ANCHOR_LENGTH)))
-        longest, anchor_lengths = terms.agg(F.max(F.length("term")), F.collect_set(F.length("anchor"))).first()
-        keyed = citations.withColumn("content", fingerprint(("title", "abstract")))
-        contents = keyed.select("content", "title", "abstract").distinct()
-        texts = contents.select("content", F.explode(F.array(F.lower("title"), F.lower("abstract"))).alias("text"))
-        every_stretch = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
-        stretches = texts.select("content", F.explode(every_stretch).alias("stretch"))
-        anchors = F.array(*(F.left("stretch", F.lit(length)) for length in anchor_lengths))
-        hits = (
-            stretches.withColumn("anchor", F.explode(anchors))
-            .join(terms, "anchor")
-            .where(F.col("stretch").startswith(F.col("term")))
-            .groupBy("content", "search_name")
-            .agg(F.sort_array(F.collect_set("term")).alias("terms"))
-            .groupBy("content")
-            .agg(F.sort_array(F.collect_list(F.struct("search_name", "terms"))).alias("hits"))
-        )
-        joined = keyed.join(lookup_side(hits), "content", "left").drop("content")
-        return joined.withColumn("hits", F.coalesce("hits", F.array().cast(_HITS_TYPE)))
+        return {name: sorted(terms[name]) for name in sorted(terms)}
 
 
 def saved_terms(search_terms: DataFrame, search_name: str) -> list[str]:
@@ -118,3 +98,58 @@ def saved_terms(search_terms: DataFrame, search_name: str) -> list[str]:
 def searchable(catalogue: DataFrame) -> DataFrame:
     """Keep the source records that hold a citation, and add its ``title`` and ``abstract``."""
     return flatten(readable_records(catalogue, TITLE_AND_ABSTRACT), ("title", "abstract"))
+
+
+def _hits_by_contains(lowered: DataFrame, terms: dict[str, list[str]]) -> DataFrame:
+    title, abstract = F.col("_title"), F.col("_abstract")
+
+    def run(search: Column) -> Column:
+        found = F.filter(search["terms"], lambda term: title.contains(term) | abstract.contains(term))
+        return F.struct(search["search_name"].alias("search_name"), found.alias("terms"))
+
+    searches = F.from_json(F.lit(json.dumps([{"search_name": name, "terms": terms[name]} for name in terms])), _HITS)
+    hits = F.filter(F.transform(searches, run), lambda hit: F.size(hit["terms"]) > 0)
+    # A generator keeps later filters above the search. Pushed below it, they would lower-case once per term.
+    return lowered.withColumn("hits", F.explode(F.array(hits)))
+
+
+def _hits_by_automaton(lowered: DataFrame, terms: dict[str, list[str]]) -> DataFrame:
+    automaton = ahocorasick.Automaton()
+    for name in terms:
+        for term in terms[name]:
+            automaton.add_word(term, (*automaton.get(term, ()), (name, term)))
+    automaton.make_automaton()
+
+    def hits_in(*texts: str) -> list[tuple[str, list[str]]]:
+        found = sorted({pair for text in texts for _, pairs in automaton.iter(text) for pair in pairs})
+        return [(name, [term for _, term in pairs]) for name, pairs in groupby(found, itemgetter(0))]
+
+    @F.arrow_udf(_HITS)
+    def find_terms(titles: pa.Array, abstracts: pa.Array) -> pa.Array:
+        hit = pa.struct({"search_name": pa.string(), "terms": pa.list_(pa.string())})
+        return pa.array(map(hits_in, titles.to_pylist(), abstracts.to_pylist()), pa.list_(hit))
+
+    # Spark would evaluate a deterministic function again for each filter on its result.
+    return lowered.withColumn("hits", find_terms.asNondeterministic()("_title", "_abstract"))
+
+
+def _hits_by_join(lowered: DataFrame, terms: DataFrame) -> DataFrame:
+    """Try the terms at every position of each distinct text, but only those that begin as the text does there."""
+    terms = terms.withColumn("anchor", F.left("term", F.lit(_ANCHOR_LENGTH)))
+    longest, anchor_lengths = terms.agg(F.max(F.length("term")), F.collect_set(F.length("anchor"))).first()
+    keyed = lowered.withColumn("content", fingerprint(("_title", "_abstract")))
+    texts = keyed.select("content", F.explode(F.array("_title", "_abstract")).alias("text")).distinct()
+    every_stretch = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
+    stretches = texts.select("content", F.explode(every_stretch).alias("stretch"))
+    anchors = F.array(*(F.left("stretch", F.lit(length)) for length in anchor_lengths))
+    hits = (
+        stretches.withColumn("anchor", F.explode(anchors))
+        .join(terms, "anchor")
+        .where(F.col("stretch").startswith(F.col("term")))
+        .groupBy("content", "search_name")
+        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        .groupBy("content")
+        .agg(F.sort_array(F.collect_list(F.struct("search_name", "terms"))).alias("hits"))
+    )
+    joined = keyed.join(lookup_side(hits), "content", "left").drop("content")
+    return joined.withColumn("hits", F.coalesce("hits", F.array().cast(_HITS)))

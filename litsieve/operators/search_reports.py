@@ -153,7 +153,7 @@ def _greedy_picks(term_sets: DataFrame) -> Iterator[tuple[str, int]]:
     picked: list[str] = []
     while True:
         uncovered = term_sets.where(~F.arrays_overlap("terms", F.lit(picked).cast("array<string>")))
-        gains = uncovered.selectExpr("explode(terms) AS term", "count").groupBy("term").agg(F.sum("count").alias("gain"))
+        gains = uncovered.withColumn("term", F.explode("terms")).groupBy("term").agg(F.sum("count").alias("gain"))
         ranked = gains.orderBy(F.desc("gain"), "term").take(_CONTENDERS + 1)
         if not ranked:
             return

@@ -48,5 +48,6 @@ def pair_terms(left: DataFrame, right: DataFrame) -> DataFrame:
     sizes = lookup_side(left.groupBy("pmid").agg(F.count("*").alias("left_terms")))
     slices = F.ceil(F.col("left_terms") / _TERMS_PER_SLICE)
     sliced = left.join(sizes, "pmid").withColumn("slice", F.pmod(F.xxhash64(*left.columns), slices))
-    copied = right.join(sizes, "pmid").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("left_terms")
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    copied = right.join(sizes, "pmid").select(*right.columns, every_slice)
     return fan_out(sliced, "pmid", "slice").join(fan_out(copied, "pmid", "slice"), ["pmid", "slice"]).drop("slice")

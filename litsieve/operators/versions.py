@@ -48,7 +48,8 @@ def distinct_versions(deliveries: DataFrame) -> DataFrame:
 def differing_fields(other: str) -> Column:
     """Compare a row's text fields with those in the struct ``other``: one bit per field, null equal to ''."""
     bits = (
-        f"IF(coalesce({name}, '') = coalesce({other}.{name}, ''), 0, {1 << bit})" for bit, name in enumerate(TEXT_COLUMNS)
+        f"IF(coalesce({name}, '') = coalesce({other}.{name}, ''), 0, {1 << bit})"
+        for bit, name in enumerate(TEXT_COLUMNS)
     )
     return F.expr(" + ".join(bits))
 

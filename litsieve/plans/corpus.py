@@ -4,12 +4,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.models.words import WordModels, label
-from litsieve.operators.batches import Batch, stage_citations
+from litsieve.operators.batches import Batch, stage_folder
 from litsieve.operators.classify import Classifier, keep_relevant, select_relevant
 from litsieve.operators.merge import merge_batch
 from litsieve.schema import CORPUS_COLUMNS, CORPUS_SCHEMA
 from litsieve.sources import scratch
-from litsieve.sources.pages import batch_fingerprint, read_pages
+from litsieve.sources.pages import batch_fingerprint
 from litsieve.sources.store import CHANGES, MAIN, QUARANTINE, Draft, Store
 
 
@@ -28,7 +28,7 @@ def build_corpus(
     Bad pages give no records and are listed in the quarantine table, unless the job is to fail on them.
     """
     store = Store(spark, corpus_path)
-    batch = stage_citations(read_pages(spark, xml_folder, parallelism), fail_on_bad_pages)
+    batch = stage_folder(spark, xml_folder, parallelism, fail_on_bad_pages)
     with store.draft("build") as draft:
         write_corpus(draft, batch, model)
     return store
@@ -55,7 +55,7 @@ def update_corpus(
     batch_id = batch_id or batch_fingerprint(spark, xml_folder)
     if store.latest().state.get("merged_batch") == batch_id:
         return store
-    batch = stage_citations(read_pages(spark, xml_folder, parallelism), fail_on_bad_pages)
+    batch = stage_folder(spark, xml_folder, parallelism, fail_on_bad_pages)
     with store.draft("update") as draft:
         merge_into_corpus(draft, batch, batch_id, model, changes_path)
     return store
@@ -67,7 +67,7 @@ def build_corpora(
 ) -> Store:
     """Publish a corpus ``model-<name>`` for each model, from one parse and one pass over the texts."""
     store = Store(spark, corpora_path)
-    batch = stage_citations(read_pages(spark, xml_folder, parallelism))
+    batch = stage_folder(spark, xml_folder, parallelism)
     labelled = models.score_each(batch.citations()).withColumn("prediction", label(F.col("score")))
     with store.draft("build") as draft:
         rows = keep_relevant(labelled).select("model_name", *CORPUS_COLUMNS, "score")
@@ -88,6 +88,6 @@ def merge_into_corpus(draft: Draft, batch: Batch, batch_id: str, model: Classifi
     """Merge a batch into a corpus. The main table reads the written changes, so the model runs once."""
     corpus, citations = draft.read(MAIN, CORPUS_SCHEMA), batch.citations()
     draft.replace(CHANGES, select_relevant(citations, model), under=changes_path)
-    draft.replace(MAIN, merge_batch(corpus, citations, draft.read(CHANGES), batch.record_count))
+    draft.replace(MAIN, merge_batch(corpus, citations, draft.read(CHANGES), citations.count()))
     draft.replace(QUARANTINE, batch.bad_pages())
     draft.remember(merged_batch=batch_id)

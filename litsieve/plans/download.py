@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.operators.dates import change_window
@@ -26,7 +26,7 @@ class IncompleteDownloadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Download:
-    """A search result whose pages all lie in ``folder``."""
+    """A search result and the ``folder`` of its pages."""
 
     request: SearchRequest
     result: SearchResult
@@ -40,9 +40,9 @@ def download_search(
 
     By default that store is the output folder itself.
     """
-    downloaded = download(source, SearchRequest(terms), output_folder, today)
-    _save_run_date(Store(source.spark, state_path or output_folder), downloaded, today)
-    return downloaded
+    download = finish_download(source, start_download(source, SearchRequest(terms), output_folder, today))
+    _save_run_date(Store(source.spark, state_path or output_folder), download, today)
+    return download
 
 
 def download_changes(
@@ -51,36 +51,33 @@ def download_changes(
     """Download the matches that were entered or modified since the saved run date, and then advance it."""
     state = Store(source.spark, state_path or output_folder)
     request = SearchRequest(terms, change_window(state.latest().run_date, today))
-    downloaded = download(source, request, output_folder, today)
-    _save_run_date(state, downloaded, today)
-    return downloaded
+    download = finish_download(source, start_download(source, request, output_folder, today))
+    _save_run_date(state, download, today)
+    return download
 
 
-@scratch.scope()
-def download(source: PagedSource, request: SearchRequest, output_folder: str, today: date) -> Download:
-    """Fetch a search result into a batch folder that no other request or day shares.
+def start_download(source: PagedSource, request: SearchRequest, output_folder: str, today: date) -> Download:
+    """Fetch each page of a search result once, into a batch folder that no other request or day shares.
 
-    Every page is read back and must hold exactly its share of the reported count. The same call after a
-    stop finds the saved search result, and fetches only the pages that do not.
+    The same call after a stop finds the saved search result, and fetches only the pages that are not intact.
     """
     batch_folder = f"{files.qualified(source.spark, output_folder)}/batch-{today}-{request.fingerprint()}"
-    result = _search_once(source, request, batch_folder)
-    folder = f"{batch_folder}/pages"
-
-    missing, missing_count = result.all_pages(source.spark), result.pages
-    if files.list_folder(folder):
-        missing, missing_count = _still_missing(missing, result, folder)
-    files.make_folder(folder)
-    for attempt in range(1 + RETRIES):
-        if not missing_count:
-            break
-        if attempt:
-            time.sleep(source.retry_pause * 2 ** (attempt - 1))
-        write_pages(source.fetch(result, missing).withColumn("file_name", page_file_name("page")), folder)
-        missing, missing_count = _still_missing(missing, result, folder)
-    if missing_count:
-        raise IncompleteDownloadError(f"{missing_count} of {result.pages} pages in {folder} failed {1 + RETRIES} times")
-    return Download(request, result, folder)
+    download = Download(request, _search_once(source, request, batch_folder), f"{batch_folder}/pages")
+    if files.list_folder(download.folder):
+        _fetch_missing(source, download)
+    else:
+        _fetch(source, download, download.result.all_pages(source.spark))
+    return download
+
+
+def finish_download(source: PagedSource, download: Download) -> Download:
+    """Read the pages back, and fetch those again that do not hold exactly their share of the reported count."""
+    for retry in range(RETRIES):
+        if not _fetch_missing(source, download, pause=source.retry_pause * 2**retry):
+            return download
+    if missing_count := _missing_pages(source.spark, download).count():
+        raise IncompleteDownloadError(f"{missing_count} page(s) in {download.folder} failed {1 + RETRIES} times")
+    return download
 
 
 def _search_once(source: PagedSource, request: SearchRequest, batch_folder: str) -> SearchResult:
@@ -94,14 +91,27 @@ def _search_once(source: PagedSource, request: SearchRequest, batch_folder: str)
     return result
 
 
-def _still_missing(pages: DataFrame, result: SearchResult, folder: str) -> tuple[DataFrame, int]:
-    """Read back the files of some pages, and give those of the pages that are not intact."""
-    names = pages.select(page_file_name("page").alias("file_name"))
-    copies = page_copies(read_pages(pages.sparkSession, folder).join(names, "file_name", "left_semi"))
+def _fetch(source: PagedSource, download: Download, pages: DataFrame) -> None:
+    write_pages(source.fetch(download.result, pages).withColumn("file_name", page_file_name("page")), download.folder)
+
+
+@scratch.scope()
+def _fetch_missing(source: PagedSource, download: Download, pause: float = 0) -> int:
+    """Fetch the pages that are not intact, after a pause, and tell how many they were."""
+    missing, missing_count = scratch.stage_counted(_missing_pages(source.spark, download))
+    if missing_count:
+        time.sleep(pause)
+        _fetch(source, download, missing)
+    return missing_count
+
+
+def _missing_pages(spark: SparkSession, download: Download) -> DataFrame:
+    result = download.result
+    copies = page_copies(read_pages(spark, download.folder))
     intact = copies.where(F.col("found") == records_on_page(F.col("page"), result.count, result.page_size))
-    return scratch.stage_counted(pages.join(intact, "page", "left_anti"))
+    return result.all_pages(spark).join(intact, "page", "left_anti")
 
 
-def _save_run_date(state: Store, downloaded: Download, today: date) -> None:
+def _save_run_date(state: Store, download: Download, today: date) -> None:
     with state.draft("download") as draft:
-        draft.remember(run_date=today, download_folder=downloaded.folder)
+        draft.remember(run_date=today, download_folder=download.folder)

@@ -7,14 +7,14 @@ that were downloaded but never merged.
 from collections.abc import Sequence
 from datetime import date
 
-from litsieve.operators.batches import Batch, stage_citations
+from litsieve.operators.batches import Batch, stage_folder
 from litsieve.operators.classify import Classifier
 from litsieve.operators.dates import change_window
 from litsieve.plans.corpus import merge_into_corpus, write_corpus
-from litsieve.plans.download import IncompleteDownloadError, download
+from litsieve.plans.download import IncompleteDownloadError, finish_download, start_download
 from litsieve.sources import scratch
 from litsieve.sources.paged import PagedSource, SearchRequest
-from litsieve.sources.pages import batch_fingerprint, read_pages
+from litsieve.sources.pages import batch_fingerprint
 from litsieve.sources.store import Store
 
 
@@ -74,10 +74,12 @@ def backfill(
     return store
 
 
-def _download_batch(source: PagedSource, request: SearchRequest, download_folder: str, today: date) -> tuple[Batch, str]:
-    downloaded = download(source, request, download_folder, today)
-    batch = stage_citations(read_pages(source.spark, downloaded.folder))
-    found = batch.record_count + batch.book_count
-    if found != downloaded.result.count:
-        raise IncompleteDownloadError(f"{downloaded.folder} holds {found} records for {downloaded.result.count} matches")
-    return batch, batch_fingerprint(source.spark, downloaded.folder)
+def _download_batch(source: PagedSource, request: SearchRequest, folder: str, today: date) -> tuple[Batch, str]:
+    """Download and parse. The parse checks the count, so pages are audited one by one only if that fails."""
+    download = start_download(source, request, folder, today)
+    batch = stage_folder(source.spark, download.folder)
+    if batch.count_with_books() != download.result.count:
+        batch = stage_folder(source.spark, finish_download(source, download).folder)
+        if (found := batch.count_with_books()) != download.result.count:
+            raise IncompleteDownloadError(f"{download.folder} has {found} records for {download.result.count} matches")
+    return batch, batch_fingerprint(source.spark, download.folder)

@@ -48,5 +48,6 @@ def author_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_record_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stored and delivered pmids that stand for one paper, which a merge by key cannot see."""
     inputs = Inputs(spark, data_dir)
-    stored, delivered = (rows.select("pmid", "doi", "pmc") for rows in (inputs.table("stored_corpus"), inputs.deliveries()))
+    stored = inputs.table("stored_corpus").select("pmid", "doi", "pmc")
+    delivered = inputs.deliveries().select(*stored.columns)
     return linking.linked_groups(stored.unionByName(delivered))

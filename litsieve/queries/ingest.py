@@ -7,14 +7,16 @@ from litsieve.operators import batches, normalize, quality, records, versions
 from litsieve.queries.inputs import Inputs
 from litsieve.schema import PARSER_COLUMNS
 from litsieve.sources import scratch
-from litsieve.sources.pages import archived_file_id, read_pages
+from litsieve.sources.pages import archived_file_id, packed_by_size, read_pages
 from litsieve.sources.store import QUARANTINE
 
 
 def xml_scan(spark: SparkSession, data_dir: str, *, fail_on_bad_pages: bool = False) -> DataFrame:
     """Read the downloaded pages into typed records that keep their lists, and quarantine the bad pages."""
     inputs = Inputs(spark, data_dir)
-    batch = batches.stage_batch(read_pages(spark, inputs.page_folder()), records.outline, fail_on_bad_pages)
+    pages = read_pages(spark, inputs.page_folder())
+    with packed_by_size(spark):
+        batch = batches.stage_batch(pages, records.outline, fail_on_bad_pages)
     inputs.new_store("scan").publish(QUARANTINE, batch.bad_pages())
     scanned = batch.records().withColumn("file_id", archived_file_id("file_name")).drop("file_name")
     return inputs.table("xml_files").select("file_id", "file_name").join(scanned, "file_id")
@@ -40,7 +42,8 @@ def xml_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each downloaded file a status and count its content, and quarantine the bad files."""
     inputs = Inputs(spark, data_dir)
     audit = scratch.stage(batches.audit_pages(inputs.files().select("file_id", "file_name", "file_text")))
-    inputs.new_store("audit").publish(QUARANTINE, batches.bad_pages(audit).select("file_id", "file_name", "file_status"))
+    bad_files = batches.bad_pages(audit).select("file_id", "file_name", "file_status")
+    inputs.new_store("audit").publish(QUARANTINE, bad_files)
     return audit
 
 
@@ -68,7 +71,8 @@ def citation_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the deliveries with a bad or repeated key, no text or no usable year, and list their problems."""
     inputs = Inputs(spark, data_dir)
-    flawed = inputs.new_store("validation").publish(QUARANTINE, quality.flawed_deliveries(inputs.table("parsed_citations")))
+    store = inputs.new_store("validation")
+    flawed = store.publish(QUARANTINE, quality.flawed_deliveries(inputs.table("parsed_citations")))
     return flawed.select("record_id", F.explode("problems").alias("problem"), "run_id")
 
 

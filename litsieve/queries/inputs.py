@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from litsieve.models.words import WordModel
 from litsieve.operators.dates import last_run_date
 from litsieve.operators.normalize import normalize
-from litsieve.operators.scaling import spread
 from litsieve.operators.search import Searches, saved_terms
 from litsieve.schema import CORPUS_SCHEMA
 from litsieve.sources import scratch
 from litsieve.sources.catalogue import CatalogueSource
 from litsieve.sources.pages import unpack_archive
 from litsieve.sources.store import Store
-from litsieve.sources.tables import read_table, stream_table, table_path
+from litsieve.sources.tables import read_spread, read_table, stream_table, table_path
 
 # The default settings of the queries: the day that they run on, and the saved searches and models that they use.
 TODAY = date(2024, 7, 1)
@@ -32,21 +31,21 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
-    def table(self, name: str) -> DataFrame:
-        """Read a table."""
-        return read_table(self.spark, self.data_dir, name)
+    def table(self, name: str, *, spread: bool = False) -> DataFrame:
+        """Read a table. ``spread`` says that the work on each row is costly, so even a small table needs all cores."""
+        return (read_spread if spread else read_table)(self.spark, self.data_dir, name)
 
     def files(self) -> DataFrame:
         """Read the downloaded files, ready to be parsed on all cores."""
-        return spread(self.table("xml_files"), "file_id")
+        return self.table("xml_files", spread=True)
 
     def catalogue(self) -> DataFrame:
         """Read the source records, ready to be parsed on all cores."""
-        return spread(self.table("source_catalogue"), "pmid")
+        return self.table("source_catalogue", spread=True)
 
-    def deliveries(self) -> DataFrame:
+    def deliveries(self, *, spread: bool = False) -> DataFrame:
         """Read the pending deliveries in the corpus columns, after ``record_id`` and ``run_id``."""
-        return normalize(self.table("parsed_citations"), keep=("record_id", "run_id"))
+        return normalize(self.table("parsed_citations", spread=spread), keep=("record_id", "run_id"))
 
     def delivery_stream(self) -> DataFrame:
         """Read :meth:`deliveries` as a stream, with the time at which each was ``parsed_at``."""
@@ -71,7 +70,7 @@ class Inputs:
 
     def source(self) -> CatalogueSource:
         """Offer the source records for download."""
-        return CatalogueSource(self.table("source_catalogue"))
+        return CatalogueSource(self.catalogue())
 
     def last_run_date(self) -> date | None:
         """Give the date of the latest logged run that finished."""
@@ -85,7 +84,8 @@ class Inputs:
 
     def corpus_store(self, run_date: date | None = None) -> Store:
         """Start a fresh store whose first snapshot is the stored corpus."""
-        return self.new_store("corpus").adopt(table_path(self.data_dir, "stored_corpus"), CORPUS_SCHEMA, run_date=run_date)
+        stored = table_path(self.data_dir, "stored_corpus")
+        return self.new_store("corpus").adopt(stored, CORPUS_SCHEMA, run_date=run_date)
 
     def new_store(self, purpose: str) -> Store:
         """Start an empty store for a job's output."""

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from litsieve.functions.text import item_ids
 from litsieve.models import calibration, indexing, relevance, topics
 from litsieve.operators import evaluation, versions
-from litsieve.operators.scaling import spread
 from litsieve.queries.inputs import Inputs
 from litsieve.sources import scratch
 
@@ -15,7 +14,7 @@ def relevance_model_train(spark: SparkSession, data_dir: str, *, model_path: str
     """Train a classifier on four fifths of the verdicts, save it, and label all deliveries with the saved copy."""
     inputs = Inputs(spark, data_dir)
     model_path = model_path or inputs.new_folder("model")
-    deliveries = spread(inputs.deliveries(), "record_id")
+    deliveries = inputs.deliveries(spread=True)
     rows = relevance.with_role(evaluation.with_verdict(deliveries, inputs.table("review_labels")))
     relevance.RelevanceModel.train(rows.where("row_role = 'train'")).save(model_path)
     labelled = relevance.RelevanceModel.load(model_path).transform(rows)
@@ -25,14 +24,14 @@ def relevance_model_train(spark: SparkSession, data_dir: str, *, model_path: str
 def model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each verdict with a model that never saw the citation, and flag the verdicts that look wrong."""
     inputs = Inputs(spark, data_dir)
-    deliveries = spread(inputs.deliveries(), "record_id")
+    deliveries = inputs.deliveries(spread=True)
     return relevance.cross_validate(evaluation.examples(deliveries, inputs.table("review_labels")))
 
 
 def word_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the verdicts which words speak for relevance, as a basis for new weights and search terms."""
     inputs = Inputs(spark, data_dir)
-    deliveries = spread(inputs.deliveries(), "record_id")
+    deliveries = inputs.deliveries(spread=True)
     return evaluation.word_evidence(evaluation.examples(deliveries, inputs.table("review_labels")))
 
 
@@ -55,4 +54,4 @@ def subject_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the themes of the corpus, with their leading words and each citation's mix of them."""
-    return topics.discover_topics(Inputs(spark, data_dir).table("stored_corpus"))
+    return topics.discover_topics(Inputs(spark, data_dir).table("stored_corpus", spread=True))

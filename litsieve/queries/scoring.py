@@ -6,7 +6,6 @@ from litsieve import plans
 from litsieve.models.words import WordModels
 from litsieve.operators import evaluation, monitoring
 from litsieve.operators.classify import select_relevant
-from litsieve.operators.scaling import spread
 from litsieve.plans.backlog import SKETCHES
 from litsieve.queries.inputs import CANDIDATE_MODEL, CURRENT_MODEL, Inputs
 
@@ -59,7 +58,7 @@ def review_queue(spark: SparkSession, data_dir: str, *, size: int = 200) -> Data
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per run which features arrive blank, and how many of their words the current model knows."""
     inputs = Inputs(spark, data_dir)
-    return monitoring.feature_coverage(spread(inputs.deliveries(), "record_id"), inputs.model().word_weights)
+    return monitoring.feature_coverage(inputs.deliveries(spread=True), inputs.model().word_weights)
 
 
 def journal_yield(spark: SparkSession, data_dir: str) -> DataFrame:

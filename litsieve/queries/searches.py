@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.operators import dates, evaluation, search_reports, versions
-from litsieve.operators.scaling import spread
 from litsieve.operators.search import searchable
 from litsieve.queries.inputs import TODAY, Inputs
 
@@ -38,7 +37,7 @@ def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each search term contributes among the latest deliveries, and how much of it is relevant."""
     inputs = Inputs(spark, data_dir)
     searches = inputs.searches()
-    labelled = inputs.model().transform(spread(inputs.deliveries(), "record_id"))
+    labelled = inputs.model().transform(inputs.deliveries(spread=True))
     return search_reports.term_yield(versions.latest(searches.with_hits(labelled), ("hits", "prediction")), searches)
 
 

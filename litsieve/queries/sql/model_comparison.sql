@@ -1,6 +1,6 @@
 WITH judged AS (
     SELECT coalesce(nlm_unique_id, '') AS nlm_unique_id, score > 0 AS by_current,
-        coalesce(word_sum, 0) + coalesce((SELECT bias FROM biases WHERE model_name = 'candidate'), 0) > 0 AS by_candidate
+        ifnull(word_sum, 0) + ifnull((SELECT bias FROM biases WHERE model_name = 'candidate'), 0) > 0 AS by_candidate
     FROM latest LEFT JOIN (FROM word_sums WHERE model_name = 'candidate') USING (record_id)
 )
 SELECT nlm_unique_id,

@@ -14,7 +14,7 @@ feature_texts AS (
 ),
 feature_words AS (
     SELECT DISTINCT record_id, run_id, feature, lower(word) AS token
-    FROM (SELECT record_id, run_id, feature, unnest(regexp_extract_all(text, '[A-Za-z0-9]+')) AS word FROM feature_texts)
+    FROM (SELECT * EXCLUDE (text), unnest(regexp_extract_all(text, '[A-Za-z0-9]+')) AS word FROM feature_texts)
 ),
 word_sums AS (
     SELECT record_id, model_name, sum(weight) AS word_sum
@@ -28,7 +28,7 @@ scored AS (
     SELECT *, if(score > 0, 'Relevant', 'Other') AS prediction
     FROM (
         SELECT deliveries.*,
-            (coalesce(word_sum, 0) + coalesce((SELECT bias FROM biases WHERE model_name = 'current'), 0))::BIGINT AS score
+            (ifnull(word_sum, 0) + ifnull((SELECT bias FROM biases WHERE model_name = 'current'), 0))::BIGINT AS score
         FROM deliveries LEFT JOIN (FROM word_sums WHERE model_name = 'current') USING (record_id)
     )
 ),
@@ -60,7 +60,8 @@ examples AS (
     ) USING (record_id)
 ),
 usable_terms AS (
-    SELECT DISTINCT search_name, lower(trim(term, E' \t\n\r')) AS term FROM search_terms WHERE trim(term, E' \t\n\r') != ''
+    SELECT DISTINCT search_name, lower(trim(term, E' \t\n\r')) AS term
+    FROM search_terms WHERE trim(term, E' \t\n\r') != ''
 ),
 term_hits AS (
     SELECT record_id, search_name, term

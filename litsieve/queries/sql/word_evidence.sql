@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT feature, token, count(*) FILTER (verdict = 'Relevant') AS relevant, count(*) FILTER (verdict = 'Other') AS rejected
+    SELECT feature, token,
+        count(*) FILTER (verdict = 'Relevant') AS relevant, count(*) FILTER (verdict = 'Other') AS rejected
     FROM feature_words JOIN examples USING (record_id) GROUP BY ALL
 )
 SELECT *,

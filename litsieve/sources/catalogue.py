@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from litsieve.operators.dates import changed_in
 from litsieve.operators.paging import PAGE_SIZE, page_spans, render_pages, with_page
-from litsieve.operators.scaling import spread
 from litsieve.operators.search import Searches, searchable
 from litsieve.sources import files
 from litsieve.sources.paged import SearchRequest, SearchResult
@@ -26,7 +25,7 @@ class CatalogueSource:
         """Give the catalogue rows that a request asks for. Dates are filtered before any XML is parsed."""
         candidates = changed_in(self.catalogue, request.window) if request.window else self.catalogue
         searches = Searches.of(self.spark, {"wanted": request.terms, "excluded": request.excluding})
-        found = searches.with_hits(searchable(spread(candidates, "pmid")))
+        found = searches.with_hits(searchable(candidates))
         return found.where("hits.search_name = array('wanted')").select(*self.catalogue.columns)
 
     def search(self, request: SearchRequest, folder: str) -> SearchResult:

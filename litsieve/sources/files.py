@@ -25,6 +25,14 @@ def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
     return default.rstrip("/") + path
 
 
+def existing(spark: SparkSession, path: str | os.PathLike) -> str:
+    """Give the :func:`qualified` path of an input, and fail early if there is no such file or folder."""
+    path = qualified(spark, path)
+    if not exists(path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
 def without_scheme(path: str) -> str:
     """Drop the scheme and host of a qualified path."""
     return posixpath.normpath(re.sub(r"^[\w+.-]+:(//[^/]*)?", "", path))

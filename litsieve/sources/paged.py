@@ -42,7 +42,7 @@ class SearchResult:
 
     def all_pages(self, spark: SparkSession) -> DataFrame:
         """List the numbers of the pages, from 0, in a column ``page``."""
-        return spark.range(self.pages).selectExpr("CAST(id AS int) AS page")
+        return spark.range(self.pages, numPartitions=1 + self.pages // 100_000).selectExpr("CAST(id AS int) AS page")
 
 
 class PagedSource(Protocol):

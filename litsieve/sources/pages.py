@@ -5,6 +5,7 @@ A page is the unit of work: it is good or bad as a whole, and the page size boun
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
@@ -12,9 +13,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from litsieve.sources.files import list_folder, make_folder, qualified, without_scheme, write_bytes
+from litsieve.session import temporary_settings
+from litsieve.sources.files import existing, list_folder, make_folder, qualified, without_scheme, write_bytes
 
-_BYTES_PER_TASK = 64 * 1024 * 1024
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -23,20 +24,27 @@ def is_page_name(file_name: Column) -> Column:
     return file_name.endswith(".xml") & ~file_name.contains("/")
 
 
-def read_pages(spark: SparkSession, path: str, parallelism: int | None = None) -> DataFrame:
-    """Read the ``*.xml`` files of one folder, not recursively, or the one file that ``path`` names.
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Read the ``*.xml`` files of one folder, not recursively, or the one file that ``path`` names."""
+    path = existing(spark, path)
+    pages, listing = _load_pages(spark.read, path), _list_pages(path)
+    if any(entry.size == 0 for entry in listing):
+        return pages.unionByName(_zero_length_pages(spark, listing))
+    return pages
+
+
+def packed_by_size(spark: SparkSession, parallelism: int | None = None) -> AbstractContextManager[None]:
+    """Within a block, deal pages by their size to about ``parallelism`` tasks, or more if there is much to read.
 
-    ``parallelism`` is the number of tasks that share the pages. By default it follows their total size.
+    Spark otherwise counts every file as 4 MB more than it is, which makes many tiny tasks of small pages.
     """
-    path = qualified(spark, path)
-    listing = _list_pages(path)
-    pages = _load_pages(spark.read, path)
-    if any(entry.size == 0 for entry in listing):
-        pages = pages.unionByName(_zero_length_pages(spark, listing))
-    by_size = max(spark.sparkContext.defaultParallelism, sum(entry.size for entry in listing) // _BYTES_PER_TASK)
-    if parallelism and parallelism > by_size:
-        return pages.repartition(parallelism, "file_name")
-    return pages.coalesce(parallelism or by_size)
+    tasks = parallelism or spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.files.openCostInBytes": "4k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    }
+    return temporary_settings(spark, settings)
 
 
 def stream_pages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

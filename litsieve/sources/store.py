@@ -8,7 +8,7 @@ A store has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -27,6 +27,10 @@ CHANGES = "changes"
 QUARANTINE = "quarantine"
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that no earlier job has published."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One entry of the log. Number 0 stands for a store to which nothing has been published."""
@@ -68,13 +72,13 @@ class Store:
         """Read a table of a snapshot, by default of the latest and with the schema that it was written with."""
         snapshot = snapshot or self.latest()
         if name not in snapshot.folders:
-            raise LookupError(f"No table {name!r} has been published to {self.path}")
+            raise MissingTableError(f"No table {name!r} has been published to {self.path}")
         return self.spark.read.schema(schema or snapshot.schemas[name]).parquet(*snapshot.folders[name])
 
     def adopt(self, parquet_path: str, schema: str, name: str = MAIN, **state: Any) -> "Store":
         """Publish an existing Parquet table where it lies. It is neither copied nor ever changed."""
         with self.draft("adopt") as draft:
-            draft.link(name, [files.qualified(self.spark, parquet_path)], schema)
+            draft.link(name, [files.existing(self.spark, parquet_path)], schema)
             draft.remember(**state)
         return self
 
@@ -133,6 +137,25 @@ class Draft:
         self.replace(name, rows)
         self.snapshot.folders[name] = earlier + self.snapshot.folders[name]
 
+    def revise(
+        self,
+        name: str,
+        schema: str,
+        affected: Callable[[DataFrame], DataFrame],
+        revised: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Rewrite only the files of a table that hold ``affected`` rows, as ``revised`` makes them of their rows.
+
+        ``affected`` filters the table and should need few of its columns. All other files carry over as they are.
+        """
+        table = self.read(name, schema)
+        hit = affected(table.withColumn("file", F.col("_metadata.file_path"))).select("file").distinct().toArrow()
+        stale = {files.without_scheme(uri) for uri in hit["file"].to_pylist()}
+        is_stale = {unquote(uri): files.without_scheme(uri) in stale for uri in table.inputFiles()}
+        stale_rows = self.store.spark.read.schema(schema).parquet(*(path for path in is_stale if is_stale[path]))
+        self.link(name, [path for path in is_stale if not is_stale[path]], schema)
+        self.append(name, revised(stale_rows))
+
     def replace_each(self, family: str, rows: DataFrame, column: str, values: Iterable[str | int]) -> None:
         """Replace table ``<family>-<value>`` for each of a column's ``values``, in one pass over the rows.
 

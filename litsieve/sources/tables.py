@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from litsieve.schema import CORPUS_SCHEMA, PARSER_COLUMNS, strings
+from litsieve.sources import files
 
 SCHEMAS = {
     # Downloaded files, and the search requests that they answer.
@@ -26,6 +27,9 @@ SCHEMAS = {
     "subject_tree": "subject_id string, subject_name string, parent_id string",
 }
 
+# A table below this size may well be a single row group, which only one task can read.
+_SMALL_TABLE_BYTES = 48 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Locate an input table, which may be one Parquet file or a folder of them."""
@@ -37,6 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table for costly work on each row. A small one is dealt to all cores; others are not shuffled."""
+    table = read_table(spark, data_dir, name)
+    entries = files.list_folder(files.qualified(spark, table_path(data_dir, name)))
+    if all(entry.is_file for entry in entries) and sum(entry.size for entry in entries) < _SMALL_TABLE_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+    return table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that are added to it."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -7,9 +7,9 @@ from litsieve.operators.batches import audit_pages, stage_citations
 from litsieve.operators.classify import Classifier, select_relevant
 from litsieve.operators.merge import drop_outdated, newest_runs
 from litsieve.operators.scaling import lookup_side
-from litsieve.schema import CITATION_COLUMNS, TRACED_CORPUS_SCHEMA
+from litsieve.schema import CITATION_COLUMNS, CORPUS_SCHEMA, TRACED_CORPUS_SCHEMA
 from litsieve.sources import scratch
-from litsieve.sources.pages import stream_pages, zero_length_pages
+from litsieve.sources.pages import packed_by_size, stream_pages, zero_length_pages
 from litsieve.sources.store import MAIN, QUARANTINE, Draft, Store
 from litsieve.streaming.sink import append_unseen, publish_batches
 
@@ -31,23 +31,36 @@ def stream_build(
         unread = audit_pages(zero_length_pages(store.spark, xml_folder)).select("file_name", "file_status")
         append_unseen(draft, QUARANTINE, batch.bad_pages().unionByName(unread), ["file_name"])
 
-    return publish_batches(stream_pages(store.spark, xml_folder, files_per_batch), store, apply_batch, every)
+    if MAIN not in store.latest().folders:
+        with store.draft("stream") as draft:
+            draft.link(MAIN, [], f"file_name string, {CORPUS_SCHEMA}")
 
+    # A stream keeps the settings that it was started with.
+    with packed_by_size(store.spark):
+        return publish_batches(stream_pages(store.spark, xml_folder, files_per_batch), store, apply_batch, every)
 
-def stream_update(store: Store, deliveries: DataFrame, model: Classifier, *, every: str | None = None) -> StreamingQuery:
+
+def stream_update(
+    store: Store, deliveries: DataFrame, model: Classifier, *, every: str | None = None
+) -> StreamingQuery:
     """Keep the main table at the relevant rows of each pmid's highest run, in whatever order rows arrive.
 
-    Each batch publishes the whole table anew, so choose ``every`` by how long that takes.
+    A batch reads the keys of the whole corpus, but rewrites only the files that hold one of its own.
     """
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        batch = scratch.stage(batch)
         corpus = draft.read(MAIN, TRACED_CORPUS_SCHEMA)
         delivered, key_count = scratch.stage_counted(newest_runs(batch))
         draft.append(DELIVERED_KEYS, delivered)
         known = draft.read(DELIVERED_KEYS).unionByName(corpus.select("pmid", "run_id"))
-        newest = newest_runs(known.join(lookup_side(delivered, key_count), "pmid", "left_semi"))
+        batch_keys = lookup_side(delivered, key_count)
+        newest = newest_runs(known.join(batch_keys, "pmid", "left_semi"))
         added = select_relevant(drop_outdated(batch, newest, key_count), model)
-        draft.replace(MAIN, drop_outdated(corpus, newest, key_count).unionByName(added))
+        draft.revise(
+            MAIN,
+            TRACED_CORPUS_SCHEMA,
+            affected=lambda rows: rows.join(batch_keys, "pmid", "left_semi"),
+            revised=lambda rows: drop_outdated(rows, newest, key_count).unionByName(added),
+        )
 
     return publish_batches(deliveries.select(*CITATION_COLUMNS, "run_id"), store, apply_batch, every)

@@ -49,7 +49,9 @@ def stream_archive(store: Store, deliveries: DataFrame, *, every: str | None = N
     return publish_batches(deliveries.select(*CITATION_COLUMNS, "record_id"), store, apply_batch, every)
 
 
-def stream_counts(store: Store, deliveries: DataFrame, model: Classifier, *, every: str | None = None) -> StreamingQuery:
+def stream_counts(
+    store: Store, deliveries: DataFrame, model: Classifier, *, every: str | None = None
+) -> StreamingQuery:
     """Keep the counts of delivered, relevant and keyless rows per run and hour current."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
@@ -62,7 +64,9 @@ def stream_counts(store: Store, deliveries: DataFrame, model: Classifier, *, eve
     return publish_batches(deliveries.select("run_id", "parsed_at", "pmid", *FEATURES), store, apply_batch, every)
 
 
-def stream_completion(store: Store, downloads: DataFrame, files: DataFrame, *, every: str | None = None) -> StreamingQuery:
+def stream_completion(
+    store: Store, downloads: DataFrame, files: DataFrame, *, every: str | None = None
+) -> StreamingQuery:
     """Keep the table of downloads whose pages have all arrived intact, whether request or pages come first.
 
     Each file is parsed once, and a batch looks again only at the downloads that it has news of.
@@ -76,7 +80,8 @@ def stream_completion(store: Store, downloads: DataFrame, files: DataFrame, *, e
         draft.append(_ARRIVALS, news)
         known = draft.read(_ARRIVALS).join(touched, "download_id", "left_semi")
         complete = complete_downloads(
-            known.where("page IS NULL").select(*requests.columns), known.where("page IS NOT NULL").select(*copies.columns)
+            known.where("page IS NULL").select(*requests.columns),
+            known.where("page IS NOT NULL").select(*copies.columns),
         )
         if draft.has(COMPLETE_DOWNLOADS):
             complete = draft.read(COMPLETE_DOWNLOADS).join(touched, "download_id", "left_anti").unionByName(complete)

@@ -37,7 +37,8 @@ def in_good_file(file: dict, path: str) -> list[Element]:
 
 
 def downloaded_records(data_dir: str) -> list[tuple[dict, Element]]:
-    return [(file, record) for file in table_rows(data_dir, "xml_files") for record in in_good_file(file, "PubmedArticle")]
+    files = table_rows(data_dir, "xml_files")
+    return [(file, record) for file in files for record in in_good_file(file, "PubmedArticle")]
 
 
 def catalogue_records(data_dir: str) -> list[tuple[dict, Element]]:
@@ -100,7 +101,8 @@ def key(text: str | None) -> int | None:
 
 def citation(record: Element) -> dict:
     flat = flatten(record)
-    return {name: flat[parser_name] for name, parser_name in zip(CITATION_COLUMNS, PARSER_COLUMNS)} | {"pmid": key(flat["pmid"])}
+    renamed = {name: flat[parser_name] for name, parser_name in zip(CITATION_COLUMNS, PARSER_COLUMNS)}
+    return renamed | {"pmid": key(flat["pmid"])}
 
 
 def words(text: str | None) -> set[str]:
@@ -178,7 +180,8 @@ def needed_pages(download: dict) -> dict[int, int] | None:
 
 def page_files(files: list[dict], download: dict, page: int) -> list[dict]:
     """Give the files of a page, each with the records and books ``found`` in it, or None if it is bad."""
-    named = (file for file in files if (file["download_id"], file["file_name"]) == (download["download_id"], f"results{page}.xml"))
+    wanted = download["download_id"], f"results{page}.xml"
+    named = (file for file in files if (file["download_id"], file["file_name"]) == wanted)
     return [
         {**file, "found": len(in_good_file(file, "PubmedArticle") + in_good_file(file, "PubmedBookArticle"))}
         if file_status(file) == "good"

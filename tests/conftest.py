@@ -2,17 +2,29 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from litsieve.session import session_builder
 from tests import odd_tables
 from tests.support import write_tables
 
+# Each example runs Spark jobs, so there are few but large ones, the same in every run, and none is shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
     builder = session_builder().master("local[*]").config("spark.sql.shuffle.partitions", "8")
-    settings = {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false", "spark.log.level": "ERROR"}
-    return builder.config(map=settings).getOrCreate()
+    local = {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false", "spark.log.level": "ERROR"}
+    return builder.config(map=local).getOrCreate()
 
 
 @pytest.fixture(scope="session")

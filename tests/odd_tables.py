@@ -1,4 +1,4 @@
-"""Small input tables in which odd rows are the rule. All content is made up for the tests, and some is corrupt on purpose."""
+"""Small input tables in which odd rows are the rule. All is made up for the tests, and some is corrupt on purpose."""
 
 import random
 from datetime import date, datetime, timedelta, timezone
@@ -8,18 +8,25 @@ from litsieve.schema import FEATURES, PARSER_NAMES
 from tests.support import book, deletion, page
 
 WORDS = [
-    *["gene", "Gene", "repair", "REPAIR", "cell", "tumour", "mouse", "p53", "x_y", "95%", "a\\b", ".*", "(+)", "<i>", "&"],
+    *["gene", "Gene", "repair", "REPAIR", "cell", "tumour", "mouse", "p53"],
+    *["x_y", "95%", "a\\b", ".*", "(+)", "<i>", "&"],
     *["p < 0.05", "Éclat", "β-cell", "試料", "𝛼cell", "no\N{NO-BREAK SPACE}gene", "mouse\N{KELVIN SIGN}", "line\nbreak"],
 ]
 TOKENS = ["gene", "repair", "cell", "tumour", "mouse", "mousek", "p53", "clat", "i", "05", "d1", "d2", "c1", "ann", ""]
 NAMES = ["Ann Lee", "ann lee", "Bo Çelik", "Cy Ito", "Di Zhou", "Ed Ray", "Flo Ng", "𝛼 Group", "ｚ Group", "Gil Ó"]
-KEYS = [*map(str, range(1, 26)), " 7 ", "007", "+8", "-3", "\t9\n", "2147483647", "2147483648", "1.5", "x7", "", "٧", None]
+ODD_KEYS = [" 7 ", "007", "+8", "-3", "\t9\n", "2147483647", "2147483648", "1.5", "x7", "", "٧", None]
+KEYS = [*map(str, range(1, 26)), *ODD_KEYS]
+SUBJECTS = ["D1:Genes", "D1:Gene", "D2:Cells", "D3", "D4:", "D5:a:b", "D6:Ring", "D99:New", ":x"]
+VERDICTS = ["Relevant", "Other"] * 3 + ["relevant", "", None]
+STRAY_NAMES = ["results01.xml", "results0.XML", "old/results0.xml", "a.txt", "b.xml"]
+DOCTYPE = '<!DOCTYPE PubmedArticleSet SYSTEM "https://a.invalid/x">'
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
 def generate(seed: int) -> dict[str, list[dict]]:
     chance = random.Random(seed)
-    stored = [{**_citation(chance), "pmid": chance.choice([*range(1, 40), None]), "prediction": "Relevant"} for _ in range(45)]
+    keys = [*range(1, 40), None]
+    stored = [{**_citation(chance), "pmid": chance.choice(keys), "prediction": "Relevant"} for _ in range(45)]
     return {
         "parsed_citations": _parsed_citations(chance, stored),
         "stored_corpus": stored + chance.sample(stored, 6) + [{"prediction": "Relevant"}] * 2,
@@ -27,7 +34,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "downloads": [_download(chance, download_id) for download_id in range(1, 25)],
         "source_catalogue": [_catalogue_row(chance, pmid) for pmid in chance.sample(range(1, 100), 80)],
         "review_labels": [
-            {"record_id": chance.randrange(130), "verdict": chance.choice(["Relevant", "Other"] * 3 + ["relevant", "", None])}
+            {"record_id": chance.randrange(130), "verdict": chance.choice(VERDICTS)}
             for _ in range(150)
         ],
         "run_log": _run_log(),
@@ -54,7 +61,7 @@ def _citation(chance: random.Random) -> dict:
         "author": _listing(chance, NAMES),
         "affiliation": "Unit; Ward 4",
         "publication_types": _listing(chance, ["T1:Article", "T2:Letter"]),
-        "mesh_terms": _listing(chance, ["D1:Genes", "D1:Gene", "D2:Cells", "D3", "D4:", "D5:a:b", "D6:Ring", "D99:New", ":x"]),
+        "mesh_terms": _listing(chance, SUBJECTS),
         "keywords": _listing(chance, ["Repair", "repair", "ÉCLAT", "a:b"]),
         "chemical_list": _listing(chance, ["C1:salt (1:1)", "C2:water", "D1:Genes"]),
         "abstract": _prose(chance, 10),
@@ -82,7 +89,8 @@ def _parsed_citations(chance: random.Random, stored: list[dict]) -> list[dict]:
 
 
 def _marked_up(chance: random.Random, most: int = 4) -> str:
-    forms = ["{}", "{} ", "\n {}", "<i>{}</i> ", "<i><sub>{}</sub></i>", '<b class="a>b">{}</b>', "{}<br/>", "<!-- <u> -->{}"]
+    forms = ["{}", "{} ", "\n {}", "<i>{}</i> ", "<i><sub>{}</sub></i>", '<b class="a>b">{}</b>', "{}<br/>"]
+    forms.append("<!-- <u> -->{}")
     pieces = [chance.choice(forms).format(escape(word)) for word in chance.choices(WORDS, k=chance.randint(0, most))]
     return "".join(pieces) + chance.choice([""] * 40 + ["&#60;b&#x3E;", "<![CDATA[ <u>&lt; ]]>", "&#8201;", "&amp;lt;"])
 
@@ -99,10 +107,12 @@ def _record(chance: random.Random, pmid: object) -> str:
         return element(tag, _marked_up(chance, 2), attributes=f' UI="D{chance.randrange(4)}"')
 
     def typed_id(tag: str, attribute: str) -> str:
-        return element(tag, f" id{chance.randrange(99)}", attributes=f' {attribute}="{chance.choice(["doi", "pmc", "pii"])}"')
+        value, id_type = f" id{chance.randrange(99)}", chance.choice(["doi", "pmc", "pii"])
+        return element(tag, value, attributes=f' {attribute}="{id_type}"')
 
     def author() -> str:
-        names = [element(tag, chance.choice(NAMES)) for tag in chance.sample(["LastName", "ForeName", "CollectiveName"], 2)]
+        tags = chance.sample(["LastName", "ForeName", "CollectiveName"], 2)
+        names = [element(tag, chance.choice(NAMES)) for tag in tags]
         affiliations = several(lambda: element("AffiliationInfo", element("Affiliation", _marked_up(chance, 2))))
         return element("Author", *names[: chance.randint(1, 2)], affiliations)
 
@@ -121,10 +131,12 @@ def _record(chance: random.Random, pmid: object) -> str:
         "MedlineCitation",
         element("PMID", str(pmid), attributes=' Version="1"') if pmid is not None else "",
         article,
-        element("MedlineJournalInfo", element("Country", "Mouse Land"), element("MedlineTA", "J"), element("NlmUniqueID", "0012")),
+        element("MedlineJournalInfo", *map(element, ["Country", "MedlineTA", "NlmUniqueID"], ["Mouse", "J", "0012"])),
         element("ChemicalList", several(lambda: element("Chemical", coded("NameOfSubstance")))),
         element("CommentsCorrectionsList", element("CommentsCorrections", element("PMID", "999"))),
-        element("MeshHeadingList", several(lambda: element("MeshHeading", coded("DescriptorName"), coded("QualifierName")))),
+        element(
+            "MeshHeadingList", several(lambda: element("MeshHeading", coded("DescriptorName"), coded("QualifierName")))
+        ),
         several(lambda: element("OtherID", chance.choice([" PMC5", "X-7", "pmc6"]))),
         element("OtherAbstract", element("AbstractText", "gene repair")),
         several(lambda: element("KeywordList", several(lambda: element("Keyword", _marked_up(chance, 2))))),
@@ -143,9 +155,10 @@ def _damaged(chance: random.Random, text: str) -> str | None:
 
 def _file(chance: random.Random, file_id: int) -> dict:
     elements = [_record(chance, chance.choice(KEYS)) for _ in range(chance.randint(0, 3))]
-    elements += chance.choice([[], [], elements[:1], [book(5)], [deletion(*chance.sample(KEYS, 2)), "<DeleteCitation/>"]])
-    text = page(*elements).replace("?>", chance.choice(["?>", '?><!DOCTYPE PubmedArticleSet SYSTEM "https://a.invalid/x">']))
-    names = ["results0.xml", "results1.xml"] * 9 + ["results01.xml", "results0.XML", "old/results0.xml", "a.txt", "b.xml"]
+    notices = [deletion(*chance.sample(KEYS, 2)), "<DeleteCitation/>"]
+    elements += chance.choice([[], [], elements[:1], [book(5)], notices])
+    text = page(*elements).replace("?>", "?>" + chance.choice(["", DOCTYPE]))
+    names = ["results0.xml", "results1.xml"] * 9 + STRAY_NAMES
     return {
         "file_id": file_id,
         "download_id": chance.randrange(25),
@@ -157,7 +170,8 @@ def _file(chance: random.Random, file_id: int) -> dict:
 
 
 def _download(chance: random.Random, download_id: int) -> dict:
-    count = chance.choice([f"<Count>{text}</Count>" for text in ["0", "1", "2", "3", " 04\n", "5", "-1", "many"]] + [""])
+    counts = [f"<Count>{text}</Count>" for text in ["0", "1", "2", "3", " 04\n", "5", "-1", "many"]]
+    count = chance.choice([*counts, ""])
     response = f"<eSearchResult><TermSet><Count>99</Count></TermSet>{count}</eSearchResult>"
     return {
         "download_id": download_id,
@@ -221,4 +235,4 @@ def _model_weights(chance: random.Random) -> list[dict]:
 def _subject_tree() -> list[dict]:
     diamond = [("D1", None), ("D2", "D1"), ("D3", "D1"), ("D4", "D2"), ("D4", "D3")]
     cycles = [("D5", "D6"), ("D6", "D7"), ("D7", "D5"), ("D7", "D4"), ("D8", "D8"), ("D9", "unlisted"), ("D9", None)]
-    return [{"subject_id": subject, "subject_name": subject, "parent_id": parent} for subject, parent in diamond + cycles]
+    return [{"subject_id": child, "subject_name": child, "parent_id": parent} for child, parent in diamond + cycles]

@@ -1,8 +1,7 @@
 """Builders of small inputs, and comparisons of results. All citations here are made up for the tests."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -110,7 +109,8 @@ def deletion(*pmids: object) -> str:
 
 
 def page(*elements: str) -> str:
-    return '<?xml version="1.0" encoding="UTF-8"?>\n<PubmedArticleSet>\n' + "\n".join(elements) + "\n</PubmedArticleSet>\n"
+    lines = ['<?xml version="1.0" encoding="UTF-8"?>', "<PubmedArticleSet>", *elements, "</PubmedArticleSet>"]
+    return "\n".join(lines) + "\n"
 
 
 def write_files(folder: Path, texts: dict[str, str]) -> str:
@@ -146,25 +146,11 @@ def corpus_store(spark: SparkSession, path: Path, rows: Iterable[tuple[int | Non
 def deliveries(spark: SparkSession, rows: Iterable[tuple[int, int | None, str]]) -> DataFrame:
     """Make deliveries from triples of run, pmid and title, numbered in the given order."""
     numbered = (
-        {"record_id": number, "run_id": run, "pmid": pmid, "title": title} for number, (run, pmid, title) in enumerate(rows)
+        {"record_id": number, "run_id": run, "pmid": pmid, "title": title}
+        for number, (run, pmid, title) in enumerate(rows)
     )
     return frame(spark, numbered, DELIVERY_SCHEMA)
 
 
 def titles(corpus: DataFrame) -> list[tuple]:
     return values(corpus, "pmid", "title")
-
-
-@contextmanager
-def spark_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
