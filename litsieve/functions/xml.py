@@ -12,6 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litsieve.functions.barrier import evaluated_once
 from litsieve.functions.text import or_empty, trimmed
 
 # Stands for a literal "<" while a document is parsed. Unicode reserves this code point for such internal use.
@@ -38,10 +39,9 @@ def with_parsed(rows: DataFrame, text: str, schema: str, attributed_elements: Se
     ``attributed_elements`` names the elements that the schema declares with :func:`attributed`.
     """
     marked = rows.withColumn("_xml", _with_end_marker(text))
-    parsed = marked.withColumn("_xml", _parse(schema, tuple(attributed_elements)))
-    root = "IF(_xml.Unreadable IS NULL, regexp_substr(_xml.EndOfDocument, r'[^\\s>]+'), NULL)"
-    # A generator keeps later filters above the parse. Pushed below it, each would parse the document again.
-    return parsed.selectExpr("* EXCEPT (_xml)", f"inline(array(struct({root} AS root, _xml AS body)))")
+    parsed = marked.withColumn("body", evaluated_once(_parse(schema, tuple(attributed_elements))))
+    root = r"IF(body.Unreadable IS NULL, regexp_substr(body.EndOfDocument, r'[^\s>]+'), NULL) AS root"
+    return parsed.selectExpr("* EXCEPT (_xml)", root)
 
 
 def attributed(attribute: str) -> str:

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from litsieve.functions.text import citation_key, is_blank, or_empty
 from litsieve.functions.xml import all_children, element_text, with_parsed
 from litsieve.operators.normalize import cast_key, rename
-from litsieve.operators.records import ALL_FIELDS, KEY_ONLY, RECORD_TAG, Layout, flatten
-from litsieve.schema import CITATION_COLUMNS
+from litsieve.operators.records import ALL_FIELDS, KEY_ONLY, Layout, flatten
+from litsieve.schema import CITATION_COLUMNS, PAGE_TAG, RECORD_TAG
 from litsieve.sources import scratch
 from litsieve.sources.pages import is_page_name, packed_by_size, read_pages
 
-PAGE_TAG = "PubmedArticleSet"
-
 # A file is "good", "ignored" because of its name, or bad for one of these reasons.
 BAD_STATUSES = ("empty", "malformed", "wrong_root")
 
@@ -95,7 +93,7 @@ def stage_folder(
 ) -> Batch:
     """Read the pages of a folder into :func:`stage_citations`."""
     with packed_by_size(spark, parallelism):
-        return stage_citations(read_pages(spark, xml_folder), fail_on_bad_pages)
+        return stage_citations(read_pages(spark, xml_folder, parallelism), fail_on_bad_pages)
 
 
 def audit_pages(pages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litsieve.functions.barrier import evaluated_once
 from litsieve.models.external import BatchClassifier, Predictor
 from litsieve.schema import RELEVANT
 
@@ -15,7 +16,8 @@ def classify(citations: DataFrame, model: Classifier) -> DataFrame:
     """Add the model's ``prediction`` for each citation as the last column."""
     transformer = model if isinstance(model, Transformer) else BatchClassifier(model)
     unlabelled = citations.drop("prediction")
-    return transformer.transform(unlabelled).select(*unlabelled.columns, "prediction")
+    labelled = transformer.transform(unlabelled)
+    return labelled.select(*unlabelled.columns, evaluated_once("prediction").alias("prediction"))
 
 
 def keep_relevant(labelled: DataFrame, label: str = RELEVANT) -> DataFrame:

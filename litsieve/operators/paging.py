@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.xml import element_text, with_parsed, without_prolog
-from litsieve.operators.batches import PAGE_TAG, audit_pages
+from litsieve.operators.batches import audit_pages
 from litsieve.operators.scaling import with_running_totals
+from litsieve.schema import PAGE_TAG
 
 PAGE_SIZE = 10_000
 
@@ -49,12 +50,15 @@ def with_page(records: DataFrame, spans: DataFrame, pages: int) -> DataFrame:
     return joined.where("pmid BETWEEN lowest AND highest").drop("bucket", "lowest", "highest")
 
 
-def render_pages(records: DataFrame, tasks: int) -> DataFrame:
-    """Join the ``record_xml`` of each ``page`` into the ``file_text`` of one document, in order of ``pmid``."""
-    in_order = F.sort_array(F.collect_list(F.struct("pmid", without_prolog(F.col("record_xml")).alias("xml"))))
-    head, tail = f'<?xml version="1.0" encoding="UTF-8"?>\n<{PAGE_TAG}>', f"</{PAGE_TAG}>\n"
-    document = F.concat_ws("\n", F.lit(head), in_order["xml"], F.lit(tail))
-    return records.repartition(tasks, "page").groupBy("page").agg(document.alias("file_text"))
+def render_pages(records: DataFrame, pages: DataFrame, tasks: int) -> DataFrame:
+    """Give the document of each ``page`` as successive rows of ``file_text``: head, records by ``pmid``, and tail."""
+    head, tail = f'<?xml version="1.0" encoding="UTF-8"?>\n<{PAGE_TAG}>\n', f"</{PAGE_TAG}>\n"
+    ends = F.explode(F.create_map(F.lit(0), F.lit(head), F.lit(2), F.lit(tail))).alias("section", "file_text")
+    line = F.concat(without_prolog(F.col("record_xml")), F.lit("\n")).alias("file_text")
+    lines = records.select("page", F.lit(1).alias("section"), "pmid", line)
+    parts = lines.unionByName(pages.select("page", ends), allowMissingColumns=True)
+    in_order = parts.repartitionById(tasks, "page").sortWithinPartitions("page", "section", "pmid")
+    return in_order.select("page", "file_text")
 
 
 def with_reported_count(downloads: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from litsieve.functions.text import or_empty, trimmed
 from litsieve.functions.xml import all_children, attributed, attributed_text, element_text, with_parsed
-from litsieve.schema import PARSER_COLUMNS
+from litsieve.schema import PARSER_COLUMNS, RECORD_TAG
 
-RECORD_TAG = "PubmedArticle"
 LIST_SEPARATOR = "; "
 
 

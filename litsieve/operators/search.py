@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litsieve.functions.barrier import evaluated_once
 from litsieve.functions.text import fingerprint, or_empty, trimmed
 from litsieve.operators.records import TITLE_AND_ABSTRACT, flatten, readable_records
 from litsieve.operators.scaling import collect_if_small, lookup_side
@@ -109,8 +110,7 @@ def _hits_by_contains(lowered: DataFrame, terms: dict[str, list[str]]) -> DataFr
 
     searches = F.from_json(F.lit(json.dumps([{"search_name": name, "terms": terms[name]} for name in terms])), _HITS)
     hits = F.filter(F.transform(searches, run), lambda hit: F.size(hit["terms"]) > 0)
-    # A generator keeps later filters above the search. Pushed below it, they would lower-case once per term.
-    return lowered.withColumn("hits", F.explode(F.array(hits)))
+    return lowered.withColumn("hits", evaluated_once(hits))
 
 
 def _hits_by_automaton(lowered: DataFrame, terms: dict[str, list[str]]) -> DataFrame:

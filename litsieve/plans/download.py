@@ -87,7 +87,7 @@ def _search_once(source: PagedSource, request: SearchRequest, batch_folder: str)
         return SearchResult(**json.loads(files.read_bytes(saved)))
     files.make_folder(batch_folder)
     result = source.search(request, batch_folder)
-    files.write_bytes(saved, json.dumps(asdict(result)).encode())
+    files.write_file(saved, [json.dumps(asdict(result)).encode()])
     return result
 
 
@@ -107,7 +107,7 @@ def _fetch_missing(source: PagedSource, download: Download, pause: float = 0) ->
 
 def _missing_pages(spark: SparkSession, download: Download) -> DataFrame:
     result = download.result
-    copies = page_copies(read_pages(spark, download.folder))
+    copies = page_copies(read_pages(spark, download.folder)).groupBy("page").agg(F.sum("found").alias("found"))
     intact = copies.where(F.col("found") == records_on_page(F.col("page"), result.count, result.page_size))
     return result.all_pages(spark).join(intact, "page", "left_anti")
 

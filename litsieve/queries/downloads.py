@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from litsieve import plans
 from litsieve.operators import batches, dates, paging, records
 from litsieve.operators.search import Searches, searchable
+from litsieve.plans.download import start_download
 from litsieve.queries.inputs import MAIN_SEARCH, TODAY, Inputs
 from litsieve.sources.paged import SearchRequest
+from litsieve.sources.pages import read_pages
 
 _DATES = ("pmid", "entered_date", "modified_date")
 
@@ -42,11 +44,10 @@ def changes_download(spark: SparkSession, data_dir: str, *, today: date = TODAY)
 
 
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the result of the main search page by page straight into flat records, without storing the pages."""
+    """Fetch the result of the main search page by page, and read it into flat records that name their page."""
     inputs = Inputs(spark, data_dir)
-    source = inputs.source()
-    result = source.search(SearchRequest(inputs.terms()), inputs.new_folder("search"))
-    pages = source.fetch(result, result.all_pages(spark)).withColumn("file_name", paging.page_file_name("page"))
+    download = start_download(inputs.source(), SearchRequest(inputs.terms()), inputs.new_folder("downloads"), TODAY)
+    pages = read_pages(spark, download.folder).select(paging.page_number("file_name").alias("page"), "*")
     return records.flatten(batches.page_records(pages))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from litsieve import streaming
 from litsieve.queries.inputs import Inputs
 from litsieve.schema import CORPUS_COLUMNS, TRACED_CORPUS_SCHEMA
-from litsieve.sources.pages import archived_file_id
+from litsieve.sources.pages import archived_file_id, packed_by_size
 from litsieve.sources.tables import stream_table
 from litsieve.streaming.monitors import ALERTS, COMPLETE_DOWNLOADS, COUNTS, VERSIONS
 
@@ -13,8 +13,9 @@ from litsieve.streaming.monitors import ALERTS, COMPLETE_DOWNLOADS, COUNTS, VERS
 def stream_corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the downloaded pages as they land in a folder, and append the relevant records to a table."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.new_store("corpus")
-    streaming.stream_build(store, inputs.page_folder(), inputs.model()).awaitTermination()
+    store, folder, model = inputs.new_store("corpus"), inputs.page_folder(), inputs.model()
+    with packed_by_size(spark):
+        streaming.stream_build(store, folder, model).awaitTermination()
     return store.read().select(archived_file_id("file_name").alias("file_id"), *CORPUS_COLUMNS)
 
 

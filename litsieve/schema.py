@@ -42,6 +42,10 @@ FEATURES = (
 RELEVANT = "Relevant"
 OTHER = "Other"
 
+# The root element of a page of XML, and the element of each citation on it.
+PAGE_TAG = "PubmedArticleSet"
+RECORD_TAG = "PubmedArticle"
+
 
 def strings(names: tuple[str, ...]) -> str:
     """Declare the named columns as strings, in DDL."""

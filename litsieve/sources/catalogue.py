@@ -46,9 +46,10 @@ class CatalogueSource:
         return with_page(matches, self.spark.read.parquet(result.handle["spans"]), result.pages)
 
     def fetch(self, result: SearchResult, pages: DataFrame) -> DataFrame:
-        """Assemble the wanted pages, about one per task."""
-        wanted = self.records(result).join(pages, "page", "left_semi")
-        return render_pages(wanted, tasks=max(result.pages, 1))
+        """Assemble the wanted pages, one per task."""
+        records = self.records(result)
+        wanted = records.join(pages, "page", "left_semi") if result.pages > 1 else records
+        return render_pages(wanted, pages, tasks=max(result.pages, 1))
 
     def _stored_matches(self, handle: dict[str, str]) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["source_catalogue"]).parquet(handle["matches"])

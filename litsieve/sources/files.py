@@ -4,6 +4,7 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
 from urllib.parse import urlsplit
 
 from pyarrow import fs
@@ -67,12 +68,13 @@ def read_bytes(path: str) -> bytes:
         return stream.read()
 
 
-def write_bytes(path: str, content: bytes) -> None:
+def write_file(path: str, parts: Iterable[bytes]) -> None:
     """Write a file into an existing folder so that it appears whole or not at all, even if the writer dies."""
     system, location = _locate(path)
     unfinished = posixpath.join(posixpath.dirname(location), f".{uuid.uuid4().hex}.part")
     with system.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
+        for part in parts:
+            stream.write(part)
     system.move(unfinished, location)
 
 

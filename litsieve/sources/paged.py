@@ -57,4 +57,4 @@ class PagedSource(Protocol):
         """Run a search. The source may keep what it needs to serve the pages in ``folder``."""
 
     def fetch(self, result: SearchResult, pages: DataFrame) -> DataFrame:
-        """Give ``page`` and ``file_text`` for each wanted ``page``, leaving out those that fail."""
+        """Give the ``file_text`` of each wanted ``page`` in successive rows, leaving out the pages that fail."""

@@ -1,11 +1,15 @@
 """Folders of XML pages, as rows of ``file_name`` and ``file_text``.
 
-A page is the unit of work: it is good or bad as a whole, and the page size bounds it.
+A page is good or bad as a whole. A full one can exceed 100 MB, though, and parsing it as one value takes
+gigabytes. A large page is therefore read as several rows of the same name, each a small page of its own.
 """
 
 import hashlib
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
+from itertools import groupby
+from operator import itemgetter
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
@@ -13,8 +17,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from litsieve.schema import PAGE_TAG, RECORD_TAG
 from litsieve.session import temporary_settings
-from litsieve.sources.files import existing, list_folder, make_folder, qualified, without_scheme, write_bytes
+from litsieve.sources.files import existing, list_folder, make_folder, qualified, read_bytes, without_scheme, write_file
+
+# A page larger than this is cut into pieces of about the second size.
+MAX_UNCUT_BYTES = 1024 * 1024
+_PIECE_BYTES = 64 * 1024
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -24,15 +33,38 @@ def is_page_name(file_name: Column) -> Column:
     return file_name.endswith(".xml") & ~file_name.contains("/")
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Read the ``*.xml`` files of one folder, not recursively, or the one file that ``path`` names."""
+def read_pages(spark: SparkSession, path: str, parallelism: int | None = None) -> DataFrame:
+    """Read the ``*.xml`` files of one folder, not recursively, or the one file that ``path`` names.
+
+    The pieces of large pages are shuffled only if a single page is more than its share of ``parallelism`` tasks.
+    """
     path = existing(spark, path)
-    pages, listing = _load_pages(spark.read, path), _list_pages(path)
-    if any(entry.size == 0 for entry in listing):
-        return pages.unionByName(_zero_length_pages(spark, listing))
+    found, sizes = _find_pages(spark.read, path), {entry.base_name: entry.size for entry in _list_pages(path)}
+    tasks, largest = parallelism or spark.sparkContext.defaultParallelism, max(sizes.values(), default=0)
+    pages = _small_pages(found)
+    if largest > MAX_UNCUT_BYTES:
+        pieces = _pieces_of_large_pages(found)
+        pages = pages.unionByName(pieces.repartition(tasks) if largest * tasks > sum(sizes.values()) else pieces)
+    if 0 in sizes.values():
+        pages = pages.unionByName(_empty_pages(spark, [name for name in sizes if sizes[name] == 0]))
     return pages
 
 
+def stream_pages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the ``*.xml`` files of a folder as they land. For those of no bytes see :func:`zero_length_pages`."""
+    # Spark skips files that are a week older than the newest, and a late page may carry its old time.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    found = _find_pages(reader, existing(spark, folder))
+    return _small_pages(found).unionByName(_pieces_of_large_pages(found))
+
+
+def zero_length_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the pages of no bytes, which Spark's file scans pass over in silence."""
+    return _empty_pages(spark, [entry.base_name for entry in _list_pages(qualified(spark, folder)) if entry.size == 0])
+
+
 def packed_by_size(spark: SparkSession, parallelism: int | None = None) -> AbstractContextManager[None]:
     """Within a block, deal pages by their size to about ``parallelism`` tasks, or more if there is much to read.
 
@@ -47,32 +79,21 @@ def packed_by_size(spark: SparkSession, parallelism: int | None = None) -> Abstr
     return temporary_settings(spark, settings)
 
 
-def stream_pages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the ``*.xml`` files of a folder as they land. For those of no bytes see :func:`zero_length_pages`."""
-    # Spark skips files that are a week older than the newest, and a late page may carry its old time.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load_pages(reader, qualified(spark, folder))
-
-
-def zero_length_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the pages of no bytes, which Spark's file scans pass over in silence."""
-    return _zero_length_pages(spark, _list_pages(qualified(spark, folder)))
-
-
 def write_pages(pages: DataFrame, folder: str) -> None:
-    """Write each row as a file, from the executors. A repeated task attempt writes the same files again."""
+    """Write files from the executors. Rows of the same name that follow each other in a partition make one file.
+
+    A file appears whole or not at all, and a repeated task attempt writes the same files again.
+    """
     folder = qualified(pages.sparkSession, folder)
     make_folder(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"].fill_null("")):
-                if "/" in name:
-                    raise ValueError(f"{name!r} is not the name of a file in the folder")
-                write_bytes(f"{folder}/{name}", text.as_buffer())
-            yield batch.select(["file_name"])
+        rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["file_text"]))
+        for name, parts in groupby(rows, itemgetter(0)):
+            if "/" in name:
+                raise ValueError(f"{name!r} is not the name of a file in the folder")
+            write_file(f"{folder}/{name}", (text.as_buffer() for _, text in parts if text.is_valid))
+        return iter(())
 
     written = pages.select("file_name", "file_text").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
@@ -100,16 +121,60 @@ def _list_pages(path: str) -> list[FileInfo]:
     return [entry for entry in list_folder(path) if entry.is_file and entry.base_name.endswith(".xml")]
 
 
-def _zero_length_pages(spark: SparkSession, listing: list[FileInfo]) -> DataFrame:
-    names = pa.array([entry.base_name for entry in listing if entry.size == 0], pa.string())
-    return spark.createDataFrame(pa.table({"file_name": names})).withColumn("file_text", F.lit(""))
-
-
-def _load_pages(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def _find_pages(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     # A plain lookup would take subfolders named like "a=b" for partitions and then skip the folder's own files.
     options = {"pathGlobFilter": "*.xml", "recursiveFileLookup": "true"}
     found = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options).load(path)
     location = without_scheme(path)
-    file_name = F.substring_index("path", "/", -1)
-    is_own = F.col("path").endswith(F.concat(F.lit(f"{location}/"), file_name)) | F.col("path").endswith(location)
-    return found.where(is_own).select(file_name.alias("file_name"), F.col("content").cast("string").alias("file_text"))
+    is_own = F.col("path").endswith(F.concat(F.lit(f"{location}/"), "file_name")) | F.col("path").endswith(location)
+    return found.withColumn("file_name", F.substring_index("path", "/", -1)).where(is_own)
+
+
+def _empty_pages(spark: SparkSession, names: list[str]) -> DataFrame:
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    return listed.coalesce(1).withColumn("file_text", F.lit(""))
+
+
+def _small_pages(found: DataFrame) -> DataFrame:
+    return found.where(F.col("length") <= MAX_UNCUT_BYTES).selectExpr("file_name", "string(content) AS file_text")
+
+
+def _pieces_of_large_pages(found: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for piece in _cut(read_bytes(file["path"])):
+                yield pa.record_batch({"file_name": [file["file_name"]], "content": [piece]})
+
+    large = found.where(F.col("length") > MAX_UNCUT_BYTES).select("file_name", "path")
+    pieces = large.mapInArrow(read, "file_name string, content binary")
+    return pieces.selectExpr("file_name", "string(content) AS file_text")
+
+
+def _cut(page: bytes) -> list[bytes]:
+    """Cut a page between records into pages that are all well-formed, or else give one short malformed one."""
+    opening, closing, record_end = (tag.encode() for tag in (f"<{PAGE_TAG}>", f"</{PAGE_TAG}>", f"</{RECORD_TAG}>"))
+    pieces, start, end = [], 0, 0
+    # An end tag that is no place to cut, say in a comment, leaves the piece open. The next try is twice as far.
+    while (position := page.find(record_end, end + max(_PIECE_BYTES, end - start))) >= 0:
+        end = position + len(record_end)
+        piece = (opening if pieces else b"") + page[start:end] + closing
+        if _is_well_formed(piece):
+            pieces.append(piece)
+            start = end
+    rest = (opening if pieces else b"") + page[start:]
+    if _is_well_formed(rest):
+        return [*pieces, rest]
+    return [b"<" if page.strip() else b""]
+
+
+def _is_well_formed(document: bytes) -> bool:
+    def refuse_entity(*_: object) -> None:
+        raise expat.ExpatError("DTDs are not read")
+
+    parser = expat.ParserCreate("utf-8")
+    parser.EntityDeclHandler = parser.SkippedEntityHandler = refuse_entity
+    try:
+        parser.Parse(document, True)
+    except expat.ExpatError:
+        return False
+    return True

@@ -28,6 +28,7 @@ RATE_WITHOUT_KEY = 2.0
 
 _SEARCH_TRIES = 4
 _TIMEOUT_SECONDS = 300
+_CHARACTERS_PER_ROW = 1_000_000
 
 # Sends form fields to a URL and returns the body of the answer.
 Transport = Callable[[str, dict[str, str]], bytes]
@@ -111,7 +112,9 @@ class ServiceSource:
                 except ServiceError as error:
                     logging.getLogger(__name__).warning("Page %d is left for the next try: %s", page, error)
                     continue
-                yield pa.record_batch({"page": pa.array([page], pa.int32()), "file_text": [text]})
+                for start in range(0, len(text), _CHARACTERS_PER_ROW):
+                    part = text[start : start + _CHARACTERS_PER_ROW]
+                    yield pa.record_batch({"page": pa.array([page], pa.int32()), "file_text": [part]})
 
         return pages.select("page").repartition(tasks).mapInArrow(fetch_pages, "page int, file_text string")
 

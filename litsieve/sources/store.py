@@ -97,7 +97,7 @@ class Store:
         if files.exists(entry_path):
             raise RuntimeError(f"Another job published to {self.path} in the meantime; run this one again")
         files.make_folder(f"{self.path}/_log")
-        files.write_bytes(entry_path, json.dumps(asdict(draft.snapshot), indent=1, default=date.isoformat).encode())
+        files.write_file(entry_path, [json.dumps(asdict(draft.snapshot), indent=1, default=date.isoformat).encode()])
 
     def _numbers(self) -> list[int]:
         entries = files.list_folder(f"{self.path}/_log")

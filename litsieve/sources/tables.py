@@ -27,8 +27,8 @@ SCHEMAS = {
     "subject_tree": "subject_id string, subject_name string, parent_id string",
 }
 
-# A table below this size may well be a single row group, which only one task can read.
-_SMALL_TABLE_BYTES = 48 * 1024 * 1024
+# A table below this size gives a scan only a few splits, or just one if it is a single row group.
+_SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

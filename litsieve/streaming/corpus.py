@@ -9,7 +9,7 @@ from litsieve.operators.merge import drop_outdated, newest_runs
 from litsieve.operators.scaling import lookup_side
 from litsieve.schema import CITATION_COLUMNS, CORPUS_SCHEMA, TRACED_CORPUS_SCHEMA
 from litsieve.sources import scratch
-from litsieve.sources.pages import packed_by_size, stream_pages, zero_length_pages
+from litsieve.sources.pages import stream_pages, zero_length_pages
 from litsieve.sources.store import MAIN, QUARANTINE, Draft, Store
 from litsieve.streaming.sink import append_unseen, publish_batches
 
@@ -23,6 +23,7 @@ def stream_build(
     """Classify pages as they land in a folder, and append the relevant records, with their ``file_name``.
 
     Bad pages go to the quarantine table. A page must appear whole and under a name not used before.
+    If pages are small and many, run the stream inside :func:`~litsieve.sources.pages.packed_by_size`.
     """
 
     def apply_batch(draft: Draft, pages: DataFrame) -> None:
@@ -34,10 +35,7 @@ def stream_build(
     if MAIN not in store.latest().folders:
         with store.draft("stream") as draft:
             draft.link(MAIN, [], f"file_name string, {CORPUS_SCHEMA}")
-
-    # A stream keeps the settings that it was started with.
-    with packed_by_size(store.spark):
-        return publish_batches(stream_pages(store.spark, xml_folder, files_per_batch), store, apply_batch, every)
+    return publish_batches(stream_pages(store.spark, xml_folder, files_per_batch), store, apply_batch, every)
 
 
 def stream_update(

@@ -27,6 +27,11 @@ NEXT_WEEK = date(2024, 1, 27)
 # This key is made up for the tests.
 API_KEY = "not-a-real-key"
 
+# Ways in which a page fails, as conditions on the parts of it that arrive.
+LOST = "false"
+CUT_OFF = "NOT contains(file_text, '</PubmedArticleSet>')"
+SHORT = "contains(file_text, 'PubmedArticleSet')"
+
 
 def catalogue(spark, rows):
     """Make a catalogue from triples of pmid, title and day of the last change. Every abstract says "gene"."""
@@ -52,11 +57,7 @@ class FlakySource(CatalogueSource):
     def fetch(self, result, pages):
         self.fetches.append([number for (number,) in values(pages, "page")])
         fetched = super().fetch(result, pages)
-        if not self.failures:
-            return fetched
-        if (spoiled := self.failures.pop(0)) is None:
-            return fetched.where("page != 1")
-        return fetched.withColumn("file_text", F.when(F.col("page") == 1, spoiled).otherwise(F.col("file_text")))
+        return fetched.where(f"page != 1 OR {self.failures.pop(0)}") if self.failures else fetched
 
 
 def saved_pages(download):
@@ -86,7 +87,7 @@ def test_records_are_dealt_into_full_pages(spark, tmp_path, count, page_size, si
 
 
 def test_a_missing_damaged_or_short_page_is_fetched_again(spark, tmp_path):
-    source = FlakySource(spark, failures=[None, "<PubmedArticleSet><Pub", page(article(1))])
+    source = FlakySource(spark, failures=[LOST, CUT_OFF, SHORT])
     download = plans.download_search(source, ["gene"], str(tmp_path), DAY)
     assert source.fetches == [[0, 1, 2, 3], [1], [1], [1]]
     assert sorted(key for keys in saved_pages(download).values() for key in keys) == list(range(10))
@@ -94,7 +95,7 @@ def test_a_missing_damaged_or_short_page_is_fetched_again(spark, tmp_path):
 
 def test_a_failed_download_keeps_the_run_date_and_resumes_with_the_missing_pages(spark, tmp_path):
     with pytest.raises(IncompleteDownloadError):
-        plans.download_search(FlakySource(spark, failures=[None] * 4), ["gene"], str(tmp_path), DAY)
+        plans.download_search(FlakySource(spark, failures=[LOST] * 4), ["gene"], str(tmp_path), DAY)
     assert Store(spark, str(tmp_path)).latest().run_date is None
 
     source = FlakySource(spark)
@@ -117,7 +118,7 @@ def test_changes_go_to_a_fresh_folder_and_advance_the_run_date(spark, tmp_path):
 
 
 def test_a_stopped_setup_reuses_its_pages(spark, tmp_path):
-    source, paths = FlakySource(spark, failures=[None]), (str(tmp_path / "corpus"), str(tmp_path / "downloads"))
+    source, paths = FlakySource(spark, failures=[LOST]), (str(tmp_path / "corpus"), str(tmp_path / "downloads"))
     with pytest.raises(Exception, match="the model broke"):
         plans.setup_from_search(source, ["gene"], title_model(fail_on="keep"), *paths, DAY)
     assert Store(spark, paths[0]).history() == []

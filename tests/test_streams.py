@@ -159,7 +159,7 @@ def test_pages_and_requests_are_remembered_until_their_download_is_complete(spar
 def test_each_landed_page_counts_once_and_bad_ones_are_quarantined(spark, tmp_path):
     store = Store(spark, str(tmp_path / "corpus"))
     landings = [
-        {"a.xml": page(article(1, "keep"), article(2, "drop")), "nothing.xml": ""},
+        {"a.xml": page(article(1, "keep"), *[article(2, "drop")] * 10_000), "nothing.xml": ""},
         {"again.xml": page(article(1, "keep")), "error.xml": "<ERROR/>", "notes.txt": page(article(3, "keep"))},
         {},
     ]

@@ -5,11 +5,12 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from litsieve.operators import batches, records
 from litsieve.sources.pages import read_pages, write_pages
 from tests import brute_force as brute
-from tests.support import article, assert_same_rows, book, frame, page, rows_of, values, write_files
+from tests.support import article, assert_same_rows, book, frame, page, rows_of, table_rows, values, write_files
 
 FILE_SCHEMA = "file_id bigint, file_name string, file_text string"
 
@@ -189,6 +190,30 @@ def test_files_of_no_bytes_or_broken_encoding_are_bad_pages(spark, tmp_path):
     assert batch.citations().count() == 0
 
 
+def test_cutting_large_pages_changes_neither_their_records_nor_their_status(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("litsieve.sources.pages.MAX_UNCUT_BYTES", 0)
+    monkeypatch.setattr("litsieve.sources.pages._PIECE_BYTES", 1)
+    false_ends = ["<!-- </PubmedArticle> -->", article(1, "<![CDATA[</PubmedArticle>]]>"), f"<Old>{article(2)}</Old>"]
+    texts = [file["file_text"] or "" for file in table_rows(odd_dir, "xml_files")]
+    texts += [page(article(3), *false_ends, *map(article, range(20))), f"<Other>{article(4)}{article(5)}</Other>"]
+    files = [{"file_name": f"{number}.xml", "file_text": text} for number, text in enumerate(texts)]
+    folder = write_files(tmp_path, {file["file_name"]: file["file_text"] for file in files})
+
+    assert read_pages(spark, folder).count() > 2 * len(files)
+    batch = batches.stage_folder(spark, folder)
+    found = [record for file in files for record in brute.in_good_file(file, "PubmedArticle")]
+    assert_same_rows(batch.citations(), map(brute.citation, found))
+    bad = [(file["file_name"], status) for file in files if (status := brute.file_status(file)) != "good"]
+    assert values(batch.bad_pages(), "*") == sorted(bad)
+
+
+def test_a_full_page_is_shared_by_all_tasks(spark, tmp_path):
+    folder = write_files(tmp_path, {"results0.xml": page(*[FULL_RECORD] * 10_000)})
+    found = batches.page_records(read_pages(spark, folder, parallelism=5), records.KEY_ONLY)
+    per_task = [count for (count,) in values(found.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 10_000 and max(per_task) < 2_500
+
+
 def test_a_batch_counts_the_records_and_books_of_good_pages(spark):
     texts = [page(article(1), article(2), book(3)), page(book(4)), page(), page(article(5))[:-5]]
     assert batches.stage_citations(pages_of(spark, texts)).count_with_books() == 4
