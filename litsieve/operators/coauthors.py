@@ -27,7 +27,7 @@ def links(corpus: DataFrame) -> DataFrame:
     )
 
 
-def rank_authors(corpus: DataFrame, tolerance: float = 0.008) -> DataFrame:
+def rank_authors(corpus: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Give each linked author's number of coauthors and PageRank, which is proven to be within ``tolerance``."""
     listed = distinct_terms(corpus, "author", "author")
     teams = listed.withColumn("team_size", F.count("*").over(Window.partitionBy("pmid")))
@@ -71,7 +71,8 @@ def _centrality(authorships: DataFrame, authors: DataFrame, tolerance: float) ->
             ranks = _step(ranks, laned)
         ranks = scratch.stage(ranks)
         error = ranks.agg(_error_bound()).first()[0]
-        if error is None or error <= tolerance:
+        # The bound is relative to the estimate, and the tolerance to the solution.
+        if error is None or error <= tolerance / (1 + tolerance):
             return ranks.select("author", "centrality")
 
 

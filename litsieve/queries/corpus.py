@@ -19,21 +19,24 @@ ROLLBACK_DATE = date(2024, 3, 31)
 def corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify all downloaded pages and write the relevant records as the main table."""
     inputs = Inputs(spark, data_dir)
-    return plans.build_corpus(spark, inputs.page_folder(), inputs.model(), inputs.new_folder("corpus")).read()
+    with inputs.page_folder() as folder:
+        return plans.build_corpus(spark, folder, inputs.model(), inputs.new_folder("corpus")).read()
 
 
 def corpus_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all downloaded pages into the stored corpus, retracting revisions that are no longer relevant."""
     inputs = Inputs(spark, data_dir)
     corpus_path, changes_path = inputs.corpus_store().path, inputs.new_folder("changes")
-    return _with_changes(plans.update_corpus(spark, inputs.page_folder(), inputs.model(), corpus_path, changes_path))
+    with inputs.page_folder() as folder:
+        return _with_changes(plans.update_corpus(spark, folder, inputs.model(), corpus_path, changes_path))
 
 
 def multi_model_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a corpus for each model from the same downloaded pages."""
     inputs = Inputs(spark, data_dir)
     models = WordModels(inputs.table("model_weights"))
-    return plans.build_corpora(spark, inputs.page_folder(), models, inputs.new_folder("corpora")).read("model")
+    with inputs.page_folder() as folder:
+        return plans.build_corpora(spark, folder, models, inputs.new_folder("corpora")).read("model")
 
 
 def corpus_setup_from_search(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:

@@ -14,9 +14,8 @@ from litsieve.sources.store import QUARANTINE
 def xml_scan(spark: SparkSession, data_dir: str, *, fail_on_bad_pages: bool = False) -> DataFrame:
     """Read the downloaded pages into typed records that keep their lists, and quarantine the bad pages."""
     inputs = Inputs(spark, data_dir)
-    pages = read_pages(spark, inputs.page_folder())
-    with packed_by_size(spark):
-        batch = batches.stage_batch(pages, records.outline, fail_on_bad_pages)
+    with inputs.page_folder() as folder, packed_by_size(spark):
+        batch = batches.stage_batch(read_pages(spark, folder), records.outline, fail_on_bad_pages)
     inputs.new_store("scan").publish(QUARANTINE, batch.bad_pages())
     scanned = batch.records().withColumn("file_id", archived_file_id("file_name")).drop("file_name")
     return inputs.table("xml_files").select("file_id", "file_name").join(scanned, "file_id")

@@ -1,5 +1,7 @@
 """A folder of input tables, in the forms that the jobs take."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -76,11 +78,12 @@ class Inputs:
         """Give the date of the latest logged run that finished."""
         return last_run_date(self.table("run_log"))
 
-    def page_folder(self) -> str:
-        """Unpack the downloaded files into a fresh batch folder."""
-        folder = self.new_folder("pages")
-        unpack_archive(self.table("xml_files"), folder)
-        return folder
+    @contextmanager
+    def page_folder(self) -> Iterator[str]:
+        """Unpack the downloaded files into a batch folder that lasts for a block."""
+        with scratch.temporary_folder(self.spark, "pages") as folder:
+            unpack_archive(self.table("xml_files"), folder)
+            yield folder
 
     def corpus_store(self, run_date: date | None = None) -> Store:
         """Start a fresh store whose first snapshot is the stored corpus."""

@@ -13,8 +13,8 @@ from litsieve.streaming.monitors import ALERTS, COMPLETE_DOWNLOADS, COUNTS, VERS
 def stream_corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the downloaded pages as they land in a folder, and append the relevant records to a table."""
     inputs = Inputs(spark, data_dir)
-    store, folder, model = inputs.new_store("corpus"), inputs.page_folder(), inputs.model()
-    with packed_by_size(spark):
+    store, model = inputs.new_store("corpus"), inputs.model()
+    with inputs.page_folder() as folder, packed_by_size(spark):
         streaming.stream_build(store, folder, model).awaitTermination()
     return store.read().select(archived_file_id("file_name").alias("file_id"), *CORPUS_COLUMNS)
 

@@ -23,6 +23,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.OwnFolder(_shared_folder(spark), purpose).path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Name a fresh folder in the shared folder, and remove it when the block ends."""
+    folder = files.OwnFolder(_shared_folder(spark), purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back. The table lasts until the :func:`scope` or the application ends."""
     spark = rows.sparkSession
