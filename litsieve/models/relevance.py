@@ -1,14 +1,14 @@
 """Learning the relevance classifier from verdicts: logistic regression on the hashed words of the nine features."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import words
@@ -88,7 +88,12 @@ def cross_validate(examples: DataFrame, folds: int = 5, dimensions: int = DIMENS
 
 def _with_vector(citations: DataFrame, dimensions: int) -> DataFrame:
     """Count the features that have each word, and scale to unit length so that long abstracts do not dominate."""
-    return _vectorize(citations.withColumn("words", F.concat(*map(words, FEATURES))), dimensions)
+    return _vectorize(citations.withColumn("words", _all_words()), dimensions)
+
+
+@cache
+def _all_words() -> Column:
+    return F.concat(*map(words, FEATURES))
 
 
 def _vectorize(rows: DataFrame, dimensions: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The themes of the corpus, found by latent Dirichlet allocation over titles and abstracts."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -12,8 +13,9 @@ from litsieve.sources import scratch
 # The model has one weight per topic and word, so this bounds what each step sends to the executors.
 VOCABULARY_SIZE = 20_000
 
-# A word in more than this share of the citations tells no themes apart.
+# A word in more than this share of the citations, or in fewer than this many, tells no themes apart.
 _MAX_WORD_SHARE = 0.2
+_MIN_WORD_CITATIONS = 3
 
 _LEADING_WORDS = 10
 
@@ -31,8 +33,9 @@ def discover_topics(corpus: DataFrame, topics: int = 12, seed: int = 1) -> DataF
     documents = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True).transform(worded)
     documents, document_count = scratch.stage_counted(documents.select("pmid", "words"))
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, maxDF=_MAX_WORD_SHARE)
-    vectorizer = counter.setMinDF(0).fit(documents)
+    most = max(int(_MAX_WORD_SHARE * document_count), 1)
+    counter = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=min(_MIN_WORD_CITATIONS, most), maxDF=most)
+    vectorizer = counter.setParams(inputCol="words", outputCol="features").fit(documents)
     vocabulary = vectorizer.vocabulary
     if not vocabulary:
         single_theme = "0 AS topic", "1D AS share", "CAST(array() AS array<string>) AS leading_words"
@@ -41,11 +44,16 @@ def discover_topics(corpus: DataFrame, topics: int = 12, seed: int = 1) -> DataF
     vectors = vectorizer.transform(documents)
     share_per_step = max(1 / _STEPS, min(_MIN_DOCUMENTS_PER_STEP / document_count, 1))
     model = LDA(k=topics, maxIter=_STEPS, subsamplingRate=share_per_step, learningOffset=1, seed=seed).fit(vectors)
-    described = sorted(model.describeTopics(_LEADING_WORDS).take(topics))
-    leading_words = F.array(*(F.lit([vocabulary[index] for index in topic.termIndices]) for topic in described))
+    leading_words = F.array(*map(F.lit, _leading_words(model.topicsMatrix().toArray(), vocabulary)))
 
     mixes = model.transform(vectors).select("pmid", vector_to_array(F.col("topicDistribution")).alias("mix"))
     shares = mixes.selectExpr("pmid", "array_max(mix) > 0 AS has_words", "posexplode(mix) AS (topic, share)")
     share = F.coalesce(F.avg(F.when(F.col("has_words"), F.col("share"))), F.lit(1 / topics))
     pooled = shares.groupBy("pmid", "topic").agg(share.alias("share"))
     return pooled.withColumn("leading_words", leading_words[F.col("topic")])
+
+
+def _leading_words(counts: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
+    """Rank each topic's words by their count times the share of it that falls to this topic, which demotes filler."""
+    salience = counts * counts / counts.sum(axis=1, keepdims=True)
+    return [[vocabulary[index] for index in np.argsort(-topic)[:_LEADING_WORDS]] for topic in salience.T]

@@ -20,17 +20,19 @@ def common_keys(left: DataFrame, right: DataFrame, key: str = "pmid") -> DataFra
     return sides.groupBy(key).agg(F.bit_or("side").alias("sides")).where("sides = 3").select(key)
 
 
-def drop_superseded(corpus: DataFrame, batch: DataFrame, batch_rows: int | None = None, key: str = "pmid") -> DataFrame:
-    """Remove every row whose key is in the batch. Given few ``batch_rows``, the corpus is not shuffled."""
-    keys = batch.select(key).dropna().distinct()
-    return corpus.join(lookup_side(keys, batch_rows), key, "left_anti")
+def drop_superseded(corpus: DataFrame, batch: DataFrame, key: str = "pmid") -> DataFrame:
+    """Remove every row whose key, a whole number, is in the batch."""
+    return _join_key_set(corpus, batch, key, "left_anti")
 
 
-def merge_batch(
-    corpus: DataFrame, batch: DataFrame, relevant: DataFrame, batch_rows: int | None = None, key: str = "pmid"
-) -> DataFrame:
+def superseded(corpus: DataFrame, batch: DataFrame, key: str = "pmid") -> DataFrame:
+    """Give the rows that :func:`drop_superseded` removes."""
+    return _join_key_set(corpus, batch, key, "left_semi")
+
+
+def merge_batch(corpus: DataFrame, batch: DataFrame, relevant: DataFrame, key: str = "pmid") -> DataFrame:
     """Remove the keys of the whole ``batch`` from the corpus and add the batch's ``relevant`` rows."""
-    return drop_superseded(corpus, batch, batch_rows, key).unionByName(relevant)
+    return drop_superseded(corpus, batch, key).unionByName(relevant)
 
 
 def mark_changes(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
@@ -51,3 +53,17 @@ def drop_outdated(rows: DataFrame, newest: DataFrame, key_count: int | None = No
     """
     later = lookup_side(newest.selectExpr("pmid AS newest_pmid", "run_id AS newest_run"), key_count)
     return rows.join(later, F.expr("pmid = newest_pmid AND (run_id IS NULL OR run_id < newest_run)"), "left_anti")
+
+
+def _join_key_set(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    """Join rows with a set of keys that is packed into one word of bits per 64 neighbouring keys.
+
+    Citations are numbered densely, so even the set of all of them is small enough to broadcast, and the rows
+    need no shuffle. One pass over the key column checks that. Keys that are too many and too far apart are shuffled.
+    """
+    block, bit = f"shiftright({key}, 6)", f"int({key} & 63)"
+    most_words = keys.selectExpr(f"least(count({key}), max({block}) - min({block}) + 1)").first()[0]
+    bits = F.expr(f"bit_or(shiftleft(1L, {bit})) AS key_bits")
+    words = keys.dropna(subset=key).groupBy(F.expr(f"{block} AS key_block")).agg(bits)
+    is_in_set = F.expr(f"{block} = key_block AND bit_get(key_bits, {bit}) = 1")
+    return rows.join(lookup_side(words, most_words), is_in_set, how)

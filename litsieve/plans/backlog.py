@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from litsieve.models.words import WordModel
 from litsieve.operators.classify import Classifier, keep_relevant, select_relevant
-from litsieve.operators.merge import drop_outdated, newest_runs
+from litsieve.operators.merge import drop_outdated, merge_batch, newest_runs
 from litsieve.operators.monitoring import run_sketches
 from litsieve.schema import CITATION_COLUMNS, CORPUS_COLUMNS, RELEVANT, TRACED_CORPUS_SCHEMA
 from litsieve.sources import scratch
@@ -62,7 +62,7 @@ def rescore(store: Store, deliveries: DataFrame, model: WordModel) -> None:
     """
     stored = store.read(MAIN, TRACED_CORPUS_SCHEMA).where("run_id IS NULL").drop("prediction")
     newest, key_count = scratch.stage_counted(newest_runs(deliveries))
-    pool = drop_outdated(stored.unionByName(deliveries.select(*stored.columns)), newest, key_count)
+    pool = merge_batch(stored, newest, drop_outdated(deliveries.select(*stored.columns), newest, key_count))
     is_retired = F.col("run_id").isNull() & (F.col("prediction") != RELEVANT)
     scored = scratch.stage(model.transform(pool).where(F.col("run_id").isNull() | (F.col("prediction") == RELEVANT)))
     with store.draft("rescore") as draft:
@@ -93,6 +93,6 @@ def _after(deliveries: DataFrame, last_run: int | None) -> DataFrame:
 def _apply_runs(draft: Draft, corpus: DataFrame, deliveries: DataFrame, model: Classifier) -> None:
     newest, key_count = scratch.stage_counted(newest_runs(deliveries))
     added = select_relevant(drop_outdated(deliveries.select(*CITATION_COLUMNS, "run_id"), newest, key_count), model)
-    draft.replace(MAIN, drop_outdated(corpus, newest, key_count).unionByName(added))
+    draft.replace(MAIN, merge_batch(corpus, newest, added))
     draft.leave_out(CHANGES)
     draft.remember(merged_batch=None)

@@ -88,6 +88,6 @@ def merge_into_corpus(draft: Draft, batch: Batch, batch_id: str, model: Classifi
     """Merge a batch into a corpus. The main table reads the written changes, so the model runs once."""
     corpus, citations = draft.read(MAIN, CORPUS_SCHEMA), batch.citations()
     draft.replace(CHANGES, select_relevant(citations, model), under=changes_path)
-    draft.replace(MAIN, merge_batch(corpus, citations, draft.read(CHANGES), citations.count()))
+    draft.replace(MAIN, merge_batch(corpus, citations, draft.read(CHANGES)))
     draft.replace(QUARANTINE, batch.bad_pages())
     draft.remember(merged_batch=batch_id)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from litsieve.operators.batches import deleted_keys
+from litsieve.operators.merge import drop_superseded, superseded
 from litsieve.operators.quality import count_copies
-from litsieve.operators.scaling import lookup_side
 from litsieve.sources import scratch
 from litsieve.sources.store import MAIN, Store
 
@@ -29,8 +29,8 @@ def repair_keys(store: Store) -> None:
 @scratch.scope()
 def apply_deletions(store: Store, pages: DataFrame) -> None:
     """Publish the corpus without the citations that deletion notices on the pages withdraw."""
-    withdrawn = lookup_side(*scratch.stage_counted(deleted_keys(pages).distinct()))
+    withdrawn = scratch.stage(deleted_keys(pages).distinct())
     with store.draft("deletions") as draft:
         corpus = draft.read(MAIN)
-        draft.replace(WITHDRAWN, corpus.join(withdrawn, "pmid", "left_semi"))
-        draft.replace(MAIN, corpus.join(withdrawn, "pmid", "left_anti"))
+        draft.replace(WITHDRAWN, superseded(corpus, withdrawn))
+        draft.replace(MAIN, drop_superseded(corpus, withdrawn))

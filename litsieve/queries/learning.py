@@ -14,10 +14,11 @@ def relevance_model_train(spark: SparkSession, data_dir: str, *, model_path: str
     """Train a classifier on four fifths of the verdicts, save it, and label all deliveries with the saved copy."""
     inputs = Inputs(spark, data_dir)
     model_path = model_path or inputs.new_folder("model")
-    deliveries = inputs.deliveries(spread=True)
-    rows = relevance.with_role(evaluation.with_verdict(deliveries, inputs.table("review_labels")))
-    relevance.RelevanceModel.train(rows.where("row_role = 'train'")).save(model_path)
-    labelled = relevance.RelevanceModel.load(model_path).transform(rows)
+    deliveries, labels = inputs.deliveries(spread=True), inputs.table("review_labels")
+    training = relevance.with_role(evaluation.examples(deliveries, labels)).where("row_role = 'train'")
+    relevance.RelevanceModel.train(training).save(model_path)
+    predicted = relevance.RelevanceModel.load(model_path).transform(deliveries)
+    labelled = relevance.with_role(evaluation.with_verdict(predicted, labels))
     return labelled.select("record_id", "row_role", "verdict", "probability", "prediction")
 
 

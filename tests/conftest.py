@@ -23,7 +23,13 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark():
     builder = session_builder().master("local[*]").config("spark.sql.shuffle.partitions", "8")
-    local = {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false", "spark.log.level": "ERROR"}
+    local = {
+        "spark.driver.memory": "6g",
+        # The jobs here are too short to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
     return builder.config(map=local).getOrCreate()
 
 

@@ -11,7 +11,7 @@ from litsieve.operators.classify import select_relevant
 from litsieve.queries import corpus, ingest, scoring, searches
 from litsieve.queries.inputs import Inputs
 from litsieve.session import temporary_settings
-from tests.support import assert_same_rows, rows_of, title_model, values
+from tests.support import assert_same_rows, frame, rows_of, title_model, values
 
 
 @pytest.fixture
@@ -66,15 +66,17 @@ def test_date_windows_reach_the_scan(spark, odd_dir, as_if_large, plan_of):
     assert "LessThanOrEqual(modified_date,2024-01-27)" in pushed
 
 
-@pytest.mark.parametrize(
-    "batch_rows, is_broadcast", [(120, True), (scaling.MAX_BROADCAST_ROWS + 1, False), (None, False)]
-)
-def test_batch_keys_are_broadcast_only_if_they_are_known_to_be_few(
-    spark, odd_dir, as_if_large, plan_of, batch_rows, is_broadcast
+@pytest.mark.parametrize("keys, stride, is_broadcast", [(90, 10**6, True), (2_000, 3, True), (2_000, 10**6, False)])
+def test_batch_keys_are_broadcast_only_if_they_are_few_or_dense(
+    spark, as_if_large, plan_of, monkeypatch, keys, stride, is_broadcast
 ):
-    inputs = Inputs(spark, odd_dir)
-    plan = plan_of(merge.drop_superseded(inputs.table("stored_corpus"), inputs.deliveries(), batch_rows))
-    assert ("BroadcastHashJoin" in plan) == is_broadcast
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", 100)
+    batch = range(-keys // 2 * stride, keys // 2 * stride, stride)
+    stored = [None, *range(-4_000, 4_000), 10**6, 2**40]
+    sides = (frame(spark, [{"pmid": key} for key in side], "pmid bigint") for side in (stored, batch))
+    kept = merge.drop_superseded(*sides)
+    assert ("BroadcastHashJoin" in plan_of(kept)) == is_broadcast
+    assert values(kept, "pmid") == [(key,) for key in stored if key not in batch]
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_in_the_merge(spark, as_if_large, plan_of):
