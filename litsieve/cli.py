@@ -47,6 +47,7 @@ _OPTIONS = {
     "changes-only": {"action": "store_true", "help": "fetch only what changed since the last download"},
     "table": {"required": True, "help": "existing Parquet table with the corpus columns"},
     "run-date": {"type": date.fromisoformat, "help": "day up to which that table is current"},
+    "keep": {"type": int, "default": 2, "help": "number of recent snapshots that must stay readable (default: 2)"},
     "name": {"required": True, "choices": sorted(queries.by_name()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "folder of the input tables"},
     "output": {"help": "new Parquet folder for the result (default: show its first rows)"},
@@ -108,6 +109,12 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     _report(Store(spark, options.corpus))
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders that only older snapshots need, for you to delete."""
+    for folder in Store(spark, options.corpus).unused_folders(options.keep):
+        print(folder)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = queries.by_name()[options.name](spark, options.data)
@@ -130,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         _update: [*corpus, *pages, "changes"],
         _adopt: ["corpus", "table", "run-date"],
         _status: ["corpus"],
+        _unused: ["corpus", "keep"],
         _query: ["name", "data", "output"],
     }
     parser = argparse.ArgumentParser(prog="litsieve", description="Keep a classified corpus of citations current.")

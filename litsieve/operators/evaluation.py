@@ -1,4 +1,4 @@
-"""Judging classifiers against the verdicts that people gave on deliveries."""
+"""Evaluating classifiers against the verdicts that people gave on deliveries."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

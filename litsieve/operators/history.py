@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from litsieve.operators.classify import Classifier, select_relevant
-from litsieve.operators.merge import drop_outdated, newest_runs, superseded
+from litsieve.operators.merge import drop_outdated, newest_runs, with_key_in
 from litsieve.schema import CITATION_COLUMNS, RELEVANT
 
 
@@ -60,7 +60,7 @@ def net_changes(corpus: DataFrame, deliveries: DataFrame, model: Classifier) ->
     """
     newest = newest_runs(deliveries)
     added = select_relevant(drop_outdated(deliveries, newest), model).select(*CITATION_COLUMNS, F.lit(1).alias("delta"))
-    removed = superseded(corpus, deliveries).select(*CITATION_COLUMNS, F.lit(-1).alias("delta"))
+    removed = with_key_in(corpus, deliveries).select(*CITATION_COLUMNS, F.lit(-1).alias("delta"))
     return added.unionByName(removed).groupBy(*CITATION_COLUMNS).agg(F.sum("delta").alias("delta")).where("delta != 0")
 
 

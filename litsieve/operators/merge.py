@@ -25,9 +25,9 @@ def drop_superseded(corpus: DataFrame, batch: DataFrame, key: str = "pmid") -> D
     return _join_key_set(corpus, batch, key, "left_anti")
 
 
-def superseded(corpus: DataFrame, batch: DataFrame, key: str = "pmid") -> DataFrame:
-    """Give the rows that :func:`drop_superseded` removes."""
-    return _join_key_set(corpus, batch, key, "left_semi")
+def with_key_in(rows: DataFrame, others: DataFrame, key: str = "pmid") -> DataFrame:
+    """Keep the rows whose key is among those of ``others``: the ones that :func:`drop_superseded` removes."""
+    return _join_key_set(rows, others, key, "left_semi")
 
 
 def merge_batch(corpus: DataFrame, batch: DataFrame, relevant: DataFrame, key: str = "pmid") -> DataFrame:

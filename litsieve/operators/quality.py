@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import citation_key, is_blank, publication_year
+from litsieve.operators.merge import merge_batch, with_key_in
 from litsieve.operators.normalize import rename
 from litsieve.operators.records import flatten, parse_records
 from litsieve.operators.scaling import lookup_side
@@ -26,15 +27,24 @@ def flawed_deliveries(parsed: DataFrame) -> DataFrame:
     return checked.select(*parsed.columns, problems.alias("problems")).where("size(problems) > 0")
 
 
+def repeated_keys(corpus: DataFrame) -> DataFrame:
+    """Give each ``pmid`` that more than one row has."""
+    return corpus.where("pmid IS NOT NULL").groupBy("pmid").count().where("count > 1").select("pmid")
+
+
 def count_copies(corpus: DataFrame) -> DataFrame:
-    """Give each distinct row that has a key once, with its number of ``copies``."""
-    return corpus.where("pmid IS NOT NULL").groupBy(*corpus.columns).agg(F.count("*").alias("copies"))
+    """Give each distinct row once, with its number of ``copies``."""
+    return corpus.groupBy(*corpus.columns).agg(F.count("*").alias("copies"))
 
 
-def with_versions(distinct_rows: DataFrame) -> DataFrame:
-    """Add ``versions``, the number of rows with the same pmid. More than one is a conflict."""
-    conflicts = distinct_rows.groupBy("pmid").agg(F.count("*").alias("versions")).where("versions > 1")
-    return distinct_rows.join(lookup_side(conflicts), "pmid", "left").fillna(1, ["versions"])
+def with_copies_and_versions(repaired: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add to a repaired corpus the ``copies`` that each row had and the ``versions`` that its pmid still has.
+
+    ``repeated`` is the :func:`count_copies` of the rows of all :func:`repeated_keys`.
+    """
+    versions = repeated.groupBy("pmid").agg(F.count("*").alias("versions"))
+    single = repaired.selectExpr("*", "1L AS copies", "1L AS versions")
+    return merge_batch(single, repeated, repeated.join(lookup_side(versions), "pmid"))
 
 
 def reconcile(corpus: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -43,7 +53,7 @@ def reconcile(corpus: DataFrame, catalogue: DataFrame) -> DataFrame:
     Only the source records of stored citations are parsed.
     """
     stored = corpus.where("pmid IS NOT NULL")
-    wanted = catalogue.select("pmid", "record_xml").join(stored.select("pmid").distinct(), "pmid", "left_semi")
+    wanted = with_key_in(catalogue.select("pmid", "record_xml"), stored)
     parsed = parse_records(wanted).withColumn("is_readable", F.col("record").isNotNull())
     flat = rename(flatten(parsed, [name for name in PARSER_COLUMNS if name != "pmid"]))
     source = flat.select("pmid", "is_readable", F.struct(*TEXT_COLUMNS).alias("source"))

@@ -12,7 +12,6 @@ from litsieve.operators.dates import DateWindow
 from litsieve.operators.normalize import rename
 from litsieve.operators.paging import PAGE_SIZE, page_count
 from litsieve.operators.records import flatten, readable_records
-from litsieve.operators.scaling import fan_out
 from litsieve.operators.search import Searches, searchable
 from litsieve.schema import RELEVANT
 from litsieve.sources import scratch
@@ -104,7 +103,8 @@ def estimate_yield(
     """Estimate each search's matches and relevant matches by parsing at most ``sample_size`` records."""
     catalogue_rows = catalogue.count()
     sample, sampled_rows = _sample(catalogue, catalogue_rows, sample_size)
-    labelled = classify(rename(flatten(readable_records(fan_out(sample, "pmid").select("record_xml")))), model)
+    gathered = sample.repartition(catalogue.sparkSession.sparkContext.defaultParallelism, "pmid")
+    labelled = classify(rename(flatten(readable_records(gathered.select("record_xml")))), model)
     counts = searches.tally(labelled, est_matches=F.lit(True), est_relevant=F.col("prediction") == RELEVANT)
     scale = catalogue_rows / max(sampled_rows, 1)
     return counts.select(

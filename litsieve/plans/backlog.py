@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.models.words import WordModel
-from litsieve.operators.classify import Classifier, keep_relevant, select_relevant
+from litsieve.operators.classify import Classifier, select_relevant
 from litsieve.operators.merge import drop_outdated, merge_batch, newest_runs
 from litsieve.operators.monitoring import run_sketches
 from litsieve.schema import CITATION_COLUMNS, CORPUS_COLUMNS, RELEVANT, TRACED_CORPUS_SCHEMA
@@ -56,18 +56,18 @@ def roll_back(
 
 @scratch.scope()
 def rescore(store: Store, deliveries: DataFrame, model: WordModel) -> None:
-    """Switch the corpus to another model: judge the stored rows and the newest deliveries of each key afresh.
+    """Switch the corpus to another model: score the stored rows and the newest deliveries of each key afresh.
 
     Corpus rows that name a run are left to ``deliveries``, which must hold all runs applied so far.
     """
     stored = store.read(MAIN, TRACED_CORPUS_SCHEMA).where("run_id IS NULL").drop("prediction")
     newest, key_count = scratch.stage_counted(newest_runs(deliveries))
     pool = merge_batch(stored, newest, drop_outdated(deliveries.select(*stored.columns), newest, key_count))
-    is_retired = F.col("run_id").isNull() & (F.col("prediction") != RELEVANT)
-    scored = scratch.stage(model.transform(pool).where(F.col("run_id").isNull() | (F.col("prediction") == RELEVANT)))
+    is_relevant = F.col("prediction") == RELEVANT
+    scored = model.transform(pool).where(is_relevant | F.col("run_id").isNull())
     with store.draft("rescore") as draft:
-        draft.replace(MAIN, keep_relevant(scored).select(*CORPUS_COLUMNS, "score", "run_id"))
-        draft.replace(RETIRED, scored.where(is_retired).select(*CORPUS_COLUMNS, "score"))
+        table = F.when(is_relevant, MAIN).otherwise(RETIRED)
+        draft.replace_several([MAIN, RETIRED], scored.select(*CORPUS_COLUMNS, "score", "run_id"), table)
         draft.leave_out(CHANGES)
         draft.remember(model=model.name, last_run=deliveries.agg(F.max("run_id")).first()[0], merged_batch=None)
 

@@ -3,27 +3,33 @@
 from pyspark.sql import DataFrame
 
 from litsieve.operators.batches import deleted_keys
-from litsieve.operators.merge import drop_superseded, superseded
-from litsieve.operators.quality import count_copies
+from litsieve.operators.merge import drop_superseded, merge_batch, with_key_in
+from litsieve.operators.quality import count_copies, repeated_keys
 from litsieve.sources import scratch
 from litsieve.sources.store import MAIN, Store
 
-# What the last repair and the last deletion job set aside or found.
-COPIES = "copies"
+# The rows that the last repair set aside, and the distinct rows of the keys that it found more than once.
 KEYLESS = "keyless"
+REPEATED = "repeated"
+
+# The rows that the last deletion job took out.
 WITHDRAWN = "withdrawn"
 
 
+@scratch.scope()
 def repair_keys(store: Store) -> None:
     """Publish the corpus without exact repeats and without the keyless rows that replayed batches pile up.
 
     Differing versions of a pmid all stay, because nothing in the table says which is newer.
+    Only the rows of keys that occur more than once are shuffled.
     """
     with store.draft("repair") as draft:
         corpus = draft.read(MAIN)
+        repeated = scratch.stage(repeated_keys(corpus))
         draft.replace(KEYLESS, corpus.where("pmid IS NULL"))
-        draft.replace(COPIES, count_copies(corpus))
-        draft.replace(MAIN, draft.read(COPIES).drop("copies"))
+        draft.replace(REPEATED, count_copies(with_key_in(corpus, repeated)))
+        once_each = draft.read(REPEATED).drop("copies")
+        draft.replace(MAIN, merge_batch(corpus.where("pmid IS NOT NULL"), repeated, once_each))
 
 
 @scratch.scope()
@@ -32,5 +38,5 @@ def apply_deletions(store: Store, pages: DataFrame) -> None:
     withdrawn = scratch.stage(deleted_keys(pages).distinct())
     with store.draft("deletions") as draft:
         corpus = draft.read(MAIN)
-        draft.replace(WITHDRAWN, superseded(corpus, withdrawn))
+        draft.replace(WITHDRAWN, with_key_in(corpus, withdrawn))
         draft.replace(MAIN, drop_superseded(corpus, withdrawn))

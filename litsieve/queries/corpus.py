@@ -8,7 +8,7 @@ from litsieve import plans
 from litsieve.models.words import WordModels
 from litsieve.operators import merge, quality
 from litsieve.operators.classify import select_relevant
-from litsieve.plans.maintenance import COPIES
+from litsieve.plans.maintenance import REPEATED
 from litsieve.queries.inputs import CANDIDATE_MODEL, TODAY, WIDER_SEARCH, Inputs
 from litsieve.schema import CITATION_COLUMNS, TRACED_CORPUS_SCHEMA
 from litsieve.sources.store import CHANGES, MAIN, Store
@@ -97,7 +97,7 @@ def corpus_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the stored corpus of keyless rows and exact repeats, and count each row's copies and versions."""
     store = Inputs(spark, data_dir).corpus_store()
     plans.repair_keys(store)
-    return quality.with_versions(store.read(COPIES))
+    return quality.with_copies_and_versions(store.read(), store.read(REPEATED))
 
 
 def corpus_apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:

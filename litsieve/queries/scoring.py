@@ -1,4 +1,4 @@
-"""Applying the classifiers, judging them and watching their input."""
+"""Applying the classifiers, evaluating them and watching their input."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +29,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every model against the verdicts that people gave."""
+    """Measure every model against the verdicts that people gave."""
     inputs = Inputs(spark, data_dir)
     weights = inputs.table("model_weights")
     examples = evaluation.examples(inputs.deliveries(), inputs.table("review_labels"))

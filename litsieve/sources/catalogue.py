@@ -10,6 +10,8 @@ from litsieve.sources import files
 from litsieve.sources.paged import SearchRequest, SearchResult
 from litsieve.sources.tables import SCHEMAS
 
+_MAX_TASKS = 20_000
+
 
 class CatalogueSource:
     """A paged source over rows of ``pmid``, ``entered_date``, ``modified_date`` and ``record_xml``."""
@@ -46,10 +48,10 @@ class CatalogueSource:
         return with_page(matches, self.spark.read.parquet(result.handle["spans"]), result.pages)
 
     def fetch(self, result: SearchResult, pages: DataFrame) -> DataFrame:
-        """Assemble the wanted pages, one per task."""
+        """Assemble the wanted pages, dealt evenly to the tasks."""
         records = self.records(result)
         wanted = records.join(pages, "page", "left_semi") if result.pages > 1 else records
-        return render_pages(wanted, pages, tasks=max(result.pages, 1))
+        return render_pages(wanted, pages, tasks=min(max(result.pages, 1), _MAX_TASKS))
 
     def _stored_matches(self, handle: dict[str, str]) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["source_catalogue"]).parquet(handle["matches"])

@@ -7,6 +7,7 @@ A store has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -15,7 +16,7 @@ from datetime import date
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,8 @@ MAIN = "main"
 CHANGES = "changes"
 QUARANTINE = "quarantine"
 
+_SNAPSHOT_FOLDER = r".*/snapshot-\d+-[0-9a-f]{12}"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has published."""
@@ -75,6 +78,18 @@ class Store:
             raise MissingTableError(f"No table {name!r} has been published to {self.path}")
         return self.spark.read.schema(schema or snapshot.schemas[name]).parquet(*snapshot.folders[name])
 
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """List the folders that jobs wrote and that the last ``keep`` snapshots do not need. They may be deleted."""
+
+        def folders_by_location(snapshots: list[Snapshot]) -> dict[str, str]:
+            paths = (path for snapshot in snapshots for table in snapshot.folders.values() for path in table)
+            folders = (found[0] for path in paths if (found := re.match(_SNAPSHOT_FOLDER, path)))
+            return {files.without_scheme(folder): folder for folder in folders}
+
+        history = self.history()
+        needed = folders_by_location(history[-keep:] + [snapshot for snapshot in history if snapshot.job == "adopt"])
+        return [folder for location, folder in folders_by_location(history).items() if location not in needed]
+
     def adopt(self, parquet_path: str, schema: str, name: str = MAIN, **state: Any) -> "Store":
         """Publish an existing Parquet table where it lies. It is neither copied nor ever changed."""
         with self.draft("adopt") as draft:
@@ -112,7 +127,7 @@ class Draft:
 
     def __init__(self, store: Store, job: str):
         self.store = store
-        self.base = base = store.latest()
+        base = store.latest()
         self.snapshot = Snapshot(base.number + 1, job, dict(base.folders), dict(base.schemas), dict(base.state))
         self._name = f"snapshot-{self.snapshot.number:06d}-{uuid.uuid4().hex[:12]}"
 
@@ -153,25 +168,26 @@ class Draft:
         stale = {files.without_scheme(uri) for uri in hit["file"].to_pylist()}
         is_stale = {unquote(uri): files.without_scheme(uri) in stale for uri in table.inputFiles()}
         stale_rows = self.store.spark.read.schema(schema).parquet(*(path for path in is_stale if is_stale[path]))
-        self.link(name, [path for path in is_stale if not is_stale[path]], schema)
-        self.append(name, revised(stale_rows))
+        self.replace(name, revised(stale_rows))
+        self.snapshot.folders[name] += [path for path in is_stale if not is_stale[path]]
 
-    def replace_each(self, family: str, rows: DataFrame, column: str, values: Iterable[str | int]) -> None:
-        """Replace table ``<family>-<value>`` for each of a column's ``values``, in one pass over the rows.
-
-        Each table is a complete Parquet folder of its own. One that gets no rows becomes empty.
-        The name ``family`` reads all of them together.
-        """
-        folder, schema = f"{self.store.path}/{family}/{self._name}", _ddl(rows.schema)
-        rows.withColumn("table", F.concat(F.lit(f"{family}-"), column)).write.partitionBy("table").parquet(folder)
+    def replace_several(self, names: Iterable[str], rows: DataFrame, name_of_row: Column) -> None:
+        """Replace several tables in one pass over their rows. Each is a Parquet folder, even an empty one."""
+        folder = f"{self.store.path}/{self._name}"
+        rows.withColumn("table", name_of_row).write.partitionBy("table").parquet(folder)
         written = {unquote(entry.base_name): entry.base_name for entry in files.list_folder(folder)}
-        subfolders = {f"{family}-{value}": written.get(f"table={family}-{value}", "no-rows") for value in values}
+        subfolders = {name: written.get(f"table={name}", "no-rows") for name in names}
         if "no-rows" in subfolders.values():
-            rows.where(F.lit(False)).write.parquet(f"{folder}/no-rows")
+            rows.limit(0).write.parquet(f"{folder}/no-rows")
         for name, subfolder in subfolders.items():
-            self.link(name, [f"{folder}/{subfolder}"], schema)
-        members = [folders[0] for name, folders in self.snapshot.folders.items() if name.startswith(f"{family}-")]
-        self.link(family, members, schema)
+            self.link(name, [f"{folder}/{subfolder}"], _ddl(rows.schema))
+
+    def replace_each(self, family: str, rows: DataFrame, column: str, values: Iterable[str | int]) -> None:
+        """Replace table ``<family>-<value>`` for some ``values`` of a column. The name ``family`` reads them all."""
+        prefix = f"{family}-"
+        self.replace_several([f"{prefix}{value}" for value in values], rows, F.concat(F.lit(prefix), column))
+        members = [folders[0] for name, folders in self.snapshot.folders.items() if name.startswith(prefix)]
+        self.link(family, members, _ddl(rows.schema))
 
     def link(self, name: str, folders: list[str], schema: str) -> None:
         """Make Parquet folders that are already written the content of a table."""

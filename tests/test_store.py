@@ -44,6 +44,15 @@ def test_a_job_does_not_publish_over_one_that_finished_in_the_meantime(spark, tm
     assert store.read("numbers").count() == 2
 
 
+def test_unused_folders_are_neither_adopted_nor_carried_over(spark, tmp_path):
+    adopted = folder_of(Store(spark, str(tmp_path / "other")).publish("numbers", spark.range(1)))
+    store = Store(spark, str(tmp_path / "own")).adopt(str(adopted), "id bigint", "numbers")
+    store.publish("carried", spark.range(1))
+    replaced, _ = (folder_of(store.publish("numbers", spark.range(1))) for _ in range(2))
+    assert store.unused_folders(keep=1) == [str(replaced)]
+    assert store.unused_folders(keep=2) == []
+
+
 def test_a_scope_removes_only_the_tables_staged_inside_it(spark):
     outside = scratch.stage(spark.range(3))
     with scratch.scope():

@@ -123,6 +123,7 @@ def test_a_batch_rewrites_only_the_files_that_hold_its_keys(spark, feed, tmp_pat
         return store.read().inputFiles()
 
     assert stored_file in deliver("3")
+    assert store.unused_folders() == []
     assert stored_file not in deliver("2")
     assert titles(store.read()) == [(1, "keep stored"), (2, "keep new"), (3, "keep new")]
 
