@@ -42,7 +42,7 @@ def words(text: Column | str) -> Column:
     safe = or_empty(text)
     for sign in ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}"):
         safe = F.replace(safe, F.lit(sign), F.lit(" "))
-    return F.array_remove(F.array_distinct(F.split(F.lower(safe), "[^a-z0-9]+")), "")
+    return F.array_distinct(F.regexp_extract_all(F.lower(safe), F.lit(r"\p{Alnum}+"), 0))
 
 
 def list_items(text: Column | str) -> Column:

@@ -73,6 +73,7 @@ def packed_by_size(spark: SparkSession, parallelism: int | None = None) -> Abstr
     tasks = parallelism or spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.files.maxPartitionBytes": "64m",
         "spark.sql.files.openCostInBytes": "4k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
     }
@@ -127,7 +128,10 @@ def _find_pages(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
     found = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options).load(path)
     location = without_scheme(path)
     is_own = F.col("path").endswith(F.concat(F.lit(f"{location}/"), "file_name")) | F.col("path").endswith(location)
-    return found.withColumn("file_name", F.substring_index("path", "/", -1)).where(is_own)
+    # A filter on this size prunes the listing. One on the column "length" would run in the scan, which
+    # overflows the stack when it skips thousands of files in a row.
+    described = {"file_name": F.substring_index("path", "/", -1), "size": F.col("_metadata.file_size")}
+    return found.withColumns(described).where(is_own)
 
 
 def _empty_pages(spark: SparkSession, names: list[str]) -> DataFrame:
@@ -136,7 +140,7 @@ def _empty_pages(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 def _small_pages(found: DataFrame) -> DataFrame:
-    return found.where(F.col("length") <= MAX_UNCUT_BYTES).selectExpr("file_name", "string(content) AS file_text")
+    return found.where(F.col("size") <= MAX_UNCUT_BYTES).selectExpr("file_name", "string(content) AS file_text")
 
 
 def _pieces_of_large_pages(found: DataFrame) -> DataFrame:
@@ -145,7 +149,7 @@ def _pieces_of_large_pages(found: DataFrame) -> DataFrame:
             for piece in _cut(read_bytes(file["path"])):
                 yield pa.record_batch({"file_name": [file["file_name"]], "content": [piece]})
 
-    large = found.where(F.col("length") > MAX_UNCUT_BYTES).select("file_name", "path")
+    large = found.where(F.col("size") > MAX_UNCUT_BYTES).select("file_name", "path")
     pieces = large.mapInArrow(read, "file_name string, content binary")
     return pieces.selectExpr("file_name", "string(content) AS file_text")
 

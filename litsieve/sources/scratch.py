@@ -6,6 +6,7 @@ pruning and a true size, by which Spark chooses their joins.
 
 import atexit
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -30,7 +31,8 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder.path
     finally:
-        folder.remove()
+        # Removing many files takes long, and the job need not wait for it.
+        threading.Thread(target=folder.remove).start()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -214,6 +214,12 @@ def test_a_full_page_is_shared_by_all_tasks(spark, tmp_path):
     assert sum(per_task) == 10_000 and max(per_task) < 2_500
 
 
+def test_one_large_page_among_thousands_of_small_ones(spark, tmp_path):
+    small = {f"{number}.xml": page(article(number)) for number in range(15_000)}
+    folder = write_files(tmp_path, {"large.xml": page(*[FULL_RECORD] * 1_000), **small})
+    assert batches.stage_folder(spark, folder, parallelism=1).count_with_books() == 16_000
+
+
 def test_a_batch_counts_the_records_and_books_of_good_pages(spark):
     texts = [page(article(1), article(2), book(3)), page(book(4)), page(), page(article(5))[:-5]]
     assert batches.stage_citations(pages_of(spark, texts)).count_with_books() == 4
