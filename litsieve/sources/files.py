@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import urlsplit
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 _default_file_systems: dict[str, str] = {}
@@ -68,6 +68,12 @@ def read_bytes(path: str) -> bytes:
         return stream.read()
 
 
+def open_file(path: str) -> NativeFile:
+    """Open a file to read it in parts, at any position."""
+    system, location = _locate(path)
+    return system.open_input_file(location)
+
+
 def write_file(path: str, parts: Iterable[bytes]) -> None:
     """Write a file into an existing folder so that it appears whole or not at all, even if the writer dies."""
     system, location = _locate(path)

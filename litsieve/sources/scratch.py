@@ -7,9 +7,10 @@ pruning and a true size, by which Spark chooses their joins.
 import atexit
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,13 +36,9 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         threading.Thread(target=folder.remove).start()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **write_options) -> DataFrame:
     """Compute rows once and read them back. The table lasts until the :func:`scope` or the application ends."""
-    spark = rows.sparkSession
-    folder = files.OwnFolder(_shared_folder(spark), "staged")
-    _staged.get(_until_exit).append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _stage_among(_staged.get(_until_exit), rows, **write_options)
 
 
 def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -51,24 +48,37 @@ def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def scope() -> Iterator[None]:
-    """Remove the tables staged inside a block, or a decorated job, when it ends."""
+def scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables staged inside a block, or a decorated job, when it ends.
+
+    The block is given a function like :func:`stage` for its result, which lasts as long as the scope around it.
+    """
+    keep = partial(_stage_among, _staged.get(_until_exit))
     folders: list[files.OwnFolder] = []
     token = _staged.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _staged.reset(token)
         _remove(folders)
 
 
+def _stage_among(folders: list[files.OwnFolder], rows: DataFrame, **write_options) -> DataFrame:
+    spark = rows.sparkSession
+    folder = files.OwnFolder(_shared_folder(spark), "staged")
+    folders.append(folder)
+    rows.write.options(**write_options).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="litsieve-"))
+        _until_exit.append(files.OwnFolder(tempfile.gettempdir(), "litsieve"))
+        context.setCheckpointDir(_until_exit[-1].path)
         folder = context.getCheckpointDir()
     return files.qualified(spark, folder)
 
