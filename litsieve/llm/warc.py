@@ -101,7 +101,8 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     responses = _fetch(located.where("record_type = 'response'"), folder).select(*fields, "record.payload")
 
     revisits = _fetch(located.where("record_type = 'revisit'"), folder).select(*fields, "record.response_id")
-    index = read_index(selected.sparkSession, folder).selectExpr("record_id AS response_id", "file", "offset", "length")
+    index = read_index(selected.sparkSession, folder).where("record_type = 'response'").dropDuplicates(["record_id"])
+    index = lookup_side(index.selectExpr("record_id AS response_id", "file", "offset", "length"))
     # Very many revisits may name one response, so those of a stretch are dealt to several tasks.
     resolved = _fetch(revisits.join(index, "response_id"), folder, F.pmod("page_id", F.lit(256)))
     return responses.union(resolved.select("page_id", "url", "record_type", "refers_to", "record.payload"))
