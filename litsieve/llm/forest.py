@@ -83,6 +83,7 @@ class _Trees:
         self.count = settings.trees
         self.margin = settings.spill * math.sqrt(2 - 2 * settings.threshold)
         self.directions = np.random.default_rng(settings.seed).standard_normal((_DIRECTIONS, sample.shape[1]))
+        sample = _one_of_each_crowd(sample, settings.threshold)
         projections = sample @ self.directions.T
         # A node that too little of the sample reaches splits at the median of the whole sample.
         self.overall_medians = np.median(projections, axis=0)
@@ -163,6 +164,11 @@ def _compare_in_leaves(points: DataFrame, threshold: float) -> DataFrame:
     return by_tile(sliced, *leaf).applyInArrow(compare, "point bigint, links bigint, reached bigint")
 
 
+def _one_of_each_crowd(units: np.ndarray, threshold: float) -> np.ndarray:
+    """Thin a sample out. A crowd of near copies would draw the medians into itself and spill at every level."""
+    return units[[not (units[:row] @ units[row] >= threshold).any() for row in range(len(units))]]
+
+
 def _parts_of(size: int) -> Column:
     return F.ceil(F.count("*") / size)
 
