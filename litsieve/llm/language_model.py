@@ -38,7 +38,7 @@ SHARD_TOKENS = 500_000
 _BLOCKS_PER_FILE = 8
 
 # Held-out tokens are counted by the logarithm of their likelihood ratio, in steps of this fraction of a bit.
-_STEPS_PER_BIT = 16
+_STEPS_PER_BIT = 64
 
 _TEXTS = "doc_ids array<bigint>, is_training array<boolean>, lengths array<bigint>"
 _SCORES = (
