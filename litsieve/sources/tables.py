@@ -24,6 +24,13 @@ SCHEMAS = {
     "run_log": "run_id bigint, as_of date, run_kind string, run_status string, snapshot_name string",
     "search_terms": "search_name string, term string",
     "model_weights": "model_name string, feature string, token string, weight int",
+    "classifier_files": "model_name string, file_name string, file_text string",
+    # Searches for the remote service, and the answers that successive tries of their requests got.
+    "service_searches": "search_id bigint, terms array<string>, page_size int",
+    "service_answers": (
+        "answer_id bigint, search_id bigint, request_kind string, web_env string, retstart int, "
+        "http_status int, body string"
+    ),
     "subject_tree": "subject_id string, subject_name string, parent_id string",
 }
 
@@ -52,7 +59,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # Spark skips files that are a week older than the newest, and a late file may carry its old time.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only through a pattern, here one with a single alternative.

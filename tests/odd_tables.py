@@ -1,5 +1,6 @@
 """Small input tables in which odd rows are the rule. All is made up for the tests, and some is corrupt on purpose."""
 
+import json
 import random
 from datetime import date, datetime, timedelta, timezone
 from xml.sax.saxutils import escape
@@ -41,9 +42,25 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "search_terms": _search_terms(),
         "model_weights": _model_weights(chance),
         "subject_tree": _subject_tree(),
+        "classifier_files": classifier_files(),
     }
 
 
+def classifier_files() -> list[dict]:
+    idf = {"gene": 1.5, "cell": 2.0, "repair": 3.0, "0 05": 4.0, "gene gene": 5.0, "gene repair cell": 6.0}
+    stumps = [
+        {"block": "text", "term": term, "threshold": 0.41, "below": {"leaf": -0.25}, "above": {"leaf": 1.5}}
+        for term in [*idf, "unlisted"]
+    ]
+    models = {"screening": (["title", "abstract"], "Relevant", "Other"), "triage": (["body"], "include", "exclude")}
+    files = []
+    for name, (fields, positive, negative) in models.items():
+        model = {"positive_label": positive, "negative_label": negative, "cutoff": 0.4, "intercept": 0.1}
+        model |= {"stop_words": ["mouse"], "blocks": {"text": {"fields": fields, "max_ngram": 3, "idf": idf}}}
+        files.append({"model_name": name, "file_text": json.dumps(model | {"trees": stumps})})
+    return files
+
+
 def _prose(chance: random.Random, most: int = 5) -> str:
     return " ".join(chance.choices(WORDS, k=chance.randint(0, most)))
 

@@ -22,6 +22,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "array<string>": pa.list_(pa.string()),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }

@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 
 from litsieve import queries
+from tests.odd_tables import classifier_files
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     setup = {"run_id": 1, "as_of": date(2024, 1, 1), "run_kind": "setup", "run_status": "done"}
-    return write_tables(tmp_path_factory.mktemp("empty"), run_log=[setup])
+    return write_tables(tmp_path_factory.mktemp("empty"), run_log=[setup], classifier_files=classifier_files())
 
 
 @pytest.mark.parametrize("name", sorted(queries.by_name()))
