@@ -20,7 +20,9 @@ DIMENSIONS = 2**17
 
 # The L2 penalty, relative to the loss of one example.
 _PENALTY = 0.1
-_MAX_ITERATIONS = 20
+
+# Training goes on until the gradient, relative to the loss, is smaller than this.
+_TOLERANCE = 1e-4
 
 # In each iteration every task returns a whole gradient, which for fewer examples costs more than computing it.
 _MIN_EXAMPLES_PER_TASK = 25_000
@@ -110,7 +112,8 @@ def _fit(vectors: DataFrame, dimensions: int) -> LogisticRegressionModel:
         featuresCol="vector",
         regParam=_PENALTY / example_count,
         standardization=False,
-        maxIter=_MAX_ITERATIONS,
+        maxIter=2**31 - 1,
+        tol=_TOLERANCE,
         family="binomial",
     )
     return regression.fit(training.coalesce(1 + example_count // _MIN_EXAMPLES_PER_TASK))

@@ -4,14 +4,14 @@ import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import words
 from litsieve.sources import scratch
 
-# The model has one weight per topic and word, so this bounds what each step sends to the executors.
-VOCABULARY_SIZE = 20_000
+# Words are hashed to this many terms. That bounds the model without leaving any word out.
+TERMS = 2**18
 
 # A word in more than this share of the citations, or in fewer than this many, tells no themes apart.
 _MAX_WORD_SHARE = 0.2
@@ -19,9 +19,8 @@ _MIN_WORD_CITATIONS = 3
 
 _LEADING_WORDS = 10
 
-# The model learns in this many steps. Together they see the whole corpus, and a small one several times.
-_STEPS = 15
-_MIN_DOCUMENTS_PER_STEP = 1_000
+# The model learns in this many passes, each over the whole corpus.
+_PASSES = 12
 
 
 def discover_topics(corpus: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame:
@@ -31,20 +30,21 @@ def discover_topics(corpus: DataFrame, topics: int = 12, seed: int = 1) -> DataF
     """
     worded = corpus.where("pmid IS NOT NULL").withColumn("all_words", words(F.concat_ws(" ", "title", "abstract")))
     documents = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True).transform(worded)
-    documents, document_count = scratch.stage_counted(documents.select("pmid", "words"))
+    terms = F.transform("words", _term).alias("terms")
+    documents, document_count = scratch.stage_counted(documents.select("pmid", "words", terms))
 
     most = max(int(_MAX_WORD_SHARE * document_count), 1)
-    counter = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=min(_MIN_WORD_CITATIONS, most), maxDF=most)
-    vectorizer = counter.setParams(inputCol="words", outputCol="features").fit(documents)
+    counter = CountVectorizer(vocabSize=TERMS, minDF=min(_MIN_WORD_CITATIONS, most), maxDF=most)
+    vectorizer = counter.setParams(inputCol="terms", outputCol="features").fit(documents)
     vocabulary = vectorizer.vocabulary
     if not vocabulary:
         single_theme = "0 AS topic", "1D AS share", "CAST(array() AS array<string>) AS leading_words"
         return documents.selectExpr("pmid", *single_theme).distinct()
 
     vectors = vectorizer.transform(documents)
-    share_per_step = max(1 / _STEPS, min(_MIN_DOCUMENTS_PER_STEP / document_count, 1))
-    model = LDA(k=topics, maxIter=_STEPS, subsamplingRate=share_per_step, learningOffset=1, seed=seed).fit(vectors)
-    leading_words = F.array(*map(F.lit, _leading_words(model.topicsMatrix().toArray(), vocabulary)))
+    model = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1, seed=seed).fit(vectors)
+    leading_terms = _leading_terms(model.topicsMatrix().toArray(), vocabulary)
+    leading_words = F.array(*map(F.lit, _commonest_words(documents, leading_terms)))
 
     mixes = model.transform(vectors).select("pmid", vector_to_array(F.col("topicDistribution")).alias("mix"))
     shares = mixes.selectExpr("pmid", "array_max(mix) > 0 AS has_words", "posexplode(mix) AS (topic, share)")
@@ -53,7 +53,18 @@ def discover_topics(corpus: DataFrame, topics: int = 12, seed: int = 1) -> DataF
     return pooled.withColumn("leading_words", leading_words[F.col("topic")])
 
 
-def _leading_words(counts: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
-    """Rank each topic's words by their count times the share of it that falls to this topic, which demotes filler."""
+def _term(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(TERMS)).cast("string")
+
+
+def _commonest_words(documents: DataFrame, terms: list[list[str]]) -> list[list[str]]:
+    """Replace each of a few terms by the commonest word that is hashed to it."""
+    uses = documents.select(F.inline(F.arrays_zip("terms", "words"))).where(F.col("terms").isin(sum(terms, [])))
+    names = dict(uses.groupBy("terms").agg(F.mode("words", deterministic=True)).collect())
+    return [[names[term] for term in of_topic] for of_topic in terms]
+
+
+def _leading_terms(counts: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
+    """Rank each topic's terms by their count times the share of it that falls to this topic, which demotes filler."""
     salience = counts * counts / counts.sum(axis=1, keepdims=True)
     return [[vocabulary[index] for index in np.argsort(-topic)[:_LEADING_WORDS]] for topic in salience.T]

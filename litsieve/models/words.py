@@ -41,6 +41,14 @@ def feature_words(citations: DataFrame, *keep: str) -> DataFrame:
     return feature_texts(citations, *keep).select(*keep, "feature", F.explode(words("text")).alias("token"))
 
 
+def split_ascii_words(texts: pa.Array) -> pa.ListArray:
+    """List the lower-cased runs of ASCII letters and digits in each text of a batch, and empty strings at its ends."""
+    validity, offsets, data = texts.buffers()
+    spaced = pa.py_buffer(bytes(data or b"").translate(_WORD_BYTES))
+    texts = pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, spaced], offset=texts.offset)
+    return pc.ascii_split_whitespace(texts)
+
+
 class WordModels:
     """Several word models that score citations in one pass over their text: those named, or all in the table."""
 
@@ -100,38 +108,38 @@ class WordModel(Transformer):
 
 
 class _BatchScorer:
-    """Scores an Arrow batch with vector kernels, several times faster than a regular expression can split it."""
+    """Scores an Arrow batch with vector kernels, several times faster than a regular expression can split it.
+
+    The weights stay a list of entries, sorted by token, so they take the same room for any number of models.
+    """
 
     def __init__(self, weights: pa.Table, names: list[str]):
-        self._vocabularies = {feature: self._vocabulary(weights, feature, names) for feature in FEATURES}
-        self._bias = self._vocabulary(weights, BIAS, names)[1].sum(axis=0)
+        models = pc.index_in(weights["model_name"], pa.array(names, pa.string()))
+        entries = weights.drop_columns("model_name").append_column("model", models).sort_by("token")
+        bias = entries.filter(pc.field("feature") == BIAS)
+        self._bias = np.zeros(len(names), np.int64)
+        np.add.at(self._bias, np.asarray(bias["model"]), np.asarray(bias["weight"]))
+        self._features = {}
+        for feature in FEATURES:
+            own = entries.filter((pc.field("feature") == feature) & (pc.field("token") != ""))
+            tokens, counts = own["token"].value_counts().flatten()
+            self._features[feature] = tokens, *map(np.asarray, (counts, own["model"], own["weight"]))
 
     def score(self, features: pa.StructArray) -> pa.ListArray:
-        scores = np.tile(self._bias, (len(features), 1))
-        for feature, (tokens, weights) in self._vocabularies.items():
-            rows, token_numbers = self._find(tokens, features.field(feature))
-            np.add.at(scores, rows, weights[token_numbers])
-        return pa.ListArray.from_arrays(np.arange(len(features) + 1) * len(self._bias), scores.ravel())
-
-    @staticmethod
-    def _vocabulary(weights: pa.Table, feature: str, names: list[str]) -> tuple[pa.Array, np.ndarray]:
-        """Give a feature's tokens and their weights, as a matrix of tokens by models."""
-        rows = weights.filter(pc.equal(weights["feature"], feature))
-        if feature != BIAS:
-            rows = rows.filter(pc.not_equal(rows["token"], ""))
-        tokens = rows["token"].unique()
-        matrix = np.zeros((len(tokens), len(names)), np.int64)
-        cells = pc.index_in(rows["token"], tokens), pc.index_in(rows["model_name"], pa.array(names, pa.string()))
-        np.add.at(matrix, tuple(index.to_numpy() for index in cells), rows["weight"].to_numpy())
-        return tokens, matrix
+        scores, width = np.tile(self._bias, len(features)), len(self._bias)
+        for feature, (tokens, counts, models, weights) in self._features.items():
+            rows, found = self._find(tokens, features.field(feature))
+            last_entries = np.cumsum(counts) - 1
+            for layer in range(counts.max(initial=0)):
+                rows, found = rows[counts[found] > layer], found[counts[found] > layer]
+                entries = last_entries[found] - layer
+                np.add.at(scores, rows * width + models[entries], weights[entries].astype(np.int64))
+        return pa.ListArray.from_arrays(np.arange(len(features) + 1) * width, scores)
 
     @staticmethod
     def _find(tokens: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the distinct pairs of a text's number and the number of a token that is one of its words."""
-        validity, offsets, data = texts.buffers()
-        spaced = pa.py_buffer(bytes(data or b"").translate(_WORD_BYTES))
-        texts = pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, spaced], offset=texts.offset)
-        word_lists = pc.ascii_split_whitespace(texts)
+        word_lists = split_ascii_words(texts)
         found = pc.index_in(word_lists.flatten(), tokens).fill_null(-1).to_numpy()
         is_known = found >= 0
         pairs = np.sort(pc.list_parent_indices(word_lists).to_numpy()[is_known] * len(tokens) + found[is_known])
