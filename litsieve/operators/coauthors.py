@@ -4,16 +4,17 @@ Only :func:`links` lists the pairs, since they are its result. The other functio
 authorships, so a paper of a large consortium costs as many rows as it has authors.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.operators import scaling
+from litsieve.operators.scaling import lookup_side
 from litsieve.operators.terms import distinct_terms, pair_terms
 from litsieve.sources import scratch
 
 DAMPING = 0.85
 
-_STEPS_PER_STAGING = 5
+# A step reads the one before it twice, so the plan doubles with each.
+_STEPS_PER_STAGING = 2
 
 
 def links(corpus: DataFrame) -> DataFrame:
@@ -30,11 +31,11 @@ def links(corpus: DataFrame) -> DataFrame:
 def rank_authors(corpus: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Give each linked author's number of coauthors and PageRank, which is proven to be within ``tolerance``."""
     listed = distinct_terms(corpus, "author", "author")
-    teams = listed.withColumn("team_size", F.count("*").over(Window.partitionBy("pmid")))
-    authorships = scratch.stage(teams.where("team_size > 1"))
+    teams = listed.groupBy("pmid").agg(F.count("*").alias("team_size")).where("team_size > 1")
+    authorships = scratch.stage(listed.join(lookup_side(teams), "pmid"))
     largest = F.max(F.struct("team_size", "pmid")).alias("largest")
-    authors = scratch.stage(authorships.groupBy("author").agg(F.count("*").alias("papers"), largest))
-    return _coauthor_counts(authorships, authors).join(_centrality(authorships, authors, tolerance), "author")
+    authors = scratch.stage(authorships.groupBy("author").agg(largest))
+    return _coauthor_counts(authorships, authors).join(_centrality(authorships, tolerance), "author")
 
 
 def _coauthor_counts(authorships: DataFrame, authors: DataFrame) -> DataFrame:
@@ -54,21 +55,19 @@ def _coauthor_counts(authorships: DataFrame, authors: DataFrame) -> DataFrame:
     return counted.selectExpr("author", "largest.team_size - 1 + coalesce(count, 0) AS coauthors")
 
 
-def _centrality(authorships: DataFrame, authors: DataFrame, tolerance: float) -> DataFrame:
+def _centrality(authorships: DataFrame, tolerance: float) -> DataFrame:
     """Solve the PageRank equations by Chebyshev iteration, which takes less than half the steps of plain repetition.
 
-    An author's links sum to the number of their ``papers``. Those of a very common name are spread over
-    several lanes, so that the join of each step has no hot key.
+    An author's links sum to the number of their ``papers``. A step is two joins and two sums. The sums are taken
+    before the shuffle and Spark splits the joins, so neither a common name nor a huge team lands in one task.
     """
-    authors = authors.selectExpr("author", "papers", f"papers DIV {scaling.HOT_KEY_ROWS} + 1 AS lanes")
-    laned = authorships.join(authors.where("lanes > 1"), "author", "left")
-    laned = scratch.stage(laned.selectExpr("author", "nvl(pmod(hash(pmid), lanes), 0) AS lane", "pmid", "team_size"))
-
+    own_share = F.avg(1 / (F.col("team_size") - 1)).alias("own_share")
+    authors = scratch.stage(authorships.groupBy("author").agg(F.count("*").alias("papers"), own_share))
     guess = 0.4 + 0.6 * F.col("papers") / authors.agg(F.avg("papers")).scalar()
     ranks = authors.withColumns({"value": guess, "earlier": guess, "weight": F.lit(1.0)})
     while True:
         for _ in range(_STEPS_PER_STAGING):
-            ranks = _step(ranks, laned)
+            ranks = _step(ranks, authorships)
         ranks = scratch.stage(ranks)
         error = ranks.agg(_error_bound()).first()[0]
         # The bound is relative to the estimate, and the tolerance to the solution.
@@ -81,14 +80,15 @@ def _step(ranks: DataFrame, authorships: DataFrame) -> DataFrame:
 
     That gives ``centrality``. The next value goes ``weight`` times as far from the ``earlier`` one.
     """
+    payments = authorships.join(lookup_side(ranks), "author")
+    shares = payments.groupBy("pmid").agg(F.expr("sum(value / papers / (team_size - 1)) AS share"))
+    received = authorships.join(lookup_side(shares), "pmid").groupBy("author").agg(F.sum("share").alias("received"))
+    centrality = F.expr(f"1 - {DAMPING} + {DAMPING} * (received - own_share * value)")
     return (
-        ranks.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-        .join(authorships, ["author", "lane"])
-        .selectExpr("*", "(sum(value / papers) OVER (PARTITION BY pmid) - value / papers) / (team_size - 1) AS share")
-        .groupBy("author", "papers", "lanes", "value", "earlier", "weight")
-        .agg(F.expr(f"1 - {DAMPING} + {DAMPING} * sum(share) AS centrality"))
+        ranks.join(received, "author")
+        .withColumn("centrality", centrality)
         .selectExpr(
-            "* EXCEPT (value, earlier, weight)",
+            "* EXCEPT (value, earlier, weight, received)",
             "earlier + weight * (centrality - earlier) AS value",
             "value AS earlier",
             f"1 / (1 - pow({DAMPING}, 2) * IF(weight = 1, 2, weight) / 4) AS weight",

@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
+from pyspark.sql import Window
 
-from litsieve.operators import scaling
 from litsieve.queries import content, sql
 from tests import brute_force as brute
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows, values, write_tables
@@ -45,8 +45,8 @@ def test_author_rank(spark, data_dir):
     assert_ranks_solve_the_equations(spark, data_dir)
 
 
-def test_author_rank_with_large_teams_and_split_hot_names(spark, consortia_dir, monkeypatch):
-    monkeypatch.setattr(scaling, "HOT_KEY_ROWS", 7)
+def test_author_rank_needs_no_window_for_a_team_with_half_of_all_authors(spark, consortia_dir, monkeypatch):
+    monkeypatch.delattr(Window, "partitionBy")
     assert_ranks_solve_the_equations(spark, consortia_dir)
 
 
