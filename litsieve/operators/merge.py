@@ -7,8 +7,39 @@ repeated rows are never merged, and a null key matches nothing.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from litsieve.operators.scaling import lookup_side
+from litsieve.operators.scaling import is_broadcastable, lookup_side
+
+
+class KeySet:
+    """The non-null values of a key column, measured once so that other rows can be tested without a shuffle.
+
+    Whole numbers are packed into one word of bits per 64 neighbours. Citations are numbered densely, so even the
+    set of all of them is small enough to broadcast. Only a set that is too large for that is shuffled.
+    """
+
+    def __init__(self, rows: DataFrame, key: str = "pmid"):
+        self.rows = rows.select(key).dropna()
+        if isinstance(rows.schema[key].dataType, IntegralType):
+            block, bit = F.shiftright(key, 6), F.col(key).bitwiseAND(63).cast("int")
+            bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+            words = self.rows.groupBy(block.alias("key_block")).agg(bits.alias("key_bits"))
+            count = self.rows.count()
+            self._table = lookup_side(words, count if is_broadcastable(count) else words.count())
+            self._holds = (block == F.col("key_block")) & (F.bit_get("key_bits", bit) == 1)
+        else:
+            count, size = self.rows.agg(F.count("*"), F.sum(F.octet_length(F.col(key).cast("string")))).first()
+            self._table = lookup_side(self.rows.toDF("key_value").distinct(), count, size or 0)
+            self._holds = F.col(key) == F.col("key_value")
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose key is in the set."""
+        return rows.join(self._table, self._holds, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose key is null or not in the set."""
+        return rows.join(self._table, self._holds, "left_anti")
 
 
 def common_keys(left: DataFrame, right: DataFrame, key: str = "pmid") -> DataFrame:
@@ -21,13 +52,13 @@ def common_keys(left: DataFrame, right: DataFrame, key: str = "pmid") -> DataFra
 
 
 def drop_superseded(corpus: DataFrame, batch: DataFrame, key: str = "pmid") -> DataFrame:
-    """Remove every row whose key, a whole number, is in the batch."""
-    return _join_key_set(corpus, batch, key, "left_anti")
+    """Remove every row whose key is in the batch."""
+    return KeySet(batch, key).others(corpus)
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str = "pmid") -> DataFrame:
     """Keep the rows whose key is among those of ``others``: the ones that :func:`drop_superseded` removes."""
-    return _join_key_set(rows, others, key, "left_semi")
+    return KeySet(others, key).members(rows)
 
 
 def merge_batch(corpus: DataFrame, batch: DataFrame, relevant: DataFrame, key: str = "pmid") -> DataFrame:
@@ -35,9 +66,9 @@ def merge_batch(corpus: DataFrame, batch: DataFrame, relevant: DataFrame, key: s
     return drop_superseded(corpus, batch, key).unionByName(relevant)
 
 
-def mark_changes(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
+def mark_changes(before: DataFrame, after: DataFrame, changes: DataFrame, key: str = "pmid") -> DataFrame:
     """Give the corpus ``after`` a merge with ``in_changes``, true for the rows that the merge added."""
-    kept = drop_superseded(after.where("pmid IS NOT NULL"), changes).unionByName(before.where("pmid IS NULL"))
+    kept = drop_superseded(after.dropna(subset=key), changes, key).unionByName(before.where(F.isnull(key)))
     return kept.withColumn("in_changes", F.lit(False)).unionByName(changes.withColumn("in_changes", F.lit(True)))
 
 
@@ -53,17 +84,3 @@ def drop_outdated(rows: DataFrame, newest: DataFrame, key_count: int | None = No
     """
     later = lookup_side(newest.selectExpr("pmid AS newest_pmid", "run_id AS newest_run"), key_count)
     return rows.join(later, F.expr("pmid = newest_pmid AND (run_id IS NULL OR run_id < newest_run)"), "left_anti")
-
-
-def _join_key_set(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    """Join rows with a set of keys that is packed into one word of bits per 64 neighbouring keys.
-
-    Citations are numbered densely, so even the set of all of them is small enough to broadcast, and the rows
-    need no shuffle. One pass over the key column checks that. Keys that are too many and too far apart are shuffled.
-    """
-    block, bit = f"shiftright({key}, 6)", f"int({key} & 63)"
-    most_words = keys.selectExpr(f"least(count({key}), max({block}) - min({block}) + 1)").first()[0]
-    bits = F.expr(f"bit_or(shiftleft(1L, {bit})) AS key_bits")
-    words = keys.dropna(subset=key).groupBy(F.expr(f"{block} AS key_block")).agg(bits)
-    is_in_set = F.expr(f"{block} = key_block AND bit_get(key_bits, {bit}) = 1")
-    return rows.join(lookup_side(words, most_words), is_in_set, how)

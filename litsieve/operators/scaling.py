@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from litsieve.sources import scratch
 
-# A table of keys with at most this many rows takes some tens of megabytes when it is broadcast.
+# A table of a few numbers with at most this many rows takes some tens of megabytes when it is broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# The most text that is sent to all tasks with such a table.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 # A key with more rows than this is too much for one task.
 HOT_KEY_ROWS = 500_000
 
@@ -23,19 +26,24 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """Fetch a table that has at most ``max_rows`` rows. A larger one gives None and stays on the cluster."""
+    """Fetch a table that has at most ``max_rows`` rows and is small enough in bytes to travel. Else give None."""
     fetched = rows.limit(max_rows + 1).toArrow()
-    return fetched if fetched.num_rows <= max_rows else None
+    return fetched if fetched.num_rows <= max_rows and fetched.nbytes <= MAX_BROADCAST_BYTES else None
+
+
+def is_broadcastable(rows: int, text_bytes: int = 0) -> bool:
+    """Tell whether a table of a few numeric columns, and of text columns with so many bytes in all, is small."""
+    return rows <= MAX_BROADCAST_ROWS and text_bytes <= MAX_BROADCAST_BYTES
 
 
-def lookup_side(per_key: DataFrame, row_bound: int | None = None) -> DataFrame:
+def lookup_side(per_key: DataFrame, row_bound: int | None = None, text_bytes: int = 0) -> DataFrame:
     """Prepare an aggregate for a join with rows whose keys may be skewed.
 
     If its size is known to be small, it is broadcast and the other side is not shuffled at all. Otherwise
     it is rebalanced: adaptive execution splits a hot partition of a join only if both sides come straight
     from a shuffle, which a side that was just aggregated by the join key does not.
     """
-    if row_bound is not None and row_bound <= MAX_BROADCAST_ROWS:
+    if row_bound is not None and is_broadcastable(row_bound, text_bytes):
         return F.broadcast(per_key)
     return per_key.hint("rebalance")
 
