@@ -2,10 +2,11 @@
 
 On its own ``from_xml`` is too forgiving for downloaded pages. It accepts any root and ignores what
 follows it, it returns inline tags mixed with decoded text so that ``<i>`` and ``&lt;i&gt;`` look alike,
-and it loses marked-up text in elements whose attributes are read. Three small rewrites of the document
-close these gaps. None of them can make a malformed document well-formed, so one parse both checks and reads it.
+it loses marked-up text in elements whose attributes are read, and it ignores the case of names. Small rewrites of
+the document close these gaps. None can make a malformed document well-formed, so one parse both checks and reads it.
 """
 
+import re
 from collections.abc import Sequence
 from functools import cache
 
@@ -15,8 +16,14 @@ from pyspark.sql import functions as F
 from litsieve.functions.barrier import evaluated_once
 from litsieve.functions.text import or_empty, trimmed
 
-# Stands for a literal "<" while a document is parsed. Unicode reserves this code point for such internal use.
-_LESS_THAN = chr(0xFDD0)
+# While a document is parsed, a "<" or ">" that is text is written as this sign and a letter, and so is the sign
+# itself. Unicode reserves it for such internal use. Each of the three comes with the references that stand for it.
+_ESCAPE = chr(0xFDD0)
+_SHIELDED = {
+    _ESCAPE: (f"{_ESCAPE}e", "&#(?:0*64976|x0*(?i:fdd0));"),
+    "<": (f"{_ESCAPE}l", "&(?:lt|#0*60|#x0*3[cC]);"),
+    ">": (f"{_ESCAPE}g", "&(?:gt|#0*62|#x0*3[eE]);"),
+}
 _BYTE_ORDER_MARK = chr(0xFEFF)
 
 # What may surround the root element: white space, processing instructions, comments and a DOCTYPE.
@@ -25,8 +32,10 @@ _DOCTYPE = r"""<!DOCTYPE(?:[^\[>"']++|"[^"]*+"|'[^']*+'|\[.*?\](?=\s*>))*+>"""
 _PROLOG = rf"(?s)\A{_BYTE_ORDER_MARK}?{_FILLER}(?:{_DOCTYPE}{_FILLER})?+"
 _ATTRIBUTES = r"""(?:[^/>"']++|"[^"]*+"|'[^']*+')*+"""
 
-# An inline tag as the parser writes it back into a string field: attribute values are quoted but not escaped.
-_TAG = r'(?s)<[^\s>]++(?:>|.*?">)'
+# A ">" inside the value of an attribute, and the stretches that a document with such rare text is split into.
+_BARE_SIGN = r"""=\s*+(?:"[^"<>]*+|'[^'<>]*+)>"""
+_TAG = r"""<[^!?](?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+>"""
+_STRETCH = rf"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|{_TAG}|.[^<]*+"
 
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "Unreadable", "ignoreSurroundingSpaces": "false"}
 
@@ -51,8 +60,10 @@ def attributed(attribute: str) -> str:
 
 def element_text(field: Column) -> Column:
     """Give all text inside a parsed element: tags dropped, outer white space trimmed, '' if it is missing."""
-    plain = F.when(field.contains("<"), F.regexp_replace(field, _TAG, "")).otherwise(or_empty(field))
-    return trimmed(F.replace(plain, F.lit(_LESS_THAN), F.lit("<")))
+    plain = F.regexp_replace(field, "<[^>]*+>", "")
+    for sign, (escaped, _) in reversed(_SHIELDED.items()):
+        plain = F.replace(plain, F.lit(escaped), F.lit(sign))
+    return trimmed(F.when(field.contains("<") | field.contains(_ESCAPE), plain).otherwise(or_empty(field)))
 
 
 def attributed_text(element: Column) -> Column:
@@ -86,30 +97,43 @@ def _with_end_marker(text: str) -> Column:
 
 @cache
 def _parse(schema: str, attributed_elements: tuple[str, ...]) -> Column:
-    xml = F.ltrim(_shield_less_than(F.col("_xml")), F.lit(_BYTE_ORDER_MARK))
+    xml = _hide_other_cases(F.ltrim(_shield_signs(F.col("_xml")), F.lit(_BYTE_ORDER_MARK)), schema)
     if attributed_elements:
         xml = _wrap_marked_up_text(xml, attributed_elements)
     return F.from_xml(xml, f"{schema}, EndOfDocument string, Unreadable string", _OPTIONS)
 
 
-def _shield_less_than(xml: Column) -> Column:
-    """Hide every "<" that is text, so that those left after parsing are tags."""
+def _shield_signs(xml: Column) -> Column:
+    """Hide every "<" and ">" that is text, so that those left after parsing delimit tags."""
+    is_unusual = xml.contains("[CDATA[") | xml.contains(_ESCAPE) | xml.rlike(_BARE_SIGN)
 
-    def shield_escaped(markup: Column) -> Column:
-        return F.regexp_replace(markup, "&(?:lt|#0*60|#x0*3[cC]);", _LESS_THAN)
+    def shield_references(markup: Column) -> Column:
+        for escaped, references in _SHIELDED.values():
+            markup = F.regexp_replace(markup, references, escaped)
+        return markup
 
-    def shield_piece(piece: Column) -> Column:
-        in_section = F.regexp_replace(piece, r"(?!\A)<", _LESS_THAN)
-        return F.when(piece.startswith("<![CDATA["), in_section).otherwise(shield_escaped(piece))
+    def shield_stretch(stretch: Column) -> Column:
+        in_section = F.regexp_replace(stretch, r"(?!\A)<", _SHIELDED["<"][0])
+        in_tag = F.regexp_replace(stretch, r">(?!\z)", _SHIELDED[">"][0])
+        outside_sections = shield_references(F.when(stretch.rlike(rf"\A{_TAG}\z"), in_tag).otherwise(stretch))
+        return F.when(stretch.startswith("<![CDATA["), in_section).otherwise(outside_sections)
 
-    pieces = F.regexp_extract_all(xml, F.lit(r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|.+?(?=<!|\z)"), 0)
+    stretches = F.regexp_extract_all(F.replace(xml, F.lit(_ESCAPE), F.lit(_SHIELDED[_ESCAPE][0])), F.lit(_STRETCH), 0)
+    by_name = F.replace(F.replace(xml, F.lit("&lt;"), F.lit(_SHIELDED["<"][0])), F.lit("&gt;"), F.lit(_SHIELDED[">"][0]))
     return (
-        F.when(xml.contains("[CDATA["), F.array_join(F.transform(pieces, shield_piece), ""))
-        .when(xml.contains("60;") | xml.contains("#x"), shield_escaped(xml))
-        .otherwise(F.replace(xml, F.lit("&lt;"), F.lit(_LESS_THAN)))
+        F.when(is_unusual, F.array_join(F.transform(stretches, shield_stretch), ""))
+        .when(xml.contains("&#"), shield_references(xml))
+        .otherwise(by_name)
     )
 
 
+def _hide_other_cases(xml: Column, schema: str) -> Column:
+    """Rename the elements that differ only in case from one that the schema declares."""
+    names = sorted(set(re.findall(r"\b[A-Z]\w*", schema)))
+    declared = rf"(?:{'|'.join(names)})[\s/>]"
+    return F.regexp_replace(xml, f"<(/?+)(?!{declared})(?=(?i:{declared}))", "<$1other-case.")
+
+
 def _wrap_marked_up_text(xml: Column, elements: Sequence[str]) -> Column:
     """Move content that holds markup into a ``Marked`` child, which is parsed as a whole."""
     names = "|".join(elements)
