@@ -1,23 +1,25 @@
 """Labelling citations with the caller's model and keeping the relevant ones."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.barrier import evaluated_once
 from litsieve.models.external import BatchClassifier, Predictor
-from litsieve.schema import RELEVANT
+from litsieve.schema import FEATURES, RELEVANT
 
-# A Spark transformer that adds a string column ``prediction``, or an object that labels pandas frames.
+# A Spark transformer that adds a column ``prediction``, or an object that labels pandas frames.
 Classifier = Transformer | Predictor
 
 
-def classify(citations: DataFrame, model: Classifier) -> DataFrame:
-    """Add the model's ``prediction`` for each citation as the last column."""
-    transformer = model if isinstance(model, Transformer) else BatchClassifier(model)
+def classify(citations: DataFrame, model: Classifier, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the model's ``prediction``, as text, as the last column. A transformer chooses its features itself."""
+    transformer = model if isinstance(model, Transformer) else BatchClassifier(model, features)
     unlabelled = citations.drop("prediction")
     labelled = transformer.transform(unlabelled)
-    return labelled.select(*unlabelled.columns, evaluated_once("prediction").alias("prediction"))
+    return labelled.select(*unlabelled.columns, evaluated_once(F.col("prediction").cast("string")).alias("prediction"))
 
 
 def keep_relevant(labelled: DataFrame, label: str = RELEVANT) -> DataFrame:
@@ -25,6 +27,8 @@ def keep_relevant(labelled: DataFrame, label: str = RELEVANT) -> DataFrame:
     return labelled.where(F.col("prediction") == label)
 
 
-def select_relevant(citations: DataFrame, model: Classifier) -> DataFrame:
-    """Classify citations and keep the relevant ones."""
-    return keep_relevant(classify(citations, model))
+def select_relevant(
+    citations: DataFrame, model: Classifier, features: Sequence[str] = FEATURES, label: str = RELEVANT
+) -> DataFrame:
+    """Classify citations and keep those with the label. A model that answers with numbers has labels such as "1"."""
+    return keep_relevant(classify(citations, model, features), str(label))
