@@ -1,6 +1,9 @@
 """The command line: one subcommand per job, for use with ``spark-submit`` or a scheduler."""
 
 import argparse
+import inspect
+import logging
+import pkgutil
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
@@ -13,6 +16,7 @@ from litsieve.operators.batches import BadPagesError
 from litsieve.operators.classify import Classifier
 from litsieve.operators.dates import RunRefusedError
 from litsieve.plans.download import IncompleteDownloadError
+from litsieve.plans.recipe import RecipeError
 from litsieve.schema import CORPUS_SCHEMA
 from litsieve.session import session_builder
 from litsieve.sources.catalogue import CatalogueSource
@@ -27,14 +31,20 @@ _EXPECTED = (
     FileNotFoundError,
     IncompleteDownloadError,
     MissingTableError,
+    RecipeError,
     RunRefusedError,
     ServiceError,
 )
 
 _OPTIONS = {
-    "corpus": {"required": True, "help": "path of the store that holds the corpus and its run date"},
-    "changes": {"help": "path for the change tables (default: inside the store)"},
-    "model": {"required": True, "help": "pickle or joblib file, saved Spark model, or table of word weights"},
+    "corpus": {"required": True, "help": "Parquet folder of the main table"},
+    "state": {"help": "folder for the run date and the log, the same for all steps (default: that of the corpus)"},
+    "changes": {"help": "Parquet folder of the change table (default: _tables/changes in the state folder)"},
+    "preprocess": {"type": pkgutil.resolve_name, "help": "module:function that turns flat records into your rows"},
+    "key": {"help": "column by which an update replaces rows (default: pmid)"},
+    "features": {"type": lambda names: names.split(","), "help": "columns that the model sees, separated by commas"},
+    "label": {"help": "the prediction that admits a row (default: Relevant)"},
+    "model": {"required": True, "help": "JSON, pickle or joblib file, saved Spark model, or table of word weights"},
     "model-name": {"help": "the model to use if --model is a table of word weights"},
     "xml": {"required": True, "help": "folder of XML pages"},
     "parallelism": {"type": int, "help": "least number of tasks that share the pages"},
@@ -45,11 +55,12 @@ _OPTIONS = {
     "catalogue": {"help": "Parquet mirror to search instead of the live service"},
     "today": {"type": date.fromisoformat, "help": "date of the run (default: today in UTC)"},
     "changes-only": {"action": "store_true", "help": "fetch only what changed since the last download"},
-    "table": {"required": True, "help": "existing Parquet table with the corpus columns"},
+    "table": {"help": "Parquet table to start from and leave unchanged (default: the one at --corpus)"},
     "run-date": {"type": date.fromisoformat, "help": "day up to which that table is current"},
     "keep": {"type": int, "default": 2, "help": "number of recent snapshots that must stay readable (default: 2)"},
     "name": {"required": True, "choices": sorted(queries.by_name()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "folder of the input tables"},
+    "tables": {"help": "folder for the tables and files that the query writes on the way"},
     "output": {"help": "new Parquet folder for the result (default: show its first rows)"},
 }
 
@@ -57,6 +68,8 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("litsieve").setLevel(logging.INFO)
     try:
         options.command(session_builder().getOrCreate(), options)
     except _EXPECTED as error:
@@ -65,59 +78,73 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download all that a search matches and start a corpus from the relevant records."""
-    source, model = _source(spark, options), _model(spark, options)
-    _report(plans.setup_from_search(source, options.term, model, options.corpus, options.downloads, options.today))
+    run = _model(spark, options), options.corpus, options.downloads, options.today
+    _report(plans.setup_from_search(_source(spark, options), options.term, *run, **_settings(options)))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Download what changed since the last run and merge it into the corpus."""
     run = _model(spark, options), options.corpus, options.downloads, options.today, options.changes
-    _report(plans.refresh_from_search(_source(spark, options), options.term, *run))
+    _report(plans.refresh_from_search(_source(spark, options), options.term, *run, **_settings(options)))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the records that a widened search finds and the old one did not."""
     run = _model(spark, options), options.corpus, options.downloads, options.today, options.changes
-    _report(plans.backfill(_source(spark, options), options.term, options.old_term, *run))
+    _report(plans.backfill(_source(spark, options), options.term, options.old_term, *run, **_settings(options)))
 
 
 def _download(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Only download, and print the folder of the pages."""
+    """Only download for a corpus, save its run date, and print the folder of the pages."""
     job = plans.download_changes if options.changes_only else plans.download_search
-    print(job(_source(spark, options), options.term, options.downloads, options.today).folder)
+    run = options.term, options.downloads, options.today, options.state or options.corpus, options.parallelism
+    print(job(_source(spark, options), *run).folder)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a corpus from XML pages that you already have."""
-    job = options.xml, _model(spark, options), options.corpus, options.parallelism
-    _report(plans.build_corpus(spark, *job, fail_on_bad_pages=options.strict))
+    job = options.xml, _model(spark, options), options.corpus
+    _report(plans.build_corpus(spark, *job, fail_on_bad_pages=options.strict, **_settings(options)))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge XML pages that you already have into the corpus."""
-    job = options.xml, _model(spark, options), options.corpus, options.changes, options.parallelism
-    _report(plans.update_corpus(spark, *job, fail_on_bad_pages=options.strict))
+    job = options.xml, _model(spark, options), options.corpus, options.changes
+    _report(plans.update_corpus(spark, *job, fail_on_bad_pages=options.strict, **_settings(options)))
 
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Carry on from a corpus that is a plain Parquet table."""
-    _report(Store(spark, options.corpus).adopt(options.table, CORPUS_SCHEMA, run_date=options.run_date))
+    """Set the run date of a Parquet table that was written elsewhere, so that it can be refreshed."""
+    store = Store(spark, options.corpus, options.state)
+    if options.table:
+        store.adopt(options.table, CORPUS_SCHEMA, run_date=options.run_date)
+    else:
+        with store.draft("adopt") as draft:
+            draft.remember(run_date=options.run_date)
+    _report(store)
+
+
+def _sort(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Sort the main table into ranges of its key, so that updates touch few files."""
+    plans.lay_out(Store(spark, options.corpus, options.state), options.key or plans.Recipe.key)
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the run date and the Parquet folders of the current tables."""
-    _report(Store(spark, options.corpus))
+    _report(Store(spark, options.corpus, options.state))
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders that only older snapshots need, for you to delete."""
-    for folder in Store(spark, options.corpus).unused_folders(options.keep):
+    for folder in Store(spark, options.corpus, options.state).unused_folders(options.keep):
         print(folder)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = queries.by_name()[options.name](spark, options.data)
+    query = queries.by_name()[options.name]
+    writes = "output" in inspect.signature(query).parameters
+    result = query(spark, options.data, output=options.tables) if writes else query(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -125,19 +152,21 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    corpus = ["corpus", "model", "model-name"]
+    store = ["corpus", "state"]
+    corpus = [*store, "model", "model-name", "preprocess", "key", "features", "label", "parallelism"]
     search = ["term", "downloads", "catalogue", "today"]
-    pages = ["xml", "parallelism", "strict"]
+    pages = ["xml", "strict"]
     commands = {
         _setup: [*corpus, *search],
         _refresh: [*corpus, *search, "changes"],
         _backfill: [*corpus, *search, "old-term", "changes"],
-        _download: [*search, "changes-only"],
+        _download: [*store, *search, "changes-only", "parallelism"],
         _build: [*corpus, *pages],
         _update: [*corpus, *pages, "changes"],
-        _adopt: ["corpus", "table", "run-date"],
-        _status: ["corpus"],
-        _unused: ["corpus", "keep"],
+        _sort: [*store, "key"],
+        _adopt: [*store, "table", "run-date"],
+        _status: store,
+        _unused: [*store, "keep"],
         _query: ["name", "data", "output"],
     }
     parser = argparse.ArgumentParser(prog="litsieve", description="Keep a classified corpus of citations current.")
@@ -150,6 +179,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings(options: argparse.Namespace) -> dict:
+    """Give the arguments that all jobs on a corpus share."""
+    given = {name: value for name in ("preprocess", "key", "features", "label") if (value := getattr(options, name))}
+    return {"recipe": plans.Recipe(**given), "state_path": options.state, "parallelism": options.parallelism}
+
+
 def _model(spark: SparkSession, options: argparse.Namespace) -> Classifier:
     if options.model_name is None:
         return load_classifier(spark, options.model)

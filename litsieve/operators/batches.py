@@ -1,19 +1,24 @@
-"""Reading pages of XML, given as rows with ``file_name`` and ``file_text``, into a verdict and records."""
+"""Reading pages of XML into a verdict and records.
+
+A page is one or more rows with ``file_name`` and a piece of it in ``file_text``, which agree in all other columns.
+It is good or bad as a whole: one bad piece costs it the records of all.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import citation_key, is_blank, or_empty
 from litsieve.functions.xml import all_children, element_text, with_parsed
-from litsieve.operators.normalize import cast_key, rename
+from litsieve.operators.normalize import normalize
 from litsieve.operators.records import ALL_FIELDS, KEY_ONLY, Layout, flatten
-from litsieve.schema import CITATION_COLUMNS, PAGE_TAG, RECORD_TAG
+from litsieve.operators.scaling import lookup_side
+from litsieve.schema import PAGE_TAG, RECORD_TAG
 from litsieve.sources import scratch
-from litsieve.sources.pages import is_page_name, packed_by_size, read_pages
+from litsieve.sources.pages import is_page_name, read_pages
 
 # A file is "good", "ignored" because of its name, or bad for one of these reasons.
 BAD_STATUSES = ("empty", "malformed", "wrong_root")
@@ -25,25 +30,30 @@ class BadPagesError(ValueError):
 
 @dataclass(frozen=True)
 class Batch:
-    """Pages that were parsed once into a staged table: a row per record, and one per page without records."""
+    """Pages that were parsed once into a staged table: a row per record, and one per piece without records."""
 
     rows: DataFrame
+    bad_pieces: int
 
     def records(self) -> DataFrame:
         """Give the records of the good pages, each with the name of its file."""
-        return self.rows.where("is_record").drop("is_record", "file_status", "books")
+        return self._good_rows().where("is_record").drop("is_record", "file_status", "books", "page_key")
 
     def citations(self) -> DataFrame:
         """Give the records of a batch from :func:`stage_citations` in the corpus columns."""
-        return self.records().select(*CITATION_COLUMNS)
+        return normalize(self.records())
 
     def count_with_books(self) -> int:
         """Count the records and books on the good pages, as a search does."""
-        return self.rows.selectExpr("count_if(is_record) + coalesce(sum(books), 0)").first()[0]
+        return self._good_rows().selectExpr("count_if(is_record) + coalesce(sum(books), 0)").first()[0]
 
     def bad_pages(self) -> DataFrame:
         """Give the name and status of each page that gave no records because it is bad."""
-        return bad_pages(self.rows).select("file_name", "file_status")
+        pieces = bad_pages(self.rows) if self.bad_pieces else self.rows.limit(0)
+        return pieces.groupBy("page_key", "file_name").agg(_page_status()).drop("page_key")
+
+    def _good_rows(self) -> DataFrame:
+        return _without_bad_pages(self.rows, self.bad_pieces)
 
 
 def parse_pages(pages: DataFrame, layout: Layout = ALL_FIELDS) -> DataFrame:
@@ -66,48 +76,62 @@ def parse_pages(pages: DataFrame, layout: Layout = ALL_FIELDS) -> DataFrame:
 
 def page_records(pages: DataFrame, layout: Layout = ALL_FIELDS) -> DataFrame:
     """Give one row per ``record`` of the good pages."""
-    records = parse_pages(pages, layout).withColumn("record", F.explode(f"content.{RECORD_TAG}"))
-    return records.drop("content", "file_status")
+    return stage_batch(pages, lambda records: records, layout=layout).records()
 
 
-def stage_batch(pages: DataFrame, read: Callable[[DataFrame], DataFrame], fail_on_bad_pages: bool = False) -> Batch:
-    """Stage what ``read`` makes of each ``record`` with the verdict on each page, so that a job parses once."""
-    parsed = parse_pages(pages).withColumn("books", F.array_size("content.PubmedBookArticle"))
+def stage_batch(
+    pages: DataFrame,
+    read: Callable[[DataFrame], DataFrame],
+    fail_on_bad_pages: bool = False,
+    layout: Layout = ALL_FIELDS,
+) -> Batch:
+    """Stage what ``read`` makes of each ``record`` with the verdict on each piece, so that a job parses once."""
+    parsed = parse_pages(_with_page_key(pages), layout).withColumn("books", F.array_size("content.PubmedBookArticle"))
     exploded = parsed.select("*", F.posexplode_outer(f"content.{RECORD_TAG}").alias("position", "record"))
     rows = exploded.withColumns(
         {"is_record": F.col("position").isNotNull(), "books": F.expr("IF(position > 0, NULL, books)")}
     )
-    batch = Batch(scratch.stage(read(rows.drop("content", "position"))))
+    batch = Batch(*_stage_pieces(read(rows.drop("content", "position"))))
     if fail_on_bad_pages and (bad := batch.bad_pages().first()):
         raise BadPagesError(f"The batch has bad pages, such as {bad.file_name} ({bad.file_status})")
     return batch
 
 
 def stage_citations(pages: DataFrame, fail_on_bad_pages: bool = False) -> Batch:
-    """Parse, flatten and normalize pages into a staged batch."""
-    return stage_batch(pages, lambda records: cast_key(rename(flatten(records))), fail_on_bad_pages)
+    """Parse and flatten pages into a staged batch."""
+    return stage_batch(pages, flatten, fail_on_bad_pages)
 
 
 def stage_folder(
     spark: SparkSession, xml_folder: str, parallelism: int | None = None, fail_on_bad_pages: bool = False
 ) -> Batch:
     """Read the pages of a folder into :func:`stage_citations`."""
-    with packed_by_size(spark, parallelism):
-        return stage_citations(read_pages(spark, xml_folder, parallelism), fail_on_bad_pages)
+    return stage_citations(read_pages(spark, xml_folder, parallelism), fail_on_bad_pages)
 
 
-def audit_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by the page's status and, if it is good, its numbers of records, books and deletions."""
+def audit_pieces(pages: DataFrame) -> DataFrame:
+    """Replace each ``file_text`` by its status and its numbers of records, books and deletions."""
     elements = {
         "records": F.col(f"content.{RECORD_TAG}"),
         "books": F.col("content.PubmedBookArticle"),
         "deletions": all_children("content.DeleteCitation.PMID"),
     }
-    is_good = F.col("file_status") == "good"
-    counts = {name: F.when(is_good, F.coalesce(F.array_size(found), F.lit(0))) for name, found in elements.items()}
+    counts = {name: F.coalesce(F.array_size(found), F.lit(0)) for name, found in elements.items()}
     return parse_pages(pages, KEY_ONLY).withColumns(counts).drop("content")
 
 
+def sum_pieces(audited: DataFrame) -> DataFrame:
+    """Add up :func:`audit_pieces` to one row per page. Only a good page has numbers."""
+    counts, is_good = ("records", "books", "deletions"), F.every(F.col("file_status") == "good")
+    sums = (F.when(is_good, F.sum(name)).cast("int").alias(name) for name in counts)
+    return audited.groupBy(audited.drop("file_status", *counts).columns).agg(_page_status(), *sums)
+
+
+def audit_pages(pages: DataFrame) -> DataFrame:
+    """Give each page's status and, if it is good, its numbers of records, books and deletions."""
+    return sum_pieces(audit_pieces(pages))
+
+
 def bad_pages(rows: DataFrame) -> DataFrame:
     """Keep the rows whose ``file_status`` calls for quarantine."""
     return rows.where(F.col("file_status").isin(*BAD_STATUSES))
@@ -115,9 +139,31 @@ def bad_pages(rows: DataFrame) -> DataFrame:
 
 def deleted_keys(pages: DataFrame) -> DataFrame:
     """Give each readable ``pmid`` that a deletion notice on a good page withdraws."""
-    notices = F.explode(all_children("content.DeleteCitation.PMID"))
-    keys = parse_pages(pages, KEY_ONLY).select(notices.alias("notice"))
-    return keys.select(citation_key(element_text(F.col("notice"))).alias("pmid")).where("pmid IS NOT NULL")
+    keys = F.transform(all_children("content.DeleteCitation.PMID"), lambda notice: citation_key(element_text(notice)))
+    pieces = parse_pages(_with_page_key(pages), KEY_ONLY).select("page_key", "file_status", keys.alias("keys"))
+    return _without_bad_pages(*_stage_pieces(pieces)).select(F.explode("keys").alias("pmid")).where("pmid IS NOT NULL")
+
+
+def _with_page_key(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("page_key", F.xxhash64(*pages.drop("file_text").columns))
+
+
+def _stage_pieces(parsed: DataFrame) -> tuple[DataFrame, int]:
+    """Stage parsed rows, and count the bad pieces on the way."""
+    seen = Observation()
+    staged = scratch.stage(parsed.observe(seen, F.count_if(F.col("file_status").isin(*BAD_STATUSES)).alias("bad")))
+    return staged, seen.get["bad"]
+
+
+def _without_bad_pages(rows: DataFrame, bad_pieces: int) -> DataFrame:
+    if not bad_pieces:
+        return rows
+    return rows.join(lookup_side(bad_pages(rows).select("page_key"), bad_pieces), "page_key", "left_anti")
+
+
+def _page_status() -> Column:
+    """The pieces of a page have one root, so they differ at most in that some are malformed."""
+    return F.expr("IF(any(file_status = 'malformed'), 'malformed', max(file_status)) AS file_status")
 
 
 @cache

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.functions.xml import element_text, with_parsed, without_prolog
-from litsieve.operators.batches import audit_pages
+from litsieve.operators.batches import audit_pieces, sum_pieces
 from litsieve.operators.scaling import with_running_totals
 from litsieve.schema import PAGE_TAG
 
@@ -76,11 +76,15 @@ def with_reported_count(downloads: DataFrame) -> DataFrame:
     )
 
 
-def page_copies(files: DataFrame) -> DataFrame:
-    """Keep the files that are named as a ``page``, with the records and books ``found`` in them: null if bad."""
-    named = files.withColumn("page", page_number("file_name")).where("page IS NOT NULL")
-    audited = audit_pages(named).withColumn("found", F.col("records") + F.col("books"))
-    return audited.drop("file_status", "records", "books", "deletions")
+def page_pieces(files: DataFrame) -> DataFrame:
+    """Audit the pieces of the files that are named as a ``page``. Unlike their sums, this can run on a stream."""
+    return audit_pieces(files.withColumn("page", page_number("file_name")).where("page IS NOT NULL"))
+
+
+def page_copies(pieces: DataFrame) -> DataFrame:
+    """Add up :func:`page_pieces` to the records and books ``found`` in each file: null if it is bad."""
+    summed = sum_pieces(pieces).withColumn("found", F.col("records") + F.col("books"))
+    return summed.drop("file_status", "records", "books", "deletions")
 
 
 def retry_plan(requests: DataFrame, copies: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def retry_plan(requests: DataFrame, copies: DataFrame) -> DataFrame:
         .when(F.col("found").isNull(), "bad")
         .when(F.col("found") < F.col("expected"), "short")
     )
-    compared = _needed_pages(requests).join(best, ["download_id", "page"], "left")
+    compared = needed_pages(requests).join(best, ["download_id", "page"], "left")
     return compared.select("download_id", "page", reason.alias("reason"), "expected", "found").dropna(subset="reason")
 
 
@@ -116,6 +120,15 @@ def complete_downloads(requests: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
+def needed_pages(requests: DataFrame) -> DataFrame:
+    """Give a row per needed page, counting in two steps so that no row holds all pages of a huge download."""
+    stride = 10_000
+    starts = F.explode_outer(F.expr(f"sequence(0, pages - 1, {stride})"))
+    pages = F.explode_outer(F.expr(f"sequence(start, least(start + {stride}, pages) - 1)"))
+    needed = requests.where("pages IS DISTINCT FROM 0").withColumn("start", starts).withColumn("page", pages)
+    return needed.withColumn("page", F.coalesce("page", F.lit(-1)).cast("int")).withColumn("expected", _expected())
+
+
 def _bucket(pages: int) -> Column:
     return F.pmod(F.xxhash64("pmid"), F.lit(pages))
 
@@ -123,12 +136,3 @@ def _bucket(pages: int) -> Column:
 def _expected() -> Column:
     page = F.col("page")
     return F.when(page < F.col("pages"), records_on_page(page, F.col("record_count"), F.col("page_size")))
-
-
-def _needed_pages(requests: DataFrame) -> DataFrame:
-    """Give a row per needed page, counting in two steps so that no row holds all pages of a huge download."""
-    stride = 10_000
-    starts = F.explode_outer(F.expr(f"sequence(0, pages - 1, {stride})"))
-    pages = F.explode_outer(F.expr(f"sequence(start, least(start + {stride}, pages) - 1)"))
-    needed = requests.where("pages IS DISTINCT FROM 0").withColumn("start", starts).withColumn("page", pages)
-    return needed.withColumn("page", F.coalesce("page", F.lit(-1)).cast("int")).withColumn("expected", _expected())

@@ -1,36 +1,37 @@
 """Saved searches. A search matches a citation if any of its terms occurs in the title or in the abstract.
 
-Terms are literal text: case is ignored, no character is a wildcard, and word boundaries play no part.
+Terms are literal text: case is ignored, no character is a wildcard, and word boundaries play no part. All terms
+are matched in one pass in the JVM, by a regular expression in which they share their beginnings.
 """
 
-import json
+import os
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import cached_property
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, reduce
+from itertools import groupby, islice
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.functions.barrier import evaluated_once
-from litsieve.functions.text import fingerprint, or_empty, trimmed
+from litsieve.functions.literals import with_literal_map
+from litsieve.functions.text import or_empty, trimmed
 from litsieve.operators.records import TITLE_AND_ABSTRACT, flatten, readable_records
-from litsieve.operators.scaling import collect_if_small, lookup_side
+from litsieve.operators.scaling import collect_if_small
+from litsieve.sources import scratch
 
-# Up to this many terms are tried one by one with the built-in ``contains``.
-MAX_INLINED_TERMS = 32
+# This many terms travel with the tasks at once. Each further block of them takes another pass over the texts.
+TERMS_PER_PASS = 50_000
 
-# Up to this many travel with the tasks as an automaton that reads each text once. More are found by a join.
-MAX_SHIPPED_TERMS = 200_000
+# The terms of one search: a list, or a table of any size with a column ``term``.
+Terms = Sequence[str] | DataFrame
 
-# A search that is sent to a source as one request cannot have more terms than this.
-MAX_REQUEST_TERMS = 100_000
-
-_HITS = "array<struct<search_name: string, terms: array<string>>>"
-_ANCHOR_LENGTH = 6
+_FOUND = "array<struct<search_name: string, term: string>>"
+_HITS = """transform(
+    array_distinct(_found.search_name),
+    _name -> named_struct('search_name', _name, 'terms', filter(_found, _hit -> _hit.search_name = _name).term)
+)"""
 
 
 class Searches:
@@ -43,23 +44,23 @@ class Searches:
         self.names = search_terms.select("search_name").distinct()
 
     @classmethod
-    def of(cls, spark: SparkSession, terms_by_name: Mapping[str, Sequence[str]]) -> "Searches":
-        """Make searches from lists of terms."""
-        rows = [{"search_name": name, "term": term} for name, terms in terms_by_name.items() for term in terms]
-        schema = pa.schema({"search_name": pa.string(), "term": pa.string()})
-        return cls(spark.createDataFrame(pa.Table.from_pylist(rows, schema)))
+    def of(cls, spark: SparkSession, terms_by_name: Mapping[str, Terms]) -> "Searches":
+        """Make searches from the terms of each."""
+
+        def table(name: str, terms: Terms) -> DataFrame:
+            if not isinstance(terms, DataFrame):
+                terms = spark.createDataFrame(pa.table({"term": pa.array(terms, pa.string())}))
+            return terms.select(F.lit(name).alias("search_name"), "term")
+
+        return cls(reduce(DataFrame.union, map(table, terms_by_name, terms_by_name.values())))
 
     def with_hits(self, citations: DataFrame) -> DataFrame:
         """Add ``hits``: for each search that matches the row, its ``search_name`` and the ``terms`` found."""
-        terms = self._fetched_terms
-        lowered = citations.withColumns({f"_{name}": F.lower(or_empty(name)) for name in ("title", "abstract")})
-        if terms is None:
-            found = _hits_by_join(lowered, self.terms)
-        elif sum(map(len, terms.values())) > MAX_INLINED_TERMS:
-            found = _hits_by_automaton(lowered, terms)
-        else:
-            found = _hits_by_contains(lowered, terms)
-        return found.drop("_title", "_abstract")
+        rows = citations.withColumn("_found", F.array().cast(_FOUND))
+        for number, found in enumerate(self._passes()):
+            rows = scratch.stage(rows) if number else rows
+            rows = rows.withColumn("_found", evaluated_once(F.sort_array(F.concat("_found", found))))
+        return rows.withColumn("hits", F.expr(_HITS)).drop("_found")
 
     def hit_rows(self, citations: DataFrame, *keep: str) -> DataFrame:
         """Give one row per citation and search that matches it: the ``keep`` columns, ``search_name``, ``terms``."""
@@ -76,24 +77,17 @@ class Searches:
         return self.names.join(counts, "search_name", "left").fillna(0)
 
     @cached_property
-    def _fetched_terms(self) -> dict[str, list[str]] | None:
-        """The distinct terms of each search, in order, unless there are too many to fetch."""
-        listed = collect_if_small(self._listed_terms, MAX_SHIPPED_TERMS)
-        if listed is None:
-            return None
-        terms = defaultdict(set)
-        for row in listed.to_pylist():
-            terms[row["search_name"]].add(row["term"])
-        return {name: sorted(terms[name]) for name in sorted(terms)}
-
-
-def saved_terms(search_terms: DataFrame, search_name: str) -> list[str]:
-    """List the usable terms of one saved search as they were written, to make a request of them."""
-    terms = search_terms.where(F.col("search_name") == search_name).select(trimmed("term").alias("term"))
-    listed = collect_if_small(terms.where("term != ''").distinct(), MAX_REQUEST_TERMS)
-    if listed is None:
-        raise ValueError(f"Search {search_name!r} has more than {MAX_REQUEST_TERMS} terms; split it into several")
-    return sorted(listed["term"].to_pylist())
+    def _only_pass(self) -> Column | None:
+        listed = collect_if_small(self._listed_terms, TERMS_PER_PASS)
+        return None if listed is None else _find(listed.to_pylist())
+
+    def _passes(self) -> Iterator[Column]:
+        if self._only_pass is not None:
+            yield self._only_pass
+            return
+        terms = self.terms.toLocalIterator()
+        while block := list(islice(terms, TERMS_PER_PASS)):
+            yield _find(block)
 
 
 def searchable(catalogue: DataFrame) -> DataFrame:
@@ -101,55 +95,32 @@ def searchable(catalogue: DataFrame) -> DataFrame:
     return flatten(readable_records(catalogue, TITLE_AND_ABSTRACT), ("title", "abstract"))
 
 
-def _hits_by_contains(lowered: DataFrame, terms: dict[str, list[str]]) -> DataFrame:
-    title, abstract = F.col("_title"), F.col("_abstract")
-
-    def run(search: Column) -> Column:
-        found = F.filter(search["terms"], lambda term: title.contains(term) | abstract.contains(term))
-        return F.struct(search["search_name"].alias("search_name"), found.alias("terms"))
-
-    searches = F.from_json(F.lit(json.dumps([{"search_name": name, "terms": terms[name]} for name in terms])), _HITS)
-    hits = F.filter(F.transform(searches, run), lambda hit: F.size(hit["terms"]) > 0)
-    return lowered.withColumn("hits", evaluated_once(hits))
-
-
-def _hits_by_automaton(lowered: DataFrame, terms: dict[str, list[str]]) -> DataFrame:
-    automaton = ahocorasick.Automaton()
-    for name in terms:
-        for term in terms[name]:
-            automaton.add_word(term, (*automaton.get(term, ()), (name, term)))
-    automaton.make_automaton()
-
-    def hits_in(*texts: str) -> list[tuple[str, list[str]]]:
-        found = sorted({pair for text in texts for _, pairs in automaton.iter(text) for pair in pairs})
-        return [(name, [term for _, term in pairs]) for name, pairs in groupby(found, itemgetter(0))]
-
-    @F.arrow_udf(_HITS)
-    def find_terms(titles: pa.Array, abstracts: pa.Array) -> pa.Array:
-        hit = pa.struct({"search_name": pa.string(), "terms": pa.list_(pa.string())})
-        return pa.array(map(hits_in, titles.to_pylist(), abstracts.to_pylist()), pa.list_(hit))
-
-    # Spark would evaluate a deterministic function again for each filter on its result.
-    return lowered.withColumn("hits", find_terms.asNondeterministic()("_title", "_abstract"))
-
-
-def _hits_by_join(lowered: DataFrame, terms: DataFrame) -> DataFrame:
-    """Try the terms at every position of each distinct text, but only those that begin as the text does there."""
-    terms = terms.withColumn("anchor", F.left("term", F.lit(_ANCHOR_LENGTH)))
-    longest, anchor_lengths = terms.agg(F.max(F.length("term")), F.collect_set(F.length("anchor"))).first()
-    keyed = lowered.withColumn("content", fingerprint(("_title", "_abstract")))
-    texts = keyed.select("content", F.explode(F.array("_title", "_abstract")).alias("text")).distinct()
-    every_stretch = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
-    stretches = texts.select("content", F.explode(every_stretch).alias("stretch"))
-    anchors = F.array(*(F.left("stretch", F.lit(length)) for length in anchor_lengths))
-    hits = (
-        stretches.withColumn("anchor", F.explode(anchors))
-        .join(terms, "anchor")
-        .where(F.col("stretch").startswith(F.col("term")))
-        .groupBy("content", "search_name")
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
-        .groupBy("content")
-        .agg(F.sort_array(F.collect_list(F.struct("search_name", "terms"))).alias("hits"))
-    )
-    joined = keyed.join(lookup_side(hits), "content", "left").drop("content")
-    return joined.withColumn("hits", F.coalesce("hits", F.array().cast(_HITS)))
+def _find(block: Sequence[Mapping[str, str]]) -> Column:
+    """List the distinct pairs of ``search_name`` and ``term`` of a block whose term a row has."""
+    names = defaultdict(set)
+    for row in block:
+        names[row["term"]].add(row["search_name"])
+    if not names:
+        return F.array().cast(_FOUND)
+
+    # The expression finds the longest term that starts at each place. The terms that it begins with are there too.
+    implied = {
+        term: [
+            {"search_name": name, "term": term[:length]}
+            for length in range(1, len(term) + 1)
+            for name in names.get(term[:length], ())
+        ]
+        for term in names
+    }
+    pattern = F.lit(f"(?=({_longest_of(sorted(names))}))")
+    longest = F.array_union(*(F.regexp_extract_all(F.lower(or_empty(text)), pattern) for text in ("title", "abstract")))
+    return F.array_distinct(F.flatten(with_literal_map(implied, _FOUND, lambda look_up: F.transform(longest, look_up))))
+
+
+def _longest_of(terms: list[str]) -> str:
+    """Write a regular expression for sorted, distinct terms that branches only where they differ."""
+    shared = os.path.commonprefix(terms)
+    quoted = "".join(each if each.isascii() and each.isalnum() else f"\\x{{{ord(each):x}}}" for each in shared)
+    rests = [term[len(shared) :] for term in terms if term != shared]
+    branches = [_longest_of(list(alike)) for _, alike in groupby(rests, key=lambda rest: rest[0])]
+    return f"{quoted}(?:{'|'.join(branches)}){'?' if terms[0] == shared else ''}" if branches else quoted

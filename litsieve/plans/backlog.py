@@ -20,6 +20,10 @@ RETIRED = "retired"
 SKETCHES = "sketches"
 
 
+class MissingDeliveriesError(ValueError):
+    """The deliveries lack a batch that the corpus has had, so rebuilding it from them would undo that batch."""
+
+
 @scratch.scope()
 def catch_up(store: Store, deliveries: DataFrame, model: Classifier, through_run: int | None = None) -> None:
     """Apply the runs after the last one applied, up to ``through_run`` if given, in order of ``run_id``.
@@ -52,24 +56,31 @@ def roll_back(
         corpus = store.read(MAIN, TRACED_CORPUS_SCHEMA, base)
         _apply_runs(draft, corpus, deliveries.join(finished, "run_id", "left_semi"), model)
         draft.remember(last_run=last_run, run_date=run_date or base.run_date)
+        draft.remember(has_merged_pages=base.state.get("has_merged_pages"))
 
 
 @scratch.scope()
-def rescore(store: Store, deliveries: DataFrame, model: WordModel) -> None:
+def rescore(store: Store, deliveries: DataFrame | None, model: WordModel) -> None:
     """Switch the corpus to another model: score the stored rows and the newest deliveries of each key afresh.
 
-    Corpus rows that name a run are left to ``deliveries``, which must hold all runs applied so far.
+    Corpus rows that name a run are left to ``deliveries``, so the job is refused unless these hold all that was
+    applied so far. They never hold a batch that was merged from XML. Give None to score only the corpus itself.
     """
-    stored = store.read(MAIN, TRACED_CORPUS_SCHEMA).where("run_id IS NULL").drop("prediction")
-    newest, key_count = scratch.stage_counted(newest_runs(deliveries))
-    pool = merge_batch(stored, newest, drop_outdated(deliveries.select(*stored.columns), newest, key_count))
+    pool, state = store.read(MAIN, TRACED_CORPUS_SCHEMA).drop("prediction"), store.latest().state
+    was_stored, last_run = F.lit(True), state.get("last_run")
+    if deliveries is not None:
+        _check_complete(deliveries, pool, state)
+        was_stored, last_run = F.col("run_id").isNull(), deliveries.agg(F.max("run_id")).first()[0]
+        newest, key_count = scratch.stage_counted(newest_runs(deliveries))
+        current = drop_outdated(deliveries.select(*pool.columns), newest, key_count)
+        pool = merge_batch(pool.where(was_stored), newest, current)
     is_relevant = F.col("prediction") == RELEVANT
-    scored = model.transform(pool).where(is_relevant | F.col("run_id").isNull())
+    scored = model.transform(pool).where(is_relevant | was_stored)
     with store.draft("rescore") as draft:
         table = F.when(is_relevant, MAIN).otherwise(RETIRED)
         draft.replace_several([MAIN, RETIRED], scored.select(*CORPUS_COLUMNS, "score", "run_id"), table)
-        draft.leave_out(CHANGES)
-        draft.remember(model=model.name, last_run=deliveries.agg(F.max("run_id")).first()[0], merged_batch=None)
+        draft.clear(CHANGES)
+        draft.remember(model=model.name, last_run=last_run)
 
 
 def write_change_tables(store: Store, deliveries: DataFrame, model: Classifier) -> None:
@@ -86,6 +97,15 @@ def sketch_new_runs(store: Store, deliveries: DataFrame) -> None:
         draft.append(SKETCHES, run_sketches(_after(deliveries, last_run)))
 
 
+def _check_complete(deliveries: DataFrame, corpus: DataFrame, state: dict) -> None:
+    if state.get("has_merged_pages"):
+        raise MissingDeliveriesError("The corpus has been updated from XML; rescore it without deliveries")
+    last_run = corpus.sparkSession.range(1).select(F.lit(state.get("last_run")).cast("bigint"))
+    applied = corpus.select("run_id").union(last_run).dropna().distinct()
+    if missing := applied.join(deliveries.select("run_id").distinct(), "run_id", "left_anti").first():
+        raise MissingDeliveriesError(f"The deliveries lack run {missing.run_id}, which the corpus has had")
+
+
 def _after(deliveries: DataFrame, last_run: int | None) -> DataFrame:
     return deliveries if last_run is None else deliveries.where(F.col("run_id") > last_run)
 
@@ -94,5 +114,5 @@ def _apply_runs(draft: Draft, corpus: DataFrame, deliveries: DataFrame, model: C
     newest, key_count = scratch.stage_counted(newest_runs(deliveries))
     added = select_relevant(drop_outdated(deliveries.select(*CITATION_COLUMNS, "run_id"), newest, key_count), model)
     draft.replace(MAIN, merge_batch(corpus, newest, added))
-    draft.leave_out(CHANGES)
+    draft.clear(CHANGES)
     draft.remember(merged_batch=None)

@@ -4,12 +4,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.models.words import WordModels, label
-from litsieve.operators.batches import Batch, stage_folder
-from litsieve.operators.classify import Classifier, keep_relevant, select_relevant
-from litsieve.operators.merge import merge_batch
-from litsieve.schema import CORPUS_COLUMNS, CORPUS_SCHEMA
+from litsieve.operators.batches import Batch, stage_citations, stage_folder
+from litsieve.operators.classify import Classifier, keep_relevant
+from litsieve.operators.merge import KeySet
+from litsieve.plans.recipe import Recipe
+from litsieve.schema import CORPUS_COLUMNS
 from litsieve.sources import scratch
-from litsieve.sources.pages import batch_fingerprint
+from litsieve.sources.keyed import KeyedTable
+from litsieve.sources.pages import PageFolder
 from litsieve.sources.store import CHANGES, MAIN, QUARANTINE, Draft, Store
 
 
@@ -17,20 +19,24 @@ from litsieve.sources.store import CHANGES, MAIN, QUARANTINE, Draft, Store
 def build_corpus(
     spark: SparkSession,
     xml_folder: str,
-    model: Classifier,
+    model: Classifier | str,
     corpus_path: str,
     parallelism: int | None = None,
     *,
+    recipe: Recipe = Recipe(),
+    state_path: str | None = None,
     fail_on_bad_pages: bool = False,
 ) -> Store:
-    """Classify every record in a folder and publish the relevant ones as the main table, in place of any earlier one.
+    """Classify every record in a folder and publish the relevant ones as the Parquet table at ``corpus_path``.
 
-    Bad pages give no records and are listed in the quarantine table, unless the job is to fail on them.
+    ``model`` is a classifier or the path of a saved one. Bad pages give no records and are listed in the
+    quarantine table, unless the job is to fail on them. A run date that a download saved stays as it is.
     """
-    store = Store(spark, corpus_path)
+    recipe.check(spark)
+    store = Store(spark, corpus_path, state_path)
     batch = stage_folder(spark, xml_folder, parallelism, fail_on_bad_pages)
     with store.draft("build") as draft:
-        write_corpus(draft, batch, model)
+        write_corpus(draft, batch, model, recipe)
     return store
 
 
@@ -38,26 +44,29 @@ def build_corpus(
 def update_corpus(
     spark: SparkSession,
     xml_folder: str,
-    model: Classifier,
+    model: Classifier | str,
     corpus_path: str,
     changes_path: str | None = None,
     parallelism: int | None = None,
     *,
+    recipe: Recipe = Recipe(),
+    state_path: str | None = None,
     fail_on_bad_pages: bool = False,
     batch_id: str | None = None,
 ) -> Store:
-    """Merge the records in a folder into the main table, and publish it together with the change table.
+    """Merge the records in a folder into the Parquet table at ``corpus_path``, and publish the change table with it.
 
     If the last update was of the same batch, the job does nothing, so it is safe to restart. A batch is
     known by its files. Give a ``batch_id`` of your own to apply the same files again, say with another model.
     """
-    store = Store(spark, corpus_path)
-    batch_id = batch_id or batch_fingerprint(spark, xml_folder)
+    recipe.check(spark)
+    store, pages = Store(spark, corpus_path, state_path), PageFolder.at(spark, xml_folder)
+    batch_id = batch_id or pages.fingerprint()
     if store.latest().state.get("merged_batch") == batch_id:
         return store
-    batch = stage_folder(spark, xml_folder, parallelism, fail_on_bad_pages)
+    batch = stage_citations(pages.read(parallelism), fail_on_bad_pages)
     with store.draft("update") as draft:
-        merge_into_corpus(draft, batch, batch_id, model, changes_path)
+        merge_into_corpus(draft, batch, batch_id, model, recipe, changes_path)
     return store
 
 
@@ -76,18 +85,26 @@ def build_corpora(
     return store
 
 
-def write_corpus(draft: Draft, batch: Batch, model: Classifier) -> None:
+def write_corpus(draft: Draft, batch: Batch, model: Classifier | str, recipe: Recipe) -> None:
     """Start a corpus afresh from a batch."""
-    draft.replace(MAIN, select_relevant(batch.citations(), model))
+    kept = recipe.select(recipe.rows(batch), model)
+    KeyedTable(draft, MAIN, recipe.key, kept.schema).replace(kept)
     draft.replace(QUARANTINE, batch.bad_pages())
-    draft.leave_out(CHANGES)
-    draft.remember(merged_batch=None, last_run=None, model=None)
+    draft.clear(CHANGES)
+    draft.remember(merged_batch=None, has_merged_pages=False, last_run=None, model=None)
 
 
-def merge_into_corpus(draft: Draft, batch: Batch, batch_id: str, model: Classifier, changes_path: str | None) -> None:
+def merge_into_corpus(
+    draft: Draft, batch: Batch, batch_id: str, model: Classifier | str, recipe: Recipe, changes_path: str | None
+) -> None:
     """Merge a batch into a corpus. The main table reads the written changes, so the model runs once."""
-    corpus, citations = draft.read(MAIN, CORPUS_SCHEMA), batch.citations()
-    draft.replace(CHANGES, select_relevant(citations, model), under=changes_path)
-    draft.replace(MAIN, merge_batch(corpus, citations, draft.read(CHANGES)))
+    stored, rows = draft.read(MAIN).columns, recipe.rows(batch)
+    if recipe.key not in stored:
+        raise ValueError(f"The table at {draft.store.path} has no key column {recipe.key!r}")
+    draft.replace(CHANGES, recipe.select(rows, model), at=changes_path)
+    added, keys = draft.read(CHANGES), KeySet(rows, recipe.key)
+    if "run_id" in stored and "run_id" not in added.columns:
+        added = added.withColumn("run_id", F.lit(None).cast("bigint"))
+    KeyedTable(draft, MAIN, recipe.key, added.schema).revise(keys, keys.others, added)
     draft.replace(QUARANTINE, batch.bad_pages())
-    draft.remember(merged_batch=batch_id)
+    draft.remember(merged_batch=batch_id, has_merged_pages=True)

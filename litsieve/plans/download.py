@@ -2,16 +2,17 @@
 
 import json
 import time
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.operators.dates import change_window
-from litsieve.operators.paging import page_copies, page_file_name, records_on_page
+from litsieve.operators.paging import page_copies, page_file_name, page_pieces, records_on_page
+from litsieve.operators.search import Terms
 from litsieve.sources import files, scratch
+from litsieve.sources.catalogue import CatalogueSource
 from litsieve.sources.paged import PagedSource, SearchRequest, SearchResult
 from litsieve.sources.pages import read_pages, write_pages
 from litsieve.sources.store import Store
@@ -19,6 +20,9 @@ from litsieve.sources.store import Store
 # How often a page that is missing, damaged or incomplete is fetched again.
 RETRIES = 3
 
+# The source records that the last extract selected.
+EXTRACT = "extract"
+
 
 class IncompleteDownloadError(RuntimeError):
     """The stored pages do not hold the number of records that the search reported."""
@@ -26,43 +30,74 @@ class IncompleteDownloadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Download:
-    """A search result and the ``folder`` of its pages."""
+    """A search result, the folder that it is kept in, and the least number of tasks that read its pages."""
 
     request: SearchRequest
     result: SearchResult
-    folder: str
+    batch_folder: str
+    parallelism: int | None = None
+
+    @property
+    def folder(self) -> str:
+        """The folder of the pages. Those of differing results need not fit together, so each result has its own."""
+        return f"{self.batch_folder}/pages-{self.result.identity}".removesuffix("-")
 
 
 def download_search(
-    source: PagedSource, terms: Sequence[str], output_folder: str, today: date, state_path: str | None = None
+    source: PagedSource,
+    terms: Terms,
+    output_folder: str,
+    today: date,
+    state_path: str | None = None,
+    parallelism: int | None = None,
 ) -> Download:
     """Download all that a search matches, and then save the run date in the store at ``state_path``.
 
-    By default that store is the output folder itself.
+    By default that is the output folder itself. Give the corpus's state path, so that a refresh goes on from here.
     """
-    download = finish_download(source, start_download(source, SearchRequest(terms), output_folder, today))
+    download = finish_download(source, start_download(source, SearchRequest(terms), output_folder, today, parallelism))
     _save_run_date(Store(source.spark, state_path or output_folder), download, today)
     return download
 
 
 def download_changes(
-    source: PagedSource, terms: Sequence[str], output_folder: str, today: date, state_path: str | None = None
+    source: PagedSource,
+    terms: Terms,
+    output_folder: str,
+    today: date,
+    state_path: str | None = None,
+    parallelism: int | None = None,
 ) -> Download:
     """Download the matches that were entered or modified since the saved run date, and then advance it."""
     state = Store(source.spark, state_path or output_folder)
     request = SearchRequest(terms, change_window(state.latest().run_date, today))
-    download = finish_download(source, start_download(source, request, output_folder, today))
+    download = finish_download(source, start_download(source, request, output_folder, today, parallelism))
     _save_run_date(state, download, today)
     return download
 
 
-def start_download(source: PagedSource, request: SearchRequest, output_folder: str, today: date) -> Download:
+def extract_changes(source: CatalogueSource, terms: Terms, state: Store, today: date) -> DataFrame:
+    """Publish the matches that changed since the store's run date as a table, and advance the date with it."""
+    request = SearchRequest(terms, change_window(state.latest().run_date, today))
+    with state.draft("extract") as draft:
+        draft.replace(EXTRACT, source.matches(request))
+        draft.remember(run_date=today)
+    return state.read(EXTRACT)
+
+
+def start_download(
+    source: PagedSource, request: SearchRequest, output_folder: str, today: date, parallelism: int | None = None
+) -> Download:
     """Fetch each page of a search result once, into a batch folder that no other request or day shares.
 
     The same call after a stop finds the saved search result, and fetches only the pages that are not intact.
     """
     batch_folder = f"{files.qualified(source.spark, output_folder)}/batch-{today}-{request.fingerprint()}"
-    download = Download(request, _search_once(source, request, batch_folder), f"{batch_folder}/pages")
+    if files.exists(saved := f"{batch_folder}/search.json"):
+        result = SearchResult(**json.loads(files.read_bytes(saved)))
+    else:
+        result = _search(source, request, batch_folder)
+    download = Download(request, result, batch_folder, parallelism)
     if files.list_folder(download.folder):
         _fetch_missing(source, download)
     else:
@@ -71,23 +106,34 @@ def start_download(source: PagedSource, request: SearchRequest, output_folder: s
 
 
 def finish_download(source: PagedSource, download: Download) -> Download:
-    """Read the pages back, and fetch those again that do not hold exactly their share of the reported count."""
-    for retry in range(RETRIES):
-        if not _fetch_missing(source, download, pause=source.retry_pause * 2**retry):
-            return download
-    if missing_count := _missing_pages(source.spark, download).count():
+    """Read the pages back, and fetch those again that do not hold exactly their share of the reported count.
+
+    If that does not help, the session may have expired, and the search is run once more. The pages so far stay
+    only if it has the same result.
+    """
+    missing_count = _retry(source, download)
+    if missing_count and source.sessions_expire:
+        download = replace(download, result=_search(source, download.request, download.batch_folder))
+        files.make_folder(download.folder)
+        _fetch_missing(source, download)
+        missing_count = _retry(source, download)
+    if missing_count:
         raise IncompleteDownloadError(f"{missing_count} page(s) in {download.folder} failed {1 + RETRIES} times")
     return download
 
 
-def _search_once(source: PagedSource, request: SearchRequest, batch_folder: str) -> SearchResult:
-    """Search unless an earlier attempt did, because pages of two searches need not fit together."""
-    saved = f"{batch_folder}/search.json"
-    if files.exists(saved):
-        return SearchResult(**json.loads(files.read_bytes(saved)))
+def _retry(source: PagedSource, download: Download) -> int:
+    """Tell how many pages are still not intact after all retries."""
+    for retry in range(RETRIES):
+        if not _fetch_missing(source, download, pause=source.retry_pause * 2**retry):
+            return 0
+    return _missing_pages(source.spark, download).count()
+
+
+def _search(source: PagedSource, request: SearchRequest, batch_folder: str) -> SearchResult:
     files.make_folder(batch_folder)
     result = source.search(request, batch_folder)
-    files.write_file(saved, [json.dumps(asdict(result)).encode()])
+    files.write_file(f"{batch_folder}/search.json", [json.dumps(asdict(result)).encode()])
     return result
 
 
@@ -107,7 +153,7 @@ def _fetch_missing(source: PagedSource, download: Download, pause: float = 0) ->
 
 def _missing_pages(spark: SparkSession, download: Download) -> DataFrame:
     result = download.result
-    copies = page_copies(read_pages(spark, download.folder)).groupBy("page").agg(F.sum("found").alias("found"))
+    copies = page_copies(page_pieces(read_pages(spark, download.folder, download.parallelism)))
     intact = copies.where(F.col("found") == records_on_page(F.col("page"), result.count, result.page_size))
     return result.all_pages(spark).join(intact, "page", "left_anti")
 

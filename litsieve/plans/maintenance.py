@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from litsieve.operators.batches import deleted_keys
-from litsieve.operators.merge import drop_superseded, merge_batch, with_key_in
+from litsieve.operators.merge import KeySet, merge_batch, with_key_in
 from litsieve.operators.quality import count_copies, repeated_keys
 from litsieve.sources import scratch
+from litsieve.sources.keyed import KeyedTable
 from litsieve.sources.store import MAIN, Store
 
 # The rows that the last repair set aside, and the distinct rows of the keys that it found more than once.
@@ -35,8 +36,15 @@ def repair_keys(store: Store) -> None:
 @scratch.scope()
 def apply_deletions(store: Store, pages: DataFrame) -> None:
     """Publish the corpus without the citations that deletion notices on the pages withdraw."""
-    withdrawn = scratch.stage(deleted_keys(pages).distinct())
+    withdrawn = KeySet(deleted_keys(pages))
     with store.draft("deletions") as draft:
         corpus = draft.read(MAIN)
-        draft.replace(WITHDRAWN, with_key_in(corpus, withdrawn))
-        draft.replace(MAIN, drop_superseded(corpus, withdrawn))
+        draft.replace(WITHDRAWN, withdrawn.members(corpus))
+        KeyedTable(draft, MAIN, "pmid", corpus.schema).revise(withdrawn, withdrawn.others, corpus.limit(0))
+
+
+def lay_out(store: Store, key: str = "pmid") -> None:
+    """Sort a main table that was written in another order into ranges of its key, so that updates touch few files."""
+    with store.draft("lay out") as draft:
+        corpus = draft.read(MAIN)
+        KeyedTable(draft, MAIN, key, corpus.schema).replace(corpus)

@@ -4,29 +4,40 @@ The run date is part of the snapshot that holds the run's tables. It therefore c
 that were downloaded but never merged.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from litsieve.operators.batches import Batch, stage_folder
+from litsieve.operators.batches import Batch, stage_citations
 from litsieve.operators.classify import Classifier
 from litsieve.operators.dates import change_window
+from litsieve.operators.search import Terms
 from litsieve.plans.corpus import merge_into_corpus, write_corpus
 from litsieve.plans.download import IncompleteDownloadError, finish_download, start_download
+from litsieve.plans.recipe import Recipe
 from litsieve.sources import scratch
 from litsieve.sources.paged import PagedSource, SearchRequest
-from litsieve.sources.pages import batch_fingerprint
+from litsieve.sources.pages import PageFolder
 from litsieve.sources.store import Store
 
 
 @scratch.scope()
 def setup_from_search(
-    source: PagedSource, terms: Sequence[str], model: Classifier, corpus_path: str, download_folder: str, today: date
+    source: PagedSource,
+    terms: Terms,
+    model: Classifier | str,
+    corpus_path: str,
+    download_folder: str,
+    today: date,
+    *,
+    recipe: Recipe = Recipe(),
+    state_path: str | None = None,
+    parallelism: int | None = None,
 ) -> Store:
     """Make the first run: download what the search matches and publish the relevant records as the main table."""
-    store = Store(source.spark, corpus_path)
-    batch, _ = _download_batch(source, SearchRequest(terms), download_folder, today)
+    recipe.check(source.spark)
+    store = Store(source.spark, corpus_path, state_path)
+    batch, _ = _download_batch(source, SearchRequest(terms), download_folder, today, parallelism)
     with store.draft("setup") as draft:
-        write_corpus(draft, batch, model)
+        write_corpus(draft, batch, model, recipe)
         draft.remember(run_date=today)
     return store
 
@@ -34,19 +45,24 @@ def setup_from_search(
 @scratch.scope()
 def refresh_from_search(
     source: PagedSource,
-    terms: Sequence[str],
-    model: Classifier,
+    terms: Terms,
+    model: Classifier | str,
     corpus_path: str,
     download_folder: str,
     today: date,
     changes_path: str | None = None,
+    *,
+    recipe: Recipe = Recipe(),
+    state_path: str | None = None,
+    parallelism: int | None = None,
 ) -> Store:
     """Make a recurring run: download the matches that changed since the last run and merge them into the corpus."""
-    store = Store(source.spark, corpus_path)
+    recipe.check(source.spark)
+    store = Store(source.spark, corpus_path, state_path)
     request = SearchRequest(terms, change_window(store.latest().run_date, today))
-    batch, batch_id = _download_batch(source, request, download_folder, today)
+    batch, batch_id = _download_batch(source, request, download_folder, today, parallelism)
     with store.draft("refresh") as draft:
-        merge_into_corpus(draft, batch, batch_id, model, changes_path)
+        merge_into_corpus(draft, batch, batch_id, model, recipe, changes_path)
         draft.remember(run_date=today)
     return store
 
@@ -54,32 +70,43 @@ def refresh_from_search(
 @scratch.scope()
 def backfill(
     source: PagedSource,
-    new_terms: Sequence[str],
-    old_terms: Sequence[str],
-    model: Classifier,
+    new_terms: Terms,
+    old_terms: Terms,
+    model: Classifier | str,
     corpus_path: str,
     download_folder: str,
     today: date,
     changes_path: str | None = None,
+    *,
+    recipe: Recipe = Recipe(),
+    state_path: str | None = None,
+    parallelism: int | None = None,
 ) -> Store:
     """Merge the records that a widened search finds and the old one never did.
 
     The run date stays, because the changes to the old search's records have not been fetched.
     """
-    store = Store(source.spark, corpus_path)
-    batch, batch_id = _download_batch(source, SearchRequest(new_terms, excluding=old_terms), download_folder, today)
+    recipe.check(source.spark)
+    store = Store(source.spark, corpus_path, state_path)
+    request = SearchRequest(new_terms, excluding=old_terms)
+    batch, batch_id = _download_batch(source, request, download_folder, today, parallelism)
     if store.latest().state.get("merged_batch") != batch_id:
         with store.draft("backfill") as draft:
-            merge_into_corpus(draft, batch, batch_id, model, changes_path)
+            merge_into_corpus(draft, batch, batch_id, model, recipe, changes_path)
     return store
 
 
-def _download_batch(source: PagedSource, request: SearchRequest, folder: str, today: date) -> tuple[Batch, str]:
+def _download_batch(
+    source: PagedSource, request: SearchRequest, folder: str, today: date, parallelism: int | None
+) -> tuple[Batch, str]:
     """Download and parse. The parse checks the count, so pages are audited one by one only if that fails."""
-    download = start_download(source, request, folder, today)
-    batch = stage_folder(source.spark, download.folder)
+    download = start_download(source, request, folder, today, parallelism)
+    pages = PageFolder.at(source.spark, download.folder)
+    batch = stage_citations(pages.read(parallelism))
     if batch.count_with_books() != download.result.count:
-        batch = stage_folder(source.spark, finish_download(source, download).folder)
+        download = finish_download(source, download)
+        pages = PageFolder.at(source.spark, download.folder)
+        batch = stage_citations(pages.read(parallelism))
         if (found := batch.count_with_books()) != download.result.count:
             raise IncompleteDownloadError(f"{download.folder} has {found} records for {download.result.count} matches")
-    return batch, batch_fingerprint(source.spark, download.folder)
+    return batch, pages.fingerprint()

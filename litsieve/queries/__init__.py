@@ -1,7 +1,7 @@
 """Ready-made jobs and reports over a folder of input tables: functions of ``(spark, data_dir)`` that give a DataFrame.
 
-A job writes to a fresh folder under ``spark.checkpoint.dir`` and returns what it published. The inputs are
-never changed. To choose the paths yourself, call :mod:`litsieve.plans` or :mod:`litsieve.streaming`.
+A job writes under the folder ``output`` and returns what it published. Without one it takes fresh folders under
+``spark.checkpoint.dir`` and logs their paths. The inputs are never changed.
 """
 
 import inspect

@@ -6,12 +6,13 @@ from litsieve.operators import coauthors, linking, subjects, terms
 from litsieve.queries.inputs import Inputs
 
 
-def citation_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def citation_terms(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Split the list fields of the corpus into a lookup table, written with one folder per kind of term."""
-    inputs = Inputs(spark, data_dir)
-    with inputs.new_store("terms").draft("terms") as draft:
+    inputs = Inputs(spark, data_dir, output)
+    store = inputs.new_store("terms")
+    with store.draft("terms") as draft:
         draft.replace_each("terms", terms.term_index(inputs.table("stored_corpus")), "kind", terms.KIND_COLUMNS)
-    return draft.read("terms")
+    return store.read("terms")
 
 
 def subject_trends(spark: SparkSession, data_dir: str) -> DataFrame:

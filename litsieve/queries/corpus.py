@@ -1,116 +1,170 @@
 """The jobs that write the corpus, and the steps that a merge is made of."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litsieve import plans
+from litsieve.functions.text import citation_key
 from litsieve.models.words import WordModels
 from litsieve.operators import merge, quality
 from litsieve.operators.classify import select_relevant
 from litsieve.plans.maintenance import REPEATED
 from litsieve.queries.inputs import CANDIDATE_MODEL, TODAY, WIDER_SEARCH, Inputs
 from litsieve.schema import CITATION_COLUMNS, TRACED_CORPUS_SCHEMA
+from litsieve.sources import scratch
+from litsieve.sources.catalogue import CatalogueSource
 from litsieve.sources.store import CHANGES, MAIN, Store
 
 ROLLBACK_DATE = date(2024, 3, 31)
 
+# The day of the first download, and those of the refreshes.
+LIFECYCLE_DAYS = (date(2024, 6, 15), date(2024, 6, 22), date(2024, 7, 1))
 
-def corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def corpus_build(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Classify all downloaded pages and write the relevant records as the main table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     with inputs.page_folder() as folder:
         return plans.build_corpus(spark, folder, inputs.model(), inputs.new_folder("corpus")).read()
 
 
-def corpus_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_update(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge all downloaded pages into the stored corpus, retracting revisions that are no longer relevant."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     corpus_path, changes_path = inputs.corpus_store().path, inputs.new_folder("changes")
     with inputs.page_folder() as folder:
         return _with_changes(plans.update_corpus(spark, folder, inputs.model(), corpus_path, changes_path))
 
 
-def multi_model_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_model_corpora(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build a corpus for each model from the same downloaded pages."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     models = WordModels(inputs.table("model_weights"))
     with inputs.page_folder() as folder:
         return plans.build_corpora(spark, folder, models, inputs.new_folder("corpora")).read("model")
 
 
-def corpus_setup_from_search(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+def corpus_setup_from_search(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
+) -> DataFrame:
     """Make the first run: search the source, download the matches and write the relevant ones."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     folders = inputs.new_folder("corpus"), inputs.new_folder("downloads")
     return plans.setup_from_search(inputs.source(), inputs.terms(), inputs.model(), *folders, today).read()
 
 
-def corpus_refresh_from_search(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+def corpus_refresh_from_search(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
+) -> DataFrame:
     """Make a recurring run: download what changed since the last run and merge it into the stored corpus."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     folders = inputs.corpus_store(inputs.last_run_date()).path, inputs.new_folder("downloads")
     return _with_changes(plans.refresh_from_search(inputs.source(), inputs.terms(), inputs.model(), *folders, today))
 
 
-def search_backfill(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+def corpus_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: Sequence[date] = LIFECYCLE_DAYS,
+    parallelism: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Download and build on the first day and refresh on each later one, as separate jobs that share one run date."""
+    inputs = Inputs(spark, data_dir, output)
+    terms, model = inputs.terms(), inputs.model()
+    corpus_path, changes_path, downloads = map(inputs.new_folder, ("corpus", "changes", "downloads"))
+    shared = {"state_path": inputs.new_folder("state"), "parallelism": parallelism}
+
+    def source_on(day: date) -> CatalogueSource:
+        return CatalogueSource(inputs.catalogue().where(F.col("entered_date") <= day))
+
+    download = plans.download_search(source_on(days[0]), terms, downloads, days[0], **shared)
+    store = plans.build_corpus(spark, download.folder, model, corpus_path, **shared)
+    for day in days[1:]:
+        plans.refresh_from_search(source_on(day), terms, model, corpus_path, downloads, day, changes_path, **shared)
+    return _with_changes(store)
+
+
+def custom_corpus_run(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Build a corpus of papers keyed by DOI from all source records, with a classifier file, and then update it."""
+    inputs = Inputs(spark, data_dir, output)
+    recipe = plans.Recipe(_as_papers, key="paper_key", features=("body", "keywords", "mesh_terms"), label="include")
+    corpus_path, changes_path = inputs.new_folder("corpus"), inputs.new_folder("changes")
+    with inputs.classifier_file("triage") as model_file:
+        with scratch.temporary_folder(spark, "pages") as folder:
+            inputs.source().export(folder)
+            plans.build_corpus(spark, folder, model_file, corpus_path, recipe=recipe)
+        with inputs.page_folder() as folder:
+            store = plans.update_corpus(spark, folder, model_file, corpus_path, changes_path, recipe=recipe)
+    return _with_changes(store, recipe.key)
+
+
+def search_backfill(spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None) -> DataFrame:
     """Fetch and merge only the records that the wider search finds and the main one does not."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     searches = inputs.terms(WIDER_SEARCH), inputs.terms()
     folders = inputs.corpus_store(inputs.last_run_date()).path, inputs.new_folder("downloads")
     return _with_changes(plans.backfill(inputs.source(), *searches, inputs.model(), *folders, today))
 
 
-def corpus_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_catch_up(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Apply all pending runs to the stored corpus. Each row names the run that delivered it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.corpus_store()
     plans.catch_up(store, inputs.deliveries(), inputs.model())
     return store.read(schema=TRACED_CORPUS_SCHEMA)
 
 
-def corpus_rollback(spark: SparkSession, data_dir: str, *, target: date = ROLLBACK_DATE) -> DataFrame:
+def corpus_rollback(
+    spark: SparkSession, data_dir: str, *, target: date = ROLLBACK_DATE, output: str | None = None
+) -> DataFrame:
     """Restore the corpus as the runs that had finished by a date left it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.corpus_store()
     plans.roll_back(store, inputs.deliveries(), inputs.table("run_log"), inputs.model(), target)
     return store.read()
 
 
-def corpus_rescore(spark: SparkSession, data_dir: str, *, model_name: str = CANDIDATE_MODEL) -> DataFrame:
+def corpus_rescore(
+    spark: SparkSession, data_dir: str, *, model_name: str = CANDIDATE_MODEL, output: str | None = None
+) -> DataFrame:
     """Switch the corpus to another model, which may retire stored rows and admit rejected deliveries."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.corpus_store()
     plans.rescore(store, inputs.deliveries(), inputs.model(model_name))
     return store.read().drop("run_id")
 
 
-def change_tables_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_tables_by_run(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the relevant rows of each pending run as that run's change table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.new_store("changes")
     plans.write_change_tables(store, inputs.deliveries(), inputs.model())
     return store.read("run")
 
 
-def corpus_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_key_repair(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Clear the stored corpus of keyless rows and exact repeats, and count each row's copies and versions."""
-    store = Inputs(spark, data_dir).corpus_store()
+    store = Inputs(spark, data_dir, output).corpus_store()
     plans.repair_keys(store)
     return quality.with_copies_and_versions(store.read(), store.read(REPEATED))
 
 
-def corpus_apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_apply_deletions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Remove the stored citations that the downloaded pages withdraw by a deletion notice."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.corpus_store()
-    plans.apply_deletions(store, inputs.files())
+    plans.apply_deletions(store, inputs.pages())
     return store.read()
 
 
-def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_scan(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Take over the stored corpus as a snapshot and read it with its declared schema."""
-    return Inputs(spark, data_dir).corpus_store().read()
+    return Inputs(spark, data_dir, output).corpus_store().read()
 
 
 def key_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,17 +186,28 @@ def corpus_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_batch(inputs.table("stored_corpus"), batch, select_relevant(batch, inputs.model()))
 
 
-def snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Replace the main table by a result that is computed from it, and read the new snapshot."""
-    return Inputs(spark, data_dir).corpus_store().publish(MAIN, corpus_append(spark, data_dir))
+    return Inputs(spark, data_dir, output).corpus_store().publish(MAIN, corpus_append(spark, data_dir))
 
 
-def change_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_sink(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the relevant deliveries, taken as one batch, as the change table beside the stored corpus."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     batch = inputs.deliveries().select(*CITATION_COLUMNS)
     return inputs.corpus_store().publish(CHANGES, select_relevant(batch, inputs.model()))
 
 
-def _with_changes(store: Store) -> DataFrame:
-    return merge.mark_changes(store.read(snapshot=store.snapshot(1)), store.read(), store.read(CHANGES))
+def _as_papers(records: DataFrame) -> DataFrame:
+    return records.select(
+        F.nullif(F.lower("doi"), F.lit("")).alias("paper_key"),
+        citation_key("pmid").alias("pmid"),
+        F.concat_ws(" ", "title", "abstract").alias("body"),
+        "keywords",
+        "mesh_terms",
+    )
+
+
+def _with_changes(store: Store, key: str = "pmid") -> DataFrame:
+    before = store.read(snapshot=store.snapshot(store.latest().number - 1))
+    return merge.mark_changes(before, store.read(), store.read(CHANGES), key)

@@ -7,28 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve import plans
-from litsieve.operators import batches, dates, paging, records
+from litsieve.operators import batches, dates, paging
 from litsieve.operators.search import Searches, searchable
-from litsieve.plans.download import start_download
-from litsieve.queries.inputs import MAIN_SEARCH, TODAY, Inputs
+from litsieve.plans.download import finish_download, start_download
+from litsieve.plans.harvest import SEARCHES, Service
+from litsieve.queries.inputs import TODAY, Inputs
 from litsieve.sources.paged import SearchRequest
 from litsieve.sources.pages import read_pages
+from litsieve.sources.recorded import RecordedService
 
 _DATES = ("pmid", "entered_date", "modified_date")
 
 
-def search_download(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+def search_download(spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None) -> DataFrame:
     """Download all that the main search matches into page files, and list each record with its page."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     source = inputs.source()
     downloaded = plans.download_search(source, inputs.terms(), inputs.new_folder("downloads"), today)
     file_name = paging.page_file_name("page").alias("file_name")
     return source.records(downloaded.result).select("pmid", "page", file_name, "record_xml")
 
 
-def changes_download(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+def changes_download(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
+) -> DataFrame:
     """Download the matches entered or modified since the last run, and list each with its page and reason."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     source, state = inputs.source(), inputs.corpus_store(inputs.last_run_date())
     downloaded = plans.download_changes(source, inputs.terms(), inputs.new_folder("downloads"), today, state.path)
     window = downloaded.request.window
@@ -43,12 +47,13 @@ def changes_download(spark: SparkSession, data_dir: str, *, today: date = TODAY)
     )
 
 
-def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def paged_source(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Fetch the result of the main search page by page, and read it into flat records that name their page."""
-    inputs = Inputs(spark, data_dir)
-    download = start_download(inputs.source(), SearchRequest(inputs.terms()), inputs.new_folder("downloads"), TODAY)
+    inputs = Inputs(spark, data_dir, output)
+    source, request = inputs.source(), SearchRequest(inputs.terms())
+    download = finish_download(source, start_download(source, request, inputs.new_folder("downloads"), TODAY))
     pages = read_pages(spark, download.folder).select(paging.page_number("file_name").alias("page"), "*")
-    return records.flatten(batches.page_records(pages))
+    return batches.stage_citations(pages).records()
 
 
 def entered_window(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
@@ -66,19 +71,39 @@ def changed_union(spark: SparkSession, data_dir: str, *, today: date = TODAY) ->
     return _matches_since_last_run(Inputs(spark, data_dir), dates.changed_in, today).select(*_DATES)
 
 
-def incremental_extract(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
-    """Publish the matches that changed since the last run as a table, together with the new run date."""
-    inputs = Inputs(spark, data_dir)
-    with inputs.new_store("extract").draft("extract") as draft:
-        draft.replace("extract", _matches_since_last_run(inputs, dates.changed_in, today))
-        draft.remember(run_date=today)
-    return draft.read("extract")
+def incremental_extract(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, output: str | None = None
+) -> DataFrame:
+    """Publish the matches that changed since the last run as a table, together with the new run date.
+
+    The first call starts from the run log. Later ones with the same ``output`` go on from the date that it saved.
+    """
+    inputs = Inputs(spark, data_dir, output)
+    state = inputs.new_store("extract")
+    if state.latest().run_date is None:
+        with state.draft("start") as draft:
+            draft.remember(run_date=inputs.last_run_date())
+    return plans.extract_changes(inputs.source(), inputs.terms(), state, today)
 
 
-def download_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_service_download(
+    spark: SparkSession, data_dir: str, *, service: Service | None = None, output: str | None = None
+) -> DataFrame:
+    """Download all searches for the remote service, through errors and expired sessions, and give their outcomes.
+
+    The answers are the recorded ones, unless ``service`` is a :class:`~litsieve.sources.service.ServiceSource`.
+    """
+    inputs = Inputs(spark, data_dir, output)
+    service = service or RecordedService(inputs.table("service_answers"))
+    store = plans.harvest_searches(service, inputs.table("service_searches"), inputs.new_folder("downloads"))
+    return store.read(SEARCHES)
+
+
+def download_retry_plan(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Compare the saved pages with the count that each search reported, and write the pages to fetch again."""
-    inputs = Inputs(spark, data_dir)
-    plan = paging.retry_plan(paging.with_reported_count(inputs.table("downloads")), paging.page_copies(inputs.files()))
+    inputs = Inputs(spark, data_dir, output)
+    copies = paging.page_copies(paging.page_pieces(inputs.pages()))
+    plan = paging.retry_plan(paging.with_reported_count(inputs.table("downloads")), copies)
     return inputs.new_store("retries").publish("retry_plan", plan)
 
 
@@ -86,15 +111,11 @@ def failed_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the matches whose last change was lost because the run date advanced although a run failed."""
     inputs = Inputs(spark, data_dir)
     lost = dates.changed_in_gaps(inputs.catalogue(), inputs.table("run_log"))
-    return _main_search(inputs).matching(searchable(lost)).select("pmid", "change_date", "failed_run")
-
-
-def _main_search(inputs: Inputs) -> Searches:
-    return Searches(inputs.table("search_terms").where(F.col("search_name") == MAIN_SEARCH))
+    return Searches(inputs.terms()).matching(searchable(lost)).select("pmid", "change_date", "failed_run")
 
 
 def _matches_since_last_run(
     inputs: Inputs, select: Callable[[DataFrame, dates.DateWindow], DataFrame], today: date
 ) -> DataFrame:
     candidates = select(inputs.catalogue(), dates.change_window(inputs.last_run_date(), today))
-    return _main_search(inputs).matching(searchable(candidates)).select(*candidates.columns)
+    return Searches(inputs.terms()).matching(searchable(candidates)).select(*candidates.columns)

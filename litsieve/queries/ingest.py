@@ -7,14 +7,16 @@ from litsieve.operators import batches, normalize, quality, records, versions
 from litsieve.queries.inputs import Inputs
 from litsieve.schema import PARSER_COLUMNS
 from litsieve.sources import scratch
-from litsieve.sources.pages import archived_file_id, packed_by_size, read_pages
+from litsieve.sources.pages import archived_file_id, read_pages
 from litsieve.sources.store import QUARANTINE
 
 
-def xml_scan(spark: SparkSession, data_dir: str, *, fail_on_bad_pages: bool = False) -> DataFrame:
+def xml_scan(
+    spark: SparkSession, data_dir: str, *, fail_on_bad_pages: bool = False, output: str | None = None
+) -> DataFrame:
     """Read the downloaded pages into typed records that keep their lists, and quarantine the bad pages."""
-    inputs = Inputs(spark, data_dir)
-    with inputs.page_folder() as folder, packed_by_size(spark):
+    inputs = Inputs(spark, data_dir, output)
+    with inputs.page_folder() as folder:
         batch = batches.stage_batch(read_pages(spark, folder), records.outline, fail_on_bad_pages)
     inputs.new_store("scan").publish(QUARANTINE, batch.bad_pages())
     scanned = batch.records().withColumn("file_id", archived_file_id("file_name")).drop("file_name")
@@ -23,13 +25,13 @@ def xml_scan(spark: SparkSession, data_dir: str, *, fail_on_bad_pages: bool = Fa
 
 def source_file_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the file that each downloaded record came from."""
-    tagged = batches.page_records(Inputs(spark, data_dir).files(), records.KEY_ONLY)
+    tagged = batches.page_records(Inputs(spark, data_dir).pages(), records.KEY_ONLY)
     return records.flatten(tagged, ["pmid"]).select("file_id", "file_name", "pmid")
 
 
 def citation_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each downloaded record into the flat text fields that the classifier and the corpus use."""
-    return records.flatten(batches.page_records(Inputs(spark, data_dir).files())).select("file_id", *PARSER_COLUMNS)
+    return batches.stage_citations(Inputs(spark, data_dir).pages()).records().select("file_id", *PARSER_COLUMNS)
 
 
 def citation_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +39,10 @@ def citation_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.author_rows(records.readable_records(Inputs(spark, data_dir).catalogue(), records.AUTHORS))
 
 
-def xml_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_file_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Give each downloaded file a status and count its content, and quarantine the bad files."""
-    inputs = Inputs(spark, data_dir)
-    audit = scratch.stage(batches.audit_pages(inputs.files().select("file_id", "file_name", "file_text")))
+    inputs = Inputs(spark, data_dir, output)
+    audit = scratch.stage(batches.audit_pages(inputs.pages().select("file_id", "file_name", "file_text")))
     bad_files = batches.bad_pages(audit).select("file_id", "file_name", "file_status")
     inputs.new_store("audit").publish(QUARANTINE, bad_files)
     return audit
@@ -67,17 +69,17 @@ def citation_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.normalize(Inputs(spark, data_dir).table("parsed_citations"), keep=["record_id"])
 
 
-def batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Quarantine the deliveries with a bad or repeated key, no text or no usable year, and list their problems."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.new_store("validation")
     flawed = store.publish(QUARANTINE, quality.flawed_deliveries(inputs.table("parsed_citations")))
     return flawed.select("record_id", F.explode("problems").alias("problem"), "run_id")
 
 
-def latest_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_citations(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Compact the deliveries into one current row per citation, which can be classified again without a download."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     return inputs.new_store("compacted").publish("latest", versions.latest(inputs.deliveries()))
 
 

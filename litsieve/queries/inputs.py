@@ -6,16 +6,17 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litsieve.models.words import WordModel
 from litsieve.operators.dates import last_run_date
 from litsieve.operators.normalize import normalize
-from litsieve.operators.search import Searches, saved_terms
+from litsieve.operators.search import Searches
 from litsieve.schema import CORPUS_SCHEMA
-from litsieve.sources import scratch
+from litsieve.sources import files, scratch
 from litsieve.sources.catalogue import CatalogueSource
-from litsieve.sources.pages import unpack_archive
-from litsieve.sources.store import Store
+from litsieve.sources.pages import cut_cells, unpack_archive
+from litsieve.sources.store import MAIN, Store
 from litsieve.sources.tables import read_spread, read_table, stream_table, table_path
 
 # The default settings of the queries: the day that they run on, and the saved searches and models that they use.
@@ -28,18 +29,19 @@ CANDIDATE_MODEL = "candidate"
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in ``data_dir``."""
+    """The tables in ``data_dir``, and the folder ``output`` under which jobs write if the caller names one."""
 
     spark: SparkSession
     data_dir: str
+    output: str | None = None
 
     def table(self, name: str, *, spread: bool = False) -> DataFrame:
         """Read a table. ``spread`` says that the work on each row is costly, so even a small table needs all cores."""
         return (read_spread if spread else read_table)(self.spark, self.data_dir, name)
 
-    def files(self) -> DataFrame:
-        """Read the downloaded files, ready to be parsed on all cores."""
-        return self.table("xml_files", spread=True)
+    def pages(self) -> DataFrame:
+        """Read the downloaded files in pieces, ready to be parsed on all cores."""
+        return cut_cells(self.table("xml_files", spread=True))
 
     def catalogue(self) -> DataFrame:
         """Read the source records, ready to be parsed on all cores."""
@@ -58,6 +60,17 @@ class Inputs:
         """Load a word model."""
         return WordModel(self.table("model_weights"), name)
 
+    @contextmanager
+    def classifier_file(self, name: str) -> Iterator[str]:
+        """Unpack one of the classifier files to a path that lasts for a block."""
+        found = self.table("classifier_files").where(F.col("model_name") == name).first()
+        if found is None:
+            raise FileNotFoundError(f"{self.data_dir} has no classifier file for model {name!r}")
+        with scratch.temporary_folder(self.spark, "classifier") as folder:
+            files.make_folder(folder)
+            files.write_file(f"{folder}/model.json", [found.file_text.encode()])
+            yield f"{folder}/model.json"
+
     def scored_deliveries(self) -> DataFrame:
         """Give :meth:`deliveries` the ``score`` and ``prediction`` of the current model."""
         return self.model().transform(self.deliveries())
@@ -66,9 +79,9 @@ class Inputs:
         """Load all saved searches."""
         return Searches(self.table("search_terms"))
 
-    def terms(self, search_name: str = MAIN_SEARCH) -> list[str]:
-        """List the terms of one saved search."""
-        return saved_terms(self.table("search_terms"), search_name)
+    def terms(self, search_name: str = MAIN_SEARCH) -> DataFrame:
+        """Give the terms of one saved search."""
+        return self.table("search_terms").where(F.col("search_name") == search_name)
 
     def source(self) -> CatalogueSource:
         """Offer the source records for download."""
@@ -86,14 +99,16 @@ class Inputs:
             yield folder
 
     def corpus_store(self, run_date: date | None = None) -> Store:
-        """Start a fresh store whose first snapshot is the stored corpus."""
-        stored = table_path(self.data_dir, "stored_corpus")
-        return self.new_store("corpus").adopt(stored, CORPUS_SCHEMA, run_date=run_date)
+        """Open the store of the corpus. Unless an earlier job left a table in it, it starts from the stored corpus."""
+        store = self.new_store("corpus")
+        if MAIN not in store.latest().folders:
+            store.adopt(table_path(self.data_dir, "stored_corpus"), CORPUS_SCHEMA, run_date=run_date)
+        return store
 
     def new_store(self, purpose: str) -> Store:
-        """Start an empty store for a job's output."""
+        """Open a store for a job's output."""
         return Store(self.spark, self.new_folder(purpose))
 
     def new_folder(self, purpose: str) -> str:
-        """Name a fresh folder for a job's output."""
-        return scratch.new_folder(self.spark, purpose)
+        """Name the folder for a job's output: ``<output>/<purpose>``, or else a fresh one in the shared folder."""
+        return f"{self.output}/{purpose}" if self.output else scratch.new_folder(self.spark, purpose)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from litsieve import plans
 from litsieve.models.words import WordModels
+from litsieve.models.saved import load_classifier
 from litsieve.operators import evaluation, monitoring
 from litsieve.operators.classify import select_relevant
 from litsieve.plans.backlog import SKETCHES
@@ -15,6 +16,14 @@ def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).scored_deliveries().select("record_id", "pmid", "score", "prediction")
 
 
+def pretrained_model_score(spark: SparkSession, data_dir: str, *, model_name: str = "screening") -> DataFrame:
+    """Label every delivery with a classifier file that was trained elsewhere and has its own text processing."""
+    inputs = Inputs(spark, data_dir)
+    with inputs.classifier_file(model_name) as path:
+        model = load_classifier(spark, path)
+    return model.transform(inputs.deliveries(spread=True)).select("record_id", "pmid", "probability", "prediction")
+
+
 def relevance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the deliveries that the current model labels relevant."""
     inputs = Inputs(spark, data_dir)
@@ -71,9 +80,9 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.score_quantiles(Inputs(spark, data_dir).scored_deliveries())
 
 
-def approx_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_run_coverage(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store a sketch per run, and estimate from these the distinct citations and authors per run and so far."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.new_store("coverage")
     plans.sketch_new_runs(store, inputs.deliveries())
     return monitoring.coverage_estimates(store.read(SKETCHES))

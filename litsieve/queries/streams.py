@@ -5,55 +5,55 @@ from pyspark.sql import DataFrame, SparkSession
 from litsieve import streaming
 from litsieve.queries.inputs import Inputs
 from litsieve.schema import CORPUS_COLUMNS, TRACED_CORPUS_SCHEMA
-from litsieve.sources.pages import archived_file_id, packed_by_size
+from litsieve.sources.pages import archived_file_id
 from litsieve.sources.tables import stream_table
 from litsieve.streaming.monitors import ALERTS, COMPLETE_DOWNLOADS, COUNTS, VERSIONS
 
 
-def stream_corpus_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corpus_build(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Classify the downloaded pages as they land in a folder, and append the relevant records to a table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store, model = inputs.new_store("corpus"), inputs.model()
-    with inputs.page_folder() as folder, packed_by_size(spark):
+    with inputs.page_folder() as folder:
         streaming.stream_build(store, folder, model).awaitTermination()
     return store.read().select(archived_file_id("file_name").alias("file_id"), *CORPUS_COLUMNS)
 
 
-def stream_corpus_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corpus_update(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep the stored corpus current from the stream of deliveries, however late rows arrive."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.corpus_store()
     streaming.stream_update(store, inputs.delivery_stream(), inputs.model()).awaitTermination()
     return store.read(schema=TRACED_CORPUS_SCHEMA)
 
 
-def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_alerts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Alert each saved search once for each relevant citation that matches it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.new_store("alerts")
     streaming.stream_alerts(store, inputs.delivery_stream(), inputs.searches(), inputs.model()).awaitTermination()
     return store.read(ALERTS)
 
 
-def stream_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Count the delivered, relevant and keyless rows per run and hour as they arrive."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.new_store("counts")
     streaming.stream_counts(store, inputs.delivery_stream(), inputs.model()).awaitTermination()
     return store.read(COUNTS)
 
 
-def stream_download_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_download_completion(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Signal the downloads whose pages have all arrived intact, so that no update starts on a partial batch."""
-    store = Inputs(spark, data_dir).new_store("completion")
+    store = Inputs(spark, data_dir, output).new_store("completion")
     downloads, files = (stream_table(spark, data_dir, name) for name in ("downloads", "xml_files"))
     streaming.stream_completion(store, downloads, files).awaitTermination()
     return store.read(COMPLETE_DOWNLOADS)
 
 
-def stream_version_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_version_archive(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Archive each distinct version of each citation, dropping the deliveries that bring nothing new."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     store = inputs.new_store("archive")
     streaming.stream_archive(store, inputs.delivery_stream()).awaitTermination()
     return store.read(VERSIONS).drop("digest")

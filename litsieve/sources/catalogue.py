@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.operators.dates import changed_in
-from litsieve.operators.paging import PAGE_SIZE, page_spans, render_pages, with_page
+from litsieve.operators.paging import PAGE_SIZE, page_file_name, page_spans, render_pages, with_page
+from litsieve.operators.records import KEY_ONLY, readable_records
 from litsieve.operators.search import Searches, searchable
 from litsieve.sources import files
 from litsieve.sources.paged import SearchRequest, SearchResult
+from litsieve.sources.pages import write_pages
 from litsieve.sources.tables import SCHEMAS
 
 _MAX_TASKS = 20_000
@@ -17,6 +19,7 @@ class CatalogueSource:
     """A paged source over rows of ``pmid``, ``entered_date``, ``modified_date`` and ``record_xml``."""
 
     retry_pause = 0.0
+    sessions_expire = False
 
     def __init__(self, catalogue: DataFrame, page_size: int = PAGE_SIZE):
         self.spark = catalogue.sparkSession
@@ -53,5 +56,12 @@ class CatalogueSource:
         wanted = records.join(pages, "page", "left_semi") if result.pages > 1 else records
         return render_pages(wanted, pages, tasks=min(max(result.pages, 1), _MAX_TASKS))
 
+    def export(self, folder: str) -> None:
+        """Write all records that hold a citation as XML pages of about ``page_size``, to build a corpus of."""
+        count = self.catalogue.count() // self.page_size + 1
+        records = readable_records(self.catalogue, KEY_ONLY).withColumn("page", F.pmod(F.hash("pmid"), F.lit(count)))
+        pages = render_pages(records, self.spark.range(count).selectExpr("int(id) AS page"), min(count, _MAX_TASKS))
+        write_pages(pages.withColumn("file_name", page_file_name("page")), folder)
+
     def _stored_matches(self, handle: dict[str, str]) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["source_catalogue"]).parquet(handle["matches"])

@@ -84,6 +84,12 @@ def write_file(path: str, parts: Iterable[bytes]) -> None:
     system.move(unfinished, location)
 
 
+def move(source: str, target: str) -> None:
+    """Move a file or folder within one file system."""
+    system, location = _locate(source)
+    system.move(location, _locate(target)[1])
+
+
 class OwnFolder:
     """A folder with a fresh name that no one else uses, and the only kind that this package ever removes."""
 

@@ -1,39 +1,50 @@
 """What a download needs from a source of citations: a search that fixes a result, and that result's pages."""
 
 import hashlib
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litsieve.operators.dates import DateWindow
+from litsieve.operators.search import Terms
 
 
 @dataclass(frozen=True)
 class SearchRequest:
     """The records that match any of ``terms`` and none of ``excluding``, and changed within ``window`` if given."""
 
-    terms: Sequence[str]
+    terms: Terms
     window: DateWindow | None = None
-    excluding: Sequence[str] = ()
+    excluding: Terms = ()
 
     def __post_init__(self):
         if isinstance(self.terms, str) or isinstance(self.excluding, str):
-            raise TypeError("Give search terms as a list of strings")
+            raise TypeError("Give search terms as a list of strings or as a table")
 
     def fingerprint(self) -> str:
         """Identify the request, so that a restarted download recognizes its folder."""
-        return hashlib.sha256(repr((sorted(self.terms), self.window, sorted(self.excluding))).encode()).hexdigest()[:16]
+
+        def summary(terms: Terms) -> object:
+            if isinstance(terms, DataFrame):
+                return terms.agg(F.sum(F.xxhash64("term").cast("decimal(20)"))).first()[0]
+            return sorted(terms)
+
+        return hashlib.sha256(repr((summary(self.terms), self.window, summary(self.excluding))).encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """The number of matches, and a ``handle`` by which the source gives the same pages whenever it is asked."""
+    """The number of matches, and a ``handle`` by which the source gives the same pages whenever it is asked.
+
+    Two results of a request that have the same ``identity`` have the same records on the same pages.
+    """
 
     count: int
     page_size: int
-    handle: dict[str, str]
+    handle: dict[str, Any]
+    identity: str = ""
 
     @property
     def pages(self) -> int:
@@ -53,6 +64,9 @@ class PagedSource(Protocol):
     # Seconds to wait before failed pages are fetched again. The wait doubles with each further try.
     retry_pause: float
 
+    # Whether a handle stops working after a while, so that the search must be run again.
+    sessions_expire: bool
+
     def search(self, request: SearchRequest, folder: str) -> SearchResult:
         """Run a search. The source may keep what it needs to serve the pages in ``folder``."""
 

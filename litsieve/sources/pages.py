@@ -1,86 +1,127 @@
-"""Folders of XML pages, as rows of ``file_name`` and ``file_text``.
+"""XML pages in folders and in table cells, as rows of ``file_name`` and ``file_text``.
 
-A page is good or bad as a whole. A full one can exceed 100 MB, though, and parsing it as one value takes
-gigabytes. A large page is therefore read as several rows of the same name, each a small page of its own.
+All readers give a page as one or more rows, each a small page of its own (see :mod:`litsieve.sources.cutting`).
+The rows of one page agree in all other columns.
 """
 
 import hashlib
-from collections.abc import Iterator
-from contextlib import AbstractContextManager
+import math
+import posixpath
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileInfo
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from litsieve.schema import PAGE_TAG, RECORD_TAG
-from litsieve.session import temporary_settings
+from litsieve.sources.cutting import cut_page
 from litsieve.sources.files import existing, list_folder, make_folder, qualified, read_bytes, without_scheme, write_file
 
-# A page larger than this is cut into pieces of about the second size.
-MAX_UNCUT_BYTES = 1024 * 1024
-_PIECE_BYTES = 64 * 1024
+_TASK_BYTES = 128 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
+
+# Opening a file costs about as much as reading this much of it.
+_OPEN_BYTES = 4096
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+@dataclass(frozen=True)
+class PageFolder:
+    """The ``*.xml`` files that lay directly in a folder when it was listed."""
+
+    spark: SparkSession
+    path: str
+    entries: list[FileInfo]
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "PageFolder":
+        """List a folder, or the one file that ``path`` names."""
+        path = existing(spark, path)
+        entries = [entry for entry in list_folder(path) if entry.is_file and entry.base_name.endswith(".xml")]
+        is_file = len(entries) == 1 and entries[0].path.endswith(without_scheme(path))
+        return cls(spark, posixpath.dirname(path) if is_file else path, entries)
+
+    def fingerprint(self) -> str:
+        """Identify the batch by its place and by the names, sizes and times of its pages."""
+        listing = [(entry.base_name, entry.size, entry.mtime_ns) for entry in self.entries]
+        return hashlib.sha256(repr((self.path, listing)).encode()).hexdigest()
+
+    def read(self, parallelism: int | None = None) -> DataFrame:
+        """Deal the pages by size to at least ``parallelism`` tasks.
+
+        Their pieces are shuffled only if a single page is more than twice a task's share.
+        """
+        sizes = np.array([entry.size + _OPEN_BYTES for entry in self.entries], float)
+        tasks = max(parallelism or self.spark.sparkContext.defaultParallelism, math.ceil(sizes.sum() / _TASK_BYTES))
+        share = sizes.sum() / tasks
+        listed = {
+            "file_name": pa.array([entry.base_name for entry in self.entries], pa.string()),
+            "task": ((np.cumsum(sizes) - sizes / 2) / share).astype(np.int32),
+        }
+        dealt = self.spark.createDataFrame(pa.table(listed)).coalesce(1).repartitionById(tasks, "task")
+        pieces = read_named_pages(dealt.drop("task"), self.path)
+        return pieces.repartition(tasks) if sizes.max(initial=0) > 2 * share else pieces
+
+
 def is_page_name(file_name: Column) -> Column:
     """Tell whether a file belongs to a batch: it lies directly in the folder and ends in ``.xml``."""
     return file_name.endswith(".xml") & ~file_name.contains("/")
 
 
 def read_pages(spark: SparkSession, path: str, parallelism: int | None = None) -> DataFrame:
-    """Read the ``*.xml`` files of one folder, not recursively, or the one file that ``path`` names.
+    """Read the ``*.xml`` files of one folder, not recursively, or the one file that ``path`` names."""
+    return PageFolder.at(spark, path).read(parallelism)
+
 
-    The pieces of large pages are shuffled only if a single page is more than its share of ``parallelism`` tasks.
+def read_named_pages(names: DataFrame, folder: str) -> DataFrame:
+    """Read the file of each ``file_name``. Each gives a row or fails the job.
+
+    The tasks open the files themselves, because Spark's file sources skip empty files and hidden names in silence.
     """
-    path = existing(spark, path)
-    found, sizes = _find_pages(spark.read, path), {entry.base_name: entry.size for entry in _list_pages(path)}
-    tasks, largest = parallelism or spark.sparkContext.defaultParallelism, max(sizes.values(), default=0)
-    pages = _small_pages(found)
-    if largest > MAX_UNCUT_BYTES:
-        pieces = _pieces_of_large_pages(found)
-        pages = pages.unionByName(pieces.repartition(tasks) if largest * tasks > sum(sizes.values()) else pieces)
-    if 0 in sizes.values():
-        pages = pages.unionByName(_empty_pages(spark, [name for name in sizes if sizes[name] == 0]))
-    return pages
-
-
-def stream_pages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the ``*.xml`` files of a folder as they land. For those of no bytes see :func:`zero_length_pages`."""
-    # Spark skips files that are a week older than the newest, and a late page may carry its old time.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    found = _find_pages(reader, existing(spark, folder))
-    return _small_pages(found).unionByName(_pieces_of_large_pages(found))
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _in_pieces(batch, (read_bytes(f"{folder}/{name}") for name in batch["file_name"].to_pylist()))
+
+    return _map_to_pieces(names, read)
 
-def zero_length_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the pages of no bytes, which Spark's file scans pass over in silence."""
-    return _empty_pages(spark, [entry.base_name for entry in _list_pages(qualified(spark, folder)) if entry.size == 0])
 
+def cut_cells(files: DataFrame) -> DataFrame:
+    """Read a table that holds a whole page in each ``file_text``. Its other columns must tell the rows apart."""
 
-def packed_by_size(spark: SparkSession, parallelism: int | None = None) -> AbstractContextManager[None]:
-    """Within a block, deal pages by their size to about ``parallelism`` tasks, or more if there is much to read.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = (text.as_py() or b"" for text in batch["file_text"].cast(pa.binary()))
+            yield from _in_pieces(batch.drop_columns("file_text"), pages)
 
-    Spark otherwise counts every file as 4 MB more than it is, which makes many tiny tasks of small pages.
-    """
-    tasks = parallelism or spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.files.minPartitionNum": tasks,
-        "spark.sql.files.maxPartitionBytes": "64m",
-        "spark.sql.files.openCostInBytes": "4k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-    }
-    return temporary_settings(spark, settings)
+    return _map_to_pieces(files, cut)
 
 
-def write_pages(pages: DataFrame, folder: str) -> None:
+def stream_page_names(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Give the ``file_name`` of the pages of a folder as they land, but for :func:`overlooked_page_names`."""
+    # Spark skips files that are a week older than the newest, and a late page may carry its old time.
+    # A lookup that is not recursive would take subfolders named like "a=b" for partitions and skip the folder's files.
+    reader = spark.readStream.options(maxFileAge="36500d", pathGlobFilter="*.xml", recursiveFileLookup=True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    found = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
+    named = found.withColumn("file_name", F.substring_index("path", "/", -1))
+    is_own = F.col("path").endswith(F.concat(F.lit(f"{without_scheme(folder)}/"), "file_name"))
+    return named.where(is_own).select("file_name")
+
+
+def overlooked_page_names(spark: SparkSession, folder: str) -> list[str]:
+    """Name the pages that a file stream passes over: the empty ones and those whose names look hidden."""
+    entries = PageFolder.at(spark, folder).entries
+    return [entry.base_name for entry in entries if entry.size == 0 or entry.base_name.startswith(("_", "."))]
+
+
+def write_pages(pages: DataFrame, folder: str, subfolder: Column | None = None) -> None:
     """Write files from the executors. Rows of the same name that follow each other in a partition make one file.
 
     A file appears whole or not at all, and a repeated task attempt writes the same files again.
@@ -89,14 +130,17 @@ def write_pages(pages: DataFrame, folder: str) -> None:
     make_folder(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["file_text"]))
-        for name, parts in groupby(rows, itemgetter(0)):
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["file_text"]))
+        for (*parents, name), parts in groupby(rows, itemgetter(0)):
             if "/" in name:
                 raise ValueError(f"{name!r} is not the name of a file in the folder")
-            write_file(f"{folder}/{name}", (text.as_buffer() for _, text in parts if text.is_valid))
+            for parent in parents:
+                make_folder(f"{folder}/{parent}")
+            write_file("/".join([folder, *parents, name]), (text.as_buffer() for _, text in parts if text.is_valid))
         return iter(())
 
-    written = pages.select("file_name", "file_text").mapInArrow(write, "file_name string")
+    path = F.array("file_name") if subfolder is None else F.array(subfolder, "file_name")
+    written = pages.select(path.alias("path"), "file_text").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
 
 
@@ -111,74 +155,20 @@ def archived_file_id(file_name: Column | str) -> Column:
     return F.substring_index(file_name, ".", 1).cast("bigint")
 
 
-def batch_fingerprint(spark: SparkSession, path: str) -> str:
-    """Identify a batch by its place and by the names, sizes and times of its pages."""
-    path = qualified(spark, path)
-    listing = [(entry.base_name, entry.size, entry.mtime_ns) for entry in _list_pages(path)]
-    return hashlib.sha256(repr((path, listing)).encode()).hexdigest()
-
-
-def _list_pages(path: str) -> list[FileInfo]:
-    return [entry for entry in list_folder(path) if entry.is_file and entry.base_name.endswith(".xml")]
-
+def _map_to_pieces(rows: DataFrame, function) -> DataFrame:
+    schema = rows.drop("file_text").withColumn("file_text", F.lit(None).cast("binary")).schema
+    return rows.mapInArrow(function, schema).withColumn("file_text", F.col("file_text").cast("string"))
 
-def _find_pages(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    # A plain lookup would take subfolders named like "a=b" for partitions and then skip the folder's own files.
-    options = {"pathGlobFilter": "*.xml", "recursiveFileLookup": "true"}
-    found = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**options).load(path)
-    location = without_scheme(path)
-    is_own = F.col("path").endswith(F.concat(F.lit(f"{location}/"), "file_name")) | F.col("path").endswith(location)
-    # A filter on this size prunes the listing. One on the column "length" would run in the scan, which
-    # overflows the stack when it skips thousands of files in a row.
-    described = {"file_name": F.substring_index("path", "/", -1), "size": F.col("_metadata.file_size")}
-    return found.withColumns(described).where(is_own)
 
-
-def _empty_pages(spark: SparkSession, names: list[str]) -> DataFrame:
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    return listed.coalesce(1).withColumn("file_text", F.lit(""))
-
-
-def _small_pages(found: DataFrame) -> DataFrame:
-    return found.where(F.col("size") <= MAX_UNCUT_BYTES).selectExpr("file_name", "string(content) AS file_text")
-
-
-def _pieces_of_large_pages(found: DataFrame) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for piece in _cut(read_bytes(file["path"])):
-                yield pa.record_batch({"file_name": [file["file_name"]], "content": [piece]})
-
-    large = found.where(F.col("size") > MAX_UNCUT_BYTES).select("file_name", "path")
-    pieces = large.mapInArrow(read, "file_name string, content binary")
-    return pieces.selectExpr("file_name", "string(content) AS file_text")
-
-
-def _cut(page: bytes) -> list[bytes]:
-    """Cut a page between records into pages that are all well-formed, or else give one short malformed one."""
-    opening, closing, record_end = (tag.encode() for tag in (f"<{PAGE_TAG}>", f"</{PAGE_TAG}>", f"</{RECORD_TAG}>"))
-    pieces, start, end = [], 0, 0
-    # An end tag that is no place to cut, say in a comment, leaves the piece open. The next try is twice as far.
-    while (position := page.find(record_end, end + max(_PIECE_BYTES, end - start))) >= 0:
-        end = position + len(record_end)
-        piece = (opening if pieces else b"") + page[start:end] + closing
-        if _is_well_formed(piece):
+def _in_pieces(rows: pa.RecordBatch, pages: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    numbers, pieces, size = [], [], 0
+    for number, page in enumerate(pages):
+        for piece in cut_page(page):
+            if size >= _BATCH_BYTES:
+                yield rows.take(numbers).append_column("file_text", pa.array(pieces))
+                numbers, pieces, size = [], [], 0
+            numbers.append(number)
             pieces.append(piece)
-            start = end
-    rest = (opening if pieces else b"") + page[start:]
-    if _is_well_formed(rest):
-        return [*pieces, rest]
-    return [b"<" if page.strip() else b""]
-
-
-def _is_well_formed(document: bytes) -> bool:
-    def refuse_entity(*_: object) -> None:
-        raise expat.ExpatError("DTDs are not read")
-
-    parser = expat.ParserCreate("utf-8")
-    parser.EntityDeclHandler = parser.SkippedEntityHandler = refuse_entity
-    try:
-        parser.Parse(document, True)
-    except expat.ExpatError:
-        return False
-    return True
+            size += len(piece)
+    if pieces:
+        yield rows.take(numbers).append_column("file_text", pa.array(pieces))

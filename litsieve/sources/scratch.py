@@ -5,6 +5,7 @@ pruning and a true size, by which Spark chooses their joins.
 """
 
 import atexit
+import logging
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
@@ -21,8 +22,10 @@ _staged: ContextVar[list[files.OwnFolder]] = ContextVar("staged")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a fresh folder in the shared folder, for output that is to stay."""
-    return files.OwnFolder(_shared_folder(spark), purpose).path
+    """Name a fresh folder in the shared folder, for output that is to stay, and log its path."""
+    path = files.OwnFolder(_shared_folder(spark), purpose).path
+    logging.getLogger(__name__).info("Writing %s to %s", purpose, path)
+    return path
 
 
 @contextmanager

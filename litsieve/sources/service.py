@@ -1,11 +1,15 @@
 """Downloading from the live service, the public NCBI E-utilities."""
 
+import hashlib
 import logging
 import os
+import re
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from datetime import date
 from http.client import HTTPException
+from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 from xml.etree import ElementTree
@@ -13,8 +17,12 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from litsieve.functions.text import trimmed
 from litsieve.operators.paging import PAGE_SIZE
+from litsieve.operators.search import Terms
+from litsieve.schema import PAGE_TAG
 from litsieve.sources.paged import SearchRequest, SearchResult
 
 # The service's address and database, and the variable in which its own tools look for the API key.
@@ -26,6 +34,13 @@ API_KEY_VARIABLE = "NCBI_API_KEY"
 RATE_WITH_KEY = 5.0
 RATE_WITHOUT_KEY = 2.0
 
+# The service serves no more than this many records of one search.
+MAX_RESULTS = 10_000
+
+# The entry dates and the pmids within which a larger search is split.
+_ALL_DAYS = range(date(1700, 1, 1).toordinal(), date(2200, 1, 1).toordinal())
+_ALL_PMIDS = range(1, 2**31)
+
 _SEARCH_TRIES = 4
 _TIMEOUT_SECONDS = 300
 _CHARACTERS_PER_ROW = 1_000_000
@@ -37,6 +52,8 @@ Transport = Callable[[str, dict[str, str]], bytes]
 class ServiceError(RuntimeError):
     """A request failed or was answered with an error. The message never holds the API key."""
 
+    http_status: int | None = None
+
 
 def https_post(url: str, fields: dict[str, str]) -> bytes:
     """Post over verified TLS. The fields travel in the body, so the API key is in no URL that gets logged."""
@@ -45,18 +62,12 @@ def https_post(url: str, fields: dict[str, str]) -> bytes:
 
 
 def search_expression(request: SearchRequest) -> str:
-    """Write a request in the service's query language. Each term may itself use that language."""
-
-    def any_of(terms: Sequence[str]) -> str:
-        return "(" + " OR ".join(f"({term})" for term in terms) + ")"
-
-    expression = any_of(request.terms)
-    if request.window:
-        days = f"{request.window.start:%Y/%m/%d}:{request.window.end:%Y/%m/%d}"
+    """Write a request in the service's query language, which each term may use too. Without terms it is empty."""
+    expression, excluded = _any_of(request.terms), _any_of(request.excluding)
+    if expression and request.window:
+        days = _span(request.window.start, request.window.end)
         expression += f" AND ({days}[edat] OR {days}[mdat])"
-    if request.excluding:
-        expression += f" NOT {any_of(request.excluding)}"
-    return expression
+    return f"{expression} NOT {excluded}" if expression and excluded else expression
 
 
 class ServiceSource:
@@ -66,12 +77,15 @@ class ServiceSource:
     talk to each other, and a task that is run again falls back into step.
     """
 
+    sessions_expire = True
+
     def __init__(
         self,
         spark: SparkSession,
         api_key: str | None = None,
         *,
         page_size: int = PAGE_SIZE,
+        max_results: int = MAX_RESULTS,
         connections: int = 10,
         requests_per_second: float | None = None,
         retry_pause: float = 5.0,
@@ -80,35 +94,29 @@ class ServiceSource:
         api_key = api_key or os.environ.get(API_KEY_VARIABLE)
         self.spark = spark
         self.page_size = page_size
+        self.max_results = max_results
         self.connections = connections
-        self.requests_per_second = requests_per_second or (RATE_WITH_KEY if api_key else RATE_WITHOUT_KEY)
         self.retry_pause = retry_pause
-        self._client = _Client(transport, api_key)
+        rate = requests_per_second or (RATE_WITH_KEY if api_key else RATE_WITHOUT_KEY)
+        self._client = _Client(transport, 1 / rate, api_key)
 
     def search(self, request: SearchRequest, folder: str) -> SearchResult:
-        """Run a search, whose result the service keeps for some hours."""
-        if not request.terms:
-            return SearchResult(0, self.page_size, {})
-        for attempt in range(_SEARCH_TRIES - 1):
-            try:
-                return self._search_once(request)
-            except ServiceError as error:
-                logging.getLogger(__name__).warning("Searching again: %s", error)
-                time.sleep(self.retry_pause * 2**attempt)
-        return self._search_once(request)
+        """Run a search, in as many parts as the service needs. It keeps their results for some hours."""
+        expression = search_expression(request)
+        parts = self._search_in_parts(expression, _ALL_DAYS, _ALL_PMIDS) if expression else []
+        identity = _digest([(part["count"], part.pop("identity")) for part in parts])
+        return SearchResult(sum(part["count"] for part in parts), self.page_size, {"parts": parts}, identity)
 
     def fetch(self, result: SearchResult, pages: DataFrame) -> DataFrame:
         """Fetch the wanted pages on the executors."""
-        client = self._client
+        client, max_results = self._client, self.max_results
         tasks = max(min(self.connections, result.pages), 1)
-        slot = 1 / self.requests_per_second
 
         def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own_slot = TaskContext.get().partitionId() * slot
             for page in (page for batch in batches for page in batch["page"].to_pylist()):
-                time.sleep((own_slot - time.time()) % (tasks * slot))
                 try:
-                    text = client.fetch_page(result, page)
+                    requests = _page_requests(result, page, max_results)
+                    text = _as_one_page([client.call("efetch", tasks, retmode="xml", **each) for each in requests])
                 except ServiceError as error:
                     logging.getLogger(__name__).warning("Page %d is left for the next try: %s", page, error)
                     continue
@@ -118,12 +126,63 @@ class ServiceSource:
 
         return pages.select("page").repartition(tasks).mapInArrow(fetch_pages, "page int, file_text string")
 
-    def _search_once(self, request: SearchRequest) -> SearchResult:
-        text = self._client.call("esearch", term=search_expression(request), usehistory="y", retmax=0)
+    def send(self, requests: DataFrame) -> DataFrame:
+        """Send a table of requests from the executors, as :class:`~litsieve.plans.harvest.Service` describes."""
+        client, tasks = self._client, self.connections
+
+        def answer(request: dict) -> tuple[int | None, str | None]:
+            try:
+                if request["request_kind"] == "search":
+                    return 200, client.call("esearch", tasks, term=request["expression"], usehistory="y", retmax=0)
+                page = {"WebEnv": request["web_env"], "retstart": request["retstart"], "retmax": request["page_size"]}
+                return 200, client.call("efetch", tasks, retmode="xml", query_key=request["query_key"], **page)
+            except ServiceError as error:
+                return error.http_status, None
+
+        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
+                status, body = answer(row.to_pylist()[0])
+                row = row.append_column("http_status", pa.array([status], pa.int32()))
+                yield row.append_column("file_text", pa.array([body], pa.string()))
+
+        schema = requests.selectExpr("*", "int(NULL) AS http_status", "string(NULL) AS file_text").schema
+        return requests.repartition(tasks).mapInArrow(send_all, schema)
+
+    def _search_in_parts(self, expression: str, days: range, pmids: range) -> list[dict]:
+        """Halve the entry dates of a search, and within one day its pmids, until the service serves each part."""
+        narrowed = expression
+        if days != _ALL_DAYS:
+            narrowed = f"({expression}) AND {_span(date.fromordinal(days[0]), date.fromordinal(days[-1]))}[edat]"
+        if pmids != _ALL_PMIDS:
+            narrowed += f" AND {pmids[0]}:{pmids[-1]}[uid]"
+        whole = self._search_with_retries(narrowed)
+        if whole["count"] <= self.max_results:
+            return [whole] if whole["count"] else []
+
+        parts = []
+        for half in _halves(days) if len(days) > 1 else _halves(pmids):
+            parts += self._search_in_parts(expression, *((half, pmids) if len(days) > 1 else (days, half)))
+        if sum(part["count"] for part in parts) < whole["count"]:
+            raise ServiceError(f"The parts of a search have fewer than its {whole['count']} matches; try again")
+        return parts
+
+    def _search_with_retries(self, expression: str) -> dict:
+        for attempt in range(_SEARCH_TRIES - 1):
+            try:
+                return self._search_once(expression)
+            except ServiceError as error:
+                logging.getLogger(__name__).warning("Searching again: %s", error)
+                time.sleep(self.retry_pause * 2**attempt)
+        return self._search_once(expression)
+
+    def _search_once(self, expression: str) -> dict:
+        text = self._client.call("esearch", term=expression, usehistory="y", retmax=self.max_results)
         try:
-            answer = {element.tag: element.text for element in ElementTree.fromstring(text)}
-            handle = {"query_key": answer["QueryKey"], "WebEnv": answer["WebEnv"]}
-            return SearchResult(int(answer["Count"]), self.page_size, handle)
+            root = ElementTree.fromstring(text)
+            answer = {element.tag: element.text for element in root}
+            session = {"query_key": answer["QueryKey"], "WebEnv": answer["WebEnv"]}
+            identity = _digest([pmid.text for pmid in root.iterfind("IdList/Id")])
+            return {"count": int(answer["Count"]), "session": session, "identity": identity}
         except (ElementTree.ParseError, KeyError, TypeError, ValueError):
             raise self._client.error(f"The search was answered with {text!r}") from None
 
@@ -131,20 +190,61 @@ class ServiceSource:
 @dataclass(frozen=True)
 class _Client:
     transport: Transport
+    slot_seconds: float
     api_key: str | None = field(repr=False)
 
-    def fetch_page(self, result: SearchResult, page: int) -> str:
-        offset = page * result.page_size
-        return self.call("efetch", retmode="xml", retstart=offset, retmax=result.page_size, **result.handle)
-
-    def call(self, endpoint: str, **parameters: str | int) -> str:
+    def call(self, endpoint: str, tasks: int = 1, **parameters: str | int) -> str:
+        """Send a request in the next time slot of this one of so many tasks."""
         fields = {"db": DATABASE, **{name: str(value) for name, value in parameters.items()}}
         if self.api_key:
             fields["api_key"] = self.api_key
+        own_slot = TaskContext.get().partitionId() * self.slot_seconds if TaskContext.get() else 0
+        time.sleep((own_slot - time.time()) % (tasks * self.slot_seconds))
         try:
-            return self.transport(f"{BASE_URL}/{endpoint}.fcgi", fields).decode()
-        except (OSError, HTTPException, UnicodeDecodeError) as error:
-            raise self.error(f"{endpoint} failed with {error!r}") from None
+            return self._without_key(self.transport(f"{BASE_URL}/{endpoint}.fcgi", fields).decode())
+        except (OSError, HTTPException, UnicodeDecodeError) as cause:
+            error = self.error(f"{endpoint} failed with {cause!r}")
+            error.http_status = cause.code if isinstance(cause, HTTPError) else None
+            raise error from None
 
     def error(self, message: str) -> ServiceError:
-        return ServiceError(message.replace(self.api_key, "<API key>") if self.api_key else message)
+        return ServiceError(self._without_key(message))
+
+    def _without_key(self, text: str) -> str:
+        is_page = f"<{PAGE_TAG}" in text[:1000]
+        return text.replace(self.api_key, "(API key)") if self.api_key and not is_page else text
+
+
+def _any_of(terms: Terms) -> str:
+    if isinstance(terms, DataFrame):
+        usable = terms.select(trimmed("term").alias("term")).where(F.col("term") != "")
+        terms = sorted(usable.distinct().toArrow()["term"].to_pylist())
+    return "(" + " OR ".join(f"({term})" for term in terms) + ")" if terms else ""
+
+
+def _page_requests(result: SearchResult, page: int, max_results: int) -> Iterator[dict]:
+    """Ask each part of a result for its share of a page."""
+    start = page * result.page_size
+    for part in result.handle["parts"]:
+        first, end = max(start, 0), min(start + result.page_size, max_results)
+        if first < min(end, part["count"]):
+            yield {"retstart": first, "retmax": end - first, **part["session"]}
+        start -= part["count"]
+
+
+def _as_one_page(texts: list[str]) -> str:
+    """Join pages by dropping the end of each and the start of the next. A damaged one leaves the whole malformed."""
+    joint = rf"(?s)</{PAGE_TAG}>\s*\x00(?:<[?!][^<>]*>|\s)*<{PAGE_TAG}[^<>]*>"
+    return re.sub(joint, "", "\x00".join(texts))
+
+
+def _halves(values: range) -> list[range]:
+    return [values[: len(values) // 2], values[len(values) // 2 :]] if len(values) > 1 else []
+
+
+def _span(first: date, last: date) -> str:
+    return f"{first:%Y/%m/%d}:{last:%Y/%m/%d}"
+
+
+def _digest(values: list) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]

@@ -1,21 +1,22 @@
-"""Parquet tables that are replaced together, without overwriting anything.
+"""Plain Parquet tables that are replaced together, and the run state that goes with them.
 
-A job writes its tables to fresh folders and then adds one numbered entry to the store's log. The entry
-names the folders of every table and holds the run state, such as the run date. Readers follow the last
-entry, so a job that stops early changes nothing, and an update never writes over the table it is reading.
-A store has one writer at a time.
+Each table is a folder that any Parquet reader can open. A job writes its files into hidden subfolders and then adds
+one numbered entry to the store's log, with the run state and the files to be moved in and out. A job that stops
+before that changes nothing. The moves of one that stops after it are completed when the store is next used.
+Replaced files are kept in ``_retired``, never deleted. A store has one writer at a time.
 """
 
 import json
+import posixpath
 import re
-import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,22 +28,25 @@ MAIN = "main"
 CHANGES = "changes"
 QUARANTINE = "quarantine"
 
-_SNAPSHOT_FOLDER = r".*/snapshot-\d+-[0-9a-f]{12}"
-
 
 class MissingTableError(LookupError):
-    """A job needs a table that no earlier job has published."""
+    """A job needs a table that does not exist."""
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One entry of the log. Number 0 stands for a store to which nothing has been published."""
+    """One entry of the log. Number 0 stands for a store to which nothing has been published.
+
+    ``folders`` says where each table is read. That is its own folder in ``homes``, unless it is only linked.
+    """
 
     number: int = 0
     job: str = ""
     folders: dict[str, list[str]] = field(default_factory=dict)
+    homes: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     state: dict[str, Any] = field(default_factory=dict)
+    moves: list[tuple[str, str]] = field(default_factory=list)
 
     @property
     def run_date(self) -> date | None:
@@ -52,16 +56,25 @@ class Snapshot:
 
 
 class Store:
-    """A set of named tables under one path, with the log of their snapshots."""
+    """The main table at ``path``, with the log and the side tables at ``state_path`` or else hidden in that folder.
+
+    A Parquet table that already lies at ``path`` is the main table, whoever wrote it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, state_path: str | None = None):
         self.spark = spark
         self.path = files.qualified(spark, path)
+        self.state_path = files.qualified(spark, state_path or path)
 
     def latest(self) -> Snapshot:
         """Give the snapshot in force."""
         numbers = self._numbers()
-        return self.snapshot(numbers[-1]) if numbers else Snapshot()
+        snapshot = self.snapshot(numbers[-1]) if numbers else Snapshot()
+        _complete(snapshot.moves)
+        if snapshot.folders.get(MAIN) != [self.path] and table_parts(self.path):
+            snapshot.folders[MAIN], snapshot.homes[MAIN] = [self.path], self.path
+            snapshot.schemas.pop(MAIN, None)
+        return snapshot
 
     def snapshot(self, number: int) -> Snapshot:
         """Give an earlier snapshot. They are numbered from 1."""
@@ -72,26 +85,24 @@ class Store:
         return [self.snapshot(number) for number in self._numbers()]
 
     def read(self, name: str = MAIN, schema: str | None = None, snapshot: Snapshot | None = None) -> DataFrame:
-        """Read a table of a snapshot, by default of the latest and with the schema that it was written with."""
-        snapshot = snapshot or self.latest()
-        if name not in snapshot.folders:
-            raise MissingTableError(f"No table {name!r} has been published to {self.path}")
-        return self.spark.read.schema(schema or snapshot.schemas[name]).parquet(*snapshot.folders[name])
+        """Read a table as it is, or as it was in a snapshot, by default with the schema that it was written with."""
+        latest = self.latest()
+        snapshot = snapshot or latest
+        paths = _folders(snapshot, name, self)
+        if snapshot.number < latest.number:
+            later = (self.snapshot(number) for number in range(snapshot.number + 1, latest.number + 1))
+            paths = _before_moves(paths, [move for each in later for move in each.moves])
+        return read_parts(self.spark, paths, schema or snapshot.schemas.get(name))
 
     def unused_folders(self, keep: int = 1) -> list[str]:
-        """List the folders that jobs wrote and that the last ``keep`` snapshots do not need. They may be deleted."""
-
-        def folders_by_location(snapshots: list[Snapshot]) -> dict[str, str]:
-            paths = (path for snapshot in snapshots for table in snapshot.folders.values() for path in table)
-            folders = (found[0] for path in paths if (found := re.match(_SNAPSHOT_FOLDER, path)))
-            return {files.without_scheme(folder): folder for folder in folders}
-
+        """List the folders of retired files that the last ``keep`` snapshots do not need. They may be deleted."""
         history = self.history()
-        needed = folders_by_location(history[-keep:] + [snapshot for snapshot in history if snapshot.job == "adopt"])
-        return [folder for location, folder in folders_by_location(history).items() if location not in needed]
+        moves = (move for snapshot in history[: max(len(history) - keep + 1, 0)] for move in snapshot.moves)
+        folders = {posixpath.dirname(target) for _, target in moves}
+        return sorted(folder for folder in folders if re.search(r"/_retired/\d+\Z", folder) and files.exists(folder))
 
     def adopt(self, parquet_path: str, schema: str, name: str = MAIN, **state: Any) -> "Store":
-        """Publish an existing Parquet table where it lies. It is neither copied nor ever changed."""
+        """Start from a Parquet table that must not be changed. The first job that alters it writes a copy."""
         with self.draft("adopt") as draft:
             draft.link(name, [files.existing(self.spark, parquet_path)], schema)
             draft.remember(**state)
@@ -101,25 +112,32 @@ class Store:
         """Replace a single table and read it back."""
         with self.draft(name) as draft:
             draft.replace(name, rows)
-        return draft.read(name)
+        return self.read(name)
 
     @contextmanager
     def draft(self, job: str) -> Iterator["Draft"]:
         """Collect the writes of a job, and publish them at once if the block ends without an error."""
         draft = Draft(self, job)
-        yield draft
         entry_path = self._entry_path(draft.snapshot.number)
-        if files.exists(entry_path):
-            raise RuntimeError(f"Another job published to {self.path} in the meantime; run this one again")
-        files.make_folder(f"{self.path}/_log")
-        files.write_file(entry_path, [json.dumps(asdict(draft.snapshot), indent=1, default=date.isoformat).encode()])
+        try:
+            yield draft
+            if files.exists(entry_path):
+                raise RuntimeError(f"Another job published to {self.path} in the meantime; run this one again")
+        except BaseException:
+            draft.remove_staging()
+            raise
+        entry = asdict(draft.snapshot) | {"moves": draft.moves()}
+        files.make_folder(posixpath.dirname(entry_path))
+        files.write_file(entry_path, [json.dumps(entry, indent=1, default=date.isoformat).encode()])
+        _complete(entry["moves"])
+        draft.remove_staging()
 
     def _numbers(self) -> list[int]:
-        entries = files.list_folder(f"{self.path}/_log")
+        entries = files.list_folder(f"{self.state_path}/_log")
         return [int(entry.base_name.removesuffix(".json")) for entry in entries if entry.extension == "json"]
 
     def _entry_path(self, number: int) -> str:
-        return f"{self.path}/_log/{number:08d}.json"
+        return f"{self.state_path}/_log/{number:08d}.json"
 
 
 class Draft:
@@ -128,81 +146,156 @@ class Draft:
     def __init__(self, store: Store, job: str):
         self.store = store
         base = store.latest()
-        self.snapshot = Snapshot(base.number + 1, job, dict(base.folders), dict(base.schemas), dict(base.state))
-        self._name = f"snapshot-{self.snapshot.number:06d}-{uuid.uuid4().hex[:12]}"
+        self.snapshot = Snapshot(base.number + 1, job, base.folders, base.homes, base.schemas, base.state)
+        self._staging: list[files.OwnFolder] = []
+        self._incoming: dict[str, str] = {}
+        self._retiring: set[str] = set()
 
     def has(self, name: str) -> bool:
         """Tell whether a table exists."""
         return name in self.snapshot.folders
 
+    def home(self, name: str) -> str:
+        """Give the folder in which a table is published."""
+        inside = f"{self.store.state_path}/_tables/{quote(name, safe='')}"
+        return self.store.path if name == MAIN else self.snapshot.homes.get(name, inside)
+
+    def parts(self, name: str) -> list[str]:
+        """List the files of a table as it stands in this draft."""
+        folders = _folders(self.snapshot, name, self.store)
+        kept = [path for folder in folders for path in table_parts(folder) if path not in self._retiring]
+        return kept + [staged for staged, target in self._incoming.items() if posixpath.dirname(target) in folders]
+
     def read(self, name: str = MAIN, schema: str | None = None) -> DataFrame:
-        """Read a table as it stands in this draft."""
-        return self.store.read(name, schema, self.snapshot)
+        """Read a table as it stands in this draft. The result is of no use once the draft is published."""
+        folders, parts = _folders(self.snapshot, name, self.store), self.parts(name)
+        is_unchanged = parts == [path for folder in folders for path in table_parts(folder)]
+        return read_parts(self.store.spark, folders if is_unchanged else parts, schema or self.snapshot.schemas.get(name))
 
-    def replace(self, name: str, rows: DataFrame, under: str | None = None) -> None:
-        """Write the new content of a table, inside the store or ``under`` a path of its own."""
-        parent = files.qualified(self.store.spark, under) if under else f"{self.store.path}/{name}"
-        folder = f"{parent}/{self._name}"
-        rows.write.parquet(folder)
-        self.link(name, [folder], _ddl(rows.schema))
+    def replace(self, name: str, rows: DataFrame, at: str | None = None) -> None:
+        """Write the new content of a table, in its :meth:`home` or from now on ``at`` another path."""
+        if at:
+            self.snapshot.homes[name] = files.qualified(self.store.spark, at)
+        self.exchange(name, self.write(name, rows), table_parts(self.home(name)), rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without rewriting those that it has."""
-        earlier = self.snapshot.folders.get(name, [])
-        self.replace(name, rows)
-        self.snapshot.folders[name] = earlier + self.snapshot.folders[name]
-
-    def revise(
-        self,
-        name: str,
-        schema: str,
-        affected: Callable[[DataFrame], DataFrame],
-        revised: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Rewrite only the files of a table that hold ``affected`` rows, as ``revised`` makes them of their rows.
-
-        ``affected`` filters the table and should need few of its columns. All other files carry over as they are.
-        """
-        table = self.read(name, schema)
-        hit = affected(table.withColumn("file", F.col("_metadata.file_path"))).select("file").distinct().toArrow()
-        stale = {files.without_scheme(uri) for uri in hit["file"].to_pylist()}
-        is_stale = {unquote(uri): files.without_scheme(uri) in stale for uri in table.inputFiles()}
-        stale_rows = self.store.spark.read.schema(schema).parquet(*(path for path in is_stale if is_stale[path]))
-        self.replace(name, revised(stale_rows))
-        self.snapshot.folders[name] += [path for path in is_stale if not is_stale[path]]
+        """Add rows to a table of the store's own, without rewriting those that it has."""
+        self.exchange(name, self.write(name, rows), [], rows.schema)
 
     def replace_several(self, names: Iterable[str], rows: DataFrame, name_of_row: Column) -> None:
-        """Replace several tables in one pass over their rows. Each is a Parquet folder, even an empty one."""
-        folder = f"{self.store.path}/{self._name}"
+        """Replace several tables in one pass over their rows."""
+        folder = self._new_staging(self.store.path)
         rows.withColumn("table", name_of_row).write.partitionBy("table").parquet(folder)
-        written = {unquote(entry.base_name): entry.base_name for entry in files.list_folder(folder)}
-        subfolders = {name: written.get(f"table={name}", "no-rows") for name in names}
-        if "no-rows" in subfolders.values():
-            rows.limit(0).write.parquet(f"{folder}/no-rows")
-        for name, subfolder in subfolders.items():
-            self.link(name, [f"{folder}/{subfolder}"], _ddl(rows.schema))
+        written = {unquote(entry.base_name): f"{folder}/{entry.base_name}" for entry in files.list_folder(folder)}
+        for name in names:
+            subfolder = written.get(f"table={name}")
+            parts = table_parts(subfolder) if subfolder else self.write(name, rows.limit(0))
+            self.exchange(name, parts, table_parts(self.home(name)), rows.schema)
 
     def replace_each(self, family: str, rows: DataFrame, column: str, values: Iterable[str | int]) -> None:
         """Replace table ``<family>-<value>`` for some ``values`` of a column. The name ``family`` reads them all."""
         prefix = f"{family}-"
         self.replace_several([f"{prefix}{value}" for value in values], rows, F.concat(F.lit(prefix), column))
         members = [folders[0] for name, folders in self.snapshot.folders.items() if name.startswith(prefix)]
-        self.link(family, members, _ddl(rows.schema))
+        self.link(family, members, ddl(rows.schema))
+
+    def clear(self, name: str) -> None:
+        """Empty a table if it exists."""
+        if self.has(name):
+            self.replace(name, self.read(name).limit(0))
+
+    def write(self, name: str, rows: DataFrame) -> dict[str, FileInfo]:
+        """Write files that are meant for a table, where its readers do not see them."""
+        if name != MAIN and self.home(name) == self.store.path:
+            raise ValueError(f"Table {name!r} needs another path than the main table")
+        folder = self._new_staging(self.home(name))
+        rows.write.parquet(folder)
+        return table_parts(folder)
 
-    def link(self, name: str, folders: list[str], schema: str) -> None:
-        """Make Parquet folders that are already written the content of a table."""
-        self.snapshot.folders[name] = folders
-        self.snapshot.schemas[name] = schema
+    def exchange(
+        self, name: str, new: Iterable[str], old: Iterable[str], schema: StructType, prefixes: Mapping[str, str] = {}
+    ) -> None:
+        """Put written files in the place of some files of a table. ``prefixes`` go before the names that have one."""
+        home = self.snapshot.homes[name] = self.home(name)
+        for path in new:
+            file_name = posixpath.basename(path)
+            self._incoming[path] = f"{home}/{prefixes.get(file_name, '')}{file_name}"
+        self._retiring.update(old)
+        self.snapshot.folders[name], self.snapshot.schemas[name] = [home], ddl(schema)
 
-    def leave_out(self, name: str) -> None:
-        """Leave a table out of this snapshot. Earlier snapshots keep it."""
-        self.snapshot.folders.pop(name, None)
-        self.snapshot.schemas.pop(name, None)
+    def link(self, name: str, folders: list[str], schema: str) -> None:
+        """Make Parquet folders that lie elsewhere the content of a table."""
+        if self.home(name) not in folders:
+            self._retiring.update(table_parts(self.home(name)))
+        self.snapshot.folders[name], self.snapshot.schemas[name] = folders, schema
 
     def remember(self, **state: Any) -> None:
         """Set run state, which takes effect together with the tables."""
         self.snapshot.state.update(state)
 
+    def moves(self) -> list[tuple[str, str]]:
+        """List the moves that publish this draft. New files come first, so that no row is ever missing."""
+        retired = f"_retired/{self.snapshot.number:08d}"
+        outgoing = ((path, f"/{retired}/".join(posixpath.split(path))) for path in sorted(self._retiring))
+        return [*self._incoming.items(), *outgoing]
+
+    def remove_staging(self) -> None:
+        """Remove the folders that this draft made to write in."""
+        for folder in self._staging:
+            folder.remove()
+
+    def _new_staging(self, parent: str) -> str:
+        self._staging.append(files.OwnFolder(parent, "_incoming"))
+        return f"{self._staging[-1].path}/rows"
+
+
+def table_parts(path: str) -> dict[str, FileInfo]:
+    """Give, by path, the Parquet files and partition folders of a table. Anything else in its folder is left alone."""
+    parts = {}
+    for entry in files.list_folder(path):
+        if entry.is_file and entry.path.endswith(files.without_scheme(path)):
+            return {path: entry}
+        if re.fullmatch(r"(?![_.])(part-.*|.*\.parquet)" if entry.is_file else r"(?![_.]).+=.*", entry.base_name):
+            parts[f"{path}/{entry.base_name}"] = entry
+    return parts
 
-def _ddl(schema: StructType) -> str:
+
+def read_parts(spark: SparkSession, paths: Iterable[str], schema: StructType | str | None) -> DataFrame:
+    """Read Parquet files or folders. Partition folders keep the columns that their names stand for."""
+    paths, reader = list(paths), spark.read.schema(schema) if schema else spark.read
+    if len({posixpath.dirname(path) for path in paths}) == 1 and all("=" in posixpath.basename(path) for path in paths):
+        reader = reader.option("basePath", posixpath.dirname(paths[0]))
+    return reader.parquet(*paths)
+
+
+def ddl(schema: StructType) -> str:
+    """Declare the names and types of some columns."""
     return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
+
+
+def _folders(snapshot: Snapshot, name: str, store: Store) -> list[str]:
+    if name not in snapshot.folders:
+        raise MissingTableError(f"{store.path} has no table {name!r}")
+    return snapshot.folders[name]
+
+
+def _complete(moves: Sequence[tuple[str, str]]) -> None:
+    """Make the moves that are still to be made. They happen in order, so the last tells whether any are."""
+    if moves and files.exists(moves[-1][0]) and not files.exists(moves[-1][1]):
+        for folder in {posixpath.dirname(target) for _, target in moves}:
+            files.make_folder(folder)
+        for source, target in moves:
+            with suppress(FileNotFoundError):
+                files.move(source, target)
+            if not files.exists(target):
+                raise FileNotFoundError(f"{source} was to be moved to {target}, but is gone")
+
+
+def _before_moves(folders: list[str], moves: list[tuple[str, str]]) -> list[str]:
+    """Find the files that some folders had before a series of moves, where they lie now."""
+    now_at = {path: path for folder in folders for path in table_parts(folder)}
+    for source, target in reversed(moves):
+        now_at.pop(target, None)
+        if posixpath.dirname(source) in folders:
+            now_at[source] = target
+    return list(now_at.values())

@@ -1,41 +1,56 @@
 """Building and updating the corpus from streams."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from litsieve.operators.batches import audit_pages, stage_citations
+from litsieve.operators.batches import stage_citations
 from litsieve.operators.classify import Classifier, select_relevant
-from litsieve.operators.merge import drop_outdated, newest_runs
-from litsieve.operators.scaling import lookup_side
+from litsieve.operators.merge import KeySet, drop_outdated, newest_runs
+from litsieve.operators.normalize import normalize
+from litsieve.operators.scaling import fan_out
 from litsieve.schema import CITATION_COLUMNS, CORPUS_SCHEMA, TRACED_CORPUS_SCHEMA
-from litsieve.sources import scratch
-from litsieve.sources.pages import stream_pages, zero_length_pages
+from litsieve.sources import files, scratch
+from litsieve.sources.keyed import KeyedTable
+from litsieve.sources.pages import overlooked_page_names, read_named_pages, stream_page_names
 from litsieve.sources.store import MAIN, QUARANTINE, Draft, Store
-from litsieve.streaming.sink import append_unseen, publish_batches
+from litsieve.streaming.sink import append_rows, publish_batches
 
 # The runs that delivered each pmid. It includes retracted ones, so that a late row cannot bring them back.
 DELIVERED_KEYS = "delivered_keys"
 
+# The pages that were read although the file stream passed them over.
+_OVERLOOKED = "overlooked_pages"
+
 
 def stream_build(
     store: Store, xml_folder: str, model: Classifier, *, files_per_batch: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Classify pages as they land in a folder, and append the relevant records, with their ``file_name``.
 
-    Bad pages go to the quarantine table. A page must appear whole and under a name not used before.
-    If pages are small and many, run the stream inside :func:`~litsieve.sources.pages.packed_by_size`.
+    Bad pages go to the quarantine table. A page must appear whole and under a name not used before. An empty page,
+    or one whose name begins with ``_`` or ``.``, starts no batch: it is taken at the next batch or the next start.
     """
+    xml_folder = files.existing(store.spark, xml_folder)
 
-    def apply_batch(draft: Draft, pages: DataFrame) -> None:
-        batch = stage_citations(pages)
-        draft.append(MAIN, select_relevant(batch.records(), model))
-        unread = audit_pages(zero_length_pages(store.spark, xml_folder)).select("file_name", "file_status")
-        append_unseen(draft, QUARANTINE, batch.bad_pages().unionByName(unread), ["file_name"])
+    def apply_batch(draft: Draft, names: DataFrame) -> None:
+        if overlooked := overlooked_page_names(store.spark, xml_folder):
+            unread = store.spark.createDataFrame(pa.table({"file_name": overlooked}))
+            if draft.has(_OVERLOOKED):
+                unread = scratch.stage(unread.subtract(draft.read(_OVERLOOKED)))
+            append_rows(draft, _OVERLOOKED, unread, "file_name")
+            names = names.union(unread)
+        batch = stage_citations(read_named_pages(fan_out(names, "file_name"), xml_folder))
+        append_rows(draft, MAIN, select_relevant(normalize(batch.records(), keep=["file_name"]), model), "pmid")
+        append_rows(draft, QUARANTINE, batch.bad_pages(), "file_name")
 
     if MAIN not in store.latest().folders:
         with store.draft("stream") as draft:
             draft.link(MAIN, [], f"file_name string, {CORPUS_SCHEMA}")
-    return publish_batches(stream_pages(store.spark, xml_folder, files_per_batch), store, apply_batch, every)
+    if overlooked_page_names(store.spark, xml_folder):
+        with scratch.scope(), store.draft("stream") as draft:
+            apply_batch(draft, store.spark.read.schema("file_name string").parquet())
+    return publish_batches(stream_page_names(store.spark, xml_folder, files_per_batch), store, apply_batch, every)
 
 
 def stream_update(
@@ -43,22 +58,17 @@ def stream_update(
 ) -> StreamingQuery:
     """Keep the main table at the relevant rows of each pmid's highest run, in whatever order rows arrive.
 
-    A batch reads the keys of the whole corpus, but rewrites only the files that hold one of its own.
+    A batch opens only the files whose range of pmids holds one of its own, and rewrites those that have one.
     """
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        corpus = draft.read(MAIN, TRACED_CORPUS_SCHEMA)
         delivered, key_count = scratch.stage_counted(newest_runs(batch))
-        draft.append(DELIVERED_KEYS, delivered)
-        known = draft.read(DELIVERED_KEYS).unionByName(corpus.select("pmid", "run_id"))
-        batch_keys = lookup_side(delivered, key_count)
-        newest = newest_runs(known.join(batch_keys, "pmid", "left_semi"))
+        corpus = KeyedTable(draft, MAIN, "pmid", draft.read(MAIN, TRACED_CORPUS_SCHEMA).schema)
+        history, keys = KeyedTable(draft, DELIVERED_KEYS, "pmid", delivered.schema), KeySet(delivered)
+        known = history.near(delivered).union(corpus.near(delivered).select("pmid", "run_id"))
+        newest = newest_runs(keys.members(known).union(delivered))
         added = select_relevant(drop_outdated(batch, newest, key_count), model)
-        draft.revise(
-            MAIN,
-            TRACED_CORPUS_SCHEMA,
-            affected=lambda rows: rows.join(batch_keys, "pmid", "left_semi"),
-            revised=lambda rows: drop_outdated(rows, newest, key_count).unionByName(added),
-        )
+        corpus.revise(keys, lambda rows: drop_outdated(rows, newest, key_count), added)
+        history.append(delivered)
 
     return publish_batches(deliveries.select(*CITATION_COLUMNS, "run_id"), store, apply_batch, every)

@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from litsieve.functions.text import fingerprint
 from litsieve.operators.classify import Classifier, classify, select_relevant
+from litsieve.operators.merge import KeySet
 from litsieve.operators.monitoring import hourly_counts
-from litsieve.operators.paging import complete_downloads, page_copies, with_reported_count
-from litsieve.operators.scaling import lookup_side
+from litsieve.operators.paging import complete_downloads, page_copies, page_pieces, with_reported_count
 from litsieve.operators.search import Searches
 from litsieve.operators.versions import distinct_versions
 from litsieve.schema import CITATION_COLUMNS, FEATURES
 from litsieve.sources import scratch
+from litsieve.sources.keyed import KeyedTable
+from litsieve.sources.pages import cut_cells
 from litsieve.sources.store import Draft, Store
 from litsieve.streaming.sink import append_unseen, publish_batches
 
@@ -33,7 +35,7 @@ def stream_alerts(
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         hits = searches.hit_rows(select_relevant(batch, model), "pmid", "record_id")
         alerts = hits.groupBy("search_name", "pmid").agg(F.min("record_id").alias("record_id"))
-        append_unseen(draft, ALERTS, alerts, ["search_name", "pmid"])
+        append_unseen(draft, ALERTS, alerts, ["pmid", "search_name"])
 
     keyed = deliveries.where("pmid IS NOT NULL").select("record_id", "pmid", *FEATURES)
     return publish_batches(keyed, store, apply_batch, every)
@@ -44,7 +46,7 @@ def stream_archive(store: Store, deliveries: DataFrame, *, every: str | None = N
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         versions = distinct_versions(batch).withColumn("digest", fingerprint(CITATION_COLUMNS))
-        append_unseen(draft, VERSIONS, versions, ["digest"])
+        append_unseen(draft, VERSIONS, versions, ["pmid", "digest"])
 
     return publish_batches(deliveries.select(*CITATION_COLUMNS, "record_id"), store, apply_batch, every)
 
@@ -72,19 +74,17 @@ def stream_completion(
     Each file is parsed once, and a batch looks again only at the downloads that it has news of.
     """
     requests = with_reported_count(downloads).where("pages IS NOT NULL")
-    copies = page_copies(files).where("found IS NOT NULL").select("download_id", "page", "found", "fetched_at")
+    pieces = page_pieces(cut_cells(files.select("download_id", "file_id", "file_name", "fetched_at", "file_text")))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        news, news_count = scratch.stage_counted(batch)
-        touched = lookup_side(news.select("download_id").distinct(), news_count)
-        draft.append(_ARRIVALS, news)
-        known = draft.read(_ARRIVALS).join(touched, "download_id", "left_semi")
+        news = scratch.stage(batch)
+        arrivals, touched = KeyedTable(draft, _ARRIVALS, "download_id", news.schema), KeySet(news, "download_id")
+        known = touched.members(arrivals.near(news)).union(news)
         complete = complete_downloads(
             known.where("page IS NULL").select(*requests.columns),
-            known.where("page IS NOT NULL").select(*copies.columns),
+            page_copies(known.where("page IS NOT NULL").select(*pieces.columns)),
         )
-        if draft.has(COMPLETE_DOWNLOADS):
-            complete = draft.read(COMPLETE_DOWNLOADS).join(touched, "download_id", "left_anti").unionByName(complete)
-        draft.replace(COMPLETE_DOWNLOADS, complete)
+        KeyedTable(draft, COMPLETE_DOWNLOADS, "download_id", complete.schema).revise(touched, touched.others, complete)
+        arrivals.append(news)
 
-    return publish_batches(requests.unionByName(copies, allowMissingColumns=True), store, apply_batch, every)
+    return publish_batches(requests.unionByName(pieces, allowMissingColumns=True), store, apply_batch, every)

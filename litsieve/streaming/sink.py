@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from litsieve.operators.scaling import lookup_side
+from litsieve.operators.merge import KeySet
 from litsieve.sources import scratch
+from litsieve.sources.keyed import KeyedTable
 from litsieve.sources.store import Draft, Store
 
 
@@ -32,13 +33,20 @@ def publish_batches(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def append_rows(draft: Draft, name: str, rows: DataFrame, key: str) -> None:
+    """Append rows to a table that is laid out by ``key``, merging its small files as it grows."""
+    KeyedTable(draft, name, key, rows.schema).append(rows)
+
+
 def append_unseen(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Append those of the rows, which have distinct keys, whose key the table does not hold yet.
 
-    Only the key columns of the table are read, and a small batch filters them without a shuffle.
+    The table is laid out by the first column of the key. Only the key columns of the files near the batch are
+    read, and only their rows that agree with the batch in that first column are shuffled.
     """
+    table = KeyedTable(draft, name, key[0], rows.schema)
     if draft.has(name):
-        rows, row_count = scratch.stage_counted(rows)
-        seen = draft.read(name).select(*key).join(lookup_side(rows.select(*key), row_count), list(key), "left_semi")
-        rows = rows.join(lookup_side(seen, row_count), list(key), "left_anti").select(*rows.columns)
-    draft.append(name, rows)
+        rows = scratch.stage(rows)
+        seen = KeySet(rows, key[0]).members(table.near(rows).select(*key))
+        rows = rows.join(seen, list(key), "left_anti")
+    table.append(rows)

@@ -52,3 +52,14 @@ def test_a_mistyped_model_name_cannot_empty_the_corpus(spark, odd_dir, tmp_path)
 def test_a_query_writes_its_result(spark, odd_dir, tmp_path):
     run("query", name="key_intersect", data=odd_dir, output=tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["pmid"]
+
+
+def test_download_build_and_refresh_share_a_run_date_and_a_label(spark, odd_dir, tmp_path, capsys):
+    shared = {"corpus": tmp_path / "corpus", "state": tmp_path / "state", "parallelism": 2}
+    search = {"term": "gene", "downloads": tmp_path / "downloads", "catalogue": f"{odd_dir}/source_catalogue.parquet"}
+    model = {"model": f"{odd_dir}/model_weights.parquet", "model_name": "current", "label": "Other"}
+    run("download", today="2024-05-01", **shared, **search)
+    run("build", xml=capsys.readouterr().out.strip(), **shared, **model)
+    run("refresh", today="2024-07-01", **shared, **search, **model)
+    assert "run date 2024-07-01" in capsys.readouterr().out
+    assert {row.prediction for row in spark.read.parquet(str(tmp_path / "corpus")).collect()} == {"Other"}

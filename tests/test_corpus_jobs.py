@@ -11,6 +11,7 @@ from litsieve.models.words import WordModels
 from litsieve.operators import merge
 from litsieve.operators.batches import BadPagesError
 from litsieve.operators.classify import select_relevant
+from litsieve.plans.recipe import RecipeError
 from litsieve.schema import CORPUS_COLUMNS, CORPUS_SCHEMA
 from litsieve.sources.store import CHANGES, MAIN, QUARANTINE, Draft, MissingTableError, Store
 from litsieve.sources.tables import SCHEMAS
@@ -71,7 +72,7 @@ def test_an_update_inserts_replaces_and_retracts(spark, tmp_path):
     plans.update_corpus(spark, xml_folder(tmp_path / "first", BATCH), title_model(), store.path, str(changes_path))
     assert titles(store.read()) == MERGED
     [changes_folder] = store.latest().folders[CHANGES]
-    assert Path(changes_folder).parent == changes_path
+    assert Path(changes_folder) == changes_path
     assert spark.read.parquet(changes_folder).columns == list(CORPUS_COLUMNS)
     assert titles(store.read(CHANGES)) == ADDED
 
@@ -82,17 +83,17 @@ def test_an_update_inserts_replaces_and_retracts(spark, tmp_path):
 
 def test_a_stopped_update_changes_nothing_and_its_restarts_apply_the_batch_once(spark, tmp_path, monkeypatch):
     store = corpus_store(spark, tmp_path / "corpus", STORED)
-    before, folder, replace = store.latest(), xml_folder(tmp_path / "xml", BATCH), Draft.replace
+    before, folder, exchange = store.latest(), xml_folder(tmp_path / "xml", BATCH), Draft.exchange
 
-    def stop_after_main(draft, name, rows, under=None):
-        replace(draft, name, rows, under)
+    def stop_after_main(draft, name, *files):
+        exchange(draft, name, *files)
         if name == MAIN:
             raise InterruptedError
 
     with pytest.raises(Exception, match="the model broke"):
         plans.update_corpus(spark, folder, title_model(fail_on="drop c"), store.path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Draft, "replace", stop_after_main)
+        patch.setattr(Draft, "exchange", stop_after_main)
         plans.update_corpus(spark, folder, title_model(), store.path)
     assert store.latest() == before
     assert store.read().count() == len(STORED)
@@ -109,6 +110,21 @@ def test_a_batch_applied_again_on_purpose_repeats_only_keyless_rows(spark, tmp_p
     assert titles(store.read()) == [MERGED[0], ADDED[0], *MERGED[1:]]
 
 
+@pytest.mark.parametrize("recipe", [plans.Recipe(key="paper"), plans.Recipe(features=["title", "paper"])])
+def test_a_recipe_without_its_key_or_a_feature_fails_before_anything_is_written(spark, tmp_path, recipe):
+    for job in (plans.build_corpus, plans.update_corpus):
+        with pytest.raises(RecipeError, match="lack paper"):
+            job(spark, xml_folder(tmp_path / "xml", BATCH), title_model(), str(tmp_path / "corpus"), recipe=recipe)
+    assert not (tmp_path / "corpus").exists()
+
+
+def test_a_model_that_answers_with_numbers_builds_a_corpus(spark, tmp_path):
+    model = type("Model", (), {"predict": staticmethod(lambda rows: (rows.sum(axis=1) == "keep c").astype(int))})()
+    folder, recipe = xml_folder(tmp_path / "xml", BATCH), plans.Recipe(features=["title"], label="1")
+    store = plans.build_corpus(spark, folder, model, str(tmp_path / "corpus"), recipe=recipe)
+    assert titles(store.read()) == [(7, "keep c")]
+
+
 def test_an_update_needs_a_corpus(spark, tmp_path):
     with pytest.raises(MissingTableError):
         plans.update_corpus(spark, xml_folder(tmp_path / "xml", BATCH), title_model(), str(tmp_path / "corpus"))

@@ -1,5 +1,6 @@
 """Downloads from a mirror and from a stand-in for the service, and the whole runs on top of them."""
 
+import re
 import time
 import uuid
 from collections import Counter
@@ -192,6 +193,46 @@ def test_the_service_is_fetched_in_parallel_within_its_rate_limit(spark, tmp_pat
     assert not any(API_KEY.encode() in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
 
 
+def limited_service(spark, entered: dict[int, str], session: str, down_from: int = 99, up_from: int = 0):
+    """Make a service that serves four records per search, and only in one session and between two offsets."""
+
+    def matches(term: str) -> list[int]:
+        first, last = (re.findall(r"([\d/]+):([\d/]+)\[edat]", term) or [("0", "9")])[0]
+        low, high = map(int, (re.findall(r"(\d+):(\d+)\[uid]", term) or [(0, 99)])[0])
+        return [pmid for pmid, day in entered.items() if first <= day <= last and low <= pmid <= high]
+
+    def transport(url, fields):
+        if "term" in fields:
+            found = matches(fields["term"])
+            ids = "".join(f"<Id>{pmid}</Id>" for pmid in found[:4])
+            handle = f"<QueryKey>{fields['term']}</QueryKey><WebEnv>{session}</WebEnv><IdList>{ids}</IdList>"
+            return f"<eSearchResult><Count>{len(found)}</Count>{handle}</eSearchResult>".encode()
+        start, end = int(fields["retstart"]), int(fields["retstart"]) + int(fields["retmax"])
+        if fields["WebEnv"] != session or end > 4 or not up_from <= start < down_from:
+            return b"<eFetchResult><ERROR>Unable to obtain query</ERROR></eFetchResult>"
+        return wrapper.format("".join(records[pmid] for pmid in matches(fields["query_key"])[start:end])).encode()
+
+    wrapper, records = page("{}"), {pmid: article(pmid) for pmid in entered}
+    limits = {"page_size": 3, "max_results": 4, "requests_per_second": 10_000, "retry_pause": 0}
+    return service.ServiceSource(spark, transport=transport, **limits)
+
+
+def test_a_search_beyond_the_limit_of_the_service_is_split_and_still_fills_its_pages(spark, tmp_path):
+    entered = {pmid: f"2020/01/{min(pmid, 8):02}" for pmid in range(1, 15)}
+    saved = saved_pages(plans.download_search(limited_service(spark, entered, "A"), ["gene"], str(tmp_path), DAY))
+    assert saved == {f"results{number}.xml": list(entered)[3 * number : 3 * number + 3] for number in range(5)}
+
+
+@pytest.mark.parametrize("later, up_from", [([1, 2, 3, 4], 3), ([5, 2, 3, 4], 0)], ids=["same result", "other result"])
+def test_a_download_survives_its_session_and_keeps_pages_only_of_the_same_result(spark, tmp_path, later, up_from):
+    broken = limited_service(spark, dict.fromkeys([1, 2, 3, 4], "2020"), "A", down_from=3)
+    with pytest.raises(IncompleteDownloadError):
+        plans.download_search(broken, ["gene"], str(tmp_path), DAY)
+    renewed = limited_service(spark, dict.fromkeys(later, "2020"), "B", up_from=up_from)
+    saved = saved_pages(plans.download_search(renewed, ["gene"], str(tmp_path), DAY))
+    assert saved == {"results0.xml": later[:3], "results1.xml": [4]}
+
+
 @pytest.mark.parametrize("answer", [None, f'{{"error": "{API_KEY}?"}}', "<eSearchResult><ERROR/></eSearchResult>"])
 def test_a_failing_search_is_tried_four_times_and_never_shows_the_key(spark, monkeypatch, caplog, answer):
     calls = []

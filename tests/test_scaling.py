@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from litsieve.operators import dates, merge, scaling, versions
+from litsieve.operators import batches, dates, merge, scaling, versions
 from litsieve.operators.classify import select_relevant
 from litsieve.queries import corpus, ingest, scoring, searches
 from litsieve.queries.inputs import Inputs
@@ -32,10 +32,14 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+def parsed_pages(spark, data_dir):
+    return batches.parse_pages(Inputs(spark, data_dir).pages()).where("file_status = 'good'")
+
+
 @pytest.mark.parametrize(
     "query, parses, python_steps",
     [
-        (ingest.citation_flatten, 1, 0),
+        (parsed_pages, 1, 0),
         (ingest.citation_authors, 1, 0),
         (ingest.citation_normalize, 0, 0),
         (searches.search_any, 1, 0),
@@ -43,9 +47,9 @@ def as_if_large(spark, monkeypatch):
     ],
 )
 def test_work_on_single_rows_runs_once_and_without_a_shuffle(
-    spark, odd_dir, as_if_large, plan_of, query, parses, python_steps
+    spark, data_dir, as_if_large, plan_of, query, parses, python_steps
 ):
-    plan = plan_of(query(spark, odd_dir))
+    plan = plan_of(query(spark, data_dir))
     assert (plan.count("from_xml("), plan.count("EvalPython"), plan.count("Exchange")) == (parses, python_steps, 0)
 
 
@@ -71,7 +75,7 @@ def test_batch_keys_are_broadcast_only_if_they_are_few_or_dense(
     spark, as_if_large, plan_of, monkeypatch, keys, stride, is_broadcast
 ):
     monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", 100)
-    batch = range(-keys // 2 * stride, keys // 2 * stride, stride)
+    batch = {*range(-keys // 2 * stride, keys // 2 * stride, stride), 2_000_000_000}
     stored = [None, *range(-4_000, 4_000), 10**6, 2**40]
     sides = (frame(spark, [{"pmid": key} for key in side], "pmid bigint") for side in (stored, batch))
     kept = merge.drop_superseded(*sides)

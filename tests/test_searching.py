@@ -13,10 +13,16 @@ from tests import brute_force as brute
 from tests.support import assert_same_rows, frame, table_rows, values, write_tables
 
 
-@pytest.fixture(params=["contains", "automaton", "join"])
+@pytest.fixture(params=[1_000, 5], ids=["one pass", "several passes"])
 def any_number_of_terms(request, monkeypatch):
-    monkeypatch.setattr(search, "MAX_INLINED_TERMS", 1_000 if request.param == "contains" else 0)
-    monkeypatch.setattr(search, "MAX_SHIPPED_TERMS", 0 if request.param == "join" else 1_000)
+    monkeypatch.setattr(search, "TERMS_PER_PASS", request.param)
+
+
+def test_a_search_can_be_a_table_of_very_many_terms_that_overlap(spark):
+    terms = spark.range(110_000).selectExpr("concat('g', id) AS term")
+    rows = frame(spark, [{"title": "G109999 g7"}], "title string, abstract string")
+    found = values(search.Searches.of(spark, {"many": terms}).hit_rows(rows), "terms")
+    assert found == [(["g1", "g10", "g109", "g1099", "g10999", "g109999", "g7"],)]
 
 
 def test_all_ways_of_matching_agree(spark, odd_dir, any_number_of_terms):

@@ -48,8 +48,10 @@ def test_unused_folders_are_neither_adopted_nor_carried_over(spark, tmp_path):
     adopted = folder_of(Store(spark, str(tmp_path / "other")).publish("numbers", spark.range(1)))
     store = Store(spark, str(tmp_path / "own")).adopt(str(adopted), "id bigint", "numbers")
     store.publish("carried", spark.range(1))
-    replaced, _ = (folder_of(store.publish("numbers", spark.range(1))) for _ in range(2))
-    assert store.unused_folders(keep=1) == [str(replaced)]
+    for size in (2, 3):
+        store.publish("numbers", spark.range(size))
+    [replaced] = store.unused_folders(keep=1)
+    assert spark.read.parquet(replaced).count() == 2
     assert store.unused_folders(keep=2) == []
 
 

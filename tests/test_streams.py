@@ -1,6 +1,8 @@
 """The streams give their batch results whatever the arrival order, the batch boundaries and the restarts."""
 
+import os
 import random
+import time
 from contextlib import contextmanager
 
 import pyarrow.parquet as pq
@@ -44,7 +46,10 @@ def feed(spark, tmp_path):
 
 @pytest.fixture
 def run_with_stops(odd_dir, tmp_path, monkeypatch):
-    """Deliver tables in three shuffled parts. The stream dies once before it publishes and once just after."""
+    """Deliver tables in three shuffled parts, each dated 45 days before the last.
+
+    The stream dies once before it publishes and once just after.
+    """
     real_draft = Store.draft
 
     @contextmanager
@@ -65,7 +70,9 @@ def run_with_stops(odd_dir, tmp_path, monkeypatch):
                 rows = table_rows(odd_dir, name)
                 random.Random(name).shuffle(rows)
                 (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
-                pq.write_table(arrow_table(rows[part::3], SCHEMAS[name]), tmp_path / f"{name}.parquet/{part}.parquet")
+                path = tmp_path / f"{name}.parquet/{part}.parquet"
+                pq.write_table(arrow_table(rows[part::3], SCHEMAS[name]), path)
+                os.utime(path, (time.time() - part * 45 * 86_400,) * 2)
             if dying_draft:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
                     patch.setattr(Store, "draft", dying_draft)
@@ -162,12 +169,13 @@ def test_each_landed_page_counts_once_and_bad_ones_are_quarantined(spark, tmp_pa
     landings = [
         {"a.xml": page(article(1, "keep"), *[article(2, "drop")] * 10_000), "nothing.xml": ""},
         {"again.xml": page(article(1, "keep")), "error.xml": "<ERROR/>", "notes.txt": page(article(3, "keep"))},
+        {"_late.xml": page(article(4, "keep")), ".late.xml": page(article(5, "keep"))},
         {},
     ]
     for landed in landings:
         folder = write_files(tmp_path / "xml", landed)
         streaming.stream_build(store, folder, title_model(), files_per_batch=1).awaitTermination()
-    assert titles(store.read()) == [(1, "keep"), (1, "keep")]
+    assert titles(store.read()) == [(1, "keep"), (1, "keep"), (4, "keep"), (5, "keep")]
     assert values(store.read(QUARANTINE), "*") == [("error.xml", "wrong_root"), ("nothing.xml", "empty")]
 
 

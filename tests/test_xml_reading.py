@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from litsieve.operators import batches, records
-from litsieve.sources.pages import read_pages, write_pages
+from litsieve.sources.pages import cut_cells, read_pages, write_pages
 from tests import brute_force as brute
 from tests.support import article, assert_same_rows, book, frame, page, rows_of, table_rows, values, write_files
 
@@ -51,7 +51,7 @@ FULL_RECORD = """
 
 def pages_of(spark, texts):
     files = ({"file_id": number, "file_name": "a.xml", "file_text": text} for number, text in enumerate(texts))
-    return frame(spark, files, FILE_SCHEMA)
+    return cut_cells(frame(spark, files, FILE_SCHEMA))
 
 
 def flat(pages):
@@ -95,6 +95,10 @@ def test_tags_are_dropped_but_text_that_looks_like_them_stays(spark):
         "a &lt;i&gt;b&lt;/i&gt; <i>c</i>": "a <i>b</i> c",
         "1 &#60; 2 &#x3c;b&#62; 0": "1 < 2 <b> 0",
         "&amp;lt;": "&lt;",
+        "x<a href='q\">z'>t</a>y = '>'": "xty = '>'",
+        "x<a href='q&quot;&#62;z'>t</a>y": "xty",
+        "\ufdd0 \ufdd0l \ufdd0e&lt; <![CDATA[\ufdd0g]]>": "\ufdd0 \ufdd0l \ufdd0e< \ufdd0g",
+        "&#xFDD0;l &#64976;g": "\ufdd0l \ufdd0g",
         "<![CDATA[<b>&lt;]]><b>x</b>&lt;u>": "<b>&lt;x<u>",
         '<m:math xmlns:m="urn:m"><m:mi alt="a&gt;b">x</m:mi></m:math> + 1': "x + 1",
         "<b alt='say \"hi'>x</b> and <b alt=\"it's\">y</b>": "x and y",
@@ -191,8 +195,7 @@ def test_files_of_no_bytes_or_broken_encoding_are_bad_pages(spark, tmp_path):
 
 
 def test_cutting_large_pages_changes_neither_their_records_nor_their_status(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("litsieve.sources.pages.MAX_UNCUT_BYTES", 0)
-    monkeypatch.setattr("litsieve.sources.pages._PIECE_BYTES", 1)
+    monkeypatch.setattr("litsieve.sources.cutting.PIECE_BYTES", 1)
     false_ends = ["<!-- </PubmedArticle> -->", article(1, "<![CDATA[</PubmedArticle>]]>"), f"<Old>{article(2)}</Old>"]
     texts = [file["file_text"] or "" for file in table_rows(odd_dir, "xml_files")]
     texts += [page(article(3), *false_ends, *map(article, range(20))), f"<Other>{article(4)}{article(5)}</Other>"]
@@ -206,6 +209,43 @@ def test_cutting_large_pages_changes_neither_their_records_nor_their_status(spar
     bad = [(file["file_name"], status) for file in files if (status := brute.file_status(file)) != "good"]
     assert values(batch.bad_pages(), "*") == sorted(bad)
 
+    assert statuses(spark, texts) == [brute.file_status(file) for file in files]
+    assert_same_rows(batches.stage_citations(pages_of(spark, texts)).citations(), map(brute.citation, found))
+
+
+@pytest.mark.parametrize("copies", [1, 700])
+def test_a_page_has_the_same_verdict_at_every_size(spark, tmp_path, copies):
+    def declaring(entities, title):
+        return page(*[FULL_RECORD] * copies, article(1, title)).replace("?>", f"?><!DOCTYPE PubmedArticleSet [{entities}]>")
+
+    secret = write_files(tmp_path, {"secret.txt": "made up"}) + "/secret.txt"
+    bomb = '<!ENTITY e0 "ha">' + "".join(f'<!ENTITY e{n + 1} "{"&e%d;" % n * 10}">' for n in range(10))
+    texts = [
+        declaring('<!ENTITY unused "x">', "plain"),
+        declaring('<!ENTITY a "&#946;"><!ENTITY b "<i>&a;</i>-cell">', "&b; &lt; 1"),
+        declaring(f'<!ENTITY outside SYSTEM "file://{secret}">', "&outside;"),
+        declaring(bomb, "&e10;"),
+        declaring("", "<i>broken"),
+    ]
+    assert statuses(spark, texts) == ["good", "good", "malformed", "malformed", "malformed"]
+    found = flat(pages_of(spark, texts))
+    assert found.count() == 2 * (copies + 1)
+    assert values(found.where("pmid = '1'"), "title") == [("plain",), ("β-cell < 1",)]
+
+
+def test_names_in_another_case_are_other_elements(spark):
+    texts = [page(article(1).replace("PubmedArticle", "pubmedarticle"), article(2, "a").replace("eTitle", "etitle"))]
+    assert values(flat(pages_of(spark, texts)), "pmid", "title") == [("2", "")]
+    assert values(batches.audit_pages(pages_of(spark, texts)), "records") == [(1,)]
+
+
+def test_pages_with_hidden_names_are_read_and_a_listed_page_cannot_go_missing(spark, tmp_path):
+    pages = read_pages(spark, write_files(tmp_path, {"_a.xml": page(article(1)), ".b.xml": page(article(2))}))
+    assert values(flat(pages), "pmid", "file_name") == [("1", "_a.xml"), ("2", ".b.xml")]
+    (tmp_path / "_a.xml").unlink()
+    with pytest.raises(Exception, match="_a.xml"):
+        batches.stage_citations(pages)
+
 
 def test_a_full_page_is_shared_by_all_tasks(spark, tmp_path):
     folder = write_files(tmp_path, {"results0.xml": page(*[FULL_RECORD] * 10_000)})
