@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litsieve.functions.text import citation_key, is_blank, or_empty
@@ -149,10 +149,10 @@ def _with_page_key(pages: DataFrame) -> DataFrame:
 
 
 def _stage_pieces(parsed: DataFrame) -> tuple[DataFrame, int]:
-    """Stage parsed rows, and count the bad pieces on the way."""
-    seen = Observation()
-    staged = scratch.stage(parsed.observe(seen, F.count_if(F.col("file_status").isin(*BAD_STATUSES)).alias("bad")))
-    return staged, seen.get["bad"]
+    """Stage parsed rows and count the bad pieces."""
+    # An Observation would save the second job, but then Spark 4.1 cannot serialize the session's MLlib models.
+    staged = scratch.stage(parsed)
+    return staged, bad_pages(staged).count()
 
 
 def _without_bad_pages(rows: DataFrame, bad_pieces: int) -> DataFrame:
