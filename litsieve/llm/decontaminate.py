@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, even after some edits.
 
-An item that may have ``k`` errors is cut into ``k + 1`` pieces, so any occurrence holds one piece exactly. One scan of a
-text finds all pieces of all items, and Myers' bit-parallel edit distance (1999) verifies the text around each hit.
+An item that may have ``k`` errors is cut into ``k + 1`` pieces, so any occurrence holds one piece exactly. One scan of
+a text finds all pieces of all items, and Myers' bit-parallel edit distance (1999) verifies the text around each hit.
 Verification starts with two pieces and doubles, so that chance hits cost little (Navarro and Baeza-Yates, 1999).
 """
 

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litsieve.llm import bpe, decontaminate, forest, language_model, minhash, quality, sharding, toxicity, url_filter, warc
+from litsieve.llm import (
+    bpe,
+    decontaminate,
+    forest,
+    language_model,
+    minhash,
+    quality,
+    sharding,
+    toxicity,
+    url_filter,
+    warc,
+)
 from litsieve.llm.tables import read_table
 from litsieve.llm.url_filter import ALLOW, BLOCK, ListRule
 from litsieve.sources import scratch
@@ -102,7 +113,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     To mine these, a URL is labelled by the rule that fits it, or else by the verdicts that carry the page's id.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    verdicts = read_table(spark, data_dir, "labels").selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS is_bad")
+    labels = read_table(spark, data_dir, "labels")
+    verdicts = labels.selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS is_bad")
     listed = url_filter.apply_list(pages, URL_RULES).join(verdicts, "page_id", "left")
     labelled = listed.select("url", F.coalesce(F.col("verdict") == BLOCK, "is_bad").alias("blocked"))
     judged = url_filter.judge(pages, URL_RULES, url_filter.mine_rules(labelled))

@@ -34,6 +34,7 @@ MAX_READ_BYTES = 4 * 1024 * 1024
 # One task reads the wanted records in a stretch of an archive of this size.
 _STRETCH_BYTES = 4 * 1024 * 1024
 
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = (
     "page_id bigint, url string, payload_digest string, refers_to bigint, "
@@ -151,8 +152,7 @@ def _write_archive(batch: pa.RecordBatch, folder: str, serial: str, date: str) -
 def _record(page: dict, date: str, place: str) -> tuple[dict, bytes]:
     """Give the named fields and the block of a page's record."""
     is_revisit = page["refers_to"] is not None
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
-    block = http.encode() + (b"" if is_revisit else page["payload"])
+    block = _HTTP_HEADER % len(page["payload"]) + (b"" if is_revisit else page["payload"])
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(place if page["page_id"] is None else page["page_id"], page["payload_digest"]),
