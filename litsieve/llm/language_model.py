@@ -37,10 +37,14 @@ SHARD_TOKENS = 500_000
 # Parquet buffers many rows at once, however large they are.
 _BLOCKS_PER_FILE = 8
 
+# Nearly all totals fit into a byte. This one stands for a total that follows in full.
+_LARGE = 255
+
 # Held-out tokens are counted by the logarithm of their likelihood ratio, in steps of this fraction of a bit.
 _STEPS_PER_BIT = 64
 
 _TEXTS = "doc_ids array<bigint>, is_training array<boolean>, lengths array<bigint>"
+_ANSWERS = "shard bigint, block bigint, small binary, large binary, n_seen bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double, deleted_score double"
@@ -96,12 +100,10 @@ def _count(texts: DataFrame, order: int) -> tuple[DataFrame, Totals]:
     blocks = texts.mapInArrow(_make_blocks, f"{_TEXTS}, vocabulary binary, numbers binary")
     blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()), maxRecordsPerFile=_BLOCKS_PER_FILE)
     sizes = blocks.select(F.inline(F.arrays_zip("is_training", "lengths")))
-    all_tokens, train_texts, train_tokens = (
-        total or 0
-        for total in sizes.selectExpr("sum(lengths)", "count_if(is_training)", "sum(lengths * int(is_training))").first()
-    )
+    sums = sizes.selectExpr("sum(lengths)", "count_if(is_training)", "sum(lengths * int(is_training))").first()
+    all_tokens, train_texts, train_tokens = (total or 0 for total in sums)
     shards = max(1, math.ceil(all_tokens / SHARD_TOKENS))
-    answers = [stage(_total_counts(blocks, n, shards)) for n in range(1, order + 1)]
+    answers = [stage(_total_counts(blocks, n, shards), compression="zstd") for n in range(1, order + 1)]
     vocabulary = answers[0].agg(F.sum("n_seen")).first()[0] or 0
 
     by_block = [fan_out(rows, "block").groupBy("block") for rows in (blocks, reduce(DataFrame.union, answers))]
@@ -145,11 +147,13 @@ def _total_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
         totals = np.bincount(places, from_binaries(shard["counts"], np.uint32)[0]).astype(np.int64)
         n_seen = np.zeros(len(shard), np.int64)
         n_seen[0] = np.count_nonzero(totals)
-        columns = [shard["shard"], shard["block"], to_binaries(totals[places], sizes), n_seen]
-        return pa.table(columns, names=["shard", "block", "totals", "n_seen"])
+        totals = totals[places]
+        small = to_binaries(np.minimum(totals, _LARGE).astype(np.uint8), sizes)
+        large = to_binaries(totals[totals >= _LARGE], np.add.reduceat(totals >= _LARGE, offsets_of(sizes)[:-1]))
+        return pa.table(dict(shard=shard["shard"], block=shard["block"], small=small, large=large, n_seen=n_seen))
 
     asked = _map_blocks(blocks, ask, "shard bigint, block bigint, hashes binary, counts binary")
-    answers = asked.groupBy("shard").applyInArrow(answer, "shard bigint, block bigint, totals binary, n_seen bigint")
+    answers = asked.groupBy("shard").applyInArrow(answer, _ANSWERS)
     return answers.withColumn("order", F.lit(order))
 
 
@@ -160,7 +164,9 @@ def _place_counts(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     is_training = np.repeat(block["is_training"], block["lengths"])
     counts, own = np.zeros((2, pc.max(answers["order"]).as_py(), len(owners)), np.int64)
     for n in range(len(counts)):
-        totals = from_binaries(answers.filter(pc.field("order") == n + 1).sort_by("shard")["totals"], np.int64)[0]
+        of_order = answers.filter(pc.field("order") == n + 1).sort_by("shard")
+        totals = from_binaries(of_order["small"])[0].astype(np.int64)
+        totals[totals == _LARGE] = from_binaries(of_order["large"], np.int64)[0]
         places = np.unique(_ngrams(block, n + 1), return_inverse=True)[1]
         _, in_text, repeats = np.unique(owners << 32 | places, return_inverse=True, return_counts=True)
         counts[n], own[n] = totals[places], repeats[in_text] * is_training
