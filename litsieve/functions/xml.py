@@ -119,7 +119,8 @@ def _shield_signs(xml: Column) -> Column:
         return F.when(stretch.startswith("<![CDATA["), in_section).otherwise(outside_sections)
 
     stretches = F.regexp_extract_all(F.replace(xml, F.lit(_ESCAPE), F.lit(_SHIELDED[_ESCAPE][0])), F.lit(_STRETCH), 0)
-    by_name = F.replace(F.replace(xml, F.lit("&lt;"), F.lit(_SHIELDED["<"][0])), F.lit("&gt;"), F.lit(_SHIELDED[">"][0]))
+    by_name = F.replace(xml, F.lit("&lt;"), F.lit(_SHIELDED["<"][0]))
+    by_name = F.replace(by_name, F.lit("&gt;"), F.lit(_SHIELDED[">"][0]))
     return (
         F.when(is_unusual, F.array_join(F.transform(stretches, shield_stretch), ""))
         .when(xml.contains("&#"), shield_references(xml))

@@ -1,6 +1,6 @@
 """Boosted trees over TF-IDF weights, from a JSON file that was made elsewhere and brings its own text processing.
 
-The file has ``positive_label``, ``negative_label``, ``cutoff``, ``intercept``, ``stop_words``, ``blocks`` and ``trees``.
+It has ``positive_label``, ``negative_label``, ``cutoff``, ``intercept``, ``stop_words``, ``blocks`` and ``trees``.
 
 - A block reads its ``fields``, joined by spaces, as lower-cased runs of ASCII letters and digits without the stop
   words. Its terms are the sequences of up to ``max_ngram`` words that its ``idf`` lists. A term weighs its count
@@ -35,17 +35,17 @@ class TreeModel(Transformer):
         self.spec = json.loads(file_text)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        spec = self.spec
+        spec, blocks = self.spec, self.spec["blocks"]
 
         @F.arrow_udf("double")
         def margin(texts: pa.Array) -> pa.Array:
-            weights = {name: _weigh(texts.field(name), block, spec["stop_words"]) for name, block in spec["blocks"].items()}
+            weights = {name: _weigh(texts.field(name), block, spec["stop_words"]) for name, block in blocks.items()}
             margins = np.full(len(texts), float(spec["intercept"]))
             for tree in spec["trees"]:
                 _add_leaves(tree, np.ones(len(texts), bool), weights, margins)
             return pa.array(margins)
 
-        texts = F.struct(*(F.concat_ws(" ", *block["fields"]).alias(name) for name, block in spec["blocks"].items()))
+        texts = F.struct(*(F.concat_ws(" ", *block["fields"]).alias(name) for name, block in blocks.items()))
         # Spark would evaluate a deterministic function again for each filter on its result.
         scored = dataset.withColumn("probability", 1 / (1 + F.exp(-margin.asNondeterministic()(texts))))
         label = F.when(F.col("probability") >= spec["cutoff"], spec["positive_label"]).otherwise(spec["negative_label"])

@@ -69,9 +69,8 @@ def _run_sessions(service: Service, searches: DataFrame, output_folder: str) ->
     requests = searches.selectExpr("*", "'search' AS request_kind", "string(NULL) AS web_env", "int(NULL) AS retstart")
     sessions = _send_until_settled(service, requests, _read_sessions)
     opened = sessions.where("verdict = 'good'").withColumns({"web_env": F.col("session"), "attempt": F.lit(0)})
-    pages = paging.needed_pages(opened.drop("expression", "verdict")).withColumns(
-        {"request_kind": F.lit("fetch"), "retstart": F.expr("page * page_size"), "file_name": paging.page_file_name("page")}
-    )
+    pages = paging.needed_pages(opened.drop("expression", "verdict").withColumn("request_kind", F.lit("fetch")))
+    pages = pages.withColumns({"retstart": F.expr("page * page_size"), "file_name": paging.page_file_name("page")})
     fetched = _send_until_settled(service, pages, partial(_store_pages, output_folder=output_folder))
     worst = fetched.groupBy("search_id").agg(F.collect_set("verdict").alias("verdicts"))
     outcome = """CASE
@@ -87,7 +86,8 @@ def _send_until_settled(service: Service, requests: DataFrame, judge: Callable[[
     settled = []
     for attempt in range(TRIES):
         time.sleep(service.retry_pause * (2**attempt // 2))
-        judged = scratch.stage(judge(scratch.stage(service.send(requests))).withColumn("attempt", F.expr("attempt + 1")))
+        answers = scratch.stage(service.send(requests))
+        judged = scratch.stage(judge(answers).withColumn("attempt", F.expr("attempt + 1")))
         failed = judged.where("verdict = 'failed'")
         settled.append(judged.where("verdict != 'failed'"))
         requests = failed.select(requests.columns)
@@ -102,10 +102,9 @@ def _read_sessions(answers: DataFrame) -> DataFrame:
     named = parsed.withColumns({"query_key": query_key, "session": session}).drop("root", "body")
     counted = paging.with_reported_count(named.withColumnRenamed("file_text", "response_xml"))
     is_good = F.expr("http_status = 200 AND pages IS NOT NULL AND session != ''")
-    folder = F.format_string("search-%d-%016x", "search_id", F.xxhash64("session"))
-    return counted.withColumns(
-        {"verdict": F.when(is_good, "good").otherwise("failed"), "folder": F.when(is_good & (F.col("pages") > 0), folder)}
-    ).drop("http_status")
+    name = F.format_string("search-%d-%016x", "search_id", F.xxhash64("session"))
+    verdict, folder = F.when(is_good, "good").otherwise("failed"), F.when(is_good & (F.col("pages") > 0), name)
+    return counted.withColumns({"verdict": verdict, "folder": folder}).drop("http_status")
 
 
 def _store_pages(answers: DataFrame, output_folder: str) -> DataFrame:

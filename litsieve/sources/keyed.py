@@ -75,7 +75,8 @@ class KeyedTable:
             with temporary_settings(self._spark, one_each):
                 self._exchange(self.draft.write(self.name, survivors(self._read(stale))), stale)
         if merged:
-            added = survivors(self._read(merged)).coalesce(math.ceil(self._bytes(merged) / FILE_BYTES)).unionByName(added)
+            packed = survivors(self._read(merged)).coalesce(math.ceil(self._bytes(merged) / FILE_BYTES))
+            added = packed.unionByName(added)
         self._exchange(self._write_in_ranges(added), merged)
 
     def _is_in_place(self) -> bool:
@@ -136,7 +137,7 @@ class KeyedTable:
         return sum(self._files[path].size for path in paths)
 
     def _write_in_ranges(self, rows: DataFrame) -> dict[str, FileInfo]:
-        """Write rows once as they come, which runs a model once and tells their size, and sort them if they are many."""
+        """Write rows as they come, which runs a model once and tells their size, and sort them if they are many."""
         written = self.draft.write(self.name, rows.select(*self.schema.names))
         size = sum(entry.size for entry in written.values())
         if size <= FILE_BYTES:
@@ -150,6 +151,7 @@ class KeyedTable:
         prefixes = {}
         # Finding the ranges of a small write would cost more than it can save.
         if sum(entry.size for entry in written.values()) > FILE_BYTES // 16:
-            ranges = self._read(written).groupBy("_metadata.file_name").agg(F.min(self._position), F.max(self._position))
+            by_file = self._read(written).groupBy("_metadata.file_name")
+            ranges = by_file.agg(F.min(self._position), F.max(self._position))
             prefixes = {name: f"{self._label}_{first or 0}_{last or 0}_" for name, first, last in ranges.collect()}
         self.draft.exchange(self.name, written, old, self.schema, prefixes)

@@ -31,7 +31,8 @@ class SearchRequest:
                 return terms.agg(F.sum(F.xxhash64("term").cast("decimal(20)"))).first()[0]
             return sorted(terms)
 
-        return hashlib.sha256(repr((summary(self.terms), self.window, summary(self.excluding))).encode()).hexdigest()[:16]
+        described = repr((summary(self.terms), self.window, summary(self.excluding)))
+        return hashlib.sha256(described.encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,8 @@ class RecordedService:
 
     def send(self, requests: DataFrame) -> DataFrame:
         """Add the answers, as :class:`~litsieve.plans.harvest.Service` describes."""
-        return requests.select("*", _request_key(F.col("attempt"))).join(self._answers, "request", "left").drop("request")
+        keyed = requests.select("*", _request_key(F.col("attempt")))
+        return keyed.join(self._answers, "request", "left").drop("request")
 
 
 def _request_key(attempt: Column) -> Column:

@@ -170,7 +170,8 @@ class Draft:
         """Read a table as it stands in this draft. The result is of no use once the draft is published."""
         folders, parts = _folders(self.snapshot, name, self.store), self.parts(name)
         is_unchanged = parts == [path for folder in folders for path in table_parts(folder)]
-        return read_parts(self.store.spark, folders if is_unchanged else parts, schema or self.snapshot.schemas.get(name))
+        schema = schema or self.snapshot.schemas.get(name)
+        return read_parts(self.store.spark, folders if is_unchanged else parts, schema)
 
     def replace(self, name: str, rows: DataFrame, at: str | None = None) -> None:
         """Write the new content of a table, in its :meth:`home` or from now on ``at`` another path."""

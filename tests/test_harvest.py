@@ -22,7 +22,8 @@ def replay(search: dict, answers: dict) -> tuple[str, int, dict]:
 
     for session in range(1, SESSIONS + 1):
         roots = (root for status, root, _ in tries(None, None) if status == 200 and root is not None)
-        opened = next((root for root in roots if root.findtext("Count", "").isdigit() and root.findtext("WebEnv")), None)
+        usable = (root for root in roots if root.findtext("Count", "").isdigit() and root.findtext("WebEnv"))
+        opened = next(usable, None)
         if opened is None:
             return "no_session", session, {}
         count, size, pages, has_expired = int(opened.findtext("Count")), search["page_size"], {}, False
@@ -48,10 +49,10 @@ def test_recorded_searches_end_as_they_do_request_by_request(spark, test_data, t
     expected = {search["search_id"]: replay(search, answers) for search in table_rows(data_dir, "service_searches")}
 
     found = rows_of(downloads.live_service_download(spark, data_dir, output=str(tmp_path)))
-    assert {row["search_id"]: (row["outcome"], row["sessions"]) for row in found} == {n: expected[n][:2] for n in expected}
+    assert sorted(row["search_id"] for row in found) == sorted(expected)
     for row in found:
         saved = {path.name: path.read_bytes().decode() for path in tmp_path.glob(f"downloads/{row['folder']}/*")}
-        assert saved == expected[row["search_id"]][2]
+        assert (row["outcome"], row["sessions"], saved) == expected[row["search_id"]]
 
 
 def test_a_second_call_sends_requests_only_for_the_unfinished_searches(spark, tmp_path):

@@ -55,7 +55,7 @@ def test_a_classifier_file_scores_as_its_trees_do_row_by_row(spark, data_dir):
     for row in select(data_dir, "FROM deliveries"):
         chance = probability(row, model)
         label = "Relevant" if chance >= model["cutoff"] else "Other"
-        expected.append({"record_id": row["record_id"], "pmid": row["pmid"], "probability": chance, "prediction": label})
+        expected.append(dict(record_id=row["record_id"], pmid=row["pmid"], probability=chance, prediction=label))
     assert {row["prediction"] for row in expected} == {"Relevant", "Other"}
     assert_same_rows(scoring.pretrained_model_score(spark, data_dir), expected)
 
@@ -108,8 +108,8 @@ def test_an_extract_goes_on_from_the_date_that_the_last_one_saved(spark, odd_dir
 
 
 def test_the_paged_source_fetches_a_lost_page_again(spark, odd_dir, monkeypatch):
-    fetch, losses = CatalogueSource.fetch, ["false"]
-    monkeypatch.setattr(CatalogueSource, "fetch", lambda *given: fetch(*given).where(losses.pop() if losses else "true"))
+    fetch, arrives = CatalogueSource.fetch, iter(["false"])
+    monkeypatch.setattr(CatalogueSource, "fetch", lambda *given: fetch(*given).where(next(arrives, "true")))
     assert downloads.paged_source(spark, odd_dir).count() == len(brute.matches(odd_dir))
 
 

@@ -216,7 +216,8 @@ def test_cutting_large_pages_changes_neither_their_records_nor_their_status(spar
 @pytest.mark.parametrize("copies", [1, 700])
 def test_a_page_has_the_same_verdict_at_every_size(spark, tmp_path, copies):
     def declaring(entities, title):
-        return page(*[FULL_RECORD] * copies, article(1, title)).replace("?>", f"?><!DOCTYPE PubmedArticleSet [{entities}]>")
+        doctype = f"<!DOCTYPE PubmedArticleSet [{entities}]>"
+        return page(*[FULL_RECORD] * copies, article(1, title)).replace("?>", f"?>{doctype}")
 
     secret = write_files(tmp_path, {"secret.txt": "made up"}) + "/secret.txt"
     bomb = '<!ENTITY e0 "ha">' + "".join(f'<!ENTITY e{n + 1} "{"&e%d;" % n * 10}">' for n in range(10))
