@@ -31,6 +31,7 @@ _EXPECTED = (
     FileNotFoundError,
     IncompleteDownloadError,
     MissingTableError,
+    NotADirectoryError,
     RecipeError,
     RunRefusedError,
     ServiceError,

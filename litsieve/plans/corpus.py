@@ -7,7 +7,7 @@ from litsieve.models.words import WordModels, label
 from litsieve.operators.batches import Batch, stage_citations, stage_folder
 from litsieve.operators.classify import Classifier, keep_relevant
 from litsieve.operators.merge import KeySet
-from litsieve.plans.recipe import Recipe
+from litsieve.plans.recipe import Recipe, RecipeError
 from litsieve.schema import CORPUS_COLUMNS
 from litsieve.sources import scratch
 from litsieve.sources.keyed import KeyedTable
@@ -97,14 +97,17 @@ def write_corpus(draft: Draft, batch: Batch, model: Classifier | str, recipe: Re
 def merge_into_corpus(
     draft: Draft, batch: Batch, batch_id: str, model: Classifier | str, recipe: Recipe, changes_path: str | None
 ) -> None:
-    """Merge a batch into a corpus. The main table reads the written changes, so the model runs once."""
-    stored, rows = draft.read(MAIN).columns, recipe.rows(batch)
-    if recipe.key not in stored:
-        raise ValueError(f"The table at {draft.store.path} has no key column {recipe.key!r}")
+    """Merge a batch into a corpus. The main table reads the written changes, so the model runs once.
+
+    Further columns of the main table, such as ``run_id``, stay and are null in the new rows.
+    """
+    stored, rows = draft.read(MAIN), recipe.rows(batch)
+    if recipe.key not in stored.columns:
+        raise RecipeError(f"The table at {draft.store.path} has no key column {recipe.key!r}")
     draft.replace(CHANGES, recipe.select(rows, model), at=changes_path)
     added, keys = draft.read(CHANGES), KeySet(rows, recipe.key)
-    if "run_id" in stored and "run_id" not in added.columns:
-        added = added.withColumn("run_id", F.lit(None).cast("bigint"))
+    for column in stored.drop(*added.columns).schema:
+        added = added.withColumn(column.name, F.lit(None).cast(column.dataType))
     KeyedTable(draft, MAIN, recipe.key, added.schema).revise(keys, keys.others, added)
     draft.replace(QUARANTINE, batch.bad_pages())
     draft.remember(merged_batch=batch_id, has_merged_pages=True)

@@ -13,7 +13,7 @@ from litsieve.schema import FEATURES, PARSER_COLUMNS, RELEVANT, strings
 
 
 class RecipeError(ValueError):
-    """The preprocessed rows lack a column that the jobs need."""
+    """The preprocessed rows, or the stored ones, lack a column that the jobs need."""
 
 
 @dataclass(frozen=True)

@@ -117,6 +117,8 @@ class Store:
     @contextmanager
     def draft(self, job: str) -> Iterator["Draft"]:
         """Collect the writes of a job, and publish them at once if the block ends without an error."""
+        if self.path in table_parts(self.path):
+            raise NotADirectoryError(f"{self.path} is a single file; adopt it into a folder to change it")
         draft = Draft(self, job)
         entry_path = self._entry_path(draft.snapshot.number)
         try:
@@ -214,13 +216,13 @@ class Draft:
         return table_parts(folder)
 
     def exchange(
-        self, name: str, new: Iterable[str], old: Iterable[str], schema: StructType, prefixes: Mapping[str, str] = {}
+        self, name: str, new: Iterable[str], old: Iterable[str], schema: StructType, prefixes: Mapping | None = None
     ) -> None:
         """Put written files in the place of some files of a table. ``prefixes`` go before the names that have one."""
         home = self.snapshot.homes[name] = self.home(name)
         for path in new:
             file_name = posixpath.basename(path)
-            self._incoming[path] = f"{home}/{prefixes.get(file_name, '')}{file_name}"
+            self._incoming[path] = f"{home}/{(prefixes or {}).get(file_name, '')}{file_name}"
         self._retiring.update(old)
         self.snapshot.folders[name], self.snapshot.schemas[name] = [home], ddl(schema)
 
