@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from litsieve.sources import scratch
+
 _REQUEST = ("search_id", "request_kind", "web_env", "retstart")
 
 
@@ -13,12 +15,14 @@ class RecordedService:
 
     def __init__(self, answers: DataFrame):
         attempt = F.row_number().over(Window.partitionBy(*_REQUEST).orderBy("answer_id")) - 1
-        self._answers = answers.select(_request_key(attempt), "http_status", F.col("body").alias("file_text"))
+        numbered = answers.select(_request_key(attempt), "http_status", F.col("body").alias("file_text"))
+        self._answers = scratch.stage(numbered)
 
     def send(self, requests: DataFrame) -> DataFrame:
         """Add the answers, as :class:`~litsieve.plans.harvest.Service` describes."""
         keyed = requests.select("*", _request_key(F.col("attempt")))
-        return keyed.join(self._answers, "request", "left").drop("request")
+        wanted = self._answers.join(keyed.select("request"), "request", "left_semi")
+        return keyed.join(wanted, "request", "left").drop("request")
 
 
 def _request_key(attempt: Column) -> Column:
