@@ -11,8 +11,9 @@ from litsieve.models.saved import load_classifier
 from litsieve.operators.classify import classify, keep_relevant, select_relevant
 from litsieve.operators.normalize import cast_key
 from litsieve.queries.inputs import Inputs
+from litsieve.sources.tables import SCHEMAS
 from tests import brute_force as brute
-from tests.support import deliveries, frame, rows_of, title_model, titles, values
+from tests.support import arrow_table, deliveries, frame, rows_of, title_model, titles, values
 
 
 def model_of(predict):
@@ -84,3 +85,12 @@ def test_word_models_score_alike_however_large_they_are(spark, odd_dir, monkeypa
 def test_a_model_without_weights_scores_zero(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     assert set(values(inputs.model("unknown").transform(inputs.deliveries()), "score", "prediction")) == {(0, "Other")}
+
+
+def test_the_weights_of_many_models_travel_sparsely(spark):
+    rows = [{"model_name": f"m{n:04}", "feature": "title", "token": f"w{n}", "weight": n} for n in range(2000)]
+    weights = arrow_table(rows, SCHEMAS["model_weights"])
+    models = words.WordModels(spark.createDataFrame(weights))
+    assert len(cloudpickle.dumps(words._BatchScorer(weights, models.names))) < 3 * weights.nbytes
+    [(scores,)] = values(models.with_scores(deliveries(spark, [(1, 1, "w7 W1999 w7")])), "scores")
+    assert {model: score for model, score in enumerate(scores) if score} == {7: 7, 1999: 1999}

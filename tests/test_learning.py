@@ -9,8 +9,11 @@ import pytest
 
 from litsieve import plans
 from litsieve.models import calibration, topics
+from litsieve.models.relevance import RelevanceModel
 from litsieve.models.saved import load_classifier
+from litsieve.operators import evaluation
 from litsieve.queries import learning
+from litsieve.queries.inputs import Inputs
 from litsieve.schema import CORPUS_COLUMNS, CORPUS_SCHEMA
 from tests import brute_force as brute
 from tests.support import article, frame, page, rows_of, select, titles, values, write_files, write_tables
@@ -152,6 +155,20 @@ def test_planted_themes_are_recovered(spark):
     assert all(set(max(mix)[1]) <= set(themes[pmid // 100]) for pmid, mix in mixes.items())
 
 
+def test_training_goes_on_until_the_loss_has_settled(spark, test_data):
+    inputs = Inputs(spark, str(test_data / "sf0.1"))
+    model = RelevanceModel.train(evaluation.examples(inputs.deliveries(), inputs.table("review_labels")))
+    *_, before_last, last = model.regression.summary.objectiveHistory
+    assert last == pytest.approx(before_last, rel=1e-4)
+
+
+def test_words_beyond_the_size_of_the_model_share_a_term_instead_of_being_left_out(spark, monkeypatch):
+    monkeypatch.setattr(topics, "TERMS", 32)
+    rows = [{"pmid": pmid, "title": f"word{pmid // 3}"} for pmid in range(300)]
+    mixes = topics.discover_topics(frame(spark, rows, CORPUS_SCHEMA), topics=2)
+    assert mixes.where("share != 0.5").count() == 600
+
+
 def test_every_stored_citation_gets_a_mix_of_themes(spark, data_dir):
     totals = dict(values(learning.corpus_topics(spark, data_dir).groupBy("pmid").sum("share"), "*"))
     stored = select(data_dir, "SELECT pmid FROM stored_corpus WHERE pmid IS NOT NULL")
