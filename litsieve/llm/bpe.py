@@ -6,9 +6,7 @@ the tasks as a table of bounded size. The others are folded once in each text th
 
 import base64
 import heapq
-import json
 import os
-import zlib
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -18,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litsieve.functions.literals import large_literal, let, with_literal_map
 from litsieve.llm.arrays import from_lists, offsets_of, owners_of, to_lists
 from litsieve.llm.pretokens import character_kinds, split_pretokens
 from litsieve.llm.staging import workspace
@@ -32,9 +31,6 @@ MAX_FOLDED_BYTES = 200
 # With at most this length, a common word and its ids take under 170 bytes, and about 35 in ordinary text.
 _MAX_COMMON_BYTES = 32
 
-# Spark searches a map entry by entry, so the literal rank map is an array of small maps, chosen by a hash.
-_RANK_BUCKETS = 16_384
-
 Ranks = dict[bytes, int]
 
 
@@ -56,11 +52,11 @@ def encode(docs: DataFrame, ranks: Ranks, common_words: int = 600_000) -> DataFr
     with workspace(docs.sparkSession):
         words = fan_out(_commonest_words(docs.select(text.alias("text")), common_words), "word")
         common = words.select("word", F.flatten(encode_words(F.array("word"), ranks)).alias("ids")).toArrow()
-    common_bytes, common_ids = (column.combine_chunks() for column in common.columns)
 
     @F.arrow_udf("runs array<array<int>>, gaps array<int>, words array<binary>")
     def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = character_kinds()
+        common_bytes, common_ids = (column.combine_chunks() for column in common.columns)
         for texts in batches:
             for piece in pieces(texts, 4 * 1024 * 1024):
                 yield _outline(split_pretokens(texts[piece], kinds), common_bytes, common_ids, ranks)
@@ -70,36 +66,29 @@ def encode(docs: DataFrame, ranks: Ranks, common_words: int = 600_000) -> DataFr
         return F.flatten(filled)
 
     outlined = docs.withColumn("ids", outline(text))
-    return outlined.withColumn("ids", _let(encode_words(F.col("ids.words"), ranks), fill_gaps))
+    return outlined.withColumn("ids", let(encode_words(F.col("ids.words"), ranks), fill_gaps))
 
 
 def encode_words(words: Column, ranks: Ranks) -> Column:
     """Give the ids of each word in an array of binary words, which have 1 to :data:`MAX_FOLDED_BYTES` bytes."""
     # Latin-1 has one character per byte, which makes bytes fit for the keys of a JSON literal.
-    buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
-    for token, rank in ranks.items():
-        key = token.decode("latin-1")
-        buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS][key] = rank
+    entries = {token.decode("latin-1"): rank for token, rank in ranks.items()}
     spelled = F.transform(words, lambda word: F.decode(word, "ISO-8859-1"))
-    literal = _literal(buckets, "array<map<string, int>>")
-    return _let(literal, lambda rank_map: F.transform(spelled, lambda word: _fold(word, rank_map)))
+    return with_literal_map(entries, "int", lambda rank: F.transform(spelled, lambda word: _fold(word, rank)))
 
 
 def decode(ids: Column | str, ranks: Ranks) -> Column:
     """Concatenate the bytes of the tokens. Null gives null, and ids outside the vocabulary add nothing."""
     by_rank = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
-    tokens = _literal([by_rank.get(rank) for rank in range(max(by_rank) + 1)], "array<binary>")
+    tokens = large_literal([by_rank.get(rank) for rank in range(max(by_rank) + 1)], "array<binary>")
     # Only strings can be joined in one step. The casts leave the bytes as they are, valid UTF-8 or not.
     spelled = tokens.cast("array<string>")
     return F.array_join(F.transform(ids, lambda token: F.get(spelled, token)), "").cast("binary")
 
 
-def _fold(word: Column, rank_map: Column) -> Column:
+def _fold(word: Column, rank: Callable[[Column], Column]) -> Column:
     """Merge a word. The state lists where its parts start, and each step drops the start inside the best pair."""
 
-    def rank(part: Column) -> Column:
-        return rank_map[F.crc32(part).bitwiseAND(_RANK_BUCKETS - 1)][part]
-
     def spans(starts: Column, parts: int) -> Column:
         return F.transform(starts, lambda start, n: F.substring(word, start, F.get(starts, n + parts) - start))
 
@@ -182,13 +171,3 @@ def _merge_long_word(word: bytes, ranks: Ranks) -> list[int]:
             offer(before.get(start), end)
             offer(start, after.get(end))
     return [ranks[word[start:end]] for start, end in pairwise([*after, len(word)])]
-
-
-def _literal(value: list, data_type: str) -> Column:
-    """Make a large constant in one call. The optimizer parses the JSON once and leaves a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once and give it a name, as the start of a fold over nothing."""
-    return F.aggregate(F.array().cast("array<int>"), value, lambda named, _: named, use)

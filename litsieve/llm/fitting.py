@@ -4,6 +4,7 @@ from collections import deque
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def sample_examples(docs: DataFrame, labels: DataFrame, names: Sequence[str], ma
     return stage(examples.selectExpr("*", "xxhash64(text) AS example", f"pmod(xxhash64(text), {FOLDS}) AS fold"))
 
 
+def fetch_examples(examples: DataFrame) -> pa.Table:
+    """Bring the features of the examples to the application, in an order that does not depend on the cluster."""
+    return examples.repartition(1).sortWithinPartitions("example").toArrow()
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Turn log-odds into probabilities."""
     return 0.5 + 0.5 * np.tanh(logits / 2)

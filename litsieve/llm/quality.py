@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.llm.arrays import from_binaries, from_lists, hash_values, owners_of, runs, to_binaries, to_lists
-from litsieve.llm.fitting import MAX_EXAMPLES, log_loss, minimize, sample_examples, sigmoid
+from litsieve.llm.fitting import MAX_EXAMPLES, fetch_examples, log_loss, minimize, sample_examples, sigmoid
 from litsieve.llm.staging import workspace
 from litsieve.llm.words import map_pieces, pieces, split_words
 
@@ -89,18 +89,18 @@ def fit_quality(
         space = _fit_space(examples, random)
 
         def pool_piece(texts: pa.Array) -> pa.Array:
-            return to_lists(_pool(texts, space).ravel(), np.full(len(texts), _FEATURES))
+            return to_lists(_pool(texts, space).astype(np.float32).ravel(), np.full(len(texts), _FEATURES))
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf("array<float>")
         def pooled(texts: pa.Array) -> pa.Array:
             return map_pieces(pool_piece, texts)
 
-        table = examples.withColumn("features", pooled("text")).drop("text").toArrow().sort_by("example")
+        table = fetch_examples(examples.withColumn("features", pooled("text")).drop("text"))
 
     features, targets = from_lists(table["features"])[0].reshape(-1, _FEATURES), from_lists(table["targets"])[0]
     calibrates = features.any(axis=1) & (np.asarray(table["fold"]) == 0)
     trains = features.any(axis=1) & ~calibrates
-    network = fit_network(features[trains], targets[trains], hidden_units, random)
+    network = fit_network(features[trains].astype(float), targets[trains], hidden_units, random)
     return QualityModel(space, network, fit_temperature(network.logits(features[calibrates]), targets[calibrates]))
 
 
@@ -153,11 +153,17 @@ def _fit_space(examples: DataFrame, random: np.random.Generator) -> WordSpace:
             centres, neighbours = context[np.r_[left, left + 1]], own[np.r_[left + 1, left]]
             for dimension, column in enumerate(signs.T.astype(float)):
                 sums[dimension] += np.bincount(centres, column[neighbours], _CONTEXT_VECTORS)
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+        yield pa.record_batch({"dimension": range(_DIMENSIONS), "sums": [row.tobytes() for row in sums]})
 
-    partial = examples.select("text").coalesce(_CONTEXT_TASKS).mapInArrow(add_neighbours, "sums binary").toArrow()
-    sums = from_binaries(partial["sums"], np.float32)[0].reshape(-1, _DIMENSIONS, _CONTEXT_VECTORS).sum(axis=0)
-    return WordSpace(_unit_rows(signs), _unit_rows(np.ascontiguousarray(sums.T)))
+    def add_tasks(parts: pa.Table) -> pa.Table:
+        sums = from_binaries(parts["sums"], np.float32)[0].reshape(len(parts), -1).sum(axis=0)
+        return pa.table({"dimension": parts["dimension"][:1], "sums": [sums.tobytes()]})
+
+    schema, contexts = "dimension bigint, sums binary", np.zeros((_CONTEXT_VECTORS, _DIMENSIONS), np.float32)
+    per_task = examples.select("text").coalesce(_CONTEXT_TASKS).mapInArrow(add_neighbours, schema)
+    for dimension, sums in per_task.groupBy("dimension").applyInArrow(add_tasks, schema).collect():
+        contexts[:, dimension] = np.frombuffer(sums, np.float32)
+    return WordSpace(_unit_rows(signs), _unit_rows(contexts))
 
 
 def _pool(texts: pa.Array, space: WordSpace) -> np.ndarray:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from litsieve.operators.scaling import lookup_side
@@ -22,6 +23,8 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     """Open a :func:`scratch.scope` in which every step frees its shuffle files and splits its skewed joins."""
     with temporary_settings(spark, _SETTINGS), scratch.scope() as keep:
         yield keep
+    # Arrow would otherwise hold on to the memory of all that was fetched, for as long as the application runs.
+    pa.default_memory_pool().release_unused()
 
 
 def counted_side(numbers: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each model sees the words of a text and the probabilities of the categories befo
 from models that never saw the example, so a later model learns to trust them only as far as they hold on new texts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from litsieve.llm.arrays import hash_values, owners_of, scramble
-from litsieve.llm.fitting import FOLDS, MAX_EXAMPLES, log_loss, minimize, sample_examples, sigmoid
+from litsieve.llm.arrays import from_lists, hash_values, owners_of, scramble, to_lists
+from litsieve.llm.fitting import FOLDS, MAX_EXAMPLES, fetch_examples, log_loss, minimize, sample_examples, sigmoid
 from litsieve.llm.staging import workspace
-from litsieve.llm.words import code_points, folding_table, from_code_points, map_pieces, pieces, split_words
-from litsieve.operators.scaling import lookup_side
+from litsieve.llm.words import code_points, folding_table, from_code_points, map_pieces, split_words
 from litsieve.sources.scratch import stage
 
 # Beside each word, its first letters are a term, which carries over to other forms of the word.
@@ -65,13 +64,8 @@ class ToxicityChain(NamedTuple):
             matrix, n_words = _terms(texts, folding, self.vocabulary)
             return pa.StructArray.from_arrays(list(run_chain(self.links, matrix).T * (n_words > 0)), self.categories)
 
-        @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in self.categories]))
-        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            folding = folding_table()
-            for texts in batches:
-                yield map_pieces(lambda piece: predict(piece, folding), texts)
-
-        return toxicity(F.make_valid_utf8(text))
+        fields = [StructField(name, DoubleType()) for name in self.categories]
+        return _of_folded_texts(predict, StructType(fields), text)
 
 
 def fit_toxicity(
@@ -88,12 +82,12 @@ def fit_toxicity(
     """
     with workspace(docs.sparkSession):
         examples = sample_examples(docs, labels, categories, max_examples)
-        table = examples.drop("text").toArrow().sort_by("example")
-        vocabulary = _telling_terms(examples, len(categories), terms_per_category, max_examples)
-        cells = _term_rows(examples, vocabulary).toArrow().sort_by([("example", "ascending"), ("term", "ascending")])
+        vocabulary = _telling_terms(examples, len(categories), terms_per_category)
+        described = _with_terms(examples, vocabulary).withColumn("terms", F.col("terms").cast("array<int>"))
+        table = fetch_examples(described)
 
-    rows = np.searchsorted(np.asarray(table["example"]), np.asarray(cells["example"]))
-    matrix = Terms(rows, np.asarray(cells["term"]), np.asarray(cells["strength"]), len(table))
+    terms, lengths = from_lists(table["terms"])
+    matrix = Terms(owners_of(lengths), terms, from_lists(table["strengths"])[0], len(table))
     targets = np.array(table["targets"].to_pylist(), float).reshape(-1, len(categories))
     links = fit_chain(matrix, len(vocabulary), targets, np.asarray(table["fold"]))
     return ToxicityChain(tuple(categories), vocabulary, links)
@@ -147,11 +141,11 @@ def _fit_link(matrix: Terms, n_terms: int, earlier: np.ndarray, targets: np.ndar
     return unpack(minimize(loss, np.zeros(len(scales)), tolerance=2e-3))
 
 
-def _telling_terms(examples: DataFrame, categories: int, per_category: int, max_examples: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, categories: int, per_category: int) -> np.ndarray:
     """Choose, for each category, the terms whose strength correlates most with it."""
     targets = [F.col("targets")[n] for n in range(categories)]
     means = examples.agg(*map(F.avg, targets)).first()
-    cells = _term_rows(examples, None).join(lookup_side(examples.select("example", "targets"), max_examples), "example")
+    cells = _with_terms(examples, None).selectExpr("targets", "inline(arrays_zip(terms, strengths)) (term, strength)")
     spread = F.sqrt(F.sum(F.col("strength") ** 2) + 1)
     correlations = [F.sum(F.col("strength") * (target - (mean or 0))) / spread for target, mean in zip(targets, means)]
     scored = stage(cells.groupBy("term").agg(F.array(*correlations).alias("scores")).where("array_max(scores) > 0"))
@@ -159,16 +153,29 @@ def _telling_terms(examples: DataFrame, categories: int, per_category: int, max_
     return np.unique(np.concatenate([each.limit(per_category).toArrow()["term"] for each in best]))
 
 
-def _term_rows(examples: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_terms(examples: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:
+    """Replace each ``text`` by the lists of its ``terms`` and of their ``strengths``."""
+
+    def describe(texts: pa.Array, folding: np.ndarray) -> pa.Array:
+        matrix = _terms(texts, folding, vocabulary)[0]
+        lengths = np.bincount(matrix.texts, minlength=matrix.size)
+        lists = [to_lists(values, lengths) for values in (matrix.terms, matrix.strengths.astype(np.float32))]
+        return pa.StructArray.from_arrays(lists, ["terms", "strengths"])
+
+    described = _of_folded_texts(describe, "terms array<bigint>, strengths array<float>", "text")
+    return examples.withColumn("text", described).select("*", "text.*").drop("text")
+
+
+def _of_folded_texts(function: Callable, result_type: StructType | str, text: Column | str) -> Column:
+    """Apply a function of some texts and the folding table, which is built once per task."""
+
+    @F.arrow_udf(result_type)
+    def from_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folding = folding_table()
-        for part in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
-            matrix = _terms(part["text"], folding, vocabulary)[0]
-            columns = [part["example"].take(matrix.texts), matrix.terms, matrix.strengths]
-            yield pa.record_batch(columns, names=["example", "term", "strength"])
+        for texts in batches:
+            yield map_pieces(lambda piece: function(piece, folding), texts)
 
-    texts = examples.select("example", F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(list_terms, "example bigint, term bigint, strength double")
+    return from_words(F.make_valid_utf8(text))
 
 
 def _terms(texts: pa.Array, folding: np.ndarray, vocabulary: np.ndarray | None) -> tuple[Terms, np.ndarray]:
