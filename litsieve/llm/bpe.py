@@ -1,7 +1,7 @@
 """Byte-level BPE in Spark expressions: higher-order functions fold the ranked merges over the bytes of a word.
 
-The fold is costly, so it runs on distinct words. Those that are common in the corpus are folded once and travel with
-the tasks as a table of bounded size. The others are folded once in each text that has them. No text is shuffled.
+The fold is costly, so it runs on distinct words. Those that are common in the corpus are folded once, into a table
+of bounded size that each task reads. The others are folded once in each text that has them. No text is shuffled.
 """
 
 import base64
@@ -9,10 +9,12 @@ import heapq
 import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from litsieve.llm.pretokens import character_kinds, split_pretokens
 from litsieve.llm.staging import workspace
 from litsieve.llm.words import Words, pieces
 from litsieve.operators.scaling import fan_out
-from litsieve.sources.files import read_bytes
+from litsieve.sources.files import open_file, read_bytes
 from litsieve.sources.scratch import stage
 
 # The fold takes time with the square of a word's length. A longer word, such as a genome, is merged with a heap.
@@ -46,19 +48,22 @@ def load_ranks(name: str, folder: str | None = None) -> Ranks:
 def encode(docs: DataFrame, ranks: Ranks, common_words: int = 600_000) -> DataFrame:
     """Set ``ids`` to the tokens of each row's ``text``, without special tokens. A null or empty text has none.
 
-    All other columns and all rows stay. ``common_words`` bounds the table that travels; it does not change the ids.
+    All other columns and all rows stay. ``common_words`` bounds the table of common words; it does not change the ids.
     """
     text = F.make_valid_utf8("text")
-    with workspace(docs.sparkSession):
+    with workspace(docs.sparkSession) as keep:
         words = fan_out(_commonest_words(docs.select(text.alias("text")), common_words), "word")
-        common = words.select("word", F.flatten(encode_words(F.array("word"), ranks)).alias("ids")).toArrow()
+        common = words.select("word", F.flatten(encode_words(F.array("word"), ranks)).alias("ids"))
+        [common_file] = map(unquote, keep(common.repartition(1)).inputFiles())
 
     @F.arrow_udf("runs array<array<int>>, gaps array<int>, words array<binary>")
     def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = character_kinds()
-        common_bytes, common_ids = (column.combine_chunks() for column in common.columns)
+        with open_file(common_file) as source:
+            table = ParquetFile(source).read(use_threads=False)
+        common_bytes, common_ids = (column.combine_chunks() for column in table.columns)
         for texts in batches:
-            for piece in pieces(texts, 4 * 1024 * 1024):
+            for piece in pieces(texts):
                 yield _outline(split_pretokens(texts[piece], kinds), common_bytes, common_ids, ranks)
 
     def fill_gaps(folded: Column) -> Column:

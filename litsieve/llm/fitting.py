@@ -1,5 +1,6 @@
 """What the small classifiers share: a bounded sample of labelled texts, a loss and an optimizer."""
 
+import pickle
 from collections import deque
 from collections.abc import Callable, Sequence
 
@@ -30,9 +31,17 @@ def sample_examples(docs: DataFrame, labels: DataFrame, names: Sequence[str], ma
     return stage(examples.selectExpr("*", "xxhash64(text) AS example", f"pmod(xxhash64(text), {FOLDS}) AS fold"))
 
 
-def fetch_examples(examples: DataFrame) -> pa.Table:
-    """Bring the features of the examples to the application, in an order that does not depend on the cluster."""
-    return examples.repartition(1).sortWithinPartitions("example").toArrow()
+def fit_in_task(examples: DataFrame, fit: Callable[[pa.Table], list]) -> list:
+    """Fit to the features of the bounded sample in one task, so that only the weights reach the application.
+
+    ``fit`` gets the examples in an order that does not depend on the cluster, and gives plain lists of arrays.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        return pa.table({"weights": [pickle.dumps(fit(table.sort_by("example")))]})
+
+    fitted = examples.groupBy().applyInArrow(run, "weights binary").collect()
+    return pickle.loads(fitted[0].weights) if fitted else fit(examples.limit(0).toArrow())
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litsieve.llm.arrays import from_binaries, from_lists, hash_values, owners_of, runs, to_binaries, to_lists
-from litsieve.llm.fitting import MAX_EXAMPLES, fetch_examples, log_loss, minimize, sample_examples, sigmoid
+from litsieve.llm.fitting import MAX_EXAMPLES, fit_in_task, log_loss, minimize, sample_examples, sigmoid
 from litsieve.llm.staging import workspace
 from litsieve.llm.words import map_pieces, pieces, split_words
 
@@ -95,13 +95,15 @@ def fit_quality(
         def pooled(texts: pa.Array) -> pa.Array:
             return map_pieces(pool_piece, texts)
 
-        table = fetch_examples(examples.withColumn("features", pooled("text")).drop("text"))
+        def fit(table: pa.Table) -> list:
+            features, targets = from_lists(table["features"])[0].reshape(-1, _FEATURES), from_lists(table["targets"])[0]
+            calibrates = features.any(axis=1) & (np.asarray(table["fold"]) == 0)
+            trains = features.any(axis=1) & ~calibrates
+            network = fit_network(features[trains].astype(float), targets[trains], hidden_units, random)
+            return [*network, fit_temperature(network.logits(features[calibrates]), targets[calibrates])]
 
-    features, targets = from_lists(table["features"])[0].reshape(-1, _FEATURES), from_lists(table["targets"])[0]
-    calibrates = features.any(axis=1) & (np.asarray(table["fold"]) == 0)
-    trains = features.any(axis=1) & ~calibrates
-    network = fit_network(features[trains].astype(float), targets[trains], hidden_units, random)
-    return QualityModel(space, network, fit_temperature(network.logits(features[calibrates]), targets[calibrates]))
+        *layers, temperature = fit_in_task(examples.withColumn("features", pooled("text")).drop("text"), fit)
+        return QualityModel(space, Network(*layers), temperature)
 
 
 def fit_network(features: np.ndarray, targets: np.ndarray, units: int, random: np.random.Generator) -> Network:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from litsieve.llm.arrays import from_lists, hash_values, owners_of, scramble, to_lists
-from litsieve.llm.fitting import FOLDS, MAX_EXAMPLES, fetch_examples, log_loss, minimize, sample_examples, sigmoid
+from litsieve.llm.fitting import FOLDS, MAX_EXAMPLES, fit_in_task, log_loss, minimize, sample_examples, sigmoid
 from litsieve.llm.staging import workspace
 from litsieve.llm.words import code_points, folding_table, from_code_points, map_pieces, split_words
 from litsieve.sources.scratch import stage
@@ -83,14 +83,15 @@ def fit_toxicity(
     with workspace(docs.sparkSession):
         examples = sample_examples(docs, labels, categories, max_examples)
         vocabulary = _telling_terms(examples, len(categories), terms_per_category)
-        described = _with_terms(examples, vocabulary).withColumn("terms", F.col("terms").cast("array<int>"))
-        table = fetch_examples(described)
 
-    terms, lengths = from_lists(table["terms"])
-    matrix = Terms(owners_of(lengths), terms, from_lists(table["strengths"])[0], len(table))
-    targets = np.array(table["targets"].to_pylist(), float).reshape(-1, len(categories))
-    links = fit_chain(matrix, len(vocabulary), targets, np.asarray(table["fold"]))
-    return ToxicityChain(tuple(categories), vocabulary, links)
+        def fit(table: pa.Table) -> list:
+            terms, lengths = from_lists(table["terms"])
+            matrix = Terms(owners_of(lengths), terms, from_lists(table["strengths"])[0], len(table))
+            targets = np.array(table["targets"].to_pylist(), float).reshape(-1, len(categories))
+            return [list(link) for link in fit_chain(matrix, len(vocabulary), targets, np.asarray(table["fold"]))]
+
+        described = _with_terms(examples, vocabulary).withColumn("terms", F.col("terms").cast("array<int>"))
+        return ToxicityChain(tuple(categories), vocabulary, [Link(*link) for link in fit_in_task(described, fit)])
 
 
 def fit_chain(matrix: Terms, n_terms: int, targets: np.ndarray, folds: np.ndarray) -> list[Link]:
