@@ -9,6 +9,7 @@ held-out counts: every training text in turn is deleted from the counts and pred
 
 The counts are as large as the corpus, so they are never gathered. Texts travel in blocks of a few megabytes. A block
 sends each of its distinct n-grams, as a 64-bit hash, to the shard that adds up that n-gram, and gets the totals back.
+A common n-gram is in every block, so in a large corpus cohorts of blocks first pool their questions in relays.
 """
 
 import math
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from litsieve.llm.arrays import from_binaries, hash_values, offsets_of, owners_of, scramble, to_binaries
@@ -34,6 +35,9 @@ BLOCK_BYTES = 3 * 1024 * 1024
 # There is a shard for so many tokens of the corpus, so a shard adds up no more n-grams than this on average.
 SHARD_TOKENS = 500_000
 
+# A cohort has the tokens of at most so many shards, which also keeps its counts within 32 bits.
+COHORT_SHARDS = 4096
+
 # Parquet buffers many rows at once, however large they are.
 _BLOCKS_PER_FILE = 8
 
@@ -44,7 +48,8 @@ _LARGE = 255
 _STEPS_PER_BIT = 64
 
 _TEXTS = "doc_ids array<bigint>, is_training array<boolean>, lengths array<bigint>"
-_ANSWERS = "shard bigint, block bigint, small binary, large binary, n_seen bigint"
+_QUESTIONS = "shard bigint, asker bigint, hashes binary, counts binary"
+_ANSWERS = "shard bigint, asker bigint, small binary, large binary, n_seen bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double, deleted_score double"
@@ -103,11 +108,14 @@ def _count(texts: DataFrame, order: int) -> tuple[DataFrame, Totals]:
     sums = sizes.selectExpr("sum(lengths)", "count_if(is_training)", "sum(lengths * int(is_training))").first()
     all_tokens, train_texts, train_tokens = (total or 0 for total in sums)
     shards = max(1, math.ceil(all_tokens / SHARD_TOKENS))
-    answers = [stage(_total_counts(blocks, n, shards), compression="zstd") for n in range(1, order + 1)]
+    answers = [
+        stage(_total_counts(blocks, n, shards), compression="zstd").withColumn("order", F.lit(n))
+        for n in range(1, order + 1)
+    ]
     vocabulary = answers[0].agg(F.sum("n_seen")).first()[0] or 0
 
-    by_block = [fan_out(rows, "block").groupBy("block") for rows in (blocks, reduce(DataFrame.union, answers))]
-    counted = by_block[0].cogroup(by_block[1]).applyInArrow(_place_counts, f"{_TEXTS}, counts binary, own binary")
+    answered = _with_answers(blocks, "block", reduce(DataFrame.union, answers))
+    counted = answered.applyInArrow(_place_counts, f"{_TEXTS}, counts binary, own binary")
     return stage(counted, maxRecordsPerFile=_BLOCKS_PER_FILE), Totals(train_texts, train_tokens, vocabulary)
 
 
@@ -128,33 +136,85 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _total_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Answer each block, shard by shard, with the training counts of its distinct n-grams in the order of hashes."""
+    """Answer each block, shard by shard, with the training counts of its distinct n-grams in the order of hashes.
+
+    A relay serves one cohort in one range of hashes. It gets an n-gram once per block of its cohort, and a shard
+    gets it once per cohort, so in 100 TB of text no task sees an n-gram more than some thousand times.
+    """
+    cohorts = math.ceil(shards / COHORT_SHARDS)
+    ranges = math.ceil(shards / cohorts)
 
     def ask(block: dict) -> dict:
         hashes, places = np.unique(_ngrams(block, order), return_inverse=True)
         counts = np.bincount(places[np.repeat(block["is_training"], block["lengths"])], minlength=len(hashes))
-        asked, sizes = np.unique((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_counts=True)
-        return {
-            "shard": asked.astype(np.int64),
-            "block": np.full(len(asked), block["block"]),
-            "hashes": to_binaries(hashes, sizes),
-            "counts": to_binaries(counts.astype(np.uint32), sizes),
-        }
-
-    def answer(shard: pa.Table) -> pa.Table:
-        hashes, sizes = from_binaries(shard["hashes"], np.uint64)
-        places = np.unique(hashes, return_inverse=True)[1]
-        totals = np.bincount(places, from_binaries(shard["counts"], np.uint32)[0]).astype(np.int64)
-        n_seen = np.zeros(len(shard), np.int64)
-        n_seen[0] = np.count_nonzero(totals)
-        totals = totals[places]
-        small = to_binaries(np.minimum(totals, _LARGE).astype(np.uint8), sizes)
-        large = to_binaries(totals[totals >= _LARGE], np.add.reduceat(totals >= _LARGE, offsets_of(sizes)[:-1]))
-        return pa.table(dict(shard=shard["shard"], block=shard["block"], small=small, large=large, n_seen=n_seen))
-
-    asked = _map_blocks(blocks, ask, "shard bigint, block bigint, hashes binary, counts binary")
-    answers = asked.groupBy("shard").applyInArrow(answer, _ANSWERS)
-    return answers.withColumn("order", F.lit(order))
+        return _questions(block["block"], hashes, counts, ranges)
+
+    def pool(asked: pa.Table) -> pa.Table:
+        hashes, counts, _ = _add_up(asked)
+        return pa.table(_questions(asked["relay"][0].as_py(), hashes, counts, ranges * cohorts))
+
+    questions = _map_blocks(blocks, ask, _QUESTIONS)
+    if cohorts == 1:
+        return questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+    relayed = questions.withColumn("relay", F.pmod(F.xxhash64("asker"), F.lit(cohorts)) * ranges + F.col("shard"))
+    pooled = relayed.groupBy("relay").applyInArrow(pool, _QUESTIONS)
+    answers = stage(pooled.groupBy("shard").applyInArrow(_answer, _ANSWERS), compression="zstd")
+    return _with_answers(relayed, "relay", answers).applyInArrow(_pass_on, _ANSWERS)
+
+
+def _questions(asker: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> dict:
+    """Deal sorted hashes and their counts to shards, which own equal ranges of hashes."""
+    asked, sizes = np.unique((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_counts=True)
+    return {
+        "shard": asked.astype(np.int64),
+        "asker": np.full(len(asked), asker),
+        "hashes": to_binaries(hashes, sizes),
+        "counts": to_binaries(counts.astype(np.uint32), sizes),
+    }
+
+
+def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the distinct hashes of some questions, their summed counts, and the place of each hash among them."""
+    hashes, places = np.unique(from_binaries(asked["hashes"], np.uint64)[0], return_inverse=True)
+    return hashes, np.bincount(places, from_binaries(asked["counts"], np.uint32)[0]).astype(np.int64), places
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Answer all questions to one shard."""
+    _, totals, places = _add_up(asked)
+    return _write_totals(asked, totals[places], np.count_nonzero(totals))
+
+
+def _pass_on(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer the questions to a relay from the answers that it got."""
+    *_, places = _add_up(asked)
+    return _write_totals(asked, _read_totals(answers)[places], pc.sum(answers["n_seen"]).as_py())
+
+
+def _write_totals(asked: pa.Table, totals: np.ndarray, n_seen: int) -> pa.Table:
+    """Make an answer to each question. The first one carries the number of distinct n-grams seen in training."""
+    sizes = from_binaries(asked["counts"], np.uint32)[1]
+    is_large = totals >= _LARGE
+    answers = {
+        "shard": asked["shard"],
+        "asker": asked["asker"],
+        "small": to_binaries(np.minimum(totals, _LARGE).astype(np.uint8), sizes),
+        "large": to_binaries(totals[is_large], np.add.reduceat(is_large, offsets_of(sizes)[:-1])),
+        "n_seen": np.pad([n_seen], (0, len(asked) - 1)),
+    }
+    return pa.table(answers)
+
+
+def _read_totals(answers: pa.Table) -> np.ndarray:
+    """Give the totals that one asker got, in the order of its hashes."""
+    answers = answers.sort_by("shard")
+    totals = from_binaries(answers["small"])[0].astype(np.int64)
+    totals[totals == _LARGE] = from_binaries(answers["large"], np.int64)[0]
+    return totals
+
+
+def _with_answers(askers: DataFrame, key: str, answers: DataFrame) -> PandasCogroupedOps:
+    return fan_out(askers, key).groupBy(key).cogroup(fan_out(answers, "asker").groupBy("asker"))
 
 
 def _place_counts(blocks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -164,9 +224,7 @@ def _place_counts(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     is_training = np.repeat(block["is_training"], block["lengths"])
     counts, own = np.zeros((2, pc.max(answers["order"]).as_py(), len(owners)), np.int64)
     for n in range(len(counts)):
-        of_order = answers.filter(pc.field("order") == n + 1).sort_by("shard")
-        totals = from_binaries(of_order["small"])[0].astype(np.int64)
-        totals[totals == _LARGE] = from_binaries(of_order["large"], np.int64)[0]
+        totals = _read_totals(answers.filter(pc.field("order") == n + 1))
         places = np.unique(_ngrams(block, n + 1), return_inverse=True)[1]
         _, in_text, repeats = np.unique(owners << 32 | places, return_inverse=True, return_counts=True)
         counts[n], own[n] = totals[places], repeats[in_text] * is_training

@@ -44,16 +44,29 @@ def brute_force_scores(training: list, texts: list) -> list[float]:
     return [sum(math.log10(probability(event)) for event in estimates(text, [])) for text in texts]
 
 
-def test_scores_equal_a_plain_model_across_many_blocks_and_shards(spark, monkeypatch):
+def assert_unigram_figures(scored: dict, texts: dict, held_out: set) -> None:
+    tokens = {doc_id: [*words_of(text), ""] for doc_id, text in texts.items()}
+    counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
+    total = counts.total()
+    for doc_id, own in tokens.items():
+        base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
+        known = sum(token in counts for token in own)
+        assert scored[doc_id][1:6] == (doc_id in held_out, len(own), known, total, pytest.approx(base, rel=1e-12))
+
+
+@pytest.mark.parametrize("cohort_shards", [language_model.COHORT_SHARDS, 4])
+def test_scores_equal_a_plain_model_across_many_blocks_shards_and_cohorts(spark, monkeypatch, cohort_shards):
+    monkeypatch.setattr(language_model, "COHORT_SHARDS", cohort_shards)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 4000)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 500)
     rng = random.Random(1)
-    phrases = [prose(rng, rng.randint(1, 5)) for _ in range(300)]
+    phrases = [prose(rng, rng.randint(1, 5)) for _ in range(300)] + ["hot hot"] * 100
     texts = [*ODD_TEXTS * 2, *(" ".join(rng.choices(phrases, k=rng.randint(1, 20))) for _ in range(200))]
     docs = documents(spark, texts).withColumns({"block": F.lit(1), "score": F.lit("mine")})
     scored = by_id(language_model.score_texts(docs, F.col("doc_id") % 5 > 0))
     expected = brute_force_scores([text for n, text in enumerate(texts) if n % 5], texts)
     assert [scored[n].score for n in range(len(texts))] == pytest.approx(expected, rel=2e-3)
+    assert_unigram_figures(scored, dict(enumerate(texts)), held_out=set(range(0, len(texts), 5)))
 
     held_out = [row for row in scored.values() if row.held_out]
     assert all(row.deleted_score == row.score for row in held_out)
@@ -67,14 +80,10 @@ def test_expectation_maximisation_recovers_a_mixture():
 
 
 def test_unigram_figures_of_the_shared_documents(spark, shared_dir):
-    tokens = {row["doc_id"]: [*words_of(row["text"]), ""] for row in table_rows(shared_dir, "documents")}
-    held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
-    total, scored = counts.total(), by_id(queries.language_model_scores(spark, shared_dir))
-    for doc_id, own in tokens.items():
-        base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
-        known = sum(token in counts for token in own)
-        assert scored[doc_id][1:6] == (doc_id in held_out, len(own), known, total, pytest.approx(base, rel=1e-12))
+    texts = {row["doc_id"]: row["text"] for row in table_rows(shared_dir, "documents")}
+    held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
+    scored = by_id(queries.language_model_scores(spark, shared_dir))
+    assert_unigram_figures(scored, texts, held_out)
     assert sum(scored[doc_id].score - scored[doc_id].base_score for doc_id in held_out) > 0
 
 
