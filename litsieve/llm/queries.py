@@ -110,13 +110,10 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL by the hand-written rules, or else by mined ones.
 
-    To mine these, a URL is labelled by the rule that fits it, or else by the verdicts that carry the page's id.
+    These are mined from the URLs that a hand-written rule fits, with its verdict as their label.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, data_dir, "labels")
-    verdicts = labels.selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS is_bad")
-    listed = url_filter.apply_list(pages, URL_RULES).join(verdicts, "page_id", "left")
-    labelled = listed.select("url", F.coalesce(F.col("verdict") == BLOCK, "is_bad").alias("blocked"))
+    labelled = url_filter.apply_list(pages, URL_RULES).select("url", (F.col("verdict") == BLOCK).alias("blocked"))
     judged = url_filter.judge(pages, URL_RULES, url_filter.mine_rules(labelled))
     return judged.withColumn("mined_rule", F.array_join("mined_rule", " ")).drop("url")
 
