@@ -38,3 +38,19 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+VECTOR_COMPONENTS = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
+), links AS (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y USING (label)
+    WHERE x.vec_id != y.vec_id AND list_cosine_similarity(x.vector, y.vector) >= 0.93
+), degrees AS (
+    SELECT vec_id, count(b) AS n_links FROM embeddings LEFT JOIN links ON vec_id = a GROUP BY vec_id
+), reach(vec_id, reached) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reach JOIN links ON reached = a
+)
+SELECT vec_id, n_links, min(reached) AS component_id, vec_id = min(reached) AS kept
+FROM degrees JOIN reach USING (vec_id) GROUP BY vec_id, n_links
+"""

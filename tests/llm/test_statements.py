@@ -10,8 +10,12 @@ from tests.support import assert_same_rows
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.warc_round_trip, statements.WARC_RECORDS), (queries.minhash_dedup, statements.TEXT_COMPONENTS)],
-    ids=["warc records", "text components"],
+    [
+        (queries.warc_round_trip, statements.WARC_RECORDS),
+        (queries.minhash_dedup, statements.TEXT_COMPONENTS),
+        (queries.embedding_dedup, statements.VECTOR_COMPONENTS),
+    ],
+    ids=["warc records", "text components", "vector components"],
 )
 def test_a_query_equals_its_statement(spark, shared_dir, query, statement):
     with duckdb.connect() as connection:
