@@ -85,23 +85,18 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], block: Column
     first and last row of each piece then meet in one task.
     """
     by_key = Window.partitionBy(key).orderBy(*order)
-    hot_keys = _hottest_keys(rows, key)
-    if not hot_keys:
+    sizes = rows.groupBy(key).count()
+    hot_keys, count = scratch.stage_counted(sizes.where(F.col("count") > HOT_KEY_ROWS).select(key))
+    if not count:
         return rows.withColumn("previous", F.lag(value).over(by_key))
 
-    is_hot = F.col(key).isin(hot_keys)
+    hot, others = (rows.join(lookup_side(hot_keys, count), key, how) for how in ("left_semi", "left_anti"))
     by_block = Window.partitionBy(key, block).orderBy(*order)
     is_first, is_last = F.lag(key).over(by_block).isNull(), F.lead(key).over(by_block).isNull()
-    pieces = rows.where(is_hot).withColumns(
+    pieces = hot.withColumns(
         {"previous": F.lag(value).over(by_block), "_is_first": is_first, "_is_edge": is_first | is_last}
     )
     across_edges = Window.partitionBy(key, F.when(~F.col("_is_edge"), block)).orderBy(*order)
     stitched = F.when(F.col("_is_first"), F.lag(value).over(across_edges)).otherwise(F.col("previous"))
     hot = pieces.withColumn("previous", stitched).drop("_is_first", "_is_edge")
-    return rows.where(~is_hot).withColumn("previous", F.lag(value).over(by_key)).unionByName(hot)
-
-
-def _hottest_keys(rows: DataFrame, key: str) -> list:
-    """List the hot keys. One that is not among the 10,000 largest has too small a share to need splitting."""
-    counts = rows.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(10_000)]
+    return others.withColumn("previous", F.lag(value).over(by_key)).unionByName(hot).select(*rows.columns, "previous")
