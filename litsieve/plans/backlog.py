@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from litsieve.models.words import WordModel
 from litsieve.operators.classify import Classifier, select_relevant
-from litsieve.operators.merge import drop_outdated, merge_batch, newest_runs
+from litsieve.operators.merge import KeySet, drop_outdated, merge_batch, newest_runs
 from litsieve.operators.monitoring import run_sketches
 from litsieve.schema import CITATION_COLUMNS, CORPUS_COLUMNS, RELEVANT, TRACED_CORPUS_SCHEMA
 from litsieve.sources import scratch
-from litsieve.sources.store import CHANGES, MAIN, Draft, Store
+from litsieve.sources.keyed import KeyedTable
+from litsieve.sources.store import CHANGES, MAIN, Store
 
 # The stored rows that the last change of model turned away.
 RETIRED = "retired"
@@ -28,17 +29,21 @@ class MissingDeliveriesError(ValueError):
 def catch_up(store: Store, deliveries: DataFrame, model: Classifier, through_run: int | None = None) -> None:
     """Apply the runs after the last one applied, up to ``through_run`` if given, in order of ``run_id``.
 
-    However many runs there are, the corpus is rewritten once, and only rows that can remain are classified.
+    All runs are merged at once: only rows that can remain are classified, and only files with a delivered pmid change.
     A run is applied with the rows that it has by then. For rows that arrive later, use the stream.
     """
     deliveries = _after(deliveries, store.latest().state.get("last_run"))
     if through_run is not None:
         deliveries = deliveries.where(F.col("run_id") <= through_run)
     newest_run = deliveries.agg(F.max("run_id")).first()[0]
-    if newest_run is not None:
-        with store.draft("catch-up") as draft:
-            _apply_runs(draft, draft.read(MAIN, TRACED_CORPUS_SCHEMA), deliveries, model)
-            draft.remember(last_run=newest_run)
+    if newest_run is None:
+        return
+    delivered, added = _net_effect(deliveries, model)
+    keys = KeySet(delivered)
+    with store.draft("catch-up") as draft:
+        KeyedTable(draft, MAIN, "pmid", draft.read(MAIN, TRACED_CORPUS_SCHEMA).schema).revise(keys, keys.others, added)
+        draft.clear(CHANGES)
+        draft.remember(last_run=newest_run, merged_batch=None)
 
 
 @scratch.scope()
@@ -52,10 +57,11 @@ def roll_back(
     base = store.snapshot(base_snapshot)
     finished = run_log.where((F.col("run_status") == "done") & (F.col("as_of") <= target))
     last_run, run_date = finished.agg(F.max("run_id"), F.max("as_of")).first()
+    delivered, added = _net_effect(deliveries.join(finished, "run_id", "left_semi"), model)
     with store.draft("rollback") as draft:
-        corpus = store.read(MAIN, TRACED_CORPUS_SCHEMA, base)
-        _apply_runs(draft, corpus, deliveries.join(finished, "run_id", "left_semi"), model)
-        draft.remember(last_run=last_run, run_date=run_date or base.run_date)
+        draft.replace(MAIN, merge_batch(store.read(MAIN, TRACED_CORPUS_SCHEMA, base), delivered, added))
+        draft.clear(CHANGES)
+        draft.remember(last_run=last_run, run_date=run_date or base.run_date, merged_batch=None)
         draft.remember(has_merged_pages=base.state.get("has_merged_pages"))
 
 
@@ -110,9 +116,8 @@ def _after(deliveries: DataFrame, last_run: int | None) -> DataFrame:
     return deliveries if last_run is None else deliveries.where(F.col("run_id") > last_run)
 
 
-def _apply_runs(draft: Draft, corpus: DataFrame, deliveries: DataFrame, model: Classifier) -> None:
+def _net_effect(deliveries: DataFrame, model: Classifier) -> tuple[DataFrame, DataFrame]:
+    """Give the pmids that some runs take out of the corpus, and the rows that they leave in it."""
     newest, key_count = scratch.stage_counted(newest_runs(deliveries))
-    added = select_relevant(drop_outdated(deliveries.select(*CITATION_COLUMNS, "run_id"), newest, key_count), model)
-    draft.replace(MAIN, merge_batch(corpus, newest, added))
-    draft.clear(CHANGES)
-    draft.remember(merged_batch=None)
+    current = drop_outdated(deliveries.select(*CITATION_COLUMNS, "run_id"), newest, key_count)
+    return newest, select_relevant(current, model)

@@ -11,7 +11,7 @@ from litsieve.operators.merge import KeySet
 from litsieve.schema import CORPUS_SCHEMA
 from litsieve.sources import files, keyed
 from litsieve.sources.store import MAIN, Store
-from tests.support import arrow_table, article, page, title_model, write_files
+from tests.support import arrow_table, article, deliveries, page, title_model, write_files
 
 
 def update(spark, tmp_path, name: str, rows: list[tuple]) -> Store:
@@ -55,17 +55,22 @@ def test_an_update_that_stops_while_it_publishes_is_finished_once(spark, tmp_pat
     assert plain(spark, tmp_path / "corpus") == plain(spark, tmp_path / "changes") == [(1, "keep new")]
 
 
-def test_a_small_batch_neither_rewrites_nor_opens_the_files_of_other_ranges(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("is_parsed", [False, True], ids=["from XML", "from deliveries"])
+def test_a_small_batch_neither_rewrites_nor_opens_the_files_of_other_ranges(spark, tmp_path, monkeypatch, is_parsed):
     monkeypatch.setattr(keyed, "FILE_BYTES", 6_000)
     pmids = random.Random(1).sample(range(3000), 3000)
     folder = write_files(tmp_path / "xml", {"a.xml": page(*(article(pmid, "keep old") for pmid in pmids))})
-    plans.build_corpus(spark, folder, title_model(), str(tmp_path / "corpus"))
+    store = plans.build_corpus(spark, folder, title_model(), str(tmp_path / "corpus"))
     others = {path: path.read_bytes() for path in tmp_path.glob("corpus/by-pmid_[1-9]*")}
     assert len(others) > 4
 
     for path in others:
         path.write_bytes(b"not to be opened")
-    update(spark, tmp_path, "batch", [(1, "drop"), (2, "keep new"), (2_000_000_000, "keep new")])
+    batch = [(1, "drop"), (2, "keep new"), (2_000_000_000, "keep new")]
+    if is_parsed:
+        plans.catch_up(store, deliveries(spark, [(1, *row) for row in batch]), title_model())
+    else:
+        update(spark, tmp_path, "batch", batch)
     for path, content in others.items():
         assert path.exists()
         path.write_bytes(content)
