@@ -8,7 +8,7 @@ import base64
 import heapq
 import os
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from urllib.parse import unquote
 
 import numpy as np
@@ -33,6 +33,9 @@ MAX_FOLDED_BYTES = 200
 # With at most this length, a common word and its ids take under 170 bytes, and about 35 in ordinary text.
 _MAX_COMMON_BYTES = 32
 
+# A word can be common only if it is in two of so many successive pieces of text. The others are not shuffled.
+_PIECES_AT_ONCE = 10
+
 Ranks = dict[bytes, int]
 
 
@@ -52,9 +55,10 @@ def encode(docs: DataFrame, ranks: Ranks, common_words: int = 600_000) -> DataFr
     """
     text = F.make_valid_utf8("text")
     with workspace(docs.sparkSession) as keep:
-        words = fan_out(_commonest_words(docs.select(text.alias("text")), common_words), "word")
-        common = words.select("word", F.flatten(encode_words(F.array("word"), ranks)).alias("ids"))
-        [common_file] = map(unquote, keep(common.repartition(1)).inputFiles())
+        # The fold is a step without shuffles, because after each one Spark would print its plan with all ranks again.
+        words = stage(fan_out(_commonest_words(docs.select(text.alias("text")), common_words), "word"))
+        common = stage(words.select("word", F.flatten(encode_words(F.array("word"), ranks)).alias("ids")))
+        [common_file] = map(unquote, keep(common.coalesce(1)).inputFiles())
 
     @F.arrow_udf("runs array<array<int>>, gaps array<int>, words array<binary>")
     def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -114,8 +118,8 @@ def _commonest_words(texts: DataFrame, limit: int) -> DataFrame:
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = character_kinds()
-        for batch in batches:
-            found = [split_pretokens(batch["text"][piece], kinds).vocabulary for piece in pieces(batch["text"])]
+        in_pieces = (batch["text"][piece] for batch in batches for piece in pieces(batch["text"]))
+        while found := [split_pretokens(piece, kinds).vocabulary for piece in islice(in_pieces, _PIECES_AT_ONCE)]:
             words, counts = pa.chunked_array(found).value_counts().flatten()
             yield pa.record_batch({"word": words, "pieces": counts}).filter(np.asarray(counts) >= min(2, len(found)))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.llm.staging import counted_side
+from litsieve.llm.staging import counted_side, limit_batches
 from litsieve.llm.words import code_points, folding_table, from_code_points, pieces
 from litsieve.sources.scratch import stage
 
@@ -45,6 +45,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, settings: EditMatching = E
     characters of the text as it was given. Of equally good occurrences it has the first. Null and blank texts match
     nothing. Ids are passed on as they are, and repeated benchmark rows count once.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     blocks = _blocks(items.where("text IS NOT NULL").distinct().toLocalIterator(), settings.block_chars)

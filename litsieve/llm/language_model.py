@@ -25,9 +25,10 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from litsieve.llm.arrays import from_binaries, hash_values, offsets_of, owners_of, scramble, to_binaries
-from litsieve.llm.staging import workspace
+from litsieve.llm.staging import BATCH_BYTES, workspace
 from litsieve.llm.words import pieces, split_words
 from litsieve.operators.scaling import fan_out
+from litsieve.session import temporary_settings
 from litsieve.sources.scratch import stage
 
 BLOCK_BYTES = 3 * 1024 * 1024
@@ -76,7 +77,8 @@ def score_texts(docs: DataFrame, is_training: Column, order: int = 3) -> DataFra
     - ``deleted_score``, by that model without the text's own counts, which is fair between seen and unseen texts.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", is_training.eqNullSafe(True).alias("is_training"))
-    with workspace(docs.sparkSession) as keep:
+    # A block ends with its batch, and smaller blocks would send their common n-grams more often.
+    with workspace(docs.sparkSession) as keep, temporary_settings(docs.sparkSession, {BATCH_BYTES: "16m"}):
         counted, totals = _count(texts, order)
         weights: list[np.ndarray] = []
         for _ in range(order):

@@ -6,21 +6,34 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from litsieve.llm.words import PIECE_BYTES
 from litsieve.operators.scaling import lookup_side
 from litsieve.session import temporary_settings
 from litsieve.sources import scratch
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SETTINGS = {
     # Each step ends in a written table, so its shuffle files are of no use afterwards.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have a session send Python about one piece of text at a time, unless it names a batch size of its own.
+
+    Spark's default is 64 MB, and both the JVM and its workers hold on to several times the largest batch that they
+    have seen. The setting stays, because scores and tokens are computed only when the caller writes them.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, PIECE_BYTES * 7 // 8)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Open a :func:`scratch.scope` in which every step frees its shuffle files and splits its skewed joins."""
+    limit_batches(spark)
     with temporary_settings(spark, _SETTINGS), scratch.scope() as keep:
         yield keep
     # Arrow would otherwise hold on to the memory of all that was fetched, for as long as the application runs.
