@@ -1,19 +1,24 @@
 """Filtering URLs by hand-written rules and, where none fits, by association rules mined from labelled URLs."""
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litsieve.llm.staging import workspace
-from litsieve.operators.scaling import lookup_side
+from litsieve.operators.scaling import fan_out, lookup_side
 from litsieve.sources.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
 
+# FP-growth lists every subset of a frequent set, so URLs with more items than this are searched size by size instead.
+# The rules are the same for any value.
+LONG_URL_ITEMS = 12
+
 _MINED_RULES = "tokens array<string>, support bigint, confidence double, key string"
 
 
@@ -65,7 +70,7 @@ def apply_list(pages: DataFrame, rules: Iterable[ListRule]) -> DataFrame:
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.002, min_urls: int = 5, min_confidence: float = 0.9, width: int = 10
+    labelled: DataFrame, min_support: float = 0.002, min_urls: int = 5, min_confidence: float = 0.9
 ) -> DataFrame:
     """Mine the sets of ``tokens`` that speak for blocking, from rows of a ``url`` and whether it is ``blocked``.
 
@@ -73,8 +78,9 @@ def mine_rules(
     A rule stays if ``min_confidence`` of all labelled URLs with its tokens are blocked, and no part of it is a rule.
     A URL counts once, as blocked if most of its rows say so; null URLs and labels are left out.
 
-    A URL has exponentially many sets of tokens, so it proposes sets only of the ``width`` tokens that are most
-    often blocked. ``support`` and ``confidence`` are then counted on all tokens of all labelled URLs.
+    A URL has exponentially many sets of tokens. Three steps save work and lose no rule: a token that is a rule alone
+    joins no larger set, tokens of exactly the same URLs are mined as one item, and the sets of URLs that still have
+    many items are grown only while they can lead to a rule.
     """
     spark = labelled.sparkSession
     votes = labelled.dropna(subset=["url", "blocked"]).groupBy("url").agg(F.expr("avg(int(blocked)) > 0.5 AS blocked"))
@@ -86,18 +92,24 @@ def mine_rules(
             return spark.createDataFrame([], _MINED_RULES)
 
         sets = stage(examples.groupBy("held").agg(F.count_if("blocked").alias("support"), F.count("*").alias("urls")))
-        totals = [F.sum(name).alias(name) for name in ("support", "urls")]
-        tokens = _by_token(sets).groupBy("key").agg(*totals).where(F.col("support") >= least)
-        tokens = stage(tokens.selectExpr("key", "support / urls AS blocked_share", "urls AS frequency"))
+        is_frequent, is_confident = F.col("support") >= least, F.col("support") / F.col("urls") >= min_confidence
+        tokens = stage(_totals(_by_token(sets), "key").where(is_frequent))
+        twins = stage(_twins(sets, tokens.where(~is_confident)))
+        baskets = stage(_baskets(sets, twins))
+
+        # A set is either part of a long URL, or has all its support among the others.
+        is_long = F.size("items") > LONG_URL_ITEMS
         miner = FPGrowth(itemsCol="items", minSupport=(least - 0.01) / n_blocked)
-        frequent = miner.fit(stage(_transactions(examples, sets, tokens, width))).freqItemsets
-        candidates = stage(_with_rarest_token(frequent.select(F.sort_array("items").alias("tokens")), tokens))
+        frequent = miner.fit(stage(_transactions(examples, baskets.where(~is_long)))).freqItemsets
+        of_short = _counted(frequent.select(F.sort_array("items").alias("tokens")), sets, tokens).where(is_confident)
+        of_long = _grown_rules(baskets.where(is_long), sets, tokens, is_frequent, is_confident)
+        confident = stage(reduce(DataFrame.unionByName, of_long, of_short).distinct())
 
-        counted = _matches(sets, candidates).groupBy("tokens", "key").agg(*totals)
-        rated = counted.selectExpr("tokens", "support", "support / urls AS confidence", "key")
-        confident = stage(rated.where(F.col("confidence") >= min_confidence))
         wordy = _matches(confident.selectExpr("tokens AS held"), confident).where("size(tokens) < size(held)")
-        return keep(confident.join(wordy.selectExpr("held AS tokens"), "tokens", "left_anti"))
+        shortest = confident.join(wordy.selectExpr("held AS tokens"), "tokens", "left_anti")
+        alone = tokens.where(is_confident).selectExpr("array(key) AS tokens", "support", "urls")
+        rules = alone.unionByName(_spelled_out(shortest, twins))
+        return keep(_with_rarest_token(rules.selectExpr("tokens", "support", "support / urls AS confidence"), tokens))
 
 
 def judge(pages: DataFrame, rules: Iterable[ListRule], mined: DataFrame) -> DataFrame:
@@ -115,19 +127,77 @@ def judge(pages: DataFrame, rules: Iterable[ListRule], mined: DataFrame) -> Data
     return judged.withColumn("verdict", F.coalesce("verdict", by_method))
 
 
-def _transactions(examples: DataFrame, sets: DataFrame, tokens: DataFrame, width: int) -> DataFrame:
-    """Give the most telling frequent tokens of each blocked URL as its ``items``."""
-    rated = _by_token(sets.where("support > 0")).join(tokens, "key")
-    ranked = F.sort_array(F.collect_list(F.struct("blocked_share", "frequency", "key")), asc=False)
-    chosen = rated.groupBy("held").agg(F.slice(ranked["key"], 1, width).alias("items"))
-    blocked = examples.where("blocked").join(lookup_side(chosen), "held", "left")
+def _twins(sets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Group the tokens that occur in exactly the same URLs as ``twins``, under the first of them as their ``key``."""
+    found = _by_token(sets.withColumn("mark", F.xxhash64("held"))).join(tokens, "key", "left_semi")
+    marks = found.groupBy("key").agg(F.sum("urls").alias("urls"), F.bit_xor("mark").alias("mark"))
+    likely = marks.select("key", F.min("key").over(Window.partitionBy("urls", "mark")).alias("leader"))
+    # Hashes may collide, so a token joins its leader only if all of its URLs do have that one too.
+    beside = _by_token(sets).join(likely, "key").groupBy("key", "leader")
+    proven = beside.agg(F.expr("if(every(array_contains(held, leader)), leader, key) AS item"))
+    return proven.groupBy("item").agg(F.collect_list("key").alias("twins")).withColumnRenamed("item", "key")
+
+
+def _baskets(sets: DataFrame, twins: DataFrame) -> DataFrame:
+    """Give the ``items`` of each set of tokens that a blocked URL has: one for every group of twins in it."""
+    found = _by_token(sets.where("support > 0")).join(twins, "key", "left_semi")
+    return found.groupBy("held").agg(F.sort_array(F.collect_list("key")).alias("items"))
+
+
+def _transactions(examples: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Give the ``items`` of each blocked URL. One without a basket has none, but counts towards the total."""
+    blocked = examples.where("blocked").join(lookup_side(baskets), "held", "left")
     return blocked.selectExpr("coalesce(items, array()) AS items")
 
 
+def _grown_rules(
+    baskets: DataFrame, sets: DataFrame, tokens: DataFrame, is_frequent: Column, is_confident: Column
+) -> Iterator[DataFrame]:
+    """Give the rules of two items within the baskets, then those of three, and so on until no set can grow.
+
+    A set grows if it is frequent, holds no rule, and each of its tokens keeps out an allowed URL that the others let
+    in. Without a token that keeps none out, the set and all larger ones would be at least as confident.
+    """
+    if baskets.isEmpty():
+        return
+    within = stage(baskets.selectExpr("items AS held").distinct())
+    growing = tokens.where(~is_confident).withColumn("tokens", F.array("key"))
+    while not growing.isEmpty():
+        steps = _matches(fan_out(within), growing).selectExpr(
+            "tokens", "urls - support AS allowed", "explode(array_except(held, tokens)) AS added"
+        )
+        larger = steps.distinct().groupBy(F.expr("sort_array(array_append(tokens, added))").alias("tokens"))
+        proposed = larger.agg(F.count("*").alias("parts"), F.min("allowed").alias("allowed_by_parts"))
+        counted = _counted(proposed.where("parts = size(tokens)").drop("parts"), fan_out(sets), tokens)
+        useful = stage(counted.where(is_frequent).where("urls - support < allowed_by_parts").drop("allowed_by_parts"))
+        yield useful.where(is_confident)
+        growing = useful.where(~is_confident)
+
+
+def _counted(candidates: DataFrame, sets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add to sets of ``tokens`` their ``key``, and count their ``support`` and ``urls`` on all labelled URLs."""
+    filed = stage(_with_rarest_token(candidates, tokens))
+    return _totals(_matches(sets, filed), *filed.columns)
+
+
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("support", "urls")))
+
+
+def _spelled_out(rules: DataFrame, twins: DataFrame) -> DataFrame:
+    """Repeat each rule for every way to choose one twin for each of its items."""
+    listed = rules.withColumn("key", F.explode("tokens")).join(twins, "key")
+    spelled = stage(listed.groupBy("tokens", "support", "urls").agg(F.collect_list("twins").alias("choices")))
+    names = [f"choice_{place}" for place in range(spelled.agg(F.max(F.size("choices"))).first()[0] or 1)]
+    for place, name in enumerate(names):
+        spelled = spelled.withColumn(name, F.explode_outer(F.get("choices", place)))
+    return spelled.select(F.sort_array(F.array_compact(F.array(*names))).alias("tokens"), "support", "urls")
+
+
 def _with_rarest_token(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """Add the ``key`` under which the inverted index files a rule: the token that the fewest URLs have."""
-    listed = rules.withColumn("key", F.explode("tokens")).join(tokens, "key")
-    return listed.groupBy("tokens").agg(F.min(F.struct("frequency", "key"))["key"].alias("key"))
+    listed = rules.withColumn("key", F.explode("tokens")).join(tokens.selectExpr("key", "urls AS frequency"), "key")
+    return listed.groupBy(*rules.columns).agg(F.min(F.struct("frequency", "key"))["key"].alias("key"))
 
 
 def _matches(sets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from litsieve.llm import queries, url_filter
@@ -25,6 +26,8 @@ CASES = [
     ("http://free-books.org/bets", "free-books.org", "/bets", None, "allow"),
 ]
 
+WORDS = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+
 
 def labelled_urls() -> list[tuple[str, bool]]:
     rng, rows = random.Random(1), []
@@ -35,12 +38,21 @@ def labelled_urls() -> list[tuple[str, bool]]:
     return rows
 
 
+def urls_of(words: list[str], blocked: bool, count: int) -> list[tuple[str, bool]]:
+    return [(f"http://x/{'/'.join(words)}/{blocked:d}/{number}", blocked) for number in range(count)]
+
+
+def mined_rules(spark, rows: list[tuple[str, bool]]) -> list[tuple]:
+    mined = url_filter.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    return values(mined, "tokens", "support", "confidence")
+
+
 def brute_force_rules(rows: list[tuple[str, bool]]) -> list[tuple]:
     labels = {}
     for url, blocked in rows:
-        _, *host, path = re.findall("[a-z]+", url)
-        tokens = sorted([*(f"host:{word}" for word in host), f"path:{path}"])
-        for subset in (subset for size in range(1, 5) for subset in combinations(tokens, size)):
+        parts = re.search("://(?P<host>[^/]*)(?P<path>.*)", url).groupdict()
+        tokens = sorted({f"{name}:{word}" for name, part in parts.items() for word in re.findall("[a-z]+", part)})
+        for subset in (subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)):
             labels.setdefault(subset, []).append(blocked)
     good = {subset: each for subset, each in labels.items() if sum(each) >= 5 and sum(each) / len(each) >= 0.9}
     shortest = (subset for subset in good if not any(set(other) < set(subset) for other in good))
@@ -59,9 +71,38 @@ def test_mined_rules_equal_brute_force_and_decide_only_where_no_listed_rule_fits
 
 
 def test_urls_with_very_many_tokens_in_common_are_mined_in_bounded_time(spark):
-    path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
+    path = "/".join(WORDS)
     rows = [(f"http://x/{path}/{n}", True) for n in range(9)] + [(f"http://x/{n}", False) for n in range(9)]
-    assert url_filter.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean")).count() == 10
+    assert mined_rules(spark, rows) == [([f"path:{word}"], 9, 1.0) for word in WORDS]
+
+
+def test_tokens_that_are_neutral_alone_block_together_however_many_others_are_more_telling(spark):
+    rows = urls_of([*WORDS, "free", "bets"], True, 9) + urls_of(WORDS, False, 3)
+    rows += urls_of(["free"], False, 9) + urls_of(["bets"], False, 9)
+    mined = url_filter.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    verdicts = [("http://y/aa/hh", "allow"), ("http://y/bb/free", "block"), ("http://y/free/bets", "block")]
+    pages = spark.createDataFrame([(url,) for url, _ in verdicts], "url string")
+    assert values(url_filter.judge(pages, [], mined), "url", "verdict") == verdicts
+    assert mined.count() == 2 * len(WORDS) + 1
+
+
+def test_a_long_template_of_words_that_are_also_allowed_apart_gives_every_pair(spark):
+    rows = urls_of(WORDS, True, 9) + [row for word in WORDS for row in urls_of([word], False, 3)]
+    assert mined_rules(spark, rows) == [([f"path:{a}", f"path:{b}"], 9, 1.0) for a, b in combinations(WORDS, 2)]
+
+
+@pytest.mark.parametrize("long_url_items", [0, 7, 100], ids=["all long", "some long", "none long"])
+def test_rules_equal_brute_force_whichever_urls_count_as_long(spark, monkeypatch, long_url_items):
+    monkeypatch.setattr(url_filter, "LONG_URL_ITEMS", long_url_items)
+    rng, rows = random.Random(2), []
+    pieces = [*WORDS[:8], "free/cash", "hot/new/bets"]
+    for number in range(150):
+        held = [piece for piece in pieces if rng.random() < 0.6] + ["win"] * (rng.random() < 0.1)
+        is_bad = "win" in held or {"aa", "free/cash", "hot/new/bets"} <= set(held) or rng.random() < 0.3
+        rows.append((f"http://x/{'/'.join(held)}/{number}", is_bad))
+    expected = brute_force_rules(rows)
+    assert {len(tokens) for tokens, _, _ in expected} >= {1, 3, 4, 5}
+    assert mined_rules(spark, rows) == expected
 
 
 def test_every_shared_page_gets_a_verdict(spark, shared_dir):
