@@ -4,13 +4,10 @@ Only :func:`links` lists the pairs, since they are its result. The other functio
 authorships, so a paper of a large consortium costs as many rows as it has authors.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.operators.scaling import lookup_side
+from litsieve.operators.scaling import lookup_side, shuffled_side
 from litsieve.operators.terms import distinct_terms, pair_terms
 from litsieve.sources import scratch
 
@@ -63,19 +60,17 @@ def _centrality(authorships: DataFrame, tolerance: float) -> DataFrame:
 
     An author's links sum to the number of their ``papers``. A step is two joins and two sums. The sums are taken
     before the shuffle and Spark splits the joins, so neither a common name nor a huge team lands in one task.
+    No step broadcasts, so the ranks stay on the executors and only the error bound reaches the application.
     """
     own_share = F.avg(1 / (F.col("team_size") - 1)).alias("own_share")
     authors = scratch.stage(authorships.groupBy("author").agg(F.count("*").alias("papers"), own_share))
-    totals = authors.selectExpr("count(*)", "sum(octet_length(author))", "sum(papers)").first()
-    author_count, name_bytes, authorship_count = (total or 0 for total in totals)
-    per_author = partial(lookup_side, row_bound=author_count, text_bytes=name_bytes)
-    per_paper = partial(lookup_side, row_bound=authorship_count // 2)
+    author_count, authorship_count = (total or 0 for total in authors.selectExpr("count(*)", "sum(papers)").first())
 
     guess = 0.4 + 0.6 * F.col("papers") * (author_count / max(authorship_count, 1))
     ranks = authors.withColumns({"value": guess, "earlier": guess, "weight": F.lit(1.0)})
     while True:
         for _ in range(_STEPS_PER_STAGING):
-            ranks = _step(per_author(ranks), authorships, per_paper)
+            ranks = _step(ranks, authorships)
         ranks = scratch.stage(ranks)
         error = ranks.agg(_error_bound()).first()[0]
         # The bound is relative to the estimate, and the tolerance to the solution.
@@ -83,17 +78,17 @@ def _centrality(authorships: DataFrame, tolerance: float) -> DataFrame:
             return ranks.select("author", "centrality")
 
 
-def _step(ranks: DataFrame, authorships: DataFrame, per_paper: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _step(ranks: DataFrame, authorships: DataFrame) -> DataFrame:
     """Let each author pay their ``value`` equally into their papers, to be shared among the other authors.
 
     That gives ``centrality``. The next value goes ``weight`` times as far from the ``earlier`` one.
     """
-    payments = authorships.join(ranks, "author")
+    payments = authorships.join(shuffled_side(ranks), "author")
     shares = payments.groupBy("pmid").agg(F.expr("sum(value / papers / (team_size - 1)) AS share"))
-    received = authorships.join(per_paper(shares), "pmid").groupBy("author").agg(F.sum("share").alias("received"))
+    received = authorships.join(shuffled_side(shares), "pmid").groupBy("author").agg(F.sum("share").alias("received"))
     centrality = F.expr(f"1 - {DAMPING} + {DAMPING} * (received - own_share * value)")
     return (
-        ranks.join(received, "author")
+        ranks.join(received.hint("merge"), "author")
         .withColumn("centrality", centrality)
         .selectExpr(
             "* EXCEPT (value, earlier, weight, received)",

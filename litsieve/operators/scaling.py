@@ -48,6 +48,14 @@ def lookup_side(per_key: DataFrame, row_bound: int | None = None, text_bytes: in
     return per_key.hint("rebalance")
 
 
+def shuffled_side(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate like :func:`lookup_side`, but keep Spark from broadcasting either side of the join.
+
+    A broadcast passes through the application. In a loop that happens in every step, however small the table is.
+    """
+    return lookup_side(per_key).hint("merge")
+
+
 def with_running_totals(
     rows: DataFrame, block: Column, order: Sequence[Column], totals: dict[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:

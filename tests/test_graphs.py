@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 
 from litsieve.queries import content, sql
+from litsieve.sources import scratch
 from tests import brute_force as brute
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows, values, write_tables
 
@@ -50,6 +51,23 @@ def test_author_rank_needs_no_window_for_a_team_with_half_of_all_authors(spark,
     assert_ranks_solve_the_equations(spark, consortia_dir)
 
 
+def test_no_step_of_the_ranking_passes_a_table_through_the_application(spark, tmp_path, monkeypatch, capsys):
+    stage = scratch.stage
+
+    def explain_steps(rows):
+        if "centrality" in rows.columns:
+            rows.collect()
+            rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr(scratch, "stage", explain_steps)
+    corpus = [{"pmid": pmid, "author": team} for pmid, team in enumerate(["A; B; C", "A; B; C", "A; B"])]
+    assert_ranks_solve_the_equations(spark, write_tables(tmp_path, stored_corpus=corpus))
+    plans = capsys.readouterr().out
+    assert "isFinalPlan=true" in plans
+    assert plans.count("BroadcastExchange") == 0
+
+
 def test_long_author_lists_give_every_pair_once(spark, consortia_dir):
     expected = run_sql(consortia_dir, sql.statement("coauthor_pairs")).to_pylist()
     assert_same_rows(content.coauthor_pairs(spark, consortia_dir), expected)
