@@ -22,6 +22,9 @@ from litsieve.sources.store import Draft, ddl, read_parts, table_parts
 
 FILE_BYTES = 128 * 1024 * 1024
 
+# What a field takes in a shuffled row beside its text.
+_FIELD_BYTES = 8
+
 # A table may hold the files of this many writes before the smaller ones are merged.
 MAX_WRITES = 6
 
@@ -144,9 +147,16 @@ class KeyedTable:
             return written
         # The second sort key lets the rows of one hot key span several files.
         order = self._position, F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        ranged = self._read(written).repartitionByRange(math.ceil(size / FILE_BYTES), *order)
+        ranges = math.ceil(max(size, self._unpacked_bytes(written)) / FILE_BYTES)
+        ranged = self._read(written).repartitionByRange(ranges, *order)
         return self.draft.write(self.name, ranged.sortWithinPartitions(self._position))
 
+    def _unpacked_bytes(self, paths: Iterable[str]) -> int:
+        """Estimate the size of rows in a shuffle or a sort. Parquet can pack similar texts many times smaller."""
+        lengths = (F.octet_length(F.col(name).cast("string")).cast("bigint") for name in self.schema.names)
+        totals = self._read(paths).agg(*(F.sum(F.zeroifnull(length) + _FIELD_BYTES) for length in lengths))
+        return sum(total or 0 for total in totals.first())
+
     def _exchange(self, written: dict[str, FileInfo], old: Iterable[str]) -> None:
         prefixes = {}
         # Finding the ranges of a small write would cost more than it can save.

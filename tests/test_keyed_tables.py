@@ -78,6 +78,15 @@ def test_a_small_batch_neither_rewrites_nor_opens_the_files_of_other_ranges(spar
     assert plain(spark, tmp_path / "corpus") == [(0, "keep old"), (2, "keep new"), *kept, (2_000_000_000, "keep new")]
 
 
+def test_texts_that_pack_well_do_not_crowd_the_task_that_sorts_a_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "FILE_BYTES", 100_000)
+    rows = spark.range(4000).selectExpr("id AS pmid", "sha(string(id)) AS title", "repeat('same ', 100) AS abstract")
+    with Store(spark, str(tmp_path)).draft("batch") as draft:
+        keyed.KeyedTable(draft, MAIN, "pmid", rows.schema).append(rows)
+    assert plain(spark, tmp_path) == sorted(map(tuple, rows.select("pmid", "title").collect()))
+    assert max(pq.read_table(path).nbytes for path in tmp_path.glob("*.parquet")) <= 1.5 * keyed.FILE_BYTES
+
+
 def test_files_and_log_entries_stay_level_over_fifty_batches(spark, tmp_path):
     store, chance, expected, opened = Store(spark, str(tmp_path)), random.Random(1), {}, []
     for batch in range(50):
