@@ -1,5 +1,6 @@
 """Learning the relevance classifier from verdicts: logistic regression on the hashed words of the nine features."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, reduce
 
@@ -24,8 +25,8 @@ _PENALTY = 0.1
 # Training goes on until the gradient, relative to the loss, is smaller than this.
 _TOLERANCE = 1e-4
 
-# In each iteration every task returns a whole gradient, which for fewer examples costs more than computing it.
-_MIN_EXAMPLES_PER_TASK = 25_000
+# Up to this many examples, sending a second gradient would cost more than a second task can save.
+_SINGLE_TASK_EXAMPLES = 25_000
 
 # A verdict is suspect if a model that never saw it gives it a lower probability than this.
 _SUSPECT_BELOW = 0.1
@@ -116,7 +117,16 @@ def _fit(vectors: DataFrame, dimensions: int) -> LogisticRegressionModel:
         tol=_TOLERANCE,
         family="binomial",
     )
-    return regression.fit(training.coalesce(1 + example_count // _MIN_EXAMPLES_PER_TASK))
+    return regression.fit(training.coalesce(_gradient_tasks(example_count)))
+
+
+def _gradient_tasks(example_count: int) -> int:
+    """Choose the number of tasks that share the examples. In each iteration every one shuffles a whole gradient.
+
+    More examples also take more iterations, so with tasks of a fixed size the shuffle would outgrow the input.
+    The square root balances the time to compute a task's gradient against the time to add up those of all tasks.
+    """
+    return math.ceil(math.sqrt(example_count / _SINGLE_TASK_EXAMPLES))
 
 
 def _with_probability(vectors: DataFrame, regression: LogisticRegressionModel) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from litsieve import plans
 from litsieve.models import calibration, topics
@@ -14,7 +15,7 @@ from litsieve.models.saved import load_classifier
 from litsieve.operators import evaluation
 from litsieve.queries import learning
 from litsieve.queries.inputs import Inputs
-from litsieve.schema import CORPUS_COLUMNS, CORPUS_SCHEMA
+from litsieve.schema import CORPUS_COLUMNS, CORPUS_SCHEMA, FEATURES
 from tests import brute_force as brute
 from tests.support import article, frame, page, rows_of, select, titles, values, write_files, write_tables
 
@@ -162,6 +163,17 @@ def test_training_goes_on_until_the_loss_has_settled(spark, test_data):
     assert last == pytest.approx(before_last, rel=1e-4)
 
 
+def test_four_times_the_examples_are_all_learned_from_with_twice_the_gradients(spark, monkeypatch):
+    monkeypatch.setattr(LogisticRegression, "fit", lambda _, rows: (rows.count(), rows.rdd.getNumPartitions()))
+
+    def examples_and_tasks(count):
+        columns = ["IF(id % 2 = 0, 'Relevant', 'Other') AS verdict", *(f"'gene' AS {name}" for name in FEATURES)]
+        return RelevanceModel.train(spark.range(count, numPartitions=16).selectExpr(*columns)).regression
+
+    assert examples_and_tasks(90_000) == (90_002, 2)
+    assert examples_and_tasks(360_000) == (360_002, 4)
+
+
 def test_words_beyond_the_size_of_the_model_share_a_term_instead_of_being_left_out(spark, monkeypatch):
     monkeypatch.setattr(topics, "TERMS", 32)
     rows = [{"pmid": pmid, "title": f"word{pmid // 3}"} for pmid in range(300)]
