@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from litsieve.functions.literals import large_literal, let, with_literal_map
 from litsieve.llm.arrays import from_lists, offsets_of, owners_of, to_lists
 from litsieve.llm.pretokens import character_kinds, split_pretokens
-from litsieve.llm.staging import workspace
+from litsieve.llm.staging import stage, workspace
 from litsieve.llm.words import Words, pieces
 from litsieve.operators.scaling import fan_out
 from litsieve.sources.files import open_file, read_bytes
-from litsieve.sources.scratch import stage
 
 # The fold takes time with the square of a word's length. A longer word, such as a genome, is merged with a heap.
 MAX_FOLDED_BYTES = 200

@@ -7,9 +7,8 @@ aggregated before the shuffle, and a join. No task gathers the neighbours of a n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litsieve.llm.staging import workspace
+from litsieve.llm.staging import stage_counted, workspace
 from litsieve.operators.scaling import lookup_side
-from litsieve.sources.scratch import stage_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -21,11 +21,10 @@ from xxhash import xxh3_128_digest
 
 from litsieve.llm.arrays import from_lists, hash_values, offsets_of, owners_of, ranges, scramble, to_lists
 from litsieve.llm.components import connected_components, with_component
-from litsieve.llm.staging import counted_side, workspace
+from litsieve.llm.staging import counted_side, stage, stage_counted, workspace
 from litsieve.llm.tiles import by_tile, overlaps, smallest_reachable
 from litsieve.llm.words import map_pieces, split_words
 from litsieve.operators.scaling import lookup_side
-from litsieve.sources.scratch import stage, stage_counted
 
 # The chance that the check of signatures turns away a pair that is just similar enough.
 _FALSE_REJECTION = 1e-9

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from litsieve.llm.memory import release_unused
 from litsieve.llm.words import PIECE_BYTES
 from litsieve.operators.scaling import lookup_side
 from litsieve.session import temporary_settings
@@ -38,8 +39,22 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield keep
     # Arrow would otherwise hold on to the memory of all that was fetched, for as long as the application runs.
     pa.default_memory_pool().release_unused()
+    release_unused(spark)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write a step as :func:`scratch.stage` does, and release the memory that it took in the application."""
+    staged = scratch.stage(rows)
+    release_unused(rows.sparkSession)
+    return staged
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`stage` rows and count them."""
+    staged = stage(rows)
+    return staged, staged.count()
 
 
 def counted_side(numbers: DataFrame) -> DataFrame:
     """Prepare a table of a few numeric columns for a join: it is counted, and broadcast only if it is small."""
-    return lookup_side(*scratch.stage_counted(numbers))
+    return lookup_side(*stage_counted(numbers))

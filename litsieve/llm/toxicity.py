@@ -16,9 +16,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from litsieve.llm.arrays import from_lists, hash_values, owners_of, scramble, to_lists
 from litsieve.llm.fitting import FOLDS, MAX_EXAMPLES, fit_in_task, log_loss, minimize, sample_examples, sigmoid
-from litsieve.llm.staging import workspace
+from litsieve.llm.staging import stage, workspace
 from litsieve.llm.words import code_points, folding_table, from_code_points, map_pieces, split_words
-from litsieve.sources.scratch import stage
 
 # Beside each word, its first letters are a term, which carries over to other forms of the word.
 _STEM_LETTERS = 5

@@ -1,8 +1,11 @@
+import sys
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from litsieve.llm import staging
+from litsieve.llm import memory, minhash, staging
 from litsieve.llm.words import PIECE_BYTES
+from tests.llm.support import documents
 
 
 def largest_batch(session) -> int:
@@ -21,3 +24,31 @@ def test_batches_stay_small_after_an_operator_unless_the_session_names_their_siz
         with staging.workspace(session):
             pass
     assert largest_batch(plain) <= PIECE_BYTES < largest_batch(configured)
+
+
+def record_commands(monkeypatch, pause: int) -> list[str]:
+    """List the commands that the JVM carries out from now on."""
+    done, run_in_jvm = [], memory.run_in_jvm
+
+    def run_and_record(spark, command):
+        run_in_jvm(spark, command)
+        done.append(command)
+
+    monkeypatch.setattr(memory, "run_in_jvm", run_and_record)
+    monkeypatch.setattr(memory, "_PAUSE", pause)
+    monkeypatch.setattr(memory, "_next_release", float("-inf"))
+    return done
+
+
+def test_the_application_releases_memory_between_the_steps_of_a_long_operator(spark, monkeypatch):
+    done = record_commands(monkeypatch, pause=0)
+    assert minhash.near_duplicates(documents(spark, ["a b", "a b", "c"])).where("kept").count() == 2
+    assert done.count("gcRun") > 10
+    assert done.count("systemTrimNativeHeap") == done.count("gcRun") * (sys.platform == "linux")
+
+
+def test_quick_steps_share_one_release_of_memory(spark, monkeypatch):
+    done = record_commands(monkeypatch, pause=10**6)
+    with staging.workspace(spark):
+        assert [staging.stage_counted(spark.range(size))[1] for size in (1, 2, 3)] == [1, 2, 3]
+    assert done.count("gcRun") == 1
