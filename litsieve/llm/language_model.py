@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from litsieve.llm.arrays import from_binaries, hash_values, offsets_of, owners_of, scramble, to_binaries
+from litsieve.llm.arrays import from_binaries, hash_values, offsets_of, owners_of, runs, scramble, to_binaries
 from litsieve.llm.staging import BATCH_BYTES, workspace
 from litsieve.llm.words import pieces, split_words
 from litsieve.operators.scaling import fan_out
@@ -48,6 +48,9 @@ _LARGE = 255
 # Held-out tokens are counted by the logarithm of their likelihood ratio, in steps of this fraction of a bit.
 _STEPS_PER_BIT = 64
 
+# Probabilities are computed for about so many tokens at a time, whose arrays stay in the processor's cache.
+_PART_TOKENS = 16_384
+
 _TEXTS = "doc_ids array<bigint>, is_training array<boolean>, lengths array<bigint>"
 _QUESTIONS = "shard bigint, asker bigint, hashes binary, counts binary"
 _ANSWERS = "shard bigint, asker bigint, small binary, large binary, n_seen bigint"
@@ -65,6 +68,35 @@ class Totals(NamedTuple):
     vocabulary: int
 
 
+class _Groups(NamedTuple):
+    """The positions of an array, group after group, and the offsets of the groups among them."""
+
+    positions: np.ndarray
+    offsets: np.ndarray
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Add up the values at the positions of each group."""
+        running = np.zeros(len(values) + 1, np.int64)
+        running[1:] = values.take(self.positions)
+        return np.diff(np.cumsum(running, out=running).take(self.offsets))
+
+    def spread(self, counts: np.ndarray) -> np.ndarray:
+        """Give each position the count of its group."""
+        repeated = np.repeat(_narrow(counts), np.diff(self.offsets))
+        placed = np.empty_like(repeated)
+        placed[self.positions] = repeated
+        return placed
+
+
+class _Part(NamedTuple):
+    """Some texts of a block, with an array for each order of their tokens' counts and of their own share in them."""
+
+    is_training: np.ndarray
+    lengths: np.ndarray
+    counts: list[np.ndarray]
+    own: list[np.ndarray]
+
+
 def score_texts(docs: DataFrame, is_training: Column, order: int = 3) -> DataFrame:
     """Learn from the rows where ``is_training`` holds, and score the ``text`` of every row in log10 probabilities.
 
@@ -117,7 +149,7 @@ def _count(texts: DataFrame, order: int) -> tuple[DataFrame, Totals]:
     vocabulary = answers[0].agg(F.sum("n_seen")).first()[0] or 0
 
     answered = _with_answers(blocks, "block", reduce(DataFrame.union, answers))
-    counted = answered.applyInArrow(_place_counts, f"{_TEXTS}, counts binary, own binary")
+    counted = answered.applyInArrow(_place_counts, f"{_TEXTS}, counts array<binary>, own array<binary>")
     return stage(counted, maxRecordsPerFile=_BLOCKS_PER_FILE), Totals(train_texts, train_tokens, vocabulary)
 
 
@@ -147,8 +179,9 @@ def _total_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     ranges = math.ceil(shards / cohorts)
 
     def ask(block: dict) -> dict:
-        hashes, places = np.unique(_ngrams(block, order), return_inverse=True)
-        counts = np.bincount(places[np.repeat(block["is_training"], block["lengths"])], minlength=len(hashes))
+        *_, ngrams = _ngrams(block, order)
+        hashes, groups = _group(ngrams)
+        counts = groups.sums(np.repeat(block["is_training"], block["lengths"]))
         return _questions(block["block"], hashes, counts, ranges)
 
     def pool(asked: pa.Table) -> pa.Table:
@@ -166,7 +199,9 @@ def _total_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
 
 def _questions(asker: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> dict:
     """Deal sorted hashes and their counts to shards, which own equal ranges of hashes."""
-    asked, sizes = np.unique((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_counts=True)
+    shard_of = (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    offsets = np.flatnonzero(_edges(shard_of))
+    asked, sizes = shard_of[offsets[:-1]], np.diff(offsets)
     return {
         "shard": asked.astype(np.int64),
         "asker": np.full(len(asked), asker),
@@ -175,33 +210,33 @@ def _questions(asker: int, hashes: np.ndarray, counts: np.ndarray, shards: int)
     }
 
 
-def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give the distinct hashes of some questions, their summed counts, and the place of each hash among them."""
-    hashes, places = np.unique(from_binaries(asked["hashes"], np.uint64)[0], return_inverse=True)
-    return hashes, np.bincount(places, from_binaries(asked["counts"], np.uint32)[0]).astype(np.int64), places
+def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, _Groups]:
+    """Give the distinct hashes of some questions, their summed counts, and where each of them was asked."""
+    hashes, groups = _group(from_binaries(asked["hashes"], np.uint64)[0])
+    return hashes, groups.sums(from_binaries(asked["counts"], np.uint32)[0]), groups
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Answer all questions to one shard."""
-    _, totals, places = _add_up(asked)
-    return _write_totals(asked, totals[places], np.count_nonzero(totals))
+    _, totals, groups = _add_up(asked)
+    return _write_totals(asked, groups.spread(totals), np.count_nonzero(totals))
 
 
 def _pass_on(asked: pa.Table, answers: pa.Table) -> pa.Table:
     """Answer the questions to a relay from the answers that it got."""
-    *_, places = _add_up(asked)
-    return _write_totals(asked, _read_totals(answers)[places], pc.sum(answers["n_seen"]).as_py())
+    *_, groups = _add_up(asked)
+    return _write_totals(asked, groups.spread(_read_totals(answers)), pc.sum(answers["n_seen"]).as_py())
 
 
 def _write_totals(asked: pa.Table, totals: np.ndarray, n_seen: int) -> pa.Table:
     """Make an answer to each question. The first one carries the number of distinct n-grams seen in training."""
     sizes = from_binaries(asked["counts"], np.uint32)[1]
-    is_large = totals >= _LARGE
+    large = np.flatnonzero(totals >= _LARGE)
     answers = {
         "shard": asked["shard"],
         "asker": asked["asker"],
         "small": to_binaries(np.minimum(totals, _LARGE).astype(np.uint8), sizes),
-        "large": to_binaries(totals[is_large], np.add.reduceat(is_large, offsets_of(sizes)[:-1])),
+        "large": to_binaries(totals[large].astype(np.int64), np.diff(np.searchsorted(large, offsets_of(sizes)))),
         "n_seen": np.pad([n_seen], (0, len(asked) - 1)),
     }
     return pa.table(answers)
@@ -222,29 +257,37 @@ def _with_answers(askers: DataFrame, key: str, answers: DataFrame) -> PandasCogr
 def _place_counts(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     """Give every token the ``counts`` of its n-grams, and the part of them that its ``own`` text contributed."""
     [block] = blocks.to_pylist()
-    owners = owners_of(block["lengths"])
+    owners = _narrow(owners_of(block["lengths"]))
     is_training = np.repeat(block["is_training"], block["lengths"])
-    counts, own = np.zeros((2, pc.max(answers["order"]).as_py(), len(owners)), np.int64)
-    for n in range(len(counts)):
-        totals = _read_totals(answers.filter(pc.field("order") == n + 1))
-        places = np.unique(_ngrams(block, n + 1), return_inverse=True)[1]
-        _, in_text, repeats = np.unique(owners << 32 | places, return_inverse=True, return_counts=True)
-        counts[n], own[n] = totals[places], repeats[in_text] * is_training
+    counts, own = [], []
+    for order, ngrams in enumerate(_ngrams(block, pc.max(answers["order"]).as_py()), start=1):
+        _, groups = _group(ngrams)
+        counts.append(_pack(groups.spread(_read_totals(answers.filter(pc.equal(answers["order"], order))))))
+        # The positions of an n-gram ascend, so those within one text are neighbours.
+        edges = _edges(owners.take(groups.positions))
+        edges[groups.offsets] = True
+        in_text = _Groups(groups.positions, np.flatnonzero(edges))
+        own.append(_pack(in_text.spread(np.diff(in_text.offsets)) * is_training))
     texts = blocks.select(["doc_ids", "is_training", "lengths"])
-    return texts.append_column("counts", pa.array([_pack(counts)])).append_column("own", pa.array([_pack(own)]))
+    return texts.append_column("counts", pa.array([counts])).append_column("own", pa.array([own]))
 
 
 def _fit_next_weights(counted: DataFrame, totals: Totals, lower_weights: list[np.ndarray]) -> np.ndarray:
     """Fit one more order. The table of held-out counts is bounded by the buckets and the steps of the ratio."""
 
-    def held_out_counts(block: dict) -> dict:
-        estimates = _estimates(block, totals, deleted=True)
+    def cells_of(part: _Part) -> np.ndarray:
+        estimates = _estimates(part, totals, deleted=True)
         lower = _interpolate(estimates, lower_weights, totals)
         estimate, contexts = next(estimates)
-        used = np.repeat(block["is_training"], block["lengths"]) & (contexts > 0)
-        ratios = np.maximum((estimate / lower)[used], 2.0**-64)
-        steps = np.rint(np.log2(ratios) * _STEPS_PER_BIT).astype(np.int64)
-        cells, tokens = np.unique(steps << 6 | _bucket(contexts[used]), return_counts=True)
+        used = np.repeat(part.is_training, part.lengths) & (contexts > 0)
+        ratios = np.maximum(estimate / lower, 2.0**-64)
+        steps = np.rint(np.log2(ratios) * _STEPS_PER_BIT).astype(np.int32)
+        return (steps << 6 | _bucket(contexts))[used]
+
+    def held_out_counts(block: dict) -> dict:
+        of_tokens = np.concatenate([cells_of(part) for part in _parts(block, len(lower_weights) + 1)])
+        cells, tokens = np.unique(of_tokens, return_counts=True)
+        cells = cells.astype(np.int64)
         return {"bucket": cells & 63, "step": cells >> 6, "tokens": tokens}
 
     cells = _map_blocks(counted, held_out_counts, "bucket bigint, step bigint, tokens bigint")
@@ -254,42 +297,59 @@ def _fit_next_weights(counted: DataFrame, totals: Totals, lower_weights: list[np
 
 
 def _score_block(block: dict, totals: Totals, weights: list[np.ndarray]) -> dict:
-    starts = offsets_of(block["lengths"])[:-1]
-    unigrams = _unpack(block["counts"])[: sum(block["lengths"])]
-    probabilities = {
-        "base_score": (unigrams + 1) / (totals.tokens + totals.vocabulary + 1),
-        "score": _interpolate(_estimates(block, totals, deleted=False), weights, totals),
-        "deleted_score": _interpolate(_estimates(block, totals, deleted=True), weights, totals),
-    }
+    scored = [_score_part(part, totals, weights) for part in _parts(block, len(weights))]
+    sums = {name: np.concatenate([of_part[name] for of_part in scored]) for name in scored[0]}
     return {
         "doc_id": pa.array(block["doc_ids"], pa.int64()),
         "held_out": np.logical_not(block["is_training"]),
         "n_tokens": block["lengths"],
+        "n_known": sums.pop("n_known"),
+        "train_tokens": np.full(len(block["lengths"]), totals.tokens),
+        **sums,
+    }
+
+
+def _score_part(part: _Part, totals: Totals, weights: list[np.ndarray]) -> dict:
+    starts = offsets_of(part.lengths)[:-1]
+    unigrams = part.counts[0].astype(np.float64)
+    probabilities = {
+        "base_score": (unigrams + 1) / (totals.tokens + totals.vocabulary + 1),
+        "score": _interpolate(_estimates(part, totals, deleted=False), weights, totals),
+        "deleted_score": _interpolate(_estimates(part, totals, deleted=True), weights, totals),
+    }
+    return {
         "n_known": np.add.reduceat(unigrams > 0, starts, dtype=np.int64),
-        "train_tokens": np.full(len(starts), totals.tokens),
         **{name: np.add.reduceat(np.log10(each), starts) for name, each in probabilities.items()},
     }
 
 
-def _estimates(block: dict, totals: Totals, deleted: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _parts(block: dict, order: int) -> Iterator[_Part]:
+    """Unpack the counts of a block up to an order, and give them in runs of whole texts."""
+    is_training, lengths = np.array(block["is_training"]), np.array(block["lengths"])
+    counts, own = ([_unpack(packed) for packed in block[name][:order]] for name in ("counts", "own"))
+    offsets = offsets_of(lengths)
+    for texts in runs(offsets[:-1] // _PART_TOKENS):
+        span = slice(offsets[texts.start], offsets[texts.stop])
+        yield _Part(is_training[texts], lengths[texts], [each[span] for each in counts], [each[span] for each in own])
+
+
+def _estimates(part: _Part, totals: Totals, deleted: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Give, order by order, the maximum-likelihood estimate of each token and the count of its context."""
-    lengths = np.array(block["lengths"])
-    is_deleted = np.array(block["is_training"]) & deleted
-    counts = _unpack(block["counts"])
-    if deleted:
-        counts -= _unpack(block["own"])
-    contexts = np.repeat(totals.tokens - lengths * is_deleted, lengths)
-    for of_order in counts.reshape(-1, lengths.sum()):
+    is_deleted = part.is_training & deleted
+    starts = offsets_of(part.lengths)[:-1]
+    contexts = np.repeat(float(totals.tokens) - part.lengths * is_deleted, part.lengths)
+    for counts, own in zip(part.counts, part.own):
+        of_order = (counts - own if deleted else counts).astype(np.float64)
         yield of_order / np.maximum(contexts, 1), contexts
         # A context is the n-gram that ends one token earlier. Every text has the context before the first token.
-        contexts = _previous(of_order, lengths, totals.texts - is_deleted)
+        contexts = _previous(of_order, starts, totals.texts - is_deleted)
 
 
 def _interpolate(estimates: Iterator, weights: list[np.ndarray], totals: Totals) -> np.ndarray | float:
     """Mix as many orders as there are weights. A context that training lacks leaves all to the order below."""
     probability = 1 / (totals.vocabulary + 1)
     for of_order, (estimate, contexts) in zip(weights, estimates):
-        weight = of_order[_bucket(contexts)] * (contexts > 0)
+        weight = of_order.take(_bucket(contexts)) * (contexts > 0)
         probability = weight * estimate + (1 - weight) * probability
     return probability
 
@@ -298,20 +358,50 @@ def _bucket(contexts: np.ndarray) -> np.ndarray:
     return np.frexp(contexts)[1]
 
 
-def _ngrams(block: dict, order: int) -> np.ndarray:
-    """Hash the n-gram that ends at each token."""
-    ngrams = tokens = np.frombuffer(block["vocabulary"], np.uint64)[_unpack(block["numbers"])]
+def _ngrams(block: dict, order: int) -> Iterator[np.ndarray]:
+    """Hash the n-gram that ends at each token, for one length after the other up to ``order``."""
+    starts = offsets_of(block["lengths"])[:-1]
+    ngrams = tokens = np.frombuffer(block["vocabulary"], np.uint64).take(_unpack(block["numbers"]))
+    yield ngrams
     for _ in range(order - 1):
-        ngrams = scramble(_previous(ngrams, block["lengths"], 1)) + tokens
-    return ngrams
+        ngrams = scramble(_previous(ngrams, starts, 1)) + tokens
+        yield ngrams
 
 
-def _previous(values: np.ndarray, lengths: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
-    shifted = np.roll(values, 1)
-    shifted[offsets_of(lengths)[:-1]] = at_start
+def _previous(values: np.ndarray, starts: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
+    shifted = np.empty_like(values)
+    shifted[1:] = values[:-1]
+    shifted[starts] = at_start
     return shifted
 
 
+def _group(hashes: np.ndarray) -> tuple[np.ndarray, _Groups]:
+    """Give the distinct hashes and the positions of each, both in ascending order.
+
+    Sorting values is several times faster than ``argsort``, so a hash carries its position in place of its lowest bits.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low_bits
+    positions = keys.view(np.int64)
+    ordered = hashes.take(positions)
+    # Hashes that differ in those bits alone can still be out of order. A stable sort is quick on nearly sorted values.
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        positions, ordered = positions.take(mended), ordered.take(mended)
+    offsets = np.flatnonzero(_edges(ordered))
+    return ordered.take(offsets[:-1]), _Groups(positions, offsets)
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Mark the start of each run of equal values, and the position after the last one."""
+    edges = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=edges[1:-1])
+    return edges
+
+
 def _map_blocks(blocks: DataFrame, function: Callable[[dict], dict], schema: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -321,11 +411,23 @@ def _map_blocks(blocks: DataFrame, function: Callable[[dict], dict], schema: str
     return blocks.mapInArrow(apply, schema)
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Give numbers, none of them negative, in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers, with their bytes of equal significance put together."""
-    return zstandard.compress(numbers.astype("<i8").reshape(-1, 1).view(np.uint8).T.tobytes(), level=1)
+    """Compress whole numbers, with their bytes of equal significance put together. The first byte tells their width."""
+    numbers = _narrow(numbers)
+    planes = b"".join((numbers >> 8 * byte).astype(np.uint8) for byte in range(numbers.itemsize))
+    return bytes([numbers.itemsize]) + zstandard.compress(planes, level=1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(list(planes), axis=1).view("<i8").ravel()
+    width = packed[0]
+    *lower, highest = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(width, -1)
+    numbers = highest.astype(f"u{width}")
+    for plane in reversed(lower):
+        numbers <<= 8
+        numbers |= plane
+    return numbers

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -91,3 +92,46 @@ def test_without_training_every_row_scores_zero_whatever_its_id_or_length(spark)
     docs = documents(spark, ["a", "a", None, "b " * 2_000_000], ids=[1, 1, None, 2])
     scored = language_model.score_texts(docs, F.lit(None).cast("boolean"))
     assert values(scored, "doc_id", "n_tokens", "score") == [(None, 1, 0), (1, 2, 0), (1, 2, 0), (2, 2_000_001, 0)]
+
+
+def test_scoring_a_block_makes_no_wide_arrays_of_all_its_tokens(spark):
+    rng = random.Random(2)
+    texts = documents(spark, [prose(rng, 300) for _ in range(1000)]).coalesce(1).withColumn("is_training", F.lit(True))
+    counted, totals = language_model._count(texts, order=3)
+    block = max(counted.toArrow().to_pylist(), key=lambda block: len(block["lengths"]))
+    tracemalloc.start()
+    try:
+        scored = language_model._score_block(block, totals, [np.full(64, 0.5)] * 3)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert scored["n_known"].tolist() == block["lengths"]
+    assert peak_bytes / sum(block["lengths"]) < 32
+
+
+@pytest.mark.parametrize(("largest", "width"), [(0, 1), (255, 1), (256, 2), (2**16, 4), (2**32, 8), (2**63 - 1, 8)])
+def test_counts_unpack_whole_and_no_wider_than_they_need(largest, width):
+    counts = [largest, 0, largest // 3, largest]
+    unpacked = language_model._unpack(language_model._pack(np.array(counts)))
+    assert (unpacked.tolist(), unpacked.itemsize) == (counts, width)
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_counted_apart():
+    rng = random.Random(3)
+    hashes = [rng.choice([0, 2**40, 2**63, 2**64 - 8]) + rng.randrange(8) for _ in range(1024)]
+    counts = Counter(hashes)
+    distinct, groups = language_model._group(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(counts)
+    assert groups.positions.tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
+    sums = groups.sums(np.full(len(hashes), 2**31, np.uint32))
+    assert groups.spread(sums).tolist() == [counts[each] * 2**31 for each in hashes]
+
+
+def test_scores_do_not_depend_on_how_many_tokens_are_computed_at_once(spark, monkeypatch):
+    rng = random.Random(4)
+    docs = documents(spark, [*ODD_TEXTS, "hot " * 70_000, *(prose(rng, rng.randint(1, 80)) for _ in range(100))])
+    results = []
+    for tokens in (50, 10**6):
+        monkeypatch.setattr(language_model, "_PART_TOKENS", tokens)
+        results.append(by_id(language_model.score_texts(docs, F.col("doc_id") % 5 > 0)))
+    assert results[0] == results[1]
